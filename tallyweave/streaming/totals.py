@@ -1,0 +1,40 @@
+"""Stored sums that each batch of a stream adds to exactly once."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyweave.sources import files, folders
+from tallyweave.sources.releases import Releases
+
+
+class StoredTotals:
+    """Sums by key, rewritten whole by every batch; the keys are periods and codes, so they stay few.
+
+    Release number n holds the batches up to n, so a repeated batch is recognized and skipped.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]):
+        self.spark, self.schema, self.keys = spark, schema, list(keys)
+        self._releases = Releases(spark, folder)
+
+    def add(self, batch: int, changes: DataFrame, publish: Callable[[DataFrame, str], None] | None = None) -> None:
+        """Add signed changes. ``publish`` may write more into the same release, given the new totals."""
+        if batch < self._releases.count():
+            return
+        measures = [field for field in self.schema if field.name not in self.keys]
+        sums = (F.coalesce(F.sum(field.name), F.lit(0)).cast(field.dataType).alias(field.name) for field in measures)
+        updated = self.read().unionByName(changes).groupBy(*self.keys).agg(*sums)
+        with self._releases.next() as release:
+            stored = files.write_parquet(updated, folders.join(release, "totals"))
+            if publish:
+                publish(stored, release)
+
+    def read(self, table: str = "totals", schema: StructType | None = None) -> DataFrame:
+        """The totals, or a table published with them; no rows before the first batch."""
+        schema = schema or self.schema
+        if not self._releases.count():
+            return files.no_rows(self.spark, schema)
+        return files.read_parquet(self.spark, folders.join(self._releases.current(), table), schema)
