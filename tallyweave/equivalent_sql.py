@@ -1,24 +1,22 @@
 """The queries restated in DuckDB's SQL, to check the Spark plans against.
 
 A statement lies in the ``sql`` folder of its query's package and bears the query's name. It reads
-the raw tables as views, and may use the common table expressions in ``SHARED``.
+the raw tables as views, and may use the common table expressions in SHARED_EXPRESSIONS.
 """
 
 from collections.abc import Callable
 from importlib import resources
 
-SHARED = (("silver", "cleansed_tables"), ("bronze", "screened_events"))
+
+def _read(package: str, name: str) -> str | None:
+    file = resources.files("tallyweave") / package / "sql" / f"{name}.sql"
+    return file.read_text(encoding="utf-8").strip() if file.is_file() else None
+
+
+SHARED_EXPRESSIONS = f"{_read('silver', 'cleansed_tables')},\n{_read('bronze', 'screened_events')}"
 
 
 def statement_for(query: Callable) -> str | None:
     """The complete statement that gives the same rows as a query; None if SQL can't state it."""
     body = _read(query.__module__.split(".")[1], query.__name__)
-    if body is None:
-        return None
-    shared = ",\n".join(_read(package, name) for package, name in SHARED)
-    return f"WITH {shared}\nSELECT * FROM (\n{body}\n)"
-
-
-def _read(package: str, name: str) -> str | None:
-    file = resources.files("tallyweave") / package / "sql" / f"{name}.sql"
-    return file.read_text(encoding="utf-8").strip() if file.is_file() else None
+    return body and f"WITH {SHARED_EXPRESSIONS}\nSELECT * FROM (\n{body}\n)"

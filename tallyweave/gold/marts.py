@@ -1,5 +1,6 @@
 """Management reports over the star. Lines whose key a joined dimension lacks are left out."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -99,8 +100,9 @@ def _income_by(star: Star, *calendar_columns: str) -> DataFrame:
     return _totals_by(income_only, star.dim_calendar, "date_key", calendar_columns)
 
 
-def _totals_by(star: Star, dimension: DataFrame, key: str, columns) -> DataFrame:
-    postings = star.fct_ledger.join(star.dim_accounts, "account_key").join(dimension.select(key, *columns), key)
+def _totals_by(star: Star, dimension: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    fact = star.fct_ledger.drop(*columns)
+    postings = fact.join(star.dim_accounts, "account_key").join(dimension.select(key, *columns), key)
     return postings.groupBy(*columns).agg(_line_count(star), *income_totals(_net()))
 
 

@@ -6,12 +6,6 @@ from tallyweave.books import Books
 from tallyweave.gold import marts, quality, star
 
 
-def star_over(spark: SparkSession, data_dir: str) -> star.Star:
-    """The star as plans over a data folder."""
-    books = Books(spark, data_dir)
-    return star.build_star(books.lines, books.accounts, books.entities, books.cost_centers)
-
-
 def fct_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger fact, with surrogate keys and debit, credit and net measures."""
     return star.ledger_fact(Books(spark, data_dir).lines)
@@ -39,29 +33,29 @@ def posting_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the star's 17 tests for uniqueness, nulls and balance."""
-    return quality.run_checks(star_over(spark, data_dir).tables())
+    return quality.run_checks(Books(spark, data_dir).star.tables())
 
 
 def gold_entity_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legal entities compared by activity, revenue, operating expense and margin."""
-    return marts.entity_performance(star_over(spark, data_dir))
+    return marts.entity_performance(Books(spark, data_dir).star)
 
 
 def gold_entity_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and operating expense by entity name, country and currency."""
-    return marts.entity_country(star_over(spark, data_dir))
+    return marts.entity_country(Books(spark, data_dir).star)
 
 
 def gold_cost_center_expense(spark: SparkSession, data_dir: str) -> DataFrame:
     """How operating expense is spread over cost centers."""
-    return marts.cost_center_expense(star_over(spark, data_dir))
+    return marts.cost_center_expense(Books(spark, data_dir).star)
 
 
 def gold_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and operating expense by month."""
-    return marts.monthly_trend(star_over(spark, data_dir))
+    return marts.monthly_trend(Books(spark, data_dir).star)
 
 
 def gold_gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gross margin of each fiscal year."""
-    return marts.gross_margin(star_over(spark, data_dir))
+    return marts.gross_margin(Books(spark, data_dir).star)

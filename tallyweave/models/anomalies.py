@@ -28,6 +28,10 @@ RESPECTS = ("accounts", "amount", "timing", "wording")
 # that a young account or one with a fixed tariff doesn't make every small difference look extreme.
 PRIOR_ENTRIES = 10
 
+# Log amounts are taken to follow Student's t. Under a normal curve, one absurd amount would
+# outweigh everything that can be odd about an entry's accounts, timing and wording together.
+DEGREES_OF_FREEDOM = 8
+
 
 def entry_traits(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per entry. Its first line speaks for it, and its largest lines name its accounts."""
@@ -78,7 +82,7 @@ def anomaly_scores(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     scored = entries.withColumn("size_group", _size_group())
     scored = salted_join(scored, sizes, ["size_group"], ["entry_id"])
     deviation = (_log_size() - F.col("mean")) ** 2 / F.col("variance")
-    scored = scored.withColumn("amount_score", F.greatest((deviation - 1) / 2, F.lit(0.0)))
+    scored = scored.withColumn("amount_score", F.greatest(_tail_surprise(deviation), F.lit(0.0)))
     for respect, (context, value) in habits.items():
         lookup = surprises.where(F.col("respect") == respect).select("habit", F.col("surprise").alias(f"{respect}_score"))
         scored = salted_join(scored.withColumn("habit", F.xxhash64(context, value)), lookup, ["habit"], ["entry_id"])
@@ -116,6 +120,12 @@ def _usual_sizes(entries: DataFrame) -> DataFrame:
     )
 
 
+def _tail_surprise(squared_deviation: Column) -> Column:
+    """The surprise of a deviation beyond that of one standard deviation."""
+    ratio = (DEGREES_OF_FREEDOM + squared_deviation) / (DEGREES_OF_FREEDOM + 1)
+    return F.log(ratio) * (DEGREES_OF_FREEDOM + 1) / 2
+
+
 def _size_group() -> Column:
     return F.xxhash64(F.coalesce("debit_account", "credit_account"))
 

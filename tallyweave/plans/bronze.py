@@ -61,7 +61,7 @@ def audit_raw_ledger(spark: SparkSession, raw_dir: str) -> Outcome:
     """Audit the raw journal, and raise unless it balances in total and per entry and has no nulls."""
     summary = materialize(integrity.integrity_summary(raw.read_journal(spark, raw_dir)))
     integrity.require_integrity(summary)
-    return Outcome(summary)
+    return Outcome(summary, {"integrity": summary})
 
 
 def ingest_csv_drops(spark: SparkSession, input_dir: str, output_dir: str) -> Outcome:

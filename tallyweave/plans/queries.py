@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.books import Books
 from tallyweave.gold import staging, warehouse
-from tallyweave.gold.queries import star_over
 from tallyweave.plans import accounts, bronze, gold, medallion, silver
 from tallyweave.silver import ledger, store
 from tallyweave.sources import folders, monthly
@@ -124,13 +123,13 @@ def gold_executive_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The income statement per fiscal year, computed from the stored star and exported."""
     folder = scratch_folder(spark, "statement")
     warehouse_dir = folders.join(folder, "gold")
-    warehouse.store_star(star_over(spark, data_dir), warehouse_dir)
+    warehouse.store_star(Books(spark, data_dir).star, warehouse_dir)
     return gold.report_results(spark, warehouse_dir, folders.join(folder, "export")).rows
 
 
 def dashboard_marts_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures, after exporting its four data sets as JSON."""
-    return gold.export_dashboard(star_over(spark, data_dir), scratch_folder(spark, "dashboard")).rows
+    return gold.export_dashboard(Books(spark, data_dir).star, scratch_folder(spark, "dashboard")).rows
 
 
 def fct_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.errors import MissingTableError
+from tallyweave.operators.ordered import number_rows
+from tallyweave.operators.skew import salted_join
 from tallyweave.sources import files, folders
 from tallyweave.sources.schemas import CATALOGS, JOURNAL, LEDGER, TABLES
 
+# Room for the rows of one file in a record_seq that is made from the file's rank and the row's index.
+_ROW_INDEX_BITS = 36
+
 
 def table_path(raw_dir: str, table: str, file_format: str = "parquet") -> str:
     return folders.join(raw_dir, f"{table}.{file_format}")
@@ -50,12 +55,10 @@ def _inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _versioned_by_position(ledger: DataFrame) -> DataFrame:
-    rows_per_file_limit = 2**40
-    paths = [(path, rank) for rank, path in enumerate(sorted(ledger.inputFiles()))]
-    ranks = ledger.sparkSession.createDataFrame(paths, "file string, file_rank long")
-    located = ledger.select("*", F.col("_metadata").alias("origin"))
-    return located.join(ranks, F.col("origin.file_path") == F.col("file"), "left").select(
+    located = ledger.select("*", "_metadata.file_path", "_metadata.row_index", "_metadata.file_modification_time")
+    ranks = number_rows(located.select("file_path").distinct(), ["file_path"], "file_rank")
+    return salted_join(located, ranks, ["file_path"], spread_by=["row_index"]).select(
         *LEDGER.names,
-        (F.col("file_rank") * rows_per_file_limit + F.col("origin.row_index")).alias("record_seq"),
-        F.col("origin.file_modification_time").alias("ingested_at"),
+        (F.shiftleft("file_rank", _ROW_INDEX_BITS) + F.col("row_index")).alias("record_seq"),
+        F.col("file_modification_time").alias("ingested_at"),
     )
