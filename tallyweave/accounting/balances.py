@@ -20,6 +20,8 @@ from tallyweave.operators.series import fill_quiet_steps
 
 EARNINGS = "EARNINGS"
 
+_EARNINGS_ACCOUNT = {"account_code": EARNINGS, "financial_class": "EQUITY", "subclass": None, "normal_balance": CREDIT}
+
 
 def trial_balance(lines: DataFrame, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """Opening balance, movements and closing balance per entity, account and month.
@@ -47,9 +49,10 @@ def trial_balance(lines: DataFrame, years: FiscalYears = REPORTING_YEARS) -> Dat
 def balance_sheet(lines: DataFrame, accounts: DataFrame, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """Each balance sheet account at every fiscal year end, with all income so far as EARNINGS."""
     yearly = lines.groupBy("account_code", F.year("entry_date").alias("posted")).agg(total(net()).alias("net_usd"))
-    attributes = ("account_code", "financial_class", "subclass", "normal_balance")
-    earnings = F.struct(*(F.lit(value).cast("string").alias(name) for name, value in zip(attributes, (EARNINGS, "EQUITY", None, CREDIT))))
-    line = F.when(on_income_statement(), earnings).when(F.col("financial_statement") == "BALANCE_SHEET", F.struct(*attributes))
+    attributes = list(_EARNINGS_ACCOUNT)
+    earnings = F.struct(*(F.lit(value).cast("string").alias(name) for name, value in _EARNINGS_ACCOUNT.items()))
+    on_balance_sheet = F.col("financial_statement") == "BALANCE_SHEET"
+    line = F.when(on_income_statement(), earnings).when(on_balance_sheet, F.struct(*attributes))
     postings = yearly.join(accounts, "account_code").select(line.alias("line"), "posted", "net_usd")
     no_earnings = listed(lines.sparkSession, "posted", [years.first]).withColumn("line", earnings)
     year_ends = (

@@ -64,7 +64,8 @@ def cash_flow_statement(lines: DataFrame, accounts: DataFrame, years: FiscalYear
         )
         .agg(total(-net()).alias("cash_flow_usd"))
     )
-    counterparts = parts.withColumn("touches_cash", F.bool_or(subclass == CASH).over(Window.partitionBy("entry_id"))).where(
+    touches_cash = F.bool_or(subclass == CASH).over(Window.partitionBy("entry_id"))
+    counterparts = parts.withColumn("touches_cash", touches_cash).where(
         F.col("touches_cash") & (subclass != CASH) & F.isnotnull("quarter_start")
     )
     flows = counterparts.groupBy("quarter_start", "subclass").agg(

@@ -42,13 +42,14 @@ def consolidated_statements(
     daily = _in_functional_currency(lines.where(F.year("entry_date") <= years.last), accounts, entities, rates)
     statements = _eliminated(_statement_lines(_at_year_ends(daily, rates, years)))
     consolidated = (F.col("translated_usd") + F.col("eliminations_usd")).cast(TOTAL)
+    presented = F.when(F.col("financial_class").isin(*CREDIT_CLASSES), -consolidated).otherwise(consolidated)
     return statements.select(
         fiscal_year_label(F.col("year")).alias("fiscal_year"),
         *_STATEMENT_LINE[1:],
         "translated_usd",
         "eliminations_usd",
         consolidated.alias("consolidated_usd"),
-        F.when(F.col("financial_class").isin(*CREDIT_CLASSES), -consolidated).otherwise(consolidated).alias("presented_usd"),
+        presented.alias("presented_usd"),
     )
 
 

@@ -22,8 +22,8 @@ def with_last_rate(rows: DataFrame, rates: DataFrame, day: str, currency: str =
     """
     published = rates.select(F.col("currency_code").alias(currency), "rate_date", "rate_to_usd")
     following = F.lead("rate_date").over(Window.partitionBy(currency).orderBy("rate_date"))
-    every_day = published.withColumn("_days", F.sequence("rate_date", F.coalesce(F.date_sub(following, 1), "rate_date")))
-    every_day = every_day.withColumn("_rate_day", F.explode("_days")).drop("_days")
+    days_in_force = F.sequence("rate_date", F.coalesce(F.date_sub(following, 1), "rate_date"))
+    every_day = published.withColumn("_days", days_in_force).withColumn("_rate_day", F.explode("_days")).drop("_days")
     feed_ends = published.groupBy(currency).agg(F.max("rate_date").alias("_feed_end"))
     return (
         rows.join(feed_ends, currency, "left")
@@ -72,7 +72,9 @@ def convert_at_last_rate(lines: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def revaluation(lines: DataFrame, accounts: DataFrame, rates: DataFrame, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
+def revaluation(
+    lines: DataFrame, accounts: DataFrame, rates: DataFrame, years: FiscalYears = REPORTING_YEARS
+) -> DataFrame:
     """Monetary balances in foreign currency at each year's closing rate, and the unrealized gain."""
     position = ["entity_id", "account_code", "currency_code"]
     monetary = with_classes(_with_both_amounts(lines), accounts.where(F.col("subclass").isin(*MONETARY_SUBCLASSES)))

@@ -120,10 +120,11 @@ def income_as_classified(lines: DataFrame, history: DataFrame, years: FiscalYear
         .agg(total(net()).alias("net_usd"))
     )
     day = F.col("entry_date")
-    in_force = (F.isnull("valid_from") | (day >= F.col("valid_from"))) & (F.isnull("valid_to") | (day < F.col("valid_to")))
+    has_begun = F.isnull("valid_from") | (day >= F.col("valid_from"))
+    has_not_ended = F.isnull("valid_to") | (day < F.col("valid_to"))
     yearly = (
         daily.join(history.where(on_income_statement()), "account_code")
-        .where(in_force)
+        .where(has_begun & has_not_ended)
         .groupBy(fiscal_year_label(F.year(day)).alias("fiscal_year"))
         .agg(*income_totals(F.col("net_usd")))
     )
@@ -137,7 +138,8 @@ def top_expense_lines(
     center = ["fiscal_year", "cost_center_id"]
     expenses = (
         with_classes(lines, accounts.where(F.col("financial_class") == "EXPENSE"))
-        .where(is_debit() & (F.col("amount_usd") > 0) & F.isnotnull("cost_center_id") & years.cover(F.col("entry_date")))
+        .where(is_debit() & (F.col("amount_usd") > 0) & F.isnotnull("cost_center_id"))
+        .where(years.cover(F.col("entry_date")))
         .withColumn("fiscal_year", fiscal_year_label(F.year("entry_date")))
     )
     # The filter on the rank becomes a limit that each task applies before the shuffle.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweave.accounting import balances, cash, closing, consolidation, currency, income, subledgers
+from tallyweave.accounting import balances, cash, closing, consolidation, currency, income, subledgers, working_capital
 from tallyweave.books import Books
 from tallyweave.silver.accounts import account_history
 from tallyweave.sources.scratch import scratch_folder
@@ -130,3 +130,9 @@ def intercompany_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     """Amounts due from and due to the group, matched document by document."""
     books = Books(spark, data_dir)
     return subledgers.intercompany_reconciliation(books.lines, books.accounts)
+
+
+def working_capital_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's receivables, inventory and payables in days of trade, quarter by quarter."""
+    books = Books(spark, data_dir)
+    return working_capital.working_capital_days(books.lines, books.accounts)

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.bookkeeping import LINE_KEY, PUBLISHING_TOLERANCE, exceeds, has_side, is_credit, net
+from tallyweave.functions.dates import REPORTING_DATE
 from tallyweave.functions.money import TOTAL, total
 from tallyweave.functions.text import first_citation, trimmed
 from tallyweave.operators.allocation import allocate_in_order
 from tallyweave.silver.catalogs import with_classes
 
-REPORTING_DATE = date(2026, 8, 31)
-
 # The oldest age, in days, of each bucket but the last.
 AGE_BUCKETS = {"0-30": 30, "31-60": 60, "61-90": 90}
 OLDEST_BUCKET = "91+"

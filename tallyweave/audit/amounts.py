@@ -1,6 +1,7 @@
 """Tests on the amounts of lines: leading digits, outliers, and sampling by size."""
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions.bookkeeping import LINE_KEY, has_side, is_debit
 from tallyweave.functions.dates import REPORTING_YEARS, FiscalYears, fiscal_year_label
 from tallyweave.functions.money import TOTAL, total
-from tallyweave.operators.ordered import OrderedGroups, sum_of
+from tallyweave.operators.ordered import OrderedGroups, exact_quantiles, sum_of
 from tallyweave.operators.reshape import stacked
 from tallyweave.operators.skew import salted_join
 from tallyweave.sources.scratch import materialize
@@ -16,14 +17,15 @@ from tallyweave.sources.scratch import materialize
 BENFORD_SHARES = {digit: math.log10(1 + 1 / digit) for digit in range(1, 10)}
 BENFORD_MINIMUM_USD = 10
 
+QUARTILES = {"q1_usd": Fraction(1, 4), "q3_usd": Fraction(3, 4)}
+
 
 def first_digit_test(lines: DataFrame) -> DataFrame:
     """Each entity's leading digits of debits against Benford's law, nine rows per entity."""
     counted = lines.where(is_debit() & F.isnotnull("entity_id") & (F.col("amount_usd") >= BENFORD_MINIMUM_USD))
-    digits = counted.select("entity_id", F.substring(F.col("amount_usd").cast("string"), 1, 1).cast("int").alias("digit"))
-    entities = digits.groupBy("entity_id").agg(
-        F.count("*").alias("lines"), *(F.count_if(F.col("digit") == digit).alias(f"n{digit}") for digit in BENFORD_SHARES)
-    )
+    leading = F.substring(F.col("amount_usd").cast("long").cast("string"), 1, 1).cast("int")
+    counts = (F.count_if(F.col("digit") == digit).alias(f"n{digit}") for digit in BENFORD_SHARES)
+    entities = counted.withColumn("digit", leading).groupBy("entity_id").agg(F.count("*").alias("lines"), *counts)
     observed = {digit: F.col(f"n{digit}") / F.col("lines") for digit in BENFORD_SHARES}
     deviation = sum(F.abs(observed[digit] - share) for digit, share in BENFORD_SHARES.items()) / len(BENFORD_SHARES)
     per_digit = stacked(
@@ -45,20 +47,14 @@ def amount_outliers(lines: DataFrame, minimum_lines: int = 20, fence_ranges: int
     """
     group = ["account_code", "entry_type"]
     counted = lines.where(has_side() & F.isnotnull("account_code") & (F.col("amount_usd") > 0))
-    by_amount = OrderedGroups(counted.select(*LINE_KEY, *group, "amount_usd"), group, ["amount_usd", *LINE_KEY])
-    sizes = by_amount.rows.groupBy(*group).agg(F.count("*").alias("size")).where(F.col("size") >= minimum_lines)
-    quartile_positions = sizes.select(
-        *group,
-        stacked({"quartile": F.lit(q), "position": F.ceil(F.col("size") * q / 4)} for q in (1, 3)),
-    )
-    q1, q3 = (F.max(F.when(F.col("quartile") == q, F.col("amount_usd"))) for q in (1, 3))
+    amounts = materialize(counted.select(*LINE_KEY, *group, "amount_usd"))
+    q1, q3 = map(F.col, QUARTILES)
     fences = (
-        by_amount.through(position=sum_of(F.lit(1)))
-        .join(materialize(quartile_positions), [*group, "position"])
-        .groupBy(*group)
-        .agg(q1.alias("q1_usd"), q3.alias("q3_usd"), (q3 + (q3 - q1) * fence_ranges).cast(TOTAL).alias("fence_usd"))
+        exact_quantiles(amounts, group, "amount_usd", QUARTILES)
+        .where(F.col("size") >= minimum_lines)
+        .withColumn("fence_usd", (q3 + (q3 - q1) * fence_ranges).cast(TOTAL))
     )
-    fenced = salted_join(by_amount.rows, materialize(fences), group, spread_by=LINE_KEY)
+    fenced = salted_join(amounts, materialize(fences), group, spread_by=LINE_KEY)
     return fenced.where(F.col("amount_usd") > F.col("fence_usd")).select(
         *LINE_KEY, *group, "amount_usd", "q1_usd", "q3_usd", "fence_usd"
     )

@@ -30,7 +30,8 @@ def entity_distribution(lines: DataFrame) -> DataFrame:
 def entry_balances(lines: DataFrame) -> DataFrame:
     """Every entry's debits, credits, their difference and its number of lines."""
     entries = lines.groupBy("entry_id").agg(*side_totals(), F.count("*").alias("line_count"))
-    return entries.select("entry_id", "debit_usd", "credit_usd", side_difference().alias("difference_usd"), "line_count")
+    difference = side_difference().alias("difference_usd")
+    return entries.select("entry_id", "debit_usd", "credit_usd", difference, "line_count")
 
 
 def unbalanced_entries(lines: DataFrame, tolerance: Decimal = POSTING_TOLERANCE) -> DataFrame:

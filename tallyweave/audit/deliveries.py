@@ -41,14 +41,19 @@ def duplicate_keys(journal: DataFrame) -> DataFrame:
 
 
 def correction_trail(journal: DataFrame) -> DataFrame:
-    """What each version changed against the one before it, field by field. Dates are as delivered."""
+    """What each version changed against the one before it, field by field. Dates are as delivered.
+
+    Replays need no shuffle to remove them: each follows a copy of itself, and so changes nothing.
+    """
     fields = {name: F.col(name) for name in TRACKED_FIELDS} | {"entry_date": F.col("delivered_date")}
-    versions = (
-        conform(journal.withColumn("delivered_date", F.col("entry_date")))
-        .select(*LINE_KEY, "record_seq", "ingested_at", *(value.alias(name) for name, value in fields.items()))
-        .distinct()
+    versions = conform(journal.withColumn("delivered_date", F.col("entry_date"))).select(
+        *LINE_KEY,
+        "record_seq",
+        "ingested_at",
+        F.monotonically_increasing_id().alias("copy"),
+        *(value.alias(name) for name, value in fields.items()),
     )
-    history = OrderedGroups(versions, LINE_KEY, ["record_seq"])
+    history = OrderedGroups(versions, LINE_KEY, ["record_seq", "copy"])
     values = F.struct(*TRACKED_FIELDS)
     corrections = history.before(previous=history.last_of(values)).where(F.col("previous.value") != values)
     per_field = stacked(

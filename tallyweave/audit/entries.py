@@ -37,10 +37,10 @@ def risk_flags(lines: DataFrame) -> DataFrame:
         "round_amount": (F.col("debit_usd") > 0) & (F.col("debit_usd") % ROUND_AMOUNT_USD == 0),
         "no_description": F.col("unexplained"),
     }
-    flagged = entries.select(
-        "entry_id", "entry_date", "debit_usd", *(F.coalesce(trait, F.lit(False)).alias(name) for name, trait in traits.items())
-    )
-    return flagged.withColumn("flag_count", sum(F.col(name).cast("int") for name in traits)).where(F.col("flag_count") > 0)
+    flags = (F.coalesce(trait, F.lit(False)).alias(name) for name, trait in traits.items())
+    flag_count = sum(F.col(name).cast("int") for name in traits)
+    flagged = entries.select("entry_id", "entry_date", "debit_usd", *flags).withColumn("flag_count", flag_count)
+    return flagged.where(F.col("flag_count") > 0)
 
 
 def duplicate_suspects(lines: DataFrame, accounts: DataFrame, within_days: int = 7) -> DataFrame:
@@ -74,7 +74,10 @@ def reversals(lines: DataFrame) -> DataFrame:
     entry is ever gathered into one value. Of several originals the lowest entry id is named.
     """
     heading = F.struct(
-        "line_number", "entry_date", trimmed("document_reference").alias("document"), first_citation("description").alias("cited")
+        "line_number",
+        "entry_date",
+        trimmed("document_reference").alias("document"),
+        first_citation("description").alias("cited"),
     )
     nets = lines.groupBy("entry_id", "account_code").agg(F.min(heading).alias("heading"), total(net()).alias("net_usd"))
     net_usd = F.col("net_usd")

@@ -12,7 +12,7 @@ QUANTILES = {"p50_usd": 0.5, "p90_usd": 0.9, "p99_usd": 0.99}
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 2_000
 
-# 2**14 registers give a standard error of 0.8% in at most 8 KiB per sketch.
+# 2**14 registers give a standard error of 0.8% in about 16 KiB per sketch.
 SKETCH_REGISTER_BITS = 14
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweave.audit import amounts, balance, deliveries, documents, entries, profiles, rules
+from tallyweave.audit import amounts, balance, deliveries, documents, entries, master_data, profiles, rules
 from tallyweave.books import Books
 from tallyweave.sources import files, folders
 from tallyweave.sources.scratch import scratch_folder
@@ -41,7 +41,15 @@ def audit_period_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger values that no dimension lists."""
     books = Books(spark, data_dir)
-    return rules.orphan_keys(books.lines, books.accounts, books.entities, books.cost_centers)
+    listed = master_data.listed_codes(books.accounts, books.entities, books.cost_centers)
+    return master_data.orphan_keys(books.lines, listed)
+
+
+def dq_dormant_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts, entities and cost centers that have long had no posting, or never had one."""
+    books = Books(spark, data_dir)
+    listed = master_data.listed_codes(books.accounts, books.entities, books.cost_centers)
+    return master_data.dormant_codes(books.lines, listed)
 
 
 def dq_line_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,49 +1,14 @@
-"""Lines that break posting conventions or that the master data doesn't know."""
-
-from functools import reduce
+"""Lines that break posting conventions or disagree with the master data."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.bookkeeping import LINE_KEY, has_side
-from tallyweave.functions.dates import REPORTING_YEARS, FiscalYears
-from tallyweave.functions.money import total
 from tallyweave.functions.text import standardized, trimmed
-from tallyweave.operators.reshape import labels_where, stacked
+from tallyweave.operators.reshape import labels_where
 from tallyweave.operators.skew import join_entries, summarize_entries
 
 
-def orphan_keys(
-    lines: DataFrame,
-    accounts: DataFrame,
-    entities: DataFrame,
-    cost_centers: DataFrame,
-    years: FiscalYears = REPORTING_YEARS,
-) -> DataFrame:
-    """The codes and dates that no dimension lists, whose lines the reports' joins drop silently."""
-    catalogs = {
-        "account": (accounts, "account_code"),
-        "entity": (entities, "entity_id"),
-        "cost_center": (cost_centers, "cost_center_id"),
-    }
-    day = F.col("entry_date")
-    outside = ~years.cover(day)
-    used = stacked(
-        [
-            *({"dimension": F.lit(name), "orphan_value": F.col(code)} for name, (_, code) in catalogs.items()),
-            {"dimension": F.when(outside, "calendar"), "orphan_value": F.when(outside, day.cast("string"))},
-        ]
-    )
-    values = (
-        lines.select(used, "amount_usd")
-        .where(F.isnotnull("dimension"))
-        .groupBy("dimension", "orphan_value")
-        .agg(F.count("*").alias("line_count"), total("amount_usd").alias("amount_usd"))
-    )
-    known = [catalog.select(F.lit(name).alias("dimension"), F.col(code).alias("orphan_value")) for name, (catalog, code) in catalogs.items()]
-    return values.join(reduce(DataFrame.unionByName, known), ["dimension", "orphan_value"], "left_anti")
-
-
 def broken_rules(lines: DataFrame, accounts: DataFrame, entities: DataFrame) -> DataFrame:
     """One row per line and rule that it breaks.
 
@@ -64,22 +29,21 @@ def broken_rules(lines: DataFrame, accounts: DataFrame, entities: DataFrame) ->
         "BAD_TIMESTAMP": F.isnull("entry_timestamp"),
         "WRONG_CURRENCY": F.isnotnull("entity") & ~F.col("currency_code").eqNullSafe(F.col("entity.currency")),
         "STALE_ACCOUNT": copied != F.col("listed"),
-        "MIXED_ENTRY": _heading() != F.col("first_heading"),
     }
-    mixed_entries = summarize_entries(
-        lines, F.min_by(_heading(), "line_number").alias("first_heading"), (F.min(_heading()) != F.max(_heading())).alias("mixed")
-    ).where("mixed")
-    compared = (
-        join_entries(lines, mixed_entries, "left")
-        .join(listed_accounts, "account_code", "left")
-        .join(listed_entities, "entity_id", "left")
+    compared = lines.join(listed_accounts, "account_code", "left").join(listed_entities, "entity_id", "left")
+    broken = compared.select(*LINE_KEY, F.explode(labels_where(rules)).alias("rule_name"))
+    return broken.unionByName(_unlike_first_line(lines).withColumn("rule_name", F.lit("MIXED_ENTRY")))
+
+
+def _unlike_first_line(lines: DataFrame) -> DataFrame:
+    """The lines whose date or entity differs from their entry's. Within structs, null equals null."""
+    heading = F.struct("entry_date", "entity_id")
+    entries = summarize_entries(
+        lines,
+        F.min_by(heading, "line_number").alias("first_heading"),
+        (F.min(heading) != F.max(heading)).alias("is_mixed"),
     )
-    return compared.select(*LINE_KEY, F.explode(labels_where(rules)).alias("rule_name"))
-
-
-def _heading() -> Column:
-    """What all lines of an entry should agree on. Within structs, null equals null."""
-    return F.struct("entry_date", "entity_id")
+    return join_entries(lines, entries.where("is_mixed")).where(heading != F.col("first_heading")).select(*LINE_KEY)
 
 
 def _fails(condition: Column) -> Column:

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.bronze.posting import PostingRules
-from tallyweave.gold.star import Star, build_star
+from tallyweave.gold.star import PlannedStar, Star
 from tallyweave.silver import catalogs, ledger, store
 from tallyweave.sources import folders, monthly, raw
 
@@ -65,7 +65,7 @@ class Books:
     @cached_property
     def star(self) -> Star:
         """The star schema as plans over these tables; nothing is stored."""
-        return build_star(self.lines, self.accounts, self.entities, self.cost_centers)
+        return PlannedStar(self.lines, self.accounts, self.entities, self.cost_centers)
 
     def _catalog(self, name: str) -> DataFrame:
         if folders.exists(self.spark, store.dimension_path(self.folder, name)):

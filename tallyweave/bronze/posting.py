@@ -1,7 +1,7 @@
 """Turning business events into balanced two-line journal entries."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.bookkeeping import CREDIT, DEBIT
 from tallyweave.functions.dates import utc_date, utc_text
-from tallyweave.functions.money import from_usd, to_cents, to_usd
+from tallyweave.functions.money import RATE, from_usd, to_cents, to_usd
 from tallyweave.functions.text import trimmed, zero_padded
 from tallyweave.operators.ordered import number_rows
 from tallyweave.operators.reshape import labels_where
+from tallyweave.operators.skew import fits_broadcast
 from tallyweave.sources.schemas import JOURNAL, TABLES
 
 EVENT_COLUMNS = tuple(TABLES["business_events"].names)
@@ -32,6 +33,26 @@ class PostingRules:
     accounts: DataFrame
     rates: DataFrame
 
+    @cached_property
+    def bookings(self) -> DataFrame:
+        """Each ``template`` with the account of either side; null where that is unlisted or incomplete."""
+        usable_accounts = self.accounts.dropna(subset=list(_ACCOUNT_COLUMNS))
+        bookings = self.templates
+        for index, side in enumerate(_SIDES):
+            lookup = usable_accounts.select(F.struct(*_ACCOUNT_COLUMNS).alias(f"{side}_account"))
+            code = trimmed(F.get("lines", index)["account_code"])
+            bookings = bookings.join(lookup, code == F.col(f"{side}_account.account_code"), "left")
+        bookings = bookings.select(
+            trimmed("event_type").alias("template"),
+            "description_prefix",
+            trimmed("cost_center_id").alias("cost_center_id"),
+            "amount_range_usd",
+            *(f"{side}_account" for side in _SIDES),
+        )
+        # The planner takes any join for large, but this one has a single row per template.
+        is_small = fits_broadcast(self.templates) and fits_broadcast(self.accounts)
+        return F.broadcast(bookings) if is_small else bookings
+
 
 def distinct_events(events: DataFrame) -> DataFrame:
     """Each event once; rows with the same ``event_id`` are replays."""
@@ -39,53 +60,68 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 
 def screen_events(events: DataFrame, rules: PostingRules) -> DataFrame:
-    """Look up all that posting needs for each event. What can't be found is null, not dropped."""
+    """Look up all that posting needs for each row, replays included. What can't be found is null."""
     entities = rules.entities.select(F.col("entity_id").alias("entity"), F.col("currency").alias("currency_code"))
-    templates = rules.templates.select(
-        trimmed("event_type").alias("template"),
-        "description_prefix",
-        trimmed("cost_center_id").alias("cost_center_id"),
-        "amount_range_usd",
-        *(trimmed(F.get("lines", index)["account_code"]).alias(f"{side}_code") for index, side in enumerate(_SIDES)),
+    rates = rules.rates.withColumnRenamed("rate_date", "event_date").withColumn(
+        "exact_rate", F.col("rate_to_usd").try_cast(RATE)
     )
-    rates = rules.rates.select(F.col("rate_date").alias("event_date"), "currency_code", "rate_to_usd")
-    usable_accounts = rules.accounts.dropna(subset=list(_ACCOUNT_COLUMNS))
-
-    screened = (
-        events.withColumn("event_date", utc_date("event_ts"))
+    return (
+        events.withColumns({"event_date": utc_date("event_ts"), "agreed_usd": to_cents(F.col("amount_usd"))})
         .join(entities, trimmed("entity_id") == F.col("entity"), "left")
-        .join(templates, trimmed("event_type") == F.col("template"), "left")
+        .join(rules.bookings, trimmed("event_type") == F.col("template"), "left")
         .join(rates, ["event_date", "currency_code"], "left")
+        .withColumn("amount_local", from_usd(F.col("agreed_usd"), F.col("exact_rate")))
+        .withColumn("posted_usd", to_usd(F.col("amount_local"), F.col("exact_rate")))
+        .drop("agreed_usd", "exact_rate")
     )
-    for side in _SIDES:
-        account = F.struct(*_ACCOUNT_COLUMNS).alias(f"{side}_account")
-        lookup = usable_accounts.select(F.col("account_code").alias(f"{side}_code"), account)
-        screened = screened.join(lookup, f"{side}_code", "left").drop(f"{side}_code")
-    rate = F.col("rate_to_usd")
-    converted = screened.withColumn("amount_local", from_usd(to_cents(F.col("amount_usd")), rate))
-    return converted.withColumn("posted_usd", to_usd(F.col("amount_local"), rate))
 
 
 def event_problems(screened: DataFrame) -> DataFrame:
     """One row per event and problem. An unusual amount is a warning; all others block posting."""
     amount, usual = F.col("amount_usd"), F.col("amount_range_usd")
     problems = {**_blocking_problems(), _WARNING: (amount < usual["min_usd"]) | (amount > usual["max_usd"])}
-    found = screened.select("event_id", F.explode(labels_where(problems)).alias("problem"))
+    found = screened.select("event_id", F.explode(labels_where(problems)).alias("problem")).distinct()
     return found.withColumn("blocks_posting", F.col("problem") != _WARNING)
 
 
 def unpostable_events(screened: DataFrame) -> DataFrame:
-    """The events that can't be posted, as delivered, with their ``reasons``."""
-    return screened.where(_is_blocked()).select(*EVENT_COLUMNS, labels_where(_blocking_problems()).alias("reasons"))
-
-
-def postable_events(screened: DataFrame) -> DataFrame:
-    """The events that can be posted, with just what their entries need."""
-    unused = ("entity_id", "event_type", "template", "amount_usd", "amount_range_usd")
-    return screened.where(~_is_blocked()).drop(*unused)
+    """Each event that can't be posted once, as delivered, with its ``reasons``."""
+    reasons = labels_where(_blocking_problems()).alias("reasons")
+    return distinct_events(screened.where(_is_blocked()).select(*EVENT_COLUMNS, reasons))
+
+
+def post_by_id(screened: DataFrame) -> DataFrame:
+    """The typed lines of distinct events, in entries that are numbered by ``event_id``."""
+    return _entry_lines(screened.where(~_is_blocked()), "event_id")
+
+
+def post_in_order(screened: DataFrame, rules: PostingRules) -> DataFrame:
+    """The raw journal for the postable events, each once, numbered from 1 without gaps in order of time.
+
+    The texts that come from the template are most of a line, so they are joined only after the sort.
+    """
+    narrow = screened.select(
+        "event_id",
+        "event_ts",
+        "event_date",
+        "received_at",
+        "entity",
+        "template",
+        "document_no",
+        "currency_code",
+        "rate_to_usd",
+        "amount_local",
+        "posted_usd",
+        _is_blocked().alias("is_blocked"),
+    )
+    postable = distinct_events(narrow).where(~F.col("is_blocked"))
+    numbered = number_rows(postable, ["event_ts", "event_id"], "entry_number")
+    lines = _entry_lines(numbered.join(rules.bookings, "template"), "entry_number")
+    raw_types = {name: JOURNAL[name].dataType for name in ("entry_date", "amount_local", "amount_usd")}
+    return lines.withColumns({name: F.col(name).cast(raw_type) for name, raw_type in raw_types.items()})
 
 
-def entry_lines(postable: DataFrame, entry_number: str) -> DataFrame:
+def _entry_lines(postable: DataFrame, entry_number: str) -> DataFrame:
     """The debit and the credit line of each event, with typed dates and amounts."""
     year = zero_padded(F.year("event_date"), 4)
     document = F.concat(F.lit("DOC-"), F.date_format("event_date", "yyMM"), F.lit("-"), "document_no")
@@ -113,13 +149,6 @@ def entry_lines(postable: DataFrame, entry_number: str) -> DataFrame:
     return lines.withColumns(derived).select(*JOURNAL.names)
 
 
-def post_in_order(screened: DataFrame) -> DataFrame:
-    """The raw journal for the postable events, numbered from 1 without gaps in order of time."""
-    numbered = number_rows(postable_events(screened), ["event_ts", "event_id"], "entry_number")
-    lines = entry_lines(numbered, "entry_number")
-    return lines.select(*(F.col(field.name).cast(field.dataType) for field in JOURNAL))
-
-
 def _blocking_problems() -> dict[str, Column]:
     def missing(*names: str) -> Column:
         return reduce(or_, (F.isnull(name) for name in names))

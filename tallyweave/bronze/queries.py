@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.books import Books
-from tallyweave.bronze import drops, integrity, posting
+from tallyweave.bronze import activity, drops, integrity, posting
 
 
 def event_posting_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business events that can't be posted or look unusual, and why."""
     books = Books(spark, data_dir)
-    events = posting.distinct_events(books.raw("business_events"))
-    return posting.event_problems(posting.screen_events(events, books.posting_rules))
+    return posting.event_problems(posting.screen_events(books.raw("business_events"), books.posting_rules))
+
+
+def event_mix_vs_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's and event type's share of the business events, against its planned share."""
+    books = Books(spark, data_dir)
+    return activity.shares_against_plan(books.raw("business_events"), books.entities, books.raw("posting_templates"))
 
 
 def bronze_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ ROWS_SHOWN = 100
 
 def export_dashboard(spark: SparkSession, warehouse_dir: str, export_dir: str) -> Outcome:
     """Export the dashboard's data sets from the stored warehouse as JSON."""
-    return gold.export_dashboard(open_star(spark, warehouse_dir), export_dir)
+    return gold.export_dashboard(spark, open_star(spark, warehouse_dir), export_dir)
 
 
 def upsert_fact(spark: SparkSession, data_dir: str, output_dir: str) -> Outcome:
@@ -50,7 +50,9 @@ def train_coding_model(
     return coding.train_and_evaluate(books.lines, books.accounts, output_dir, first_held_out_day)
 
 
-def forecast_revenue(spark: SparkSession, data_dir: str, output_dir: str, year: int = forecast.FORECAST_YEAR) -> Outcome:
+def forecast_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str, year: int = forecast.FORECAST_YEAR
+) -> Outcome:
     """Forecast each entity's monthly revenue, and report the error."""
     books = Books(spark, data_dir)
     return forecast.forecast_and_evaluate(books.lines, books.accounts, output_dir, year)
@@ -74,6 +76,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
 COMMANDS: dict[str, Callable[..., Outcome | DataFrame]] = {
     "run": medallion.run_all_layers,
     "post": bronze.post_ledger,
+    "import": bronze.import_books,
     "audit": bronze.audit_raw_ledger,
     "ingest-csv": bronze.ingest_csv_drops,
     "export": bronze.export_ledger,
@@ -139,7 +142,9 @@ ARGUMENTS = {
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyweave", description="A general ledger lakehouse on Apache Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    parser.add_argument("--conf", type=setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
+    parser.add_argument(
+        "--conf", type=setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)

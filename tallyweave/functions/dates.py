@@ -134,9 +134,9 @@ class FiscalYears:
 
     def since(self, year: Column) -> Column:
         """One row for each of these years at whose end a posting of ``year`` is on the books."""
-        return F.explode(
-            F.when(year <= self.last, F.sequence(F.greatest(year, F.lit(self.first)), F.lit(self.last)))
-        )
+        return F.explode(F.when(year <= self.last, F.sequence(F.greatest(year, F.lit(self.first)), F.lit(self.last))))
 
 
+# What reports cover unless they are told otherwise.
 REPORTING_YEARS = FiscalYears(2024, 2026)
+REPORTING_DATE = date(2026, 8, 31)

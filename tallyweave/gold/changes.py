@@ -1,33 +1,37 @@
 """The difference between two states of the ledger fact."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.functions.bookkeeping import LINE_KEY
+
 KEY = "ledger_line_key"
 
 
 def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each key that is inserted, updated or deleted, with its whole ``old`` and ``new`` row."""
-    pairs = old.select(KEY, F.struct(*new.columns).alias("old")).join(
-        new.select(KEY, F.struct(*new.columns).alias("new")), KEY, "full"
-    )
+    """Each line that is inserted, updated or deleted, with its whole ``old`` and ``new`` row.
+
+    Lines are compared by their natural key. A fact that comes straight from deduplication is
+    already partitioned by it, and so isn't shuffled again.
+    """
+    row = F.struct(*new.columns)
+    pairs = old.select(*LINE_KEY, row.alias("old")).join(new.select(*LINE_KEY, row.alias("new")), [*LINE_KEY], "full")
     change_type = F.when(F.isnull("old"), "INSERT").when(F.isnull("new"), "DELETE").otherwise("UPDATE")
-    return pairs.where(~F.col("old").eqNullSafe(F.col("new"))).withColumn("change_type", change_type)
+    return pairs.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        F.coalesce(f"new.{KEY}", f"old.{KEY}").alias(KEY), *LINE_KEY, change_type.alias("change_type"), "old", "new"
+    )
 
 
 def apply_changes(old: DataFrame, changes: DataFrame) -> DataFrame:
-    """The fact after the changes."""
-    written = changes.where(F.isnotnull("new")).select("new.*").distinct()
-    return old.join(changes.select(KEY), KEY, "left_anti").unionByName(written)
+    """The fact after the changes. Inserts, which are most of them, take no part in the join."""
+    outdated = changes.where(F.col("change_type") != "INSERT").select(KEY)
+    inserted, updated = (changes.where(F.col("change_type") == kind).select("new.*") for kind in ("INSERT", "UPDATE"))
+    # A stopped run can leave a moved line in two months, and both copies then ask for the update.
+    return old.join(outdated, KEY, "left_anti").unionByName(inserted).unionByName(updated.distinct())
 
 
 def change_summary(changes: DataFrame) -> DataFrame:
     """The changes with only the date and amount of either side."""
-
-    def either(name: str) -> Column:
-        return F.coalesce(f"new.{name}", f"old.{name}").alias(name)
-
-    sides = [
-        F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in ("date_key", "amount_usd") for side in ("old", "new")
-    ]
-    return changes.select(KEY, either("entry_id"), either("line_number"), "change_type", *sides)
+    shown = [(side, name) for name in ("date_key", "amount_usd") for side in ("old", "new")]
+    sides = (F.col(side)[name].alias(f"{side}_{name}") for side, name in shown)
+    return changes.select(KEY, *LINE_KEY, "change_type", *sides)

@@ -1,7 +1,6 @@
 """Management reports over the star. Lines whose key a joined dimension lacks are left out."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,39 +15,28 @@ from tallyweave.functions.bookkeeping import (
 from tallyweave.functions.dates import period_label, period_number
 from tallyweave.functions.money import percentage, total
 from tallyweave.gold.star import Star
-from tallyweave.sources.scratch import materialize
+from tallyweave.gold.tables import ACCOUNTS, CALENDAR, COST_CENTERS, ENTITIES
 
-
-def condensed(star: Star) -> Star:
-    """The star with its fact summed to months and stored, so that many reports share one scan.
-
-    Every report in this module gives the same result on it. Its size depends on the number of
-    months and codes, not of lines.
-    """
-    first_of_month = (F.col("date_key") - F.col("date_key") % 100 + 1).alias("date_key")
-    monthly = star.fct_ledger.groupBy(first_of_month, "account_key", "entity_key", "cost_center_key").agg(
-        *(total(name).alias(name) for name in ("debit_amount_usd", "credit_amount_usd")), _line_count(star)
-    )
-    return replace(star, fct_ledger=materialize(monthly))
+_KEY_OF = {CALENDAR: "date_key", ENTITIES: "entity_key", COST_CENTERS: "cost_center_key"}
 
 
 def income_statement(star: Star, *, with_line_count: bool = False) -> DataFrame:
     """Revenue, cost of sales, gross profit, operating expense and net income per fiscal year."""
     extra = ["line_count"] if with_line_count else []
-    return _income_by(star, "fiscal_year").select("fiscal_year", *extra, *income_statement_columns()).orderBy("fiscal_year")
+    years = _results_by(star, CALENDAR, ["fiscal_year"], income_only=True)
+    return years.select("fiscal_year", *extra, *income_statement_columns()).orderBy("fiscal_year")
 
 
 def gross_margin(star: Star) -> DataFrame:
     """Each fiscal year's gross profit, and that in percent of revenue."""
-    return _income_by(star, "fiscal_year").select(
-        "fiscal_year", "revenue_usd", gross_profit().alias("gross_profit_usd"), _gross_margin_pct()
-    )
+    years = _results_by(star, CALENDAR, ["fiscal_year"], income_only=True)
+    return years.select("fiscal_year", "revenue_usd", gross_profit().alias("gross_profit_usd"), _gross_margin_pct())
 
 
 def monthly_trend(star: Star) -> DataFrame:
     """Revenue and operating expense for each month with postings, in order of time."""
     year_month = period_label(period_number(F.col("year"), F.col("month"))).alias("year_month")
-    months = _income_by(star, "year", "month")
+    months = _results_by(star, CALENDAR, ["year", "month"], income_only=True)
     return months.select("year", "month", year_month, "revenue_usd", "opex_usd").orderBy("year", "month")
 
 
@@ -56,33 +44,35 @@ def entity_performance(star: Star) -> DataFrame:
     """Activity, revenue, operating expense and operating margin of each entity, largest first."""
     entity = ("entity_id", "entity_name", "functional_currency")
     margin = percentage(net_income(), F.col("revenue_usd"), 2).alias("operating_margin_pct")
-    totals = _totals_by(star, star.dim_entities, "entity_key", entity)
-    return totals.select(*entity, "line_count", "revenue_usd", "opex_usd", margin).orderBy(F.desc("revenue_usd"), *entity)
+    results = _results_by(star, ENTITIES, entity).select(*entity, "line_count", "revenue_usd", "opex_usd", margin)
+    return results.orderBy(F.desc("revenue_usd"), *entity)
 
 
 def entity_country(star: Star) -> DataFrame:
     """Revenue and operating expense by entity name, country and currency, with a short label."""
     entity = ("entity_name", "country", "functional_currency")
     label = F.concat(F.substring_index("entity_name", " ", 1), F.lit(" ("), "country", F.lit(")")).alias("chart_label")
-    totals = _totals_by(star, star.dim_entities, "entity_key", entity)
-    return totals.select(*entity, "line_count", "revenue_usd", "opex_usd", label).orderBy(F.desc("revenue_usd"), *entity)
+    results = _results_by(star, ENTITIES, entity).select(*entity, "line_count", "revenue_usd", "opex_usd", label)
+    return results.orderBy(F.desc("revenue_usd"), *entity)
 
 
 def cost_center_expense(star: Star) -> DataFrame:
     """Operating expense by cost center name, largest first. Centers with other postings show 0."""
-    totals = _totals_by(star, star.dim_cost_centers, "cost_center_key", ["cost_center_name"])
-    return totals.select("cost_center_name", "opex_usd").orderBy(F.desc("opex_usd"), "cost_center_name")
+    results = _results_by(star, COST_CENTERS, ["cost_center_name"]).select("cost_center_name", "opex_usd")
+    return results.orderBy(F.desc("opex_usd"), "cost_center_name")
 
 
 def headline_figures(star: Star) -> DataFrame:
     """The income totals of all fiscal years, with the size and imbalance of the whole ledger."""
-    income_accounts = star.dim_accounts.where(on_income_statement()).select("account_key", "financial_class")
-    calendar = star.dim_calendar.select("date_key", "fiscal_year")
-    postings = star.fct_ledger.join(income_accounts, "account_key", "left").join(calendar, "date_key", "left")
+    postings = (
+        star.totals("date_key")
+        .join(star.table(ACCOUNTS).where(on_income_statement()), "account_key", "left")
+        .join(star.table(CALENDAR), "date_key", "left")
+    )
     totals = postings.agg(
-        *income_totals(F.when(F.isnotnull("fiscal_year"), _net())),
-        _line_count(star),
-        total(_net()).alias("imbalance_usd"),
+        *income_totals(F.when(F.isnotnull("fiscal_year"), F.col("net_usd"))),
+        F.coalesce(F.sum("line_count"), F.lit(0)).alias("line_count"),
+        total("net_usd").alias("imbalance_usd"),
     )
     return totals.select(
         "revenue_usd",
@@ -95,25 +85,16 @@ def headline_figures(star: Star) -> DataFrame:
     )
 
 
-def _income_by(star: Star, *calendar_columns: str) -> DataFrame:
-    income_only = replace(star, dim_accounts=star.dim_accounts.where(on_income_statement()))
-    return _totals_by(income_only, star.dim_calendar, "date_key", calendar_columns)
-
-
-def _totals_by(star: Star, dimension: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    fact = star.fct_ledger.drop(*columns)
-    postings = fact.join(star.dim_accounts, "account_key").join(dimension.select(key, *columns), key)
-    return postings.groupBy(*columns).agg(_line_count(star), *income_totals(_net()))
-
-
-def _net() -> Column:
-    """Debit minus credit. Unlike the fact's own net measure, this ignores lines of neither side."""
-    return F.col("debit_amount_usd") - F.col("credit_amount_usd")
-
-
-def _line_count(star: Star) -> Column:
-    is_condensed = "line_count" in star.fct_ledger.columns
-    return (F.coalesce(F.sum("line_count"), F.lit(0)) if is_condensed else F.count("*")).alias("line_count")
+def _results_by(star: Star, dimension: str, columns: Sequence[str], *, income_only: bool = False) -> DataFrame:
+    """Lines and income totals by some columns of a dimension."""
+    key, accounts = _KEY_OF[dimension], star.table(ACCOUNTS)
+    return (
+        star.totals(key)
+        .join(accounts.where(on_income_statement()) if income_only else accounts, "account_key")
+        .join(star.table(dimension), key)
+        .groupBy(*columns)
+        .agg(F.sum("line_count").alias("line_count"), *income_totals(F.col("net_usd")))
+    )
 
 
 def _gross_margin_pct() -> Column:

@@ -3,32 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.books import Books
-from tallyweave.gold import marts, quality, star
+from tallyweave.gold import marts, quality, tables
 
 
 def fct_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger fact, with surrogate keys and debit, credit and net measures."""
-    return star.ledger_fact(Books(spark, data_dir).lines)
+    return tables.ledger_fact(Books(spark, data_dir).lines)
 
 
 def dim_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account dimension, with the sign of each account's normal balance."""
-    return star.account_dimension(Books(spark, data_dir).accounts)
+    return tables.account_dimension(Books(spark, data_dir).accounts)
 
 
 def dim_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension of legal entities."""
-    return star.entity_dimension(Books(spark, data_dir).entities)
+    return tables.entity_dimension(Books(spark, data_dir).entities)
 
 
 def dim_cost_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost center dimension."""
-    return star.cost_center_dimension(Books(spark, data_dir).cost_centers)
+    return tables.cost_center_dimension(Books(spark, data_dir).cost_centers)
 
 
 def posting_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension for every year with postings, with each day's number of lines."""
-    return star.posting_calendar(Books(spark, data_dir).lines)
+    return tables.posting_calendar(Books(spark, data_dir).lines)
 
 
 def gold_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:

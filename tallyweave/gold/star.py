@@ -1,134 +1,89 @@
-"""The star schema: one ledger fact and four dimensions.
+"""The star schema as the reports see it, whether it is stored or still a plan."""
 
-Surrogate keys are hashes of the natural keys. The fact therefore needs no lookup, keeps lines
-whose codes no catalog lists, and can be built independently of the dimensions.
-"""
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from dataclasses import dataclass, fields
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.functions import dates
-from tallyweave.functions.bookkeeping import LINE_KEY, is_credit, is_debit, normal_sign
+from tallyweave.functions.bookkeeping import net
 from tallyweave.functions.dates import REPORTING_YEARS, FiscalYears
-from tallyweave.gold import staging
+from tallyweave.functions.money import total
+from tallyweave.gold import tables
+from tallyweave.sources.scratch import materialize
 
+REPORT_KEYS = ("date_key", "entity_key", "cost_center_key")
 
-@dataclass(frozen=True)
-class Star:
-    """The five tables, either as plans over cleansed tables or as read from a warehouse."""
 
-    fct_ledger: DataFrame
-    dim_accounts: DataFrame
-    dim_entities: DataFrame
-    dim_cost_centers: DataFrame
-    dim_calendar: DataFrame
+class Star(ABC):
+    """The ledger fact and its four dimensions."""
+
+    @abstractmethod
+    def table(self, name: str) -> DataFrame:
+        """One of the five tables."""
+
+    @abstractmethod
+    def totals(self, *keys: str) -> DataFrame:
+        """The fact's ``line_count`` and ``net_usd`` by ``account_key`` and each of some REPORT_KEYS in turn.
+
+        On the rows for one key the other keys are null, and ``date_key`` is a month's first day.
+        Reports join dimensions to these totals and not to the fact, so no join sees a hot account.
+        """
 
     def tables(self) -> dict[str, DataFrame]:
-        return {field.name: getattr(self, field.name) for field in fields(self)}
-
-
-def build_star(
-    lines: DataFrame,
-    accounts: DataFrame,
-    entities: DataFrame,
-    cost_centers: DataFrame,
-    years: FiscalYears = REPORTING_YEARS,
-) -> Star:
-    """The star over the cleansed ledger and catalogs, or over their staging views."""
-    return Star(
-        ledger_fact(lines),
-        account_dimension(accounts),
-        entity_dimension(entities),
-        cost_center_dimension(cost_centers),
-        calendar_dimension(lines.sparkSession, years),
-    )
-
-
-def ledger_fact(lines: DataFrame) -> DataFrame:
-    """One row per ledger line. In the net measure, whatever isn't a debit counts as a credit."""
-    amount = F.col("amount_usd")
-    entry_id, line_number = LINE_KEY
-    return staging.LEDGER.over(lines).select(
-        F.md5(F.concat(entry_id, F.lit("-"), F.col(line_number).cast("string"))).alias("ledger_line_key"),
-        dates.date_key("entry_date").alias("date_key"),
-        F.md5("account_code").alias("account_key"),
-        F.md5("entity_id").alias("entity_key"),
-        F.md5("cost_center_id").alias("cost_center_key"),
-        *LINE_KEY,
-        "entry_date",
-        "entry_timestamp",
-        "document_reference",
-        "entry_type",
-        "currency_code",
-        "description",
-        "amount_local",
-        "exchange_rate_to_usd",
-        "amount_usd",
-        F.when(is_debit(), amount).otherwise(0).alias("debit_amount_usd"),
-        F.when(is_credit(), amount).otherwise(0).alias("credit_amount_usd"),
-        F.when(is_debit(), amount).otherwise(-amount).alias("net_debit_credit_usd"),
-    )
-
-
-def account_dimension(accounts: DataFrame) -> DataFrame:
-    """Accounts, with the sign that turns a net into a balance on the account's normal side."""
-    return staging.ACCOUNTS.over(accounts).select(
-        F.md5("account_code").alias("account_key"), "*", normal_sign().alias("normal_balance_multiplier")
-    )
-
-
-def entity_dimension(entities: DataFrame) -> DataFrame:
-    """Legal entities and the currencies that they keep their books in."""
-    keyed = staging.ENTITIES.over(entities).select(F.md5("entity_id").alias("entity_key"), "*")
-    return keyed.withColumnRenamed("currency", "functional_currency")
-
-
-def cost_center_dimension(cost_centers: DataFrame) -> DataFrame:
-    return staging.COST_CENTERS.over(cost_centers).select(F.md5("cost_center_id").alias("cost_center_key"), "*")
-
-
-def calendar_dimension(spark: SparkSession, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
-    """One row per day of the fiscal years."""
-    days = spark.range((years.last_day - years.first_day).days + 1, numPartitions=1)
-    return days.select(*calendar_columns(F.date_add(F.lit(years.first_day), F.col("id").cast("int"))))
-
-
-def calendar_columns(day: Column) -> list[Column]:
-    """The attributes of a day. Days of the week count from 0 for Sunday."""
-    attributes = {
-        "date_key": dates.date_key(day),
-        "full_date": day,
-        "year": F.year(day),
-        "month": F.month(day),
-        "quarter": F.quarter(day),
-        "month_name": F.date_format(day, "MMMM"),
-        "day_name": F.date_format(day, "EEEE"),
-        "day_of_week": F.dayofweek(day) - 1,
-        "is_weekend": dates.is_weekend(day),
-        "fiscal_year": dates.fiscal_year_label(F.year(day)),
-        "fiscal_quarter": dates.fiscal_quarter_label(day),
-    }
-    return [value.alias(name) for name, value in attributes.items()]
-
-
-def posting_calendar(lines: DataFrame) -> DataFrame:
-    """The calendar of every year that has postings, with the number of lines on each day."""
-    per_day = lines.groupBy("entry_date").agg(F.count("*").alias("line_count"))
-    new_year = F.trunc("entry_date", "year")
-    whole_year = F.sequence("new_year", F.last_day(F.add_months("new_year", 11)))
-    days = per_day.select(new_year.alias("new_year")).distinct().select(F.explode(whole_year).alias("entry_date"))
-    return days.join(per_day, "entry_date", "left").select(
-        *calendar_columns(F.col("entry_date")), F.coalesce("line_count", F.lit(0)).alias("line_count")
-    )
-
-
-def table_sizes(tables: dict[str, DataFrame], name_column: str = "table_name") -> DataFrame:
-    """The exact number of rows in each table, by name."""
-    counts = [
-        table.agg(F.count("*").alias("row_count")).select(F.lit(name).alias(name_column), "row_count")
-        for name, table in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, counts).orderBy(name_column)
+        """All five tables by name."""
+        return {name: self.table(name) for name in tables.SCHEMAS}
+
+
+@dataclass(frozen=True)
+class PlannedStar(Star):
+    """The star as plans over the cleansed ledger and catalogs, or over their staging views."""
+
+    lines: DataFrame
+    accounts: DataFrame
+    entities: DataFrame
+    cost_centers: DataFrame
+    years: FiscalYears = REPORTING_YEARS
+
+    def table(self, name: str) -> DataFrame:
+        plans = {
+            tables.FACT: lambda: tables.ledger_fact(self.lines),
+            tables.ACCOUNTS: lambda: tables.account_dimension(self.accounts),
+            tables.ENTITIES: lambda: tables.entity_dimension(self.entities),
+            tables.COST_CENTERS: lambda: tables.cost_center_dimension(self.cost_centers),
+            tables.CALENDAR: lambda: tables.calendar_dimension(self.lines.sparkSession, self.years),
+        }
+        return plans[name]()
+
+    def totals(self, *keys: str) -> DataFrame:
+        """Lines are summed by their codes, so that keys are hashed once per group and not per line."""
+        codes = [tables.HASHED_CODES.get(key, key) for key in keys]
+        by_code = sum_by_account(self.lines, "account_code", codes, net())
+        hashed = (tables.surrogate_key(key) if key in tables.HASHED_CODES else key for key in ("account_key", *keys))
+        return by_code.select(*hashed, "line_count", "net_usd")
+
+
+class CondensedStar(Star):
+    """Another star whose totals are computed in one scan and stored, for running many reports."""
+
+    def __init__(self, star: Star):
+        self._star = star
+        self._totals = materialize(star.totals(*REPORT_KEYS))
+
+    def table(self, name: str) -> DataFrame:
+        return self._star.table(name)
+
+    def totals(self, *keys: str) -> DataFrame:
+        """The rows that have one of the keys. Those of lines without it would match no dimension."""
+        return self._totals.dropna(how="all", subset=list(keys))
+
+
+def sum_by_account(monthly_rows: DataFrame, account: str, keys: Sequence[str], net_usd: Column) -> DataFrame:
+    """The grouping of :meth:`Star.totals`, over rows that have a ``year`` and a ``month``."""
+    rows = monthly_rows.withColumn("date_key", F.col("year") * 10_000 + F.col("month") * 100 + 1)
+    if len(keys) == 1:
+        grouped = rows.groupBy(account, *keys)
+    else:
+        grouped = rows.groupingSets([[account, key] for key in keys], account, *keys)
+    return grouped.agg(F.count("*").alias("line_count"), total(net_usd).alias("net_usd"))

@@ -1,19 +1,41 @@
 """The stored star. All five tables change together, so readers never see a mix of two builds."""
 
-from dataclasses import replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from tallyweave.errors import MissingTableError
-from tallyweave.gold.star import Star, build_star
+from tallyweave.gold.star import Star, sum_by_account
+from tallyweave.gold.tables import FACT, SCHEMAS
 from tallyweave.session import run_together
 from tallyweave.sources import files, folders, metastore, monthly
 from tallyweave.sources.releases import Releases
-from tallyweave.sources.schemas import CATALOGS, CLEANSED_LEDGER
+from tallyweave.sources.schemas import extended
 
-FACT = "fct_ledger"
+STORED_SCHEMAS = {**SCHEMAS, FACT: extended(SCHEMAS[FACT], year=IntegerType(), month=IntegerType())}
+
+
+@dataclass(frozen=True)
+class StoredStar(Star):
+    """One release of the warehouse."""
+
+    spark: SparkSession
+    release_dir: str
+
+    def path(self, name: str) -> str:
+        """The folder of one of the five tables."""
+        return folders.join(self.release_dir, name)
+
+    def table(self, name: str) -> DataFrame:
+        return files.read_parquet(self.spark, self.path(name), STORED_SCHEMAS[name])
+
+    def totals(self, *keys: str) -> DataFrame:
+        """Unlike the fact's own net measure, this net ignores lines that are neither debit nor credit."""
+        net_usd = F.col("debit_amount_usd") - F.col("credit_amount_usd")
+        return sum_by_account(self.table(FACT), "account_key", keys, net_usd)
 
 
 def with_partition_columns(fact: DataFrame) -> DataFrame:
@@ -21,49 +43,33 @@ def with_partition_columns(fact: DataFrame) -> DataFrame:
     return fact.withColumns({"year": F.year("entry_date"), "month": F.month("entry_date")})
 
 
-def store_star(star: Star, warehouse_dir: str, *, clustered: bool = False) -> Star:
-    """Write a new release of the warehouse and return it as stored."""
-    spark = star.fct_ledger.sparkSession
-    with Releases(spark, warehouse_dir).next() as release:
-        tables = star.tables()
-        fact = with_partition_columns(tables.pop(FACT))
-        stored = run_together(
+def store_star(star: Star, warehouse_dir: str, *, clustered: bool = False) -> StoredStar:
+    """Write a new release of the warehouse. Pass ``clustered`` if its lines come from a monthly table."""
+    dimensions = star.tables()
+    fact = with_partition_columns(dimensions.pop(FACT))
+    spark = fact.sparkSession
+    with Releases(spark, warehouse_dir).next() as release_dir:
+        stored = StoredStar(spark, release_dir)
+        run_together(
             spark,
-            partial(monthly.write_monthly, fact, folders.join(release, FACT), clustered=clustered),
-            *(partial(files.write_parquet, table, folders.join(release, name)) for name, table in tables.items()),
+            partial(monthly.write_monthly, fact, stored.path(FACT), clustered=clustered),
+            *(partial(files.write_parquet, rows, stored.path(name)) for name, rows in dimensions.items()),
         )
-    return Star(*stored)
+    return stored
 
 
-def open_star(spark: SparkSession, warehouse_dir: str) -> Star:
+def open_star(spark: SparkSession, warehouse_dir: str) -> StoredStar:
     """The current release of the warehouse, for reading."""
-    release = _current_release(spark, warehouse_dir)
-    empty = build_star(*(files.no_rows(spark, schema) for schema in (CLEANSED_LEDGER, *CATALOGS.values())))
-    layout = replace(empty, fct_ledger=with_partition_columns(empty.fct_ledger)).tables()
-    return Star(*(files.read_parquet(spark, folders.join(release, name), table.schema) for name, table in layout.items()))
-
-
-def register_star(stored: Star, warehouse_dir: str, schema: str) -> Star:
-    """Name the current release's tables in a catalog schema, and return them read by those names."""
-    spark = stored.fct_ledger.sparkSession
-    release = _current_release(spark, warehouse_dir)
-    metastore.create_schema(spark, schema, folders.join(warehouse_dir, "_schemas", schema))
-    return Star(
-        *(
-            metastore.register_table(
-                spark,
-                f"{schema}.{name}",
-                folders.join(release, name),
-                table.schema,
-                monthly.PARTITION_COLUMNS if name == FACT else (),
-            )
-            for name, table in stored.tables().items()
-        )
-    )
-
-
-def _current_release(spark: SparkSession, warehouse_dir: str) -> str:
     releases = Releases(spark, warehouse_dir)
     if not releases.count():
         raise MissingTableError(f"there is no warehouse at {warehouse_dir}; build it first")
-    return releases.current()
+    return StoredStar(spark, releases.current())
+
+
+def register_star(spark: SparkSession, warehouse_dir: str, schema: str) -> None:
+    """Name the current release's tables in a catalog schema."""
+    stored = open_star(spark, warehouse_dir)
+    metastore.create_schema(spark, schema, folders.join(warehouse_dir, "_schemas", schema))
+    for name, columns in STORED_SCHEMAS.items():
+        partition_by = monthly.PARTITION_COLUMNS if name == FACT else ()
+        metastore.register_table(spark, f"{schema}.{name}", stored.path(name), columns, partition_by)

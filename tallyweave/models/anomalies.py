@@ -32,6 +32,8 @@ PRIOR_ENTRIES = 10
 # outweigh everything that can be odd about an entry's accounts, timing and wording together.
 DEGREES_OF_FREEDOM = 8
 
+_SHOWN_TRAITS = ("entry_id", "entry_date", "entity_id", "debit_account", "credit_account", "amount_usd")
+
 
 def entry_traits(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per entry. Its first line speaks for it, and its largest lines name its accounts."""
@@ -52,6 +54,7 @@ def entry_traits(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     keyed_at, day = F.col("first.entry_timestamp"), F.col("first.entry_date")
     delay = F.datediff(dates.utc_date(keyed_at), day)
+    delay_band = F.signum(delay) * F.ceil(F.log2(F.abs(delay) + 1))
     return entries.select(
         "entry_id",
         day.alias("entry_date"),
@@ -61,9 +64,7 @@ def entry_traits(lines: DataFrame, accounts: DataFrame) -> DataFrame:
         "amount_usd",
         F.xxhash64("debited.subclass", F.lit("to"), "credited.subclass").alias("kind"),
         "first.opening_word",
-        F.xxhash64(dates.utc_hour(keyed_at), dates.is_weekend(day), F.signum(delay) * F.ceil(F.log2(F.abs(delay) + 1))).alias(
-            "moment"
-        ),
+        F.xxhash64(dates.utc_hour(keyed_at), dates.is_weekend(day), delay_band).alias("moment"),
     )
 
 
@@ -84,14 +85,17 @@ def anomaly_scores(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     deviation = (_log_size() - F.col("mean")) ** 2 / F.col("variance")
     scored = scored.withColumn("amount_score", F.greatest(_tail_surprise(deviation), F.lit(0.0)))
     for respect, (context, value) in habits.items():
-        lookup = surprises.where(F.col("respect") == respect).select("habit", F.col("surprise").alias(f"{respect}_score"))
+        score = F.col("surprise").alias(f"{respect}_score")
+        lookup = surprises.where(F.col("respect") == respect).select("habit", score)
         scored = salted_join(scored.withColumn("habit", F.xxhash64(context, value)), lookup, ["habit"], ["entry_id"])
 
     # Sums of doubles vary in their last digits from run to run; rounding keeps the ranks stable.
     scores = {respect: F.round(f"{respect}_score", 6) for respect in RESPECTS}
-    strongest = F.greatest(*(F.struct(score.alias("score"), F.lit(respect).alias("respect")) for respect, score in scores.items()))
+    strongest = F.greatest(
+        *(F.struct(score.alias("score"), F.lit(respect).alias("respect")) for respect, score in scores.items())
+    )
     queue = scored.select(
-        *entries.columns[:6],
+        *_SHOWN_TRAITS,
         *(score.alias(f"{respect}_score") for respect, score in scores.items()),
         F.round(sum(scores.values()), 6).alias("anomaly_score"),
         F.when(strongest["score"] > 0, F.upper(strongest["respect"])).alias("main_reason"),
@@ -105,7 +109,8 @@ def _surprises(entries: DataFrame, habits: dict[str, tuple[Column, Column]]) ->
         {"respect": F.lit(respect), "context": context, "value": value} for respect, (context, value) in habits.items()
     )
     counts = entries.select(observed).groupBy("respect", "context", "value").agg(F.count("*").alias("seen"))
-    typical = counts.groupBy("respect", "context").agg((F.sum(F.col("seen") * F.log("seen")) / F.sum("seen")).alias("typical"))
+    mean_log_count = F.sum(F.col("seen") * F.log("seen")) / F.sum("seen")
+    typical = counts.groupBy("respect", "context").agg(mean_log_count.alias("typical"))
     return salted_join(counts, typical, ["respect", "context"], ["value"]).select(
         "respect",
         F.xxhash64("context", "value").alias("habit"),

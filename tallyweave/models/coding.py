@@ -57,7 +57,8 @@ def train(examples: DataFrame, model_dir: str) -> None:
 def suggest(examples: DataFrame, model_dir: str) -> DataFrame:
     """Add ``predicted_account`` and its probability as ``confidence``, from the stored model."""
     scored = PipelineModel.load(model_dir).transform(examples)
-    return scored.select(*examples.columns, "predicted_account", F.array_max(vector_to_array("probability")).alias("confidence"))
+    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
+    return scored.select(*examples.columns, "predicted_account", confidence)
 
 
 def train_and_evaluate(
@@ -78,8 +79,8 @@ def train_and_evaluate(
             train(training, model_dir)
             suggested = suggest(held_out, model_dir)
         else:
-            nothing = F.lit(None)
-            suggested = held_out.withColumns({"predicted_account": nothing.cast("string"), "confidence": nothing.cast("double")})
+            unknown = {"predicted_account": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+            suggested = held_out.withColumns(unknown)
         predictions = files.write_parquet(
             suggested.drop("entry_date", "terms"), folders.join(output_dir, "account_suggestions")
         )

@@ -38,7 +38,9 @@ def revenue_history(lines: DataFrame, accounts: DataFrame, year: int) -> DataFra
         with_classes(lines.where(F.isnotnull("entity_id")), accounts.where(F.col("financial_class") == "REVENUE"))
         .groupBy("entity_id", "month")
         .agg(
-            *(total(F.when(age == back, revenue)).alias(name) for back, name in enumerate(("actual", "later", "earlier"))),
+            total(F.when(age == 2, revenue)).alias("earlier"),
+            total(F.when(age == 1, revenue)).alias("later"),
+            total(F.when(age == 0, revenue)).alias("actual"),
             F.sum(F.when(is_history, revenue.cast("double") ** 2)).alias("variance"),
             F.bool_or(is_history).alias("has_history"),
         )

@@ -32,7 +32,8 @@ def spend_profiles(lines: DataFrame, accounts: DataFrame, subclasses: list[str])
     expense_accounts = accounts.where((F.col("financial_class") == "EXPENSE") & F.isnotnull("subclass"))
     spending = lines.where(is_debit() & (F.col("amount_usd") > 0)).dropna(subset=list(_CENTER))
     spend = total("amount_usd")
-    shares = [total(F.when(F.col("subclass") == name, F.col("amount_usd"))).cast("double") / spend for name in subclasses]
+    parts = [total(F.when(F.col("subclass") == name, F.col("amount_usd"))) for name in subclasses]
+    shares = [part.cast("double") / spend for part in parts]
     return (
         with_classes(spending, expense_accounts)
         .groupBy(*_CENTER)
@@ -49,9 +50,9 @@ def assign_groups(profiles: DataFrame, groups: int = PEER_GROUPS) -> DataFrame:
     if wanted < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("shares"))
+    kmeans = KMeans(k=wanted, predictionCol="cluster_id", maxIter=MAX_ITERATIONS, tol=0.0)
     for start in range(MAX_STARTS):
-        kmeans = KMeans(k=wanted, predictionCol="cluster_id", maxIter=MAX_ITERATIONS, tol=0.0, seed=start, initSteps=2 + start)
-        model = kmeans.fit(points)
+        model = kmeans.setSeed(start).setInitSteps(2 + start).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             break
     return model.transform(points).drop("features")

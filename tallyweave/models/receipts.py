@@ -85,13 +85,13 @@ def _by_amount(items: DataFrame) -> DataFrame:
     best = agreed.withColumn("is_named", F.isnotnull("named"))
     for side in ("fund", "claim"):
         best = newest(best, [*_BOOK, f"{side}.item_id", f"{side}.line_number"], "is_named")
-    return best.select(*_BOOK, *(_identity(side) for side in ("fund", "claim")), F.col("amount").alias("applied"), "method")
+    return best.select(*_BOOK, _identity("fund"), _identity("claim"), F.col("amount").alias("applied"), "method")
 
 
 def _by_customer(items: DataFrame) -> DataFrame:
     allocated = allocate_in_order(items.where(F.isnotnull("customer")), [*_BOOK, "customer"], _ORDER)
     return allocated.where(F.col("fund.day") >= F.col("claim.day")).select(
-        *(_identity(side) for side in ("fund", "claim")), "applied", F.lit("CUSTOMER").alias("method")
+        _identity("fund"), _identity("claim"), "applied", F.lit("CUSTOMER").alias("method")
     )
 
 

@@ -6,11 +6,11 @@ salted, because a single node can be the parent or neighbour of a large share of
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.skew import salted_join
-from tallyweave.sources.scratch import materialize
+from tallyweave.sources.scratch import materialize, materialize_observing
 
 
 def chain_roots(parents: DataFrame) -> DataFrame:
@@ -34,10 +34,10 @@ def chain_roots(parents: DataFrame) -> DataFrame:
             (F.col("depth") + F.coalesce("ahead.depth", F.lit(0))).alias("depth"),
             F.coalesce("ahead.finished", F.lit(True)).alias("finished"),
         )
-        stored, (some_finished, some_walking) = _store(jumped, F.col("finished"), ~F.col("finished"))
+        stored, done = materialize_observing(jumped, any=F.bool_or("finished"), all=F.bool_and("finished"))
         finished.append(stored.where("finished"))
         walking = stored.where(~F.col("finished"))
-        if not (some_finished and some_walking):
+        if done["all"] or not done["any"]:
             break
     cyclic = walking.select("node", "parent")
     return reduce(DataFrame.unionByName, finished).drop("finished").unionByName(cyclic, allowMissingColumns=True)
@@ -50,14 +50,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots, and the links left between roots form the next, smaller graph. The number of linked
     nodes at least halves every two such contractions. Links from a node to itself are ignored.
     """
-    edges, (has_edges,) = _store(_normalized(links), F.lit(True))
+    edges, has_edges = _store_edges(links)
     contractions = []
     while has_edges:
         hooks = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
         roots = chain_roots(hooks).select("node", F.col("root").alias("component"))
         contractions.append(roots)
         half_moved = materialize(_relabeled(edges, "b", roots, spread_by="a").distinct())
-        edges, (has_edges,) = _store(_normalized(_relabeled(half_moved, "a", roots, spread_by="b")), F.lit(True))
+        edges, has_edges = _store_edges(_relabeled(half_moved, "a", roots, spread_by="b"))
 
     absorbed = edges.select(F.col("b").alias("node"), F.col("a").alias("component"))
     for position, roots in enumerate(reversed(contractions)):
@@ -69,10 +69,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     return absorbed.unionByName(lowest)
 
 
-def _normalized(links: DataFrame) -> DataFrame:
-    """Each link once, with ``a`` below ``b``."""
+def _store_edges(links: DataFrame) -> tuple[DataFrame, bool]:
+    """Store each link once, with ``a`` below ``b``, and tell whether there is any."""
     proper = links.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    edges = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    stored, found = materialize_observing(edges, edges=F.count("*"))
+    return stored, found["edges"] > 0
 
 
 def _relabeled(rows: DataFrame, column: str, labels: DataFrame, spread_by: str) -> DataFrame:
@@ -80,11 +82,3 @@ def _relabeled(rows: DataFrame, column: str, labels: DataFrame, spread_by: str)
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
     joined = salted_join(rows, lookup, [column], [spread_by], "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-
-
-def _store(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[bool]]:
-    """Materialize rows and tell, from the same pass, whether any of them meets each condition."""
-    seen = Observation()
-    flags = [F.bool_or(condition).alias(f"met_{index}") for index, condition in enumerate(conditions)]
-    stored = materialize(rows.observe(seen, *flags))
-    return stored, [bool(met) for met in seen.get.values()]

@@ -1,23 +1,28 @@
-"""Running totals, predecessors and row numbers in groups that are too large for one task.
+"""Running totals, predecessors, quantiles and row numbers in groups that are too large for one task.
 
-A window gives each group to a single task. Here the rows are instead cut by range into *slices*
-of even size, a large group spanning many. Each slice is computed on its own, starting from a
-summary of the slices before it. Range boundaries are sampled anew whenever a plan runs, so the
-slices are stored once: every later step, and every retry, sees the same ones.
+A window gives each group to a single task. Here a large group is instead cut into *slices* at
+sampled rows. Each slice is computed on its own, starting from a summary of the slices before it.
+The sample only decides how the work is shared: any choice of cuts gives the same result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.sources.scratch import materialize
+from tallyweave.sources.scratch import materialize, materialize_observing
+
+ROWS_PER_SLICE = 10_000
+
+# The cuts are broadcast. Where there would be more of them, the slices grow instead.
+MAX_CUTS = 65_535
+
+_SLICE, _CUTS, _GROUP, _CARRIED = "_slice", "_cuts", "_group", "_carried"
 
-_SLICE = "_slice"
-_CARRIED = "_carried"
 # monotonically_increasing_id() keeps the position within the partition in this many low bits.
 _POSITION_BITS = 33
 
@@ -31,26 +36,30 @@ class Fold:
 
 
 def sum_of(value: Column) -> Fold:
+    """The running total of a value."""
     return Fold(F.sum, value)
 
 
 def max_of(value: Column) -> Fold:
+    """The highest value so far."""
     return Fold(F.max, value)
 
 
 class OrderedGroups:
     """Rows grouped by ``keys``, null being a value, and ordered without ties by ``order``.
 
-    Creating it runs a Spark job that stores the rows; ``rows`` reads that copy.
+    Creating it stores the rows and the cuts, so that every later step and every retry sees the
+    same slices; ``rows`` reads the stored copy. A scan then shuffles the rows once. If no group
+    is large, it is a plain window.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
-        self._sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-        self.rows = self._sliced.drop(_SLICE)
+        self.rows, stored = materialize_observing(rows, size=F.count("*"))
+        self._cuts, self._most_cuts = self._sample_cuts(stored["size"])
 
     def last_of(self, value: Column) -> Fold:
-        """The last value that isn't null, as field ``value`` of a struct."""
+        """The last value that isn't null, as field ``value`` of a struct that also has the order columns."""
         return max_of(F.when(value.isNotNull(), F.struct(*self._order, value.alias("value"))))
 
     def before(self, **folds: Fold) -> DataFrame:
@@ -61,48 +70,87 @@ class OrderedGroups:
         """The rows, each with the folds over its group up to and including itself."""
         return self._scan(folds, last_row=Window.currentRow)
 
-    def _scan(self, folds: dict[str, Fold], last_row: int) -> DataFrame:
-        values = self._sliced.withColumns({name: fold.value for name, fold in folds.items()})
-        within_slice = (
-            Window.partitionBy(*self._keys, _SLICE)
-            .orderBy(F.desc_nulls_last(_CARRIED), *self._order)
-            .rowsBetween(Window.unboundedPreceding, last_row)
-        )
-        return (
-            values.unionByName(self._carried_into_slices(values, folds), allowMissingColumns=True)
-            .withColumns({name: fold.aggregate(name).over(within_slice) for name, fold in folds.items()})
-            .where(F.col(_CARRIED).isNull())
-            .drop(_SLICE, _CARRIED)
+    def _sample_cuts(self, size: int) -> tuple[DataFrame | None, int]:
+        """The sorted cuts of each group that the sample hits more than once, and the most that any has."""
+        if size < 2 * ROWS_PER_SLICE:
+            return None, 0
+        sample = self.rows.sample(min(1 / ROWS_PER_SLICE, MAX_CUTS / (2 * size)), seed=0).limit(MAX_CUTS)
+        in_order = F.sort_array(F.collect_list(F.struct(*self._order))).alias(_CUTS)
+        large_groups = sample.groupBy(self._group_hash()).agg(in_order).where(F.size(_CUTS) > 1)
+        cuts, stored = materialize_observing(large_groups, most=F.max(F.size(_CUTS)))
+        return cuts, stored["most"] or 0
+
+    def _scan(self, folds: Mapping[str, Fold], last_row: int) -> DataFrame:
+        values = {name: fold.value for name, fold in folds.items()}
+        if not self._most_cuts:
+            return _folded(self.rows.withColumns(values), folds, self._keys, self._order, last_row)
+
+        sliced = self._sliced().withColumns(values)
+        summaries = (
+            sliced.where(F.isnotnull(_CUTS))
+            .groupBy(*self._keys, _SLICE)
+            .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
         )
+        # One more row at the head of each slice stands in for all the slices before it.
+        carried = _folded(summaries, folds, self._keys, [_SLICE], last_row=-1).withColumn(_CARRIED, F.lit(True))
+        headed = sliced.drop(_CUTS).unionByName(carried, allowMissingColumns=True)
+        scanned = _folded(headed, folds, [_SLICE, *self._keys], [F.desc_nulls_last(_CARRIED), *self._order], last_row)
+        return scanned.where(F.isnull(_CARRIED)).drop(_SLICE, _CARRIED)
+
+    def _sliced(self) -> DataFrame:
+        """The rows, each with the number of its group's cuts at or before it, found by bisection."""
+        rows = self.rows.select("*", self._group_hash(), F.lit(0).alias(_SLICE))
+        rows = rows.join(F.broadcast(self._cuts), _GROUP, "left").drop(_GROUP)
+        position, passed = F.struct(*self._order), F.col(_SLICE)
+        for bit in reversed(range(self._most_cuts.bit_length())):
+            is_beyond = F.get(_CUTS, passed + (2**bit - 1)) <= position
+            rows = rows.withColumn(_SLICE, passed + F.when(is_beyond, 2**bit).otherwise(0))
+        return rows
+
+    def _group_hash(self) -> Column:
+        """Groups whose hashes collide share their cuts, which is harmless."""
+        return F.xxhash64(*self._keys).alias(_GROUP)
+
+
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction]) -> DataFrame:
+    """Each group's ``size`` and named quantiles of a value that is never null.
+
+    Quantile q of n sorted values is the one at position q times n, rounded up. Unlike
+    ``percentile``, this never holds a group in memory, and equal values travel as one count.
+    """
+    # The row without a value is the whole group's count. It sorts first, so every row learns it.
+    counts = rows.groupingSets([[*keys, value], list(keys)], *keys, value).agg(F.count("*").alias("copies"))
+    is_total, copies = F.isnull(value), F.col("copies")
+    ranked = OrderedGroups(counts, keys, [value]).through(
+        size=max_of(F.when(is_total, copies)), reached=sum_of(F.when(~is_total, copies))
+    )
 
-    def _carried_into_slices(self, values: DataFrame, folds: dict[str, Fold]) -> DataFrame:
-        """A stand-in for all earlier slices, for each group at the edge of a slice.
-
-        Only a slice's first and last group can continue elsewhere, so there are at most two such
-        rows per shuffle partition, and the broadcast holds one.
-        """
-        group = F.struct(*self._keys)
-        edges = values.groupBy(_SLICE).agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
-        at_edges = values.join(F.broadcast(edges), _SLICE).where((group == F.col("_first")) | (group == F.col("_last")))
-        per_slice = at_edges.groupBy(*self._keys, _SLICE).agg(
-            *(fold.aggregate(name).alias(name) for name, fold in folds.items())
-        )
-        earlier = Window.partitionBy(*self._keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        carried = {name: fold.aggregate(name).over(earlier) for name, fold in folds.items()}
-        return per_slice.withColumns({**carried, _CARRIED: F.lit(True)})
+    def value_at(share: Fraction) -> Column:
+        return F.min(F.when(F.col("reached") * share.denominator >= F.col("size") * share.numerator, F.col(value)))
+
+    return ranked.groupBy(*keys, "size").agg(*(value_at(share).alias(name) for name, share in quantiles.items()))
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1, without gaps, in an order that has no ties.
 
-    Runs Spark jobs at once. One count per shuffle partition is collected and broadcast again.
+    Sorts and stores the rows at once, because Spark draws new range boundaries whenever a plan
+    runs. One count per shuffle partition is collected and broadcast again.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     position = F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1)
     sliced = materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), name: position}))
 
-    sizes = sorted(sliced.groupBy(_SLICE).count().collect())
-    starts = list(accumulate((size for _, size in sizes), initial=1))[:-1]
-    table = pa.table({_SLICE: pa.array([s for s, _ in sizes], pa.int32()), "_start": pa.array(starts, pa.int64())})
-    numbered = sliced.join(F.broadcast(rows.sparkSession.createDataFrame(table)), _SLICE)
+    sizes = dict(sorted(sliced.groupBy(_SLICE).count().collect()))
+    starts = list(accumulate(sizes.values(), initial=1))[:-1]
+    offsets = pa.table({_SLICE: pa.array(list(sizes), pa.int32()), "_start": pa.array(starts, pa.int64())})
+    numbered = sliced.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), _SLICE)
     return numbered.withColumn(name, F.col(name) + F.col("_start")).drop(_SLICE, "_start")
+
+
+def _folded(
+    rows: DataFrame, folds: Mapping[str, Fold], keys: Sequence[str], order: Sequence[Column | str], last_row: int
+) -> DataFrame:
+    """Replace each fold's column by its aggregate from the start of the group."""
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
+    return rows.withColumns({name: fold.aggregate(name).over(so_far) for name, fold in folds.items()})

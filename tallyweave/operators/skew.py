@@ -17,6 +17,12 @@ LINES_PER_PART = 1_024
 MAX_PARTS = 1_024
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's estimate of a table's size is within the session's broadcast threshold."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -24,10 +30,12 @@ def salted_join(
 
     A lookup within the session's broadcast threshold is left to Spark, which broadcasts it.
     Otherwise the rows of a frequent key are spread by a hash of ``spread_by``, and only that key's
-    lookup rows are copied; ``rows`` is then read twice, so it should be stored or cheap. The list
-    of frequent keys is broadcast too, and holds two numbers for each of at most MAX_HOT_KEYS.
+    lookup rows are copied; ``rows`` is then read twice, so it should be stored or cheap.
+
+    The list of frequent keys is broadcast too, and holds two numbers for each of at most
+    MAX_HOT_KEYS. A key that misses the list joins unsalted, with at most 1 / MAX_HOT_KEYS of the rows.
     """
-    if _within_broadcast_threshold(lookup):
+    if fits_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
 
     key_hash = F.xxhash64(*keys).alias("_key_hash")
@@ -45,7 +53,8 @@ def salted_join(
 
 def summarize_entries(lines: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per journal entry, ready for :func:`join_entries`."""
-    return lines.groupBy("entry_id").agg(*aggregates, F.max(_entry_part()).alias("_last_part"))
+    parts = F.sequence(F.min(_entry_part()), F.max(_entry_part()))
+    return lines.groupBy("entry_id").agg(*aggregates, parts.alias("_parts"))
 
 
 def join_entries(lines: DataFrame, entries: DataFrame, how: str = "inner") -> DataFrame:
@@ -54,14 +63,9 @@ def join_entries(lines: DataFrame, entries: DataFrame, how: str = "inner") -> Da
     Line numbers are a salt that needs no counting: a huge entry is joined in many parts, and an
     ordinary one in a single part.
     """
-    copies = entries.withColumn("_part", F.explode(F.sequence(F.lit(0), "_last_part"))).drop("_last_part")
+    copies = entries.withColumn("_part", F.explode("_parts")).drop("_parts")
     return lines.withColumn("_part", _entry_part()).join(copies, ["entry_id", "_part"], how).drop("_part")
 
 
 def _entry_part() -> Column:
     return (F.abs(F.col("line_number") / LINES_PER_PART) % MAX_PARTS).cast("int")
-
-
-def _within_broadcast_threshold(table: DataFrame) -> bool:
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,9 +1,11 @@
-"""What a job hands back to its caller."""
+"""What a job hands back to its caller, and the control reports that it keeps."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyweave.session import run_together
 from tallyweave.sources import files, folders
@@ -20,5 +22,14 @@ class Outcome:
 def store_reports(folder: str, **reports: DataFrame) -> dict[str, DataFrame]:
     """Keep control reports beside a job's output, in ``reports/<name>``, and return them as stored."""
     spark = next(iter(reports.values())).sparkSession
-    writes = [partial(files.write_parquet, rows, folders.join(folder, "reports", name)) for name, rows in reports.items()]
+    reports_dir = folders.join(folder, "reports")
+    writes = [partial(files.write_parquet, rows, folders.join(reports_dir, name)) for name, rows in reports.items()]
     return dict(zip(reports, run_together(spark, *writes)))
+
+
+def table_sizes(tables: Mapping[str, DataFrame], name_column: str = "table_name") -> DataFrame:
+    """The exact number of rows in each table, in order of name."""
+    counts = [
+        table.agg(F.lit(name).alias(name_column), F.count("*").alias("row_count")) for name, table in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, counts).orderBy(name_column)

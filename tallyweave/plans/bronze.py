@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyweave.audit.balance import entity_distribution
 from tallyweave.books import Books
-from tallyweave.bronze import drops, integrity, posting
+from tallyweave.bronze import drops, imports, integrity, posting
 from tallyweave.errors import ConfigurationError
 from tallyweave.functions.money import to_cents
 from tallyweave.outcome import Outcome, store_reports
 from tallyweave.session import run_together
 from tallyweave.sources import files, folders, raw
 from tallyweave.sources.batches import BatchFolders
-from tallyweave.sources.schemas import CATALOGS, LEDGER, LEDGER_COLUMNS, TABLES, TEXT, extended
+from tallyweave.sources.schemas import CATALOGS, JOURNAL, LEDGER, LEDGER_COLUMNS, TABLES, TEXT, extended
 from tallyweave.sources.scratch import materialize, scratch_scope
 
 _CHECKED_RECORDS = extended(
@@ -28,12 +28,11 @@ def post_ledger(spark: SparkSession, input_dir: str, raw_dir: str) -> Outcome:
     Nothing is written unless the entries pass the integrity audit. The journal goes out as
     Parquet and CSV, the catalogs as CSV, and events that can't be posted go to the quarantine.
     """
-    if folders.qualified(spark, input_dir) == folders.qualified(spark, raw_dir):
-        raise ConfigurationError("posting replaces the raw layer, so it can't go into the input folder")
-    events = posting.distinct_events(raw.read_table(spark, input_dir, "business_events", verify=True))
-    screened = posting.screen_events(events, Books(spark, input_dir).posting_rules)
+    _require_apart(spark, input_dir, raw_dir)
+    rules = Books(spark, input_dir).posting_rules
+    screened = posting.screen_events(raw.read_table(spark, input_dir, "business_events", verify=True), rules)
     with scratch_scope(spark):
-        journal = posting.post_in_order(screened)
+        journal = posting.post_in_order(screened, rules)
         integrity.require_integrity(integrity.integrity_summary(journal))
         volumes = entity_distribution(journal.withColumn("amount_usd", to_cents(F.col("amount_usd"))))
         quarantine = folders.join(raw_dir, "quarantine", "business_events")
@@ -48,6 +47,25 @@ def post_ledger(spark: SparkSession, input_dir: str, raw_dir: str) -> Outcome:
     return Outcome(stored.select(*LEDGER_COLUMNS), reports)
 
 
+def import_books(spark: SparkSession, source_dir: str, ledger_name: str, raw_dir: str) -> Outcome:
+    """Take over another system's ledger and catalogs as the raw layer, replacing an earlier one.
+
+    The source folder holds the ledger as the Parquet file or folder ``ledger_name``, and the three
+    catalogs as CSV. Of several copies of a line, the last in file order will win.
+    """
+    _require_apart(spark, source_dir, raw_dir)
+    ledger_path = folders.join(source_dir, ledger_name)
+    versioned = raw.versioned_by_position(raw.read_as_found(spark, ledger_path))
+    journal = imports.in_own_terms(versioned, JOURNAL, ledger_path)
+    writes = [partial(files.write_parquet, journal, raw.table_path(raw_dir, "journal_lines"))]
+    for name, schema in CATALOGS.items():
+        path = raw.table_path(source_dir, name, "csv")
+        catalog = imports.in_own_terms(files.read_csv_as_text(spark, path), schema, path)
+        writes.append(partial(files.write_csv, catalog, raw.table_path(raw_dir, name, "csv")))
+    stored, *_ = run_together(spark, *writes)
+    return Outcome(stored)
+
+
 def export_catalogs(spark: SparkSession, input_dir: str, raw_dir: str) -> None:
     """Write the three master catalogs, unchanged, as CSV with header."""
     writes = [
@@ -72,7 +90,7 @@ def ingest_csv_drops(spark: SparkSession, input_dir: str, output_dir: str) -> Ou
     """
     ingested = BatchFolders(spark, folders.join(output_dir, "csv_records"), _CHECKED_RECORDS, ["zone"])
     position = ["file_name", "row_no"]
-    records = raw.read_table(spark, input_dir, "journal_csv", verify=True)
+    records = raw.read_csv_records(spark, input_dir)
     checked = drops.check_records(records.join(ingested.read().select(*position), position, "left_anti"))
     is_ok = F.col("status") == drops.OK
     zoned = checked.withColumns(
@@ -96,3 +114,8 @@ def export_ledger(spark: SparkSession, raw_dir: str, export_dir: str) -> Outcome
     )
     reports = store_reports(export_dir, control_figures=csv.unionByName(parquet))
     return Outcome(reports["control_figures"], reports)
+
+
+def _require_apart(spark: SparkSession, input_dir: str, raw_dir: str) -> None:
+    if folders.qualified(spark, input_dir) == folders.qualified(spark, raw_dir):
+        raise ConfigurationError("this job replaces the raw layer, so it can't write into its input folder")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyweave.errors import AuditError
 from tallyweave.functions.dates import REPORTING_YEARS, FiscalYears, period_of
 from tallyweave.gold import changes, marts, quality, staging, warehouse
-from tallyweave.gold.star import Star, build_star, ledger_fact, table_sizes
-from tallyweave.outcome import Outcome, store_reports
+from tallyweave.gold.star import CondensedStar, PlannedStar, Star
+from tallyweave.gold.tables import FACT, ledger_fact
+from tallyweave.outcome import Outcome, store_reports, table_sizes
 from tallyweave.session import run_together
 from tallyweave.silver import store
 from tallyweave.sources import files, folders, metastore, monthly
@@ -35,7 +36,8 @@ def offer_staging_view(
     table = f"{silver_schema}.{view.source}"
     if view is staging.LEDGER:
         store.require_ledger(spark, cleansed_dir)
-        metastore.register_table(spark, table, store.ledger_path(cleansed_dir), CLEANSED_LEDGER, monthly.PARTITION_COLUMNS)
+        path = store.ledger_path(cleansed_dir)
+        metastore.register_table(spark, table, path, CLEANSED_LEDGER, monthly.PARTITION_COLUMNS)
     else:
         metastore.register_table(spark, table, store.dimension_path(cleansed_dir, view.source), CATALOGS[view.source])
     return metastore.create_view(spark, f"{staging_schema}.{view.name}", view.expressions, table)
@@ -53,8 +55,8 @@ def build_warehouse(
     Returns the size of each stored table. Until a build finishes, the one before it stays in force.
     """
     views = [offer_staging_view(spark, cleansed_dir, view, schema_prefix) for view in staging.VIEWS]
-    stored = warehouse.store_star(build_star(*views, years), warehouse_dir, clustered=True)
-    warehouse.register_star(stored, warehouse_dir, f"{schema_prefix}gold")
+    stored = warehouse.store_star(PlannedStar(*views, years), warehouse_dir, clustered=True)
+    warehouse.register_star(spark, warehouse_dir, f"{schema_prefix}gold")
     sizes = table_sizes(stored.tables())
     return Outcome(sizes, {"table_sizes": sizes})
 
@@ -83,18 +85,21 @@ def report_results(spark: SparkSession, warehouse_dir: str, export_dir: str) ->
     return Outcome(statement, {**reports, "executive_pnl": statement})
 
 
-def export_dashboard(star: Star, export_dir: str) -> Outcome:
+def export_dashboard(spark: SparkSession, star: Star, export_dir: str) -> Outcome:
     """Write the dashboard's four data sets as sorted JSON records, and return its headline figures.
 
     The fact is read once, so everything comes from one state of the warehouse.
     """
-    spark = star.fct_ledger.sparkSession
     with scratch_scope(spark):
-        summary = marts.condensed(star)
-        *_, reports = run_together(
+        summary = CondensedStar(star)
+
+        def export(name: str) -> None:
+            files.write_json(DASHBOARD_SETS[name](summary), folders.join(export_dir, name))
+
+        reports, *_ = run_together(
             spark,
-            *(partial(files.write_json, mart(summary), folders.join(export_dir, name)) for name, mart in DASHBOARD_SETS.items()),
-            partial(store_reports, export_dir, headline_figures=marts.headline_figures(summary)),
+            lambda: store_reports(export_dir, headline_figures=marts.headline_figures(summary)),
+            *(partial(export, name) for name in DASHBOARD_SETS),
         )
     return Outcome(reports["headline_figures"], reports)
 
@@ -107,7 +112,7 @@ def upsert_fact(lines: DataFrame, output_dir: str) -> Outcome:
     the whole table, so it also repairs what a stopped run left behind.
     """
     spark = lines.sparkSession
-    path = folders.join(output_dir, warehouse.FACT)
+    path = folders.join(output_dir, FACT)
     new = warehouse.with_partition_columns(ledger_fact(lines))
     if not monthly.is_complete(spark, path):
         stored = monthly.write_monthly(new, path)
@@ -118,7 +123,8 @@ def upsert_fact(lines: DataFrame, output_dir: str) -> Outcome:
     feed = BatchFolders(spark, f"{path}_changes", difference.schema)
     found = feed.append(feed.written.following(), difference)
     touched = found.select(F.explode(F.array(period_of("old.entry_date"), period_of("new.entry_date")))).dropna()
-    monthly.replace_months(changes.apply_changes(old, found), path, [period for (period,) in touched.distinct().collect()])
+    periods = [period for (period,) in touched.distinct().collect()]
+    monthly.replace_months(changes.apply_changes(old, found), path, periods)
     if repeated := quality.repeated_values(monthly.read_monthly(spark, path, new.schema), changes.KEY).count():
         raise AuditError(f"{repeated} values of {changes.KEY} occur more than once in {path}")
     return Outcome(changes.change_summary(found), {"changes": found.groupBy("change_type").count()})

@@ -6,15 +6,20 @@ from pyspark.sql import SparkSession
 
 from tallyweave.functions.dates import REPORTING_YEARS, FiscalYears
 from tallyweave.gold import marts, warehouse
-from tallyweave.plans import bronze, gold, silver
 from tallyweave.outcome import Outcome
+from tallyweave.plans import bronze, gold, silver
 from tallyweave.sources import files, folders
 
 logger = logging.getLogger(__name__)
 
 
 def run_all_layers(
-    spark: SparkSession, input_dir: str, output_dir: str, years: FiscalYears = REPORTING_YEARS, restart: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    years: FiscalYears = REPORTING_YEARS,
+    restart: bool = False,
+    schema_prefix: str = "",
 ) -> Outcome:
     """Post, cleanse, build, test and report, each stage reading what the one before it stored.
 
@@ -31,7 +36,7 @@ def run_all_layers(
     stages = {
         "post": lambda: bronze.post_ledger(spark, input_dir, raw_dir),
         "cleanse": lambda: silver.load_ledger(spark, raw_dir, cleansed_dir),
-        "build": lambda: gold.build_warehouse(spark, cleansed_dir, warehouse_dir, years),
+        "build": lambda: gold.build_warehouse(spark, cleansed_dir, warehouse_dir, years, schema_prefix),
         "test": lambda: gold.check_warehouse(spark, warehouse_dir),
         "report": export_statement,
     }

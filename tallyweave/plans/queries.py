@@ -1,6 +1,7 @@
 """Each batch job run from a data folder into scratch space, returning what it stored.
 
 These are for trying a job out and for checking it. To keep the output, call the job itself.
+Their views and star tables go into catalog schemas that begin with ``trial_``, apart from the real ones.
 """
 
 from datetime import date
@@ -108,7 +109,7 @@ def stg_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view over the partitioned cleansed ledger."""
     cleansed_dir = scratch_folder(spark, "silver")
     monthly.write_monthly(Books(spark, data_dir).lines, store.ledger_path(cleansed_dir))
-    return gold.offer_staging_view(spark, cleansed_dir, staging.LEDGER)
+    return gold.offer_staging_view(spark, cleansed_dir, staging.LEDGER, schema_prefix="trial_view_")
 
 
 def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +117,7 @@ def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "star")
     cleansed_dir = folders.join(folder, "silver")
     silver.load_ledger(spark, data_dir, cleansed_dir)
-    return gold.build_warehouse(spark, cleansed_dir, folders.join(folder, "gold")).rows
+    return gold.build_warehouse(spark, cleansed_dir, folders.join(folder, "gold"), schema_prefix="trial_star_").rows
 
 
 def gold_executive_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +130,7 @@ def gold_executive_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_marts_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures, after exporting its four data sets as JSON."""
-    return gold.export_dashboard(Books(spark, data_dir).star, scratch_folder(spark, "dashboard")).rows
+    return gold.export_dashboard(spark, Books(spark, data_dir).star, scratch_folder(spark, "dashboard")).rows
 
 
 def fct_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +142,8 @@ def fct_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The income statement at the end of the whole chain from business events through all layers."""
-    return medallion.run_all_layers(spark, data_dir, scratch_folder(spark, "lakehouse")).rows
+    output_dir = scratch_folder(spark, "lakehouse")
+    return medallion.run_all_layers(spark, data_dir, output_dir, schema_prefix="trial_run_").rows
 
 
 def _earlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:

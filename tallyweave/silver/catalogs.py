@@ -14,7 +14,8 @@ _UPPER_CASE_COLUMNS = ("financial_statement", "financial_class", "subclass", "no
 def cleanse_catalog(catalog: DataFrame) -> DataFrame:
     """Trim all text, and put classifications and currencies in upper case. Nulls stay null."""
     texts = [name for name, data_type in catalog.dtypes if data_type == "string"]
-    return catalog.withColumns({name: (standardized if name in _UPPER_CASE_COLUMNS else trimmed)(name) for name in texts})
+    cleansed = {name: standardized(name) if name in _UPPER_CASE_COLUMNS else trimmed(name) for name in texts}
+    return catalog.withColumns(cleansed)
 
 
 def catalog_listing(catalogs: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,8 +6,9 @@ are judged last, so that a broken newest version rejects its line instead of rev
 
 from collections.abc import Collection
 from datetime import date
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions import dates
@@ -25,17 +26,7 @@ def known_before(journal: DataFrame, day: date) -> DataFrame:
 
 def conform(journal: DataFrame) -> DataFrame:
     """Standardize and type every version. One with an invalid date keeps its raw row in ``delivered``."""
-    entry_date = dates.parse_date(F.col("entry_date"))
-    return journal.withColumns(
-        {
-            **{name: trimmed(name) for name in ("entry_id", "entity_id", "cost_center_id", "account_code")},
-            **{name: standardized(name) for name in ("entry_type", "currency_code")},
-            **{name: to_cents(F.col(name)) for name in ("amount_local", "amount_usd")},
-            "entry_date": entry_date,
-            "entry_timestamp": dates.parse_timestamp(F.col("entry_timestamp")),
-            "delivered": F.when(entry_date.isNull(), F.struct(*JOURNAL.names)),
-        }
-    )
+    return journal.withColumns(_conformed_columns())
 
 
 def latest_versions(journal: DataFrame) -> DataFrame:
@@ -45,20 +36,12 @@ def latest_versions(journal: DataFrame) -> DataFrame:
 
 def with_calendar(versions: DataFrame) -> DataFrame:
     """Add the attributes that follow from ``entry_date``."""
-    return versions.withColumns(
-        {
-            "year": F.year("entry_date"),
-            "month": F.month("entry_date"),
-            "quarter": F.quarter("entry_date"),
-            "day_name": F.date_format("entry_date", "EEEE"),
-            "is_weekend": dates.is_weekend("entry_date"),
-        }
-    )
+    return versions.withColumns(_calendar_columns())
 
 
 def accepted(latest: DataFrame) -> DataFrame:
     """The latest versions that have a valid date, as cleansed lines."""
-    return with_calendar(latest.where(F.isnotnull("entry_date"))).select(*CLEANSED_LEDGER.names)
+    return with_calendar(latest.where(F.isnotnull("entry_date"))).selectExpr(*CLEANSED_LEDGER.names)
 
 
 def rejected(latest: DataFrame) -> DataFrame:
@@ -75,3 +58,28 @@ def cleanse_months(journal: DataFrame, periods: Collection[int]) -> DataFrame:
     """The cleansed lines of some months, at a fraction of the cost of cleansing all."""
     in_months = dates.period_of("entry_date").isin(sorted(periods))
     return accepted(newest_where(conform(journal), LINE_KEY, "record_seq", in_months))
+
+
+# Nearly every plan starts with these columns, and building them takes hundreds of calls into the JVM.
+@cache
+def _conformed_columns() -> dict[str, Column]:
+    entry_date = dates.parse_date(F.col("entry_date"))
+    return {
+        **{name: trimmed(name) for name in ("entry_id", "entity_id", "cost_center_id", "account_code")},
+        **{name: standardized(name) for name in ("entry_type", "currency_code")},
+        **{name: to_cents(F.col(name)) for name in ("amount_local", "amount_usd")},
+        "entry_date": entry_date,
+        "entry_timestamp": dates.parse_timestamp(F.col("entry_timestamp")),
+        "delivered": F.when(entry_date.isNull(), F.struct(*JOURNAL.names)),
+    }
+
+
+@cache
+def _calendar_columns() -> dict[str, Column]:
+    return {
+        "year": F.year("entry_date"),
+        "month": F.month("entry_date"),
+        "quarter": F.quarter("entry_date"),
+        "day_name": F.date_format("entry_date", "EEEE"),
+        "is_weekend": dates.is_weekend("entry_date"),
+    }

@@ -30,6 +30,11 @@ def withheld_entries(lines: DataFrame) -> DataFrame:
     return entries.where(reduce(or_, reasons.values())).withColumn("reasons", labels_where(reasons)).drop("incomplete")
 
 
+def one_row_per_reason(withheld: DataFrame) -> DataFrame:
+    """The withheld entries as a list for those who must correct them."""
+    return withheld.select("entry_id", F.explode("reasons").alias("reason"), "difference_usd")
+
+
 def admitted_lines(lines: DataFrame, withheld: DataFrame) -> DataFrame:
     """The lines of all entries that aren't withheld."""
     return join_entries(lines, withheld, "left_anti")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.books import Books
-from tallyweave.silver import statistics
+from tallyweave.silver import ledger, publication, statistics
 
 
 def silver_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,3 +14,14 @@ def silver_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansed ledger's volume per year and quarter."""
     return statistics.lines_per_quarter(Books(spark, data_dir).lines)
+
+
+def silver_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that a load would quarantine, as delivered, for the source to correct."""
+    return ledger.rejected(ledger.latest_versions(Books(spark, data_dir).journal))
+
+
+def silver_withheld_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that publishing would withhold, and why, without publishing anything."""
+    lines = publication.with_published_types(Books(spark, data_dir).lines)
+    return publication.one_row_per_reason(publication.withheld_entries(lines))

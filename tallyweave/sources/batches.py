@@ -33,7 +33,7 @@ class BatchFolders:
         if not batches:
             return files.no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*map(self._path, batches)).select(*self.schema.names)
+        return reader.parquet(*map(self._path, batches)).drop("batch")
 
     def _path(self, batch: int) -> str:
         return folders.join(self.folder, f"batch={batch}")

@@ -1,4 +1,4 @@
-"""Parquet, CSV and JSON, always read under a declared schema."""
+"""Parquet, CSV and JSON, read under declared schemas and never with guessed types."""
 
 import uuid
 
@@ -16,6 +16,7 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_STRICT_READING = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
 
 # A CSV file with line breaks inside quotes can only be read by one task, so none may grow large.
 _CSV_RECORDS_PER_FILE = 1_000_000
@@ -28,7 +29,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet with the schema's columns in the schema's order, partition columns included."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    rows = spark.read.schema(schema).parquet(path)
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -69,13 +71,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, *, exact: bool
     By default any line ending is accepted and an empty field is null. With ``exact``, the files
     are read as :func:`write_csv` wrote them: ``""`` stays empty text and carriage returns survive.
     """
-    options = {**_CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
+    options = {**_CSV_DIALECT, **_STRICT_READING}
     if exact:
         # Spark turns every field equal to nullValue into null, so it must be a text that none has.
         options |= {"nullValue": uuid.uuid4().hex, "lineSep": "\n"}
     return spark.read.schema(schema).options(**options).csv(path)
 
 
+def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV under the names in its own header, with every column as text."""
+    return spark.read.options(**_CSV_DIALECT, **_STRICT_READING).csv(path)
+
+
 def write_json(rows: DataFrame, path: str) -> None:
     """Replace a folder of JSON records, one per line; part files in name order keep a sort."""
     rows.write.mode("overwrite").json(path, ignoreNullFields=False, encoding="UTF-8")

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.errors import MissingTableError
-from tallyweave.operators.ordered import number_rows
+from tallyweave.operators.ordered import OrderedGroups, number_rows, sum_of
 from tallyweave.operators.skew import salted_join
 from tallyweave.sources import files, folders
 from tallyweave.sources.schemas import CATALOGS, JOURNAL, LEDGER, TABLES
+from tallyweave.sources.scratch import materialize
 
 # Room for the rows of one file in a record_seq that is made from the file's rank and the row's index.
 _ROW_INDEX_BITS = 36
@@ -21,7 +22,7 @@ def read_table(spark: SparkSession, raw_dir: str, table: str, *, verify: bool =
     """Read a raw table under its declared schema; with ``verify``, check the file footers first."""
     path = table_path(raw_dir, table)
     if verify:
-        files.require_schema(_inferred(spark, path).schema, TABLES[table], path)
+        files.require_schema(read_as_found(spark, path).schema, TABLES[table], path)
     return files.read_parquet(spark, path, TABLES[table])
 
 
@@ -40,25 +41,52 @@ def read_journal(spark: SparkSession, raw_dir: str) -> DataFrame:
     files stands in for it, so that the last copy of a line in the last file by name wins.
     """
     path = table_path(raw_dir, "journal_lines")
-    found = _inferred(spark, path).schema
+    found = read_as_found(spark, path).schema
     unversioned = set(found.names).isdisjoint({"record_seq", "ingested_at"})
     files.require_schema(found, LEDGER if unversioned else JOURNAL, path)
     if unversioned:
-        return _versioned_by_position(spark.read.schema(LEDGER).parquet(path))
+        return versioned_by_position(spark.read.schema(LEDGER).parquet(path))
     return files.read_parquet(spark, path, JOURNAL)
 
 
-def _inferred(spark: SparkSession, path: str) -> DataFrame:
-    if not folders.exists(spark, path):
-        raise MissingTableError(f"there is no table at {path}")
+def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV drops with one record per row: the table ``journal_csv`` or, without it, the folder's ``*.csv`` files.
+
+    Each line of a file is a record. A large file is read and numbered by many tasks.
+    """
+    if folders.exists(spark, table_path(folder, "journal_csv")):
+        return read_table(spark, folder, "journal_csv", verify=True)
+    _require_path(spark, folder)
+    # Spark gives file names in URI form, in which a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    records = spark.read.text(folder, pathGlobFilter="*.csv").select(
+        file_name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("raw_text"),
+    )
+    numbered = OrderedGroups(records, ["file_name"], ["block", "position"]).through(row_no=sum_of(F.lit(1)))
+    row_id = F.xxhash64("file_name", "row_no").alias("row_id")
+    return numbered.select(row_id, "file_name", F.col("row_no").cast("int"), "raw_text")
+
+
+def read_as_found(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet under the columns that its files have between them."""
+    _require_path(spark, path)
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
-def _versioned_by_position(ledger: DataFrame) -> DataFrame:
+def versioned_by_position(ledger: DataFrame) -> DataFrame:
+    """Give rows straight from Parquet a ``record_seq`` in file order, and their file's time as ``ingested_at``."""
     located = ledger.select("*", "_metadata.file_path", "_metadata.row_index", "_metadata.file_modification_time")
     ranks = number_rows(located.select("file_path").distinct(), ["file_path"], "file_rank")
-    return salted_join(located, ranks, ["file_path"], spread_by=["row_index"]).select(
-        *LEDGER.names,
+    return salted_join(located, materialize(ranks), ["file_path"], spread_by=["row_index"]).select(
+        *ledger.columns,
         (F.shiftleft("file_rank", _ROW_INDEX_BITS) + F.col("row_index")).alias("record_seq"),
         F.col("file_modification_time").alias("ingested_at"),
     )
+
+
+def _require_path(spark: SparkSession, path: str) -> None:
+    if not folders.exists(spark, path):
+        raise MissingTableError(f"there is no table at {path}")

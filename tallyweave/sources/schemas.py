@@ -91,6 +91,7 @@ TABLES = {
         event_type=TEXT,
         description_prefix=TEXT,
         cost_center_id=TEXT,
+        weight=DoubleType(),
         amount_range_usd=schema_of(min_usd=LongType(), max_usd=LongType()),
         lines=ArrayType(schema_of(account_code=TEXT, entry_type=TEXT, ratio=DoubleType())),
     ),

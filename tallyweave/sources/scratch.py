@@ -9,8 +9,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyweave.errors import ConfigurationError
 from tallyweave.sources import folders
@@ -63,3 +64,10 @@ def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataF
     path = folders.join(scratch_folder(spark, "table"), "rows")
     rows.write.parquet(path, compression="snappy")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize rows, and compute some aggregates over all of them in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get

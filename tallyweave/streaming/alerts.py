@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, TimestampType
+from pyspark.sql.types import LongType, TimestampType
 
 from tallyweave.functions.bookkeeping import LINE_KEY, PUBLISHING_TOLERANCE, exceeds, net
 from tallyweave.functions.dates import utc_date
@@ -13,14 +13,12 @@ from tallyweave.silver.ledger import conform
 from tallyweave.sources import folders
 from tallyweave.sources.batches import BatchFolders
 from tallyweave.sources.schemas import TEXT, extended, schema_of
-from tallyweave.sources.scratch import materialize
-from tallyweave.sources.upserts import UpsertTable
 from tallyweave.streaming.feeds import Pace, consume, read_feed
+from tallyweave.streaming.sinks import StoredResults
 
 _ALERT = schema_of(
     entry_id=TEXT, first_unbalanced_at=TimestampType(), resolved_at=TimestampType(), final_difference_usd=TOTAL
 )
-_STORED_ALERT = extended(_ALERT, as_of_batch=LongType(), year=IntegerType(), month=IntegerType())
 
 
 def watch_entry_balance(spark: SparkSession, raw_dir: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
@@ -31,23 +29,18 @@ def watch_entry_balance(spark: SparkSession, raw_dir: str, output_dir: str, pace
     """
     folder = folders.join(output_dir, "balance_alerts")
     feed = arrivals(read_feed(spark, raw_dir, "journal_lines", pace))
-    history = BatchFolders(spark, folders.join(folder, "history"), feed.schema)
-    alerts = UpsertTable(spark, folders.join(folder, "alerts"), _STORED_ALERT, ["entry_id"], "as_of_batch")
+    history = BatchFolders(spark, folders.join(folder, "history"), extended(feed.schema, position=LongType()))
+    alerts = StoredResults(spark, folders.join(folder, "alerts"), _ALERT, utc_date("first_unbalanced_at"))
 
     def update(batch: DataFrame, number: int) -> None:
-        touched = history.append(number, batch).select("entry_id").distinct()
-        replayed = balance_history(salted_join(history.read(), touched, ["entry_id"], ["record_seq"], "left_semi"))
-        alerted_before = alerts.log.batches.read().select("entry_id", F.lit(True).alias("alerted")).distinct()
-        raised_on = utc_date("first_unbalanced_at")
-        changed = (
-            replayed.join(alerted_before, "entry_id", "left")
-            .where(raised_on.isNotNull() | F.col("alerted"))
-            .withColumns({"as_of_batch": F.lit(number).cast("long"), "year": F.year(raised_on), "month": F.month(raised_on)})
-        )
-        alerts.upsert(number, materialize(changed.drop("alerted")))
+        # The position tells copies of one row apart, so that a join can spread even those.
+        arrived = history.append(number, batch.withColumn("position", F.monotonically_increasing_id()))
+        touched = arrived.select("entry_id").distinct()
+        earlier = salted_join(history.read(range(number)), touched, ["entry_id"], ["position"], "left_semi")
+        alerts.update(number, balance_history(arrived.unionByName(earlier)))
 
     consume(feed, update, folders.join(folder, "_checkpoint"), pace)
-    return alerts.read().select(*_ALERT.names)
+    return alerts.read()
 
 
 def arrivals(journal: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tallyweave.sources.batches import BatchFolders
 from tallyweave.sources.schemas import JOURNAL, TABLES, TEXT, extended, schema_of
 from tallyweave.sources.scratch import materialize
 from tallyweave.streaming.feeds import Pace, consume, first_arrivals, read_feed
-from tallyweave.streaming.totals import StoredTotals
+from tallyweave.streaming.sinks import StoredTotals
 
 LATE_AFTER_HOURS = 48
 
@@ -50,7 +50,7 @@ def post_events(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace
         decided = BatchFolders(spark, decisions_dir, screened.schema).append(number, screened)
         run_together(
             spark,
-            partial(ledger.append, number, posting.entry_lines(posting.postable_events(decided), "event_id")),
+            partial(ledger.append, number, posting.post_by_id(decided)),
             partial(quarantine.append, number, posting.unpostable_events(decided)),
         )
 

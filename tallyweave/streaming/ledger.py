@@ -15,7 +15,7 @@ from tallyweave.sources import files, folders
 from tallyweave.sources.schemas import TEXT, schema_of
 from tallyweave.sources.upserts import VersionLog
 from tallyweave.streaming.feeds import Pace, consume, read_feed
-from tallyweave.streaming.totals import StoredTotals
+from tallyweave.streaming.sinks import StoredTotals
 
 _CELL = ("period", "entity_id", "account_code")
 _ACTIVITY = schema_of(period=IntegerType(), entity_id=TEXT, account_code=TEXT, line_count=LongType(), net_usd=TOTAL)
@@ -24,8 +24,11 @@ _ACTIVITY = schema_of(period=IntegerType(), entity_id=TEXT, account_code=TEXT, l
 def upsert_ledger(spark: SparkSession, raw_dir: str, cleansed_dir: str, pace: Pace = Pace()) -> DataFrame:
     """Keep the cleansed ledger and its quarantine current from the raw journal; return the ledger."""
     table = IncrementalLedger(spark, cleansed_dir)
-    feed = read_feed(spark, raw_dir, "journal_lines", pace)
-    consume(feed, lambda batch, number: table.merge(batch, str(number)), folders.join(cleansed_dir, "_checkpoint"), pace)
+
+    def merge(batch: DataFrame, number: int) -> None:
+        table.merge(batch, str(number))
+
+    consume(read_feed(spark, raw_dir, "journal_lines", pace), merge, folders.join(cleansed_dir, "_checkpoint"), pace)
     return table.read()
 
 
@@ -54,12 +57,14 @@ def maintain_income_statement(
     def statement(totals: DataFrame) -> DataFrame:
         return _monthly_statement(totals, Books(spark, raw_dir).accounts)
 
+    def publish(totals: DataFrame, release: str) -> None:
+        files.write_parquet(statement(totals), folders.join(release, "statement"))
+
     def update(batch: DataFrame, number: int) -> None:
         signed = versions.signed(versions.append(number, batch)).where(F.isnotnull("period"))
-        changes = signed.select(*_CELL, F.col("sign").alias("line_count"), (F.col("net_usd") * F.col("sign")).alias("net_usd"))
-        activity.add(
-            number, changes, lambda totals, release: files.write_parquet(statement(totals), folders.join(release, "statement"))
-        )
+        sign = F.col("sign")
+        changes = signed.select(*_CELL, sign.alias("line_count"), (F.col("net_usd") * sign).alias("net_usd"))
+        activity.add(number, changes, publish)
 
     consume(postings, update, folders.join(folder, "_checkpoint"), pace)
     return activity.read("statement", statement(activity.read()).schema)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType
+from pyspark.sql.types import BooleanType, DateType, LongType
 
 from tallyweave.books import Books
 from tallyweave.functions.bookkeeping import LINE_KEY, is_credit, is_debit
@@ -11,10 +11,10 @@ from tallyweave.functions.text import first_citation, trimmed
 from tallyweave.operators.skew import salted_join
 from tallyweave.silver.ledger import conform
 from tallyweave.sources import folders
-from tallyweave.sources.schemas import TEXT, extended, schema_of
-from tallyweave.sources.scratch import materialize
-from tallyweave.sources.upserts import UpsertTable, VersionLog
+from tallyweave.sources.schemas import TEXT, schema_of
+from tallyweave.sources.upserts import VersionLog
 from tallyweave.streaming.feeds import Pace, consume, read_feed
+from tallyweave.streaming.sinks import StoredResults
 
 COLLECTION_DAYS = 90
 
@@ -28,7 +28,6 @@ _SETTLEMENT = schema_of(
     last_receipt_date=DateType(),
     settled=BooleanType(),
 )
-_STORED_SETTLEMENT = extended(_SETTLEMENT, as_of_batch=LongType(), year=IntegerType(), month=IntegerType())
 
 
 def settle_invoices(spark: SparkSession, raw_dir: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
@@ -38,30 +37,28 @@ def settle_invoices(spark: SparkSession, raw_dir: str, output_dir: str, pace: Pa
     receivables. Each batch recomputes only the documents that it adds to or takes from.
     """
     folder = folders.join(output_dir, "invoice_settlements")
-    settlements = UpsertTable(
-        spark, folders.join(folder, "invoices"), _STORED_SETTLEMENT, ["document_reference"], "as_of_batch"
-    )
+    settlements = StoredResults(spark, folders.join(folder, "invoices"), _SETTLEMENT, F.col("invoice_date"))
 
     def update(batch: DataFrame, number: int) -> None:
         items = _receivable_items(batch, Books(spark, raw_dir).accounts)
         log = VersionLog(spark, folders.join(folder, "versions"), items.schema, LINE_KEY, "record_seq", _ITEM_COLUMNS)
         touched = log.signed(log.append(number, items)).select("document_reference").dropna().distinct()
         history = log.signed(log.batches.read()).where(F.isnotnull("document_reference"))
-        affected = salted_join(history, touched, ["document_reference"], ["entry_date", "amount_local"], "left_semi")
-        stamp = {"as_of_batch": F.lit(number).cast("long"), "year": F.year("invoice_date"), "month": F.month("invoice_date")}
-        settlements.upsert(number, materialize(_settlement_status(affected).withColumns(stamp)))
+        affected = salted_join(history, touched, ["document_reference"], LINE_KEY, "left_semi")
+        settlements.update(number, _settlement_status(affected))
 
+    document = F.when(is_debit(), trimmed("document_reference")).when(is_credit(), first_citation("description"))
     feed = conform(read_feed(spark, raw_dir, "journal_lines", pace)).select(
         *LINE_KEY,
         "record_seq",
         "account_code",
-        F.when(is_debit(), trimmed("document_reference")).when(is_credit(), first_citation("description")).alias("document"),
+        document.alias("document"),
         is_debit().alias("is_invoice"),
         "entry_date",
         "amount_local",
     )
     consume(feed, update, folders.join(folder, "_checkpoint"), pace)
-    return settlements.read().select(*_SETTLEMENT.names)
+    return settlements.read()
 
 
 def _receivable_items(versions: DataFrame, accounts: DataFrame) -> DataFrame:

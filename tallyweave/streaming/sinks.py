@@ -1,13 +1,16 @@
-"""Stored sums that each batch of a stream adds to exactly once."""
+"""Stored tables that each batch of a stream changes exactly once."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from tallyweave.sources import files, folders
 from tallyweave.sources.releases import Releases
+from tallyweave.sources.schemas import extended
+from tallyweave.sources.scratch import materialize
+from tallyweave.sources.upserts import UpsertTable
 
 
 class StoredTotals:
@@ -38,3 +41,26 @@ class StoredTotals:
         if not self._releases.count():
             return files.no_rows(self.spark, schema)
         return files.read_parquet(self.spark, folders.join(self._releases.current(), table), schema)
+
+
+class StoredResults:
+    """One result per key, which is the schema's first column, in the month folder of its ``day``.
+
+    A batch recomputes some keys and rewrites only their months. A key whose day is null has no result.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: Column):
+        self.schema, self._key, self._day = schema, schema.names[0], day
+        stored = extended(schema, as_of_batch=LongType(), year=IntegerType(), month=IntegerType())
+        self._table = UpsertTable(spark, path, stored, [self._key], "as_of_batch")
+
+    def update(self, batch: int, results: DataFrame) -> None:
+        """Store recomputed results. Keys that never had a result and have none now leave no trace."""
+        known = self._table.log.batches.read().select(self._key, F.lit(True).alias("is_known")).distinct()
+        relevant = results.join(known, self._key, "left").where(self._day.isNotNull() | F.col("is_known"))
+        stamp = {"as_of_batch": F.lit(batch).cast("long"), "year": F.year(self._day), "month": F.month(self._day)}
+        self._table.upsert(batch, materialize(relevant.drop("is_known").withColumns(stamp)))
+
+    def read(self) -> DataFrame:
+        """The current results; none before the first batch."""
+        return self._table.read().select(*self.schema.names)

@@ -57,7 +57,7 @@ def journal(rng: random.Random) -> list[dict]:
     # Corrections and resends, a third of them of one line, arriving in any order.
     for row in rng.sample(rows, 240) + [rows[0]] * 120:
         landed = row["ingested_at"] + timedelta(days=rng.choice([-40, 0, 0, 3, 30, 200]), seconds=rng.randrange(3))
-        resent = {**row, "record_seq": t.line("", 0, None, 0)["record_seq"], "ingested_at": min(landed, t.utc("2026-06-30"))}
+        resent = {**row, "record_seq": next(t.RECORD_NUMBERS), "ingested_at": min(landed, t.utc("2026-06-30"))}
         rows.append(_spoilt(rng, resent) if rng.random() < 0.7 else resent)
     rows += _special_cases()
     rows += rng.choices(rows, k=60) + [rows[5]] * 40
@@ -66,9 +66,11 @@ def journal(rng: random.Random) -> list[dict]:
 
 
 def _entry(rng: random.Random, number: int) -> list[dict]:
-    day = date(2025, 8, 1) + timedelta(rng.randrange(240)) if number % 5 else date(2024, 1, 1) + timedelta(rng.randrange(960))
+    first_day, days = (date(2025, 8, 1), 240) if number % 5 else (date(2024, 1, 1), 960)
+    day = first_day + timedelta(rng.randrange(days))
     entity, currency, rate = rng.choice([("HOME", "USD", 1.0)] * 2 + [("ABROAD", "EUR", 1.1), ("FAR", "PES", 0.0002)])
     amount = rng.choice([100.0, 100.0, 250.5, 3000.0, round(rng.lognormvariate(5, 2), 2)])
+    document = number // 2
     shared = {
         "entry_date": day.isoformat(),
         "entity_id": entity,
@@ -76,8 +78,8 @@ def _entry(rng: random.Random, number: int) -> list[dict]:
         "currency_code": currency,
         "amount_local": round(amount / rate, 2),
         "exchange_rate_to_usd": rate,
-        "document_reference": f"DOC-1-{number // 2}",
-        "description": f"Booked / Client {'ABC'[number % 3]} ref: DOC-1-{rng.choice([number // 2, rng.randrange(250)])}",
+        "document_reference": f"DOC-1-{document}",
+        "description": f"Booked / Client {'ABC'[number % 3]} ref: DOC-1-{rng.choice([document, rng.randrange(250)])}",
         "ingested_at": max(t.utc(day.isoformat()), t.utc("2025-07-15")) + timedelta(days=rng.choice([0, 0, 5, 40])),
     }
     return t.entry(f"GL-{day.year}-{number:08d}", *rng.choice(BOOKINGS), amount, **shared)
@@ -91,17 +93,21 @@ def _spoilt(rng: random.Random, row: dict) -> dict:
 def _special_cases() -> list[dict]:
     def citing(name: str, document: str, cited: str, amount: float = 5.0, **changed) -> list[dict]:
         details = {"document_reference": document, "description": f"ref: {cited}", **changed}
-        return t.entry(name, t.RENT, t.BANK, amount, **details) if amount > 0 else t.entry(name, t.BANK, t.RENT, -amount, **details)
+        debited, credited = (t.RENT, t.BANK) if amount > 0 else (t.BANK, t.RENT)
+        return t.entry(name, debited, credited, abs(amount), **details)
 
     def owed(name: str, amount: float, day: str, **changed) -> dict:
         return t.line(name, 1, t.CUSTOMERS, amount, entry_date=day, description="ref: DOC-7-1", **changed)
 
-    first_instant_of_close = t.utc("2025-11-06")
+    october_close = t.utc("2025-11-06")
+    just_in_time = october_close - timedelta(microseconds=1)
+    in_april = {"entry_date": "2025-04-01"}
+    odd_entry_ids = ("GL-2025-70000", "GL-2025-999999999999999999", "gl-2025-600", "GL-25-601")
     rows = [
         *(row for step in range(40) for row in citing(f"CHAIN-{step}", f"DOC-2-{step + 1}", f"DOC-2-{step}")),
         *(row for step in range(3) for row in citing(f"CYCLE-{step}", f"DOC-3-{step}", f"DOC-3-{(step + 1) % 3}")),
         *citing("INTO-CYCLE", "DOC-3-9", "DOC-3-0"),
-        *(row for leaf in range(30) for row in citing(f"UNDO-{leaf}", f"DOC-4-{leaf}", "DOC-5-1", -7.0, entry_date="2025-04-01")),
+        *(row for leaf in range(30) for row in citing(f"UNDO-{leaf}", f"DOC-4-{leaf}", "DOC-5-1", -7.0, **in_april)),
         *citing("DONE-B", "DOC-5-1", "DOC-5-1", 7.0),
         *citing("DONE-A", "DOC-5-1", "", 7.0, entry_date="2025-04-30"),
         *citing("UNDO-NAMELESS", None, "DOC-5-1", -7.0),
@@ -109,11 +115,12 @@ def _special_cases() -> list[dict]:
         t.line("ONE-CENT", 2, t.BANK, -10.0),
         t.line("TWO-CENTS", 1, t.RENT, 10.02),
         t.line("TWO-CENTS", 2, t.BANK, -10.0),
-        *t.entry("AT-CLOSE", t.BANK, t.SALES, 1.0, entry_date="2025-10-31", ingested_at=first_instant_of_close),
-        *t.entry("IN-TIME", t.BANK, t.SALES, 2.0, entry_date="2025-10-31", ingested_at=first_instant_of_close - timedelta(microseconds=1)),
+        *t.entry("AT-CLOSE", t.BANK, t.SALES, 1.0, entry_date="2025-10-31", ingested_at=october_close),
+        *t.entry("IN-TIME", t.BANK, t.SALES, 2.0, entry_date="2025-10-31", ingested_at=just_in_time),
         owed("INVOICE", 30.0, "2025-01-01", document_reference="DOC-7-1"),
         *(owed(f"PAID-{day}", -10.0, day) for day in ("2024-12-31", "2025-01-01", "2025-04-01", "2025-04-02")),
-        *(t.line(name, 1, t.BANK, 1.0) for name in ("GL-2025-70000", "GL-2025-999999999999999999", "gl-2025-600", "GL-25-601")),
+        *(t.line(name, 1, t.BANK, 1.0) for name in odd_entry_ids),
+        *t.entry("STOCKED", t.GOODS, t.SUPPLIERS, 70.0, entry_date="2023-12-31"),
     ]
     return [{**row, "ingested_at": max(row["ingested_at"], t.utc("2025-07-01"))} for row in rows]
 
@@ -155,7 +162,8 @@ def account_changes(rng: random.Random) -> list[tuple]:
         is_delete = rng.random() < 0.3
         code = rng.choice([t.RENT, f" {t.RENT}", t.MATERIALS, t.SALES, "9.9", "8.8"])
         effective = date(2025, 6, 1) + timedelta(30 * rng.randrange(10))
-        rows.append((change_id, code, "DELETE" if is_delete else "UPSERT", effective, *(states[0] if is_delete else rng.choice(states))))
+        change_type, state = ("DELETE", states[0]) if is_delete else ("UPSERT", rng.choice(states))
+        rows.append((change_id, code, change_type, effective, *state))
     return rows + rows[:9]
 
 

@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from tallyweave.operators import skew
 from tallyweave.session import build_session
 from tests import awkward, tables
-from tests.support import settings
+from tests.support import large_plans
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +14,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -45,12 +44,6 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small data take the paths of large data: many slices, no broadcasts, salted keys."""
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)
-    monkeypatch.setattr(skew, "LINES_PER_PART", 4)
-    with settings(
-        spark,
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"},
-    ):
+def as_if_large(spark):
+    with large_plans(spark):
         yield

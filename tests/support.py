@@ -7,9 +7,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from tallyweave.equivalent_sql import SHARED_EXPRESSIONS, statement_for
+from tallyweave.operators import ordered, skew
 from tallyweave.sources.schemas import TABLES
 
 
@@ -36,6 +38,17 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def large_plans(spark):
+    """Make small data take the paths of large data: many slices, no broadcasts, salted keys."""
+    values = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with pytest.MonkeyPatch.context() as patch, settings(spark, values):
+        patch.setattr(ordered, "ROWS_PER_SLICE", 10)
+        patch.setattr(skew, "ROWS_PER_SALT", 10)
+        patch.setattr(skew, "LINES_PER_PART", 4)
+        yield
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:

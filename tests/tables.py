@@ -14,11 +14,13 @@ BANK, TILL, CUSTOMERS, MACHINES, DUE_FROM = "1.1.10.001", "1.1.10.002", "1.1.20.
 SUPPLIERS, DUE_TO, LOAN, CAPITAL, RETAINED = "2.1.10.001", "2.1.50.001", "2.2.10.001", "3.1.10.001", "3.2.10.001"
 SALES, RECHARGED, MATERIALS = "4.1.10.001", "4.2.10.001", "5.1"
 WAGES, RENT, TRAVEL, CHARGED, UNCLASSED = "6.1.10.001", "6.1.20.001", "6.1.20.001.7", "6.5.10.001", "6.9"
+GOODS = "1.1.30.001"
 
 ACCOUNTS = [
     (BANK, "Bank", "BALANCE_SHEET", "ASSET", "CASH", "DEBIT"),
     (f" {TILL}\t", "Till, front", "balance_sheet", "asset ", "cash", None),
     (CUSTOMERS, "Customers", "BALANCE_SHEET", "ASSET", "RECEIVABLES", "DEBIT"),
+    (GOODS, "Goods", "BALANCE_SHEET", "ASSET", "INVENTORY", "DEBIT"),
     (MACHINES, 'Machines "heavy"', "BALANCE_SHEET", "ASSET", "FIXED_ASSETS", "CREDIT"),
     (DUE_FROM, "Due from group", "BALANCE_SHEET", "ASSET", "INTERCOMPANY", "DEBIT"),
     (SUPPLIERS, "Suppliers", "BALANCE_SHEET", "LIABILITY", "PAYABLES", "credit"),
@@ -45,14 +47,15 @@ ENTITIES = [
 COST_CENTERS = [("OPS", "Operations"), ("OPS2 ", " Operations"), ("LAB", None), ("IDLE", "Señales")]
 
 
-def template(event_type: str, *accounts: str | None, usual: tuple | None = (10, 1000)) -> tuple:
+def template(event_type: str, *accounts: str | None, usual: tuple | None = (10, 1000), weight=0.25) -> tuple:
     lines = [{"account_code": code, "entry_type": "DEBIT", "ratio": 1.0} for code in accounts]
-    return event_type, f"{event_type.title()}, booked", "OPS", usual and dict(zip(("min_usd", "max_usd"), usual)), lines
+    amount_range = usual and dict(zip(("min_usd", "max_usd"), usual))
+    return event_type, f"{event_type.title()}, booked", "OPS", weight, amount_range, lines
 
 
 TEMPLATES = [
     template("SALE", CUSTOMERS, SALES),
-    template("RENT", RENT, TILL, usual=None),
+    template("RENT", RENT, TILL, usual=None, weight=None),
     template("STOCK", MATERIALS, SUPPLIERS, BANK, usual=(None, 50)),
     template("NAMELESS", BANK, LOAN),
     template("UNLISTED", "9.9", BANK),
@@ -74,7 +77,7 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
-_record_numbers = count(1)
+RECORD_NUMBERS = count(1)
 
 
 def line(entry_id: str, line_number: int, account: str | None, amount: float | None, **changed) -> dict:
@@ -97,7 +100,7 @@ def line(entry_id: str, line_number: int, account: str | None, amount: float | N
         "amount_usd": amount and abs(amount),
         "document_reference": f"DOC-0-{entry_id}",
         "description": "Booked",
-        "record_seq": next(_record_numbers),
+        "record_seq": next(RECORD_NUMBERS),
         "ingested_at": utc("2025-03-12 11:00:00"),
         **changed,
     }
@@ -124,7 +127,8 @@ def event(event_id: int, **changed) -> dict:
 
 def arrow_table(name: str, rows: list) -> pa.Table:
     schema = to_arrow_schema(TABLES[name])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def write_folder(folder: Path, **given: list) -> str:

@@ -2,19 +2,23 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Row
 
 from tallyweave.accounting import closing, queries
 from tallyweave.books import Books
 from tallyweave.errors import AuditError
 from tallyweave.sources.releases import Releases
 from tests import tables as t
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql
+
+
+def lines_of(statements: list[Row], year: str, statement: str) -> list[Row]:
+    return [row for row in statements if (row.fiscal_year, row.statement) == (year, statement)]
 
 
 def test_consolidation_of_a_worked_example(spark, tmp_path):
-    euro = {date(2024, 1, 2): 1.0, date(2024, 6, 3): 1.1, date(2024, 6, 20): 1.3, date(2024, 12, 30): 1.5, date(2025, 12, 1): 2.0}
-    rates = [(date(2024, 1, 1), "USD", 1.0), *((day, "EUR", rate) for day, rate in euro.items())]
+    euro = {"2024-01-02": 1.0, "2024-06-03": 1.1, "2024-06-20": 1.3, "2024-12-30": 1.5, "2025-12-01": 2.0}
+    rates = [(date(2024, 1, 1), "USD", 1.0), *((date.fromisoformat(day), "EUR", rate) for day, rate in euro.items())]
     abroad = {"entity_id": "ABROAD", "currency_code": "EUR"}
     june = {"entry_date": "2024-06-10"}
     journal = [
@@ -25,14 +29,18 @@ def test_consolidation_of_a_worked_example(spark, tmp_path):
         *t.entry("CHARGED", t.CHARGED, t.DUE_TO, 100.0, **abroad, **june),
         t.line("STRAY", 1, "9.9", 7.0, entity_id="GHOST", **june),
     ]
-    statements = queries.consolidated_statements(spark, t.write_folder(tmp_path, journal_lines=journal, fx_rates=rates))
+    data_dir = t.write_folder(tmp_path, journal_lines=journal, fx_rates=rates)
+    statements = queries.consolidated_statements(spark, data_dir).collect()
 
     def figures(year: str, statement: str) -> dict[str, Decimal]:
-        chosen = statements.where((F.col("fiscal_year") == year) & (F.col("statement") == statement))
-        return dict(rows_of(chosen.where("consolidated_usd != 0"), "line_item", "consolidated_usd"))
+        return {r.line_item: r.consolidated_usd for r in lines_of(statements, year, statement) if r.consolidated_usd}
 
     # June's mean rate is 1.2, and the rent is 50 EUR at its day's rate of 1.1.
-    assert figures("FY2024", "INCOME_STATEMENT") == {"PRODUCT_REVENUE": -240, "PREMISES": 60, "INTERCOMPANY_DIFFERENCE": 10}
+    assert figures("FY2024", "INCOME_STATEMENT") == {
+        "PRODUCT_REVENUE": -240,
+        "PREMISES": 60,
+        "INTERCOMPANY_DIFFERENCE": 10,
+    }
     # The reserve is 1,000 EUR of capital times (1.5 - 1.0) plus 50 EUR of profit times (1.5 - 1.2).
     assert figures("FY2024", "BALANCE_SHEET") == {
         "CASH": 1725,
@@ -52,7 +60,7 @@ def test_consolidated_statements_balance_and_agree_with_each_other(spark, reques
     rows = queries.consolidated_statements(spark, request.getfixturevalue(folder)).collect()
     earnings = []
     for year in ("FY2024", "FY2025", "FY2026"):
-        sheet, income = ([r for r in rows if (r.fiscal_year, r.statement) == (year, s)] for s in ("BALANCE_SHEET", "INCOME_STATEMENT"))
+        sheet, income = lines_of(rows, year, "BALANCE_SHEET"), lines_of(rows, year, "INCOME_STATEMENT")
         assert sum(r.consolidated_usd for r in sheet) == 0
         assert sum(r.eliminations_usd for r in sheet) == sum(r.eliminations_usd for r in income) == 0
         assert all(r.consolidated_usd == 0 for r in sheet + income if r.line_item in ("INTERCOMPANY", "GROUP_CHARGES"))

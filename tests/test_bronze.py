@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from tallyweave.bronze import posting
 from tallyweave.bronze.queries import bronze_schema_drift
-from tallyweave.errors import AuditError, ConfigurationError
+from tallyweave.errors import AuditError, ConfigurationError, SchemaError
+from tallyweave.gold.queries import gold_gross_margin
 from tallyweave.plans import bronze
 from tallyweave.plans.queries import bronze_csv_ingest
 from tallyweave.sources import files
-from tallyweave.sources.schemas import LEDGER, LEDGER_COLUMNS
+from tallyweave.sources.schemas import CATALOGS, LEDGER, LEDGER_COLUMNS
 from tests import awkward
 from tests import tables as t
-from tests.support import data_files, in_order, rows_of
+from tests.support import data_files, in_order, rows_of, settings
 
 NUMBERS = {"line_number": int, "amount_local": float, "exchange_rate_to_usd": float, "amount_usd": float}
 
@@ -69,7 +70,12 @@ def test_schema_drift_agrees_with_a_csv_reader(spark, request, folder):
         header = next(csv.reader([records[1][1]])) if 1 in records else []
         for name in {*header, *LEDGER_COLUMNS} - {""}:
             declared, actual = (names.index(name) + 1 if name in names else None for names in (LEDGER_COLUMNS, header))
-            issues = {"MISSING": not actual, "EXTRA": not declared, "REPEATED": header.count(name) > 1, "MOVED": declared != actual}
+            issues = {
+                "MISSING": not actual,
+                "EXTRA": not declared,
+                "REPEATED": header.count(name) > 1,
+                "MOVED": declared != actual,
+            }
             if issue := next((issue for issue, applies in issues.items() if applies), None):
                 expected.append((file_name, name, issue, declared, actual, len(records.keys() - {1})))
     assert rows_of(bronze_schema_drift(spark, data_dir)) == in_order(expected)
@@ -81,15 +87,55 @@ def test_ingesting_again_adds_only_new_records(spark, awkward_dir, tmp_path):
     for input_dir in (first_part, awkward_dir, awkward_dir):
         outcome = bronze.ingest_csv_drops(spark, input_dir, str(tmp_path / "out"))
     assert outcome.reports["records_added"].collect() == []
-    assert rows_of(outcome.rows, "row_id", "status") == rows_of(bronze_csv_ingest(spark, awkward_dir), "row_id", "status")
+    in_one_run = bronze_csv_ingest(spark, awkward_dir)
+    assert rows_of(outcome.rows, "row_id", "status") == rows_of(in_one_run, "row_id", "status")
     quarantined = rows_of(outcome.rows.where("zone = 'quarantine'"), "row_id", "file_name", "row_no", "raw_text")
     assert quarantined and set(quarantined) <= set(records)
 
 
+def test_a_folder_of_csv_files_is_ingested_like_the_table_of_its_records(spark, awkward_dir, tmp_path, as_if_large):
+    whole_files = {name: records for name, records in records_by_file(awkward_dir).items() if 1 in records}
+    for name, records in whole_files.items():
+        lines = [text for _, (_, text) in sorted(records.items())]
+        (tmp_path / f"drop+ {name}").write_bytes("\r\n".join(lines).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        from_files = bronze.ingest_csv_drops(spark, str(tmp_path), str(tmp_path / "out")).rows
+    from_table = bronze.ingest_csv_drops(spark, awkward_dir, str(tmp_path / "expected")).rows
+    expected = from_table.where(F.col("file_name").isin(*whole_files))
+    renamed = expected.withColumn("file_name", F.concat(F.lit("drop+ "), "file_name"))
+    assert rows_of(from_files.drop("row_id")) == rows_of(renamed.drop("row_id"))
+
+
+def test_books_with_spanish_classes_and_short_column_names_are_imported(spark, tmp_path):
+    draft, corrected = t.entry("A", t.BANK, t.SALES, 1.0), t.entry("A", t.BANK, t.SALES, 80.0)
+    journal = t.arrow_table("journal_lines", [*draft, *corrected, *t.entry("B", t.MATERIALS, t.BANK, 20.0)])
+    ledger = journal.drop_columns(["record_seq", "ingested_at"]).rename_columns({"entry_timestamp": "timestamp"})
+    pq.write_table(ledger, tmp_path / "diario.parquet")
+    catalogs = {
+        "chart_of_accounts": [
+            "account_code,account_name,statement,financial_class,subclass,normal_balance",
+            f'{t.SALES},"Ventas, netas",INCOME_STATEMENT, ingresos,,CREDIT',
+            f"{t.MATERIALS},Materiales,INCOME_STATEMENT,COSTOS,,DEBIT",
+        ],
+        "entities": ["entity_id,entity_name,country,currency,weight", "HOME,Casa,Norland,USD,1"],
+        "cost_centers": ["cost_center_name,cost_center_id", "Operaciones,OPS"],
+    }
+    for name, records in catalogs.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(records))
+
+    raw_dir = str(tmp_path / "raw")
+    bronze.import_books(spark, str(tmp_path), "diario.parquet", raw_dir)
+    assert rows_of(gold_gross_margin(spark, raw_dir)) == [("FY2025", 80, 60, 75)]
+    (tmp_path / "cost_centers.csv").write_text("cost_center_id\nOPS")
+    with pytest.raises(SchemaError, match="lacks the columns cost_center_name"):
+        bronze.import_books(spark, str(tmp_path), "diario.parquet", raw_dir)
+
+
 def test_posting_writes_every_output_and_a_rerun_replaces_them(spark, awkward_dir, tmp_path):
     raw_dir = str(tmp_path / "raw")
     bronze.post_ledger(spark, awkward_dir, raw_dir)
-    events = [t.event(2), t.event(2), t.event(1, entity_id="GHOST", document_no=None), t.event(3, amount_usd=float("nan"))]
+    unpostable = [t.event(1, entity_id="GHOST", document_no=None), t.event(3, amount_usd=float("nan"))]
+    events = [t.event(2), *unpostable] * 2
     outcome = bronze.post_ledger(spark, t.write_folder(tmp_path / "in", business_events=events), raw_dir)
 
     assert rows_of(outcome.rows, "entry_id", "account_code", "entry_type", "amount_local", "amount_usd") == [
@@ -102,13 +148,13 @@ def test_posting_writes_every_output_and_a_rerun_replaces_them(spark, awkward_di
         (3, ("MISSING_VALUE",)),
     ]
     assert rows_of(outcome.reports["entity_volumes"]) == [("ABROAD", 2, 200)]
-    assert all(data_files(Path(raw_dir, f"{name}.csv"), "*.csv") for name in ("chart_of_accounts", "entities", "cost_centers"))
+    assert all(data_files(Path(raw_dir, f"{name}.csv"), "*.csv") for name in CATALOGS)
     assert bronze.audit_raw_ledger(spark, raw_dir).rows.first().passed
 
 
 def test_posting_writes_nothing_if_the_audit_fails(spark, awkward_dir, tmp_path, monkeypatch):
     post = posting.post_in_order
-    monkeypatch.setattr(posting, "post_in_order", lambda events: post(events).where(F.col("record_seq") != 4))
+    monkeypatch.setattr(posting, "post_in_order", lambda *arguments: post(*arguments).where(F.col("record_seq") != 4))
     with pytest.raises(AuditError, match="1 entries are unbalanced"):
         bronze.post_ledger(spark, awkward_dir, str(tmp_path / "raw"))
     assert not (tmp_path / "raw").exists()

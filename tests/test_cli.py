@@ -8,7 +8,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def test_the_layers_one_by_one(tmp_path, capsys):
-    source = t.write_folder(tmp_path / "in", business_events=[t.event(1), t.event(2, event_type="RENT", amount_usd=30.0)])
+    events = [t.event(1), t.event(2, event_type="RENT", amount_usd=30.0)]
+    source = t.write_folder(tmp_path / "in", business_events=events)
     raw, cleansed, warehouse, export = (str(tmp_path / name) for name in ("raw", "cleansed", "warehouse", "export"))
     for command in [
         ["post", source, raw],

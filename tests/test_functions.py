@@ -14,6 +14,10 @@ def evaluate(spark, schema: str, rows: list[tuple], expression) -> list:
     return [row[0] for row in spark.createDataFrame(rows, schema).select(expression).collect()]
 
 
+def decimals(*rows: tuple[str, ...]) -> list[tuple[Decimal, ...]]:
+    return [tuple(map(Decimal, row)) for row in rows]
+
+
 def rounded(value: Fraction, scale: int = 2) -> Decimal:
     steps = int(abs(value) * 10**scale + Fraction(1, 2))
     return Decimal(steps if value >= 0 else -steps).scaleb(-scale)
@@ -30,24 +34,27 @@ def test_conversions_equal_exact_fractions(spark):
     rows = [
         (Decimal(rng.randrange(-(10**12), 10**12)).scaleb(-2), Decimal(rng.randrange(10**5, 3 * 10**10)).scaleb(-10))
         for _ in range(500)
-    ] + [(Decimal("0.01"), Decimal("2")), (Decimal("-0.05"), Decimal("0.5")), (Decimal("0.01"), Decimal("0.4999999999"))]
+    ] + decimals(("0.01", "2"), ("-0.05", "0.5"), ("0.01", "0.4999999999"))
     given = [(amount, float(rate)) for amount, rate in rows]
     schema, amount, rate = "amount decimal(18,2), rate double", F.col("amount"), F.col("rate")
     products = [rounded(Fraction(a) * Fraction(r)) for a, r in rows]
-    assert evaluate(spark, schema, given, money.from_usd(amount, rate)) == [rounded(Fraction(a) / Fraction(r)) for a, r in rows]
+    quotients = [rounded(Fraction(a) / Fraction(r)) for a, r in rows]
+    assert evaluate(spark, schema, given, money.from_usd(amount, rate)) == quotients
     assert evaluate(spark, schema, given, money.to_usd(amount, rate)) == products
     assert evaluate(spark, schema, given, money.total_to_usd(amount.cast(money.TOTAL), rate)) == products
 
 
 def test_a_percentage_just_below_a_half_is_not_rounded_twice(spark):
-    rows = [(Decimal("124999999.99"), Decimal("100000000000.00")), (Decimal("-1.25"), Decimal("1000")), (Decimal(1), Decimal(0))]
-    found = evaluate(spark, "part decimal(28,2), whole decimal(28,2)", rows, money.percentage(F.col("part"), F.col("whole"), 2))
+    rows = decimals(("124999999.99", "100000000000.00"), ("-1.25", "1000"), ("1", "0"))
+    percentage = money.percentage(F.col("part"), F.col("whole"), 2)
+    found = evaluate(spark, "part decimal(28,2), whole decimal(28,2)", rows, percentage)
     assert found == [Decimal("0.12"), Decimal("-0.13"), None]
 
 
 def test_only_real_dates_in_the_exact_form_are_read(spark):
-    texts = ["2024-02-29", "2025-02-29", "2025-1-05", "2025-01-05\n", " 2025-01-05", "0000-01-01", "2025-01-05 10", "", None]
-    assert evaluate(spark, "x string", [(x,) for x in texts], dates.parse_date(F.col("x"))) == [date(2024, 2, 29)] + [None] * 8
+    invalid = ["2025-02-29", "2025-1-05", "2025-01-05\n", " 2025-01-05", "0000-01-01", "2025-01-05 10", "", None]
+    found = evaluate(spark, "x string", [(x,) for x in ["2024-02-29", *invalid]], dates.parse_date(F.col("x")))
+    assert found == [date(2024, 2, 29)] + [None] * len(invalid)
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Kathmandu"])
@@ -55,7 +62,7 @@ def test_times_are_utc_in_any_session(spark, zone):
     rows = [("2025-03-09 02:30:00",), ("1969-12-31 23:59:59",)]
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         instant = dates.parse_timestamp(F.col("x"))
-        parts = F.struct(F.unix_seconds(instant), dates.utc_text(instant), dates.utc_date(instant), dates.utc_hour(instant))
+        parts = F.struct(*(part(instant) for part in (F.unix_seconds, dates.utc_text, dates.utc_date, dates.utc_hour)))
         found = [tuple(row) for row in evaluate(spark, "x string", rows, parts)]
     assert found == [(1741487400, rows[0][0], date(2025, 3, 9), 2), (-1, rows[1][0], date(1969, 12, 31), 23)]
 

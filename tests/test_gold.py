@@ -7,8 +7,10 @@ import pytest
 
 from tallyweave.books import Books
 from tallyweave.errors import AuditError, MissingTableError
-from tallyweave.gold import marts, quality, star, warehouse
+from tallyweave.gold import marts, quality, tables, warehouse
 from tallyweave.gold.queries import fct_ledger, gold_quality_suite
+from tallyweave.gold.star import CondensedStar
+from tallyweave.outcome import table_sizes
 from tallyweave.plans import bronze, gold, medallion, queries, silver
 from tallyweave.silver import ledger
 from tallyweave.sources import monthly
@@ -31,12 +33,25 @@ def warehouse_dir(spark, cleansed_dir, tmp_path_factory) -> str:
 
 
 def test_the_calendar_has_every_day_with_its_attributes(spark):
-    days = rows_of(star.calendar_dimension(spark))
+    days = rows_of(tables.calendar_dimension(spark))
     assert len(days) == 1096
-    assert days[-1] == (20261231, date(2026, 12, 31), 2026, 12, 4, "December", "Thursday", 4, False, "FY2026", "Q4-2026")
+    assert days[-1][:5] == (20261231, date(2026, 12, 31), 2026, 12, 4)
+    assert days[-1][5:] == ("December", "Thursday", 4, False, "FY2026", "Q4-2026")
     assert days[6][6:9] == ("Sunday", 0, True)
 
 
+def test_the_tables_have_their_declared_schemas(spark, awkward_dir):
+    built = {name: rows.schema.simpleString() for name, rows in Books(spark, awkward_dir).star.tables().items()}
+    assert built == {name: schema.simpleString() for name, schema in tables.SCHEMAS.items()}
+
+
+def test_reports_are_the_same_on_a_planned_a_stored_and_a_condensed_star(spark, awkward_dir, warehouse_dir):
+    planned, stored = Books(spark, awkward_dir).star, warehouse.open_star(spark, warehouse_dir)
+    condensed = CondensedStar(stored)
+    for report in (marts.entity_performance, marts.headline_figures):
+        assert rows_of(report(planned)) == rows_of(report(stored)) == rows_of(report(condensed))
+
+
 def test_the_warehouse_is_offered_as_views_and_tables(spark, warehouse_dir, awkward_dir):
     views = {table.name for table in spark.catalog.listTables("test_staging") if table.tableType == "VIEW"}
     assert views == {"stg_ledger", "stg_accounts", "stg_entities", "stg_cost_centers"}
@@ -49,7 +64,7 @@ def test_a_stopped_build_leaves_the_earlier_warehouse_whole(spark, cleansed_dir,
     with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
         patch.setattr(monthly, "mark_complete", stop)
         warehouse.store_star(Books(spark, empty_dir).star, str(tmp_path))
-    assert rows_of(star.table_sizes(warehouse.open_star(spark, str(tmp_path)).tables())) == sizes
+    assert rows_of(table_sizes(warehouse.open_star(spark, str(tmp_path)).tables())) == sizes
     assert rows_of(gold.build_warehouse(spark, cleansed_dir, str(tmp_path)).rows) == sizes
     assert spark.table("gold.fct_ledger").count() == dict(sizes)["fct_ledger"]
 
@@ -66,23 +81,28 @@ def test_reporting_needs_a_warehouse_and_does_not_change_it(spark, warehouse_dir
 
 
 def test_all_failed_tests_are_signalled_together(spark, warehouse_dir, awkward_dir):
-    tables = warehouse.open_star(spark, warehouse_dir).tables()
-    assert_matches_sql(quality.run_checks(tables), gold_quality_suite, awkward_dir)
+    stored = warehouse.open_star(spark, warehouse_dir).tables()
+    assert_matches_sql(quality.run_checks(stored), gold_quality_suite, awkward_dir)
     with pytest.raises(AuditError, match="balanced on fct_ledger.*not_null on fct_ledger.account_key"):
         gold.check_warehouse(spark, warehouse_dir)
 
-    tables["dim_entities"] = tables["dim_entities"].unionAll(tables["dim_entities"].limit(2))
-    assert rows_of(quality.run_checks(tables).where("test_name = 'unique' AND NOT passed"), "table_name", "failures") == [("dim_entities", 2)]
+    stored["dim_entities"] = stored["dim_entities"].unionAll(stored["dim_entities"].limit(2))
+    repeated = quality.run_checks(stored).where("test_name = 'unique' AND NOT passed")
+    assert rows_of(repeated, "table_name", "failures") == [("dim_entities", 2)]
 
 
 def test_the_dashboard_sets_keep_their_order_and_names(spark, warehouse_dir, tmp_path):
     stored = warehouse.open_star(spark, warehouse_dir)
     for _ in range(2):
-        gold.export_dashboard(stored, str(tmp_path))
-    texts = {name: "".join(p.read_text("utf-8") for p in sorted((tmp_path / name).glob("part-*"))) for name in gold.DASHBOARD_SETS}
+        gold.export_dashboard(spark, stored, str(tmp_path))
+
+    def text_of(name: str) -> str:
+        return "".join(part.read_text("utf-8") for part in sorted((tmp_path / name).glob("part-*")))
+
     for name, mart in gold.DASHBOARD_SETS.items():
-        assert [json.loads(record, parse_float=Decimal) for record in texts[name].splitlines()] == [row.asDict() for row in mart(stored).collect()]
-    assert "Société (Südmark)" in texts["gold_entity_country"]
+        records = [json.loads(record, parse_float=Decimal) for record in text_of(name).splitlines()]
+        assert records == [row.asDict() for row in mart(stored).collect()]
+    assert "Société (Südmark)" in text_of("gold_entity_country")
 
 
 def test_months_add_up_to_years(spark, warehouse_dir):
@@ -94,13 +114,24 @@ def test_months_add_up_to_years(spark, warehouse_dir):
 def test_an_upserted_fact_is_the_new_fact_and_a_second_run_finds_nothing(spark, awkward_dir, tmp_path):
     books = Books(spark, awkward_dir)
     gold.upsert_fact(ledger.cleanse(ledger.known_before(books.journal, date(2026, 1, 1))), str(tmp_path))
-    assert {kind for (kind,) in rows_of(gold.upsert_fact(books.lines, str(tmp_path)).rows, "change_type")} == {"INSERT", "UPDATE", "DELETE"}
+    changes = gold.upsert_fact(books.lines, str(tmp_path)).rows
+    assert {kind for (kind,) in rows_of(changes, "change_type")} == {"INSERT", "UPDATE", "DELETE"}
     assert_matches_sql(spark.read.parquet(str(tmp_path / "fct_ledger")), fct_ledger, awkward_dir)
     before = data_files(tmp_path / "fct_ledger")
     assert gold.upsert_fact(books.lines, str(tmp_path)).rows.collect() == []
     assert data_files(tmp_path / "fct_ledger") == before
 
 
+def test_an_upsert_repairs_a_moved_line_that_a_stop_left_in_two_months(spark, tmp_path):
+    versions = [t.line("A", 1, t.BANK, 1.0, entry_date=f"2025-0{month}-01") for month in (1, 2, 3)]
+    january, february, march = (
+        Books(spark, t.write_folder(tmp_path / row["entry_date"], journal_lines=[row])).lines for row in versions
+    )
+    gold.upsert_fact(january.unionByName(february), str(tmp_path))
+    gold.upsert_fact(march, str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path / "fct_ledger")), "entry_id", "month") == [("A", 3)]
+
+
 def test_the_whole_chain_resumes_at_the_first_unfinished_stage(spark, awkward_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
         patch.setattr(gold, "build_warehouse", stop)
@@ -109,17 +140,20 @@ def test_the_whole_chain_resumes_at_the_first_unfinished_stage(spark, awkward_di
 
     monkeypatch.setattr(bronze, "post_ledger", stop)
     monkeypatch.setattr(silver, "load_ledger", stop)
-    assert_matches_sql(medallion.run_all_layers(spark, awkward_dir, str(tmp_path)).rows, queries.medallion_full_run, awkward_dir)
+    statement = medallion.run_all_layers(spark, awkward_dir, str(tmp_path)).rows
+    assert_matches_sql(statement, queries.medallion_full_run, awkward_dir)
     with pytest.raises(SimulatedStop):
         medallion.run_all_layers(spark, awkward_dir, str(tmp_path))
 
 
 def test_the_chain_reports_nothing_from_a_warehouse_that_fails_its_tests(spark, tmp_path):
     twice = [*t.COST_CENTERS, t.COST_CENTERS[0]]
-    input_dir, output_dir = t.write_folder(tmp_path / "in", business_events=[t.event(1)], cost_centers=twice), tmp_path / "out"
+    input_dir = t.write_folder(tmp_path / "in", business_events=[t.event(1)], cost_centers=twice)
+    output_dir = tmp_path / "out"
     with pytest.raises(AuditError, match="unique on dim_cost_centers"):
         medallion.run_all_layers(spark, input_dir, str(output_dir))
     assert not (output_dir / "income_statement").exists()
 
     t.write_part(input_dir, "cost_centers", t.COST_CENTERS)
-    assert rows_of(medallion.run_all_layers(spark, input_dir, str(output_dir), restart=True).rows, "revenue_usd") == [(100,)]
+    statement = medallion.run_all_layers(spark, input_dir, str(output_dir), restart=True).rows
+    assert rows_of(statement, "revenue_usd") == [(100,)]

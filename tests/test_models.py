@@ -32,14 +32,16 @@ def test_coding_beats_the_commonest_account_and_ignores_held_out_labels(books, s
     assert rows_of(outcome.rows, "entry_id", "line_number", "account_code") == expected
 
     is_relabelled = F.expr(IN_2026) & F.col("account_code").isin([code for *_, code in expected])
-    relabelled = books.lines.withColumn("account_code", F.when(is_relabelled, expected[0][2]).otherwise(F.col("account_code")))
+    one_label = F.when(is_relabelled, expected[0][2]).otherwise(F.col("account_code"))
+    relabelled = books.lines.withColumn("account_code", one_label)
     again = coding.train_and_evaluate(relabelled, books.accounts, str(tmp_path / "relabelled"))
     suggestion = ("entry_id", "line_number", "predicted_account", "confidence")
     assert_same_rows(rows_of(again.rows, *suggestion), rows_of(outcome.rows, *suggestion))
 
 
 def test_coding_copes_with_nulls_and_with_too_little_to_learn_from(spark, tmp_path):
-    blank = t.line("NEW", 1, t.RENT, None, entry_date="2026-02-01", description=None, entity_id=None, cost_center_id=None)
+    no_inputs = dict.fromkeys(("description", "entity_id", "cost_center_id"))
+    blank = t.line("NEW", 1, t.RENT, None, entry_date="2026-02-01", **no_inputs)
     untrained = t.write_folder(tmp_path / "untrained", journal_lines=[blank])
     assert rows_of(queries.account_coding_model(spark, untrained)) == [("NEW", 1, t.RENT, None, None)]
     one_account = t.write_folder(tmp_path / "one", journal_lines=[blank, t.line("OLD", 1, t.WAGES, 5.0)])
@@ -57,7 +59,11 @@ def test_the_forecast_beats_last_year_and_ignores_the_year_that_it_predicts(book
 
 def test_the_forecast_follows_each_entity_where_chance_is_small(spark):
     patterns = {"growing": (1.5, lambda month: 100.0 * month), "shrinking": (0.8, lambda month: 900.0 - 50 * month)}
-    rows = [(name, month, level(month), level(month) * growth, 0.0) for name, (growth, level) in patterns.items() for month in range(1, 13)]
+    rows = [
+        (name, month, level(month), level(month) * growth, 0.0)
+        for name, (growth, level) in patterns.items()
+        for month in range(1, 13)
+    ]
     history = spark.createDataFrame(rows, "entity_id string, month int, earlier double, later double, variance double")
     for row in forecast.forecast(history).collect():
         assert row.forecast_usd == pytest.approx(row.later * patterns[row.entity_id][0])
@@ -90,11 +96,13 @@ def test_every_cost_center_is_nearest_to_its_own_groups_mean(spark, request, tmp
     ):
         spend[entity, center][subclass] = amount
     axes = sorted({subclass for amounts in spend.values() for subclass in amounts})
-    profile = {key: [float(amounts.get(axis, 0) / sum(amounts.values())) for axis in axes] for key, amounts in spend.items()}
+    totals = {key: sum(amounts.values()) for key, amounts in spend.items()}
+    profile = {key: [float(amounts.get(axis, 0) / totals[key]) for axis in axes] for key, amounts in spend.items()}
 
     books = Books(spark, data_dir)
-    rows = {(r.entity_id, r.cost_center_id): r for r in peers.group_cost_centers(books.lines, books.accounts, str(tmp_path)).collect()}
-    assert {key: row.spend_usd for key, row in rows.items()} == {key: sum(amounts.values()) for key, amounts in spend.items()}
+    grouped = peers.group_cost_centers(books.lines, books.accounts, str(tmp_path))
+    rows = {(row.entity_id, row.cost_center_id): row for row in grouped.collect()}
+    assert {key: row.spend_usd for key, row in rows.items()} == totals
     members = [[profile[key] for key, row in rows.items() if row.cluster_id == group] for group in range(5)]
     assert all(members) and spark.read.parquet(str(tmp_path / "peer_group_profiles")).count() == 5
     means = [[sum(values) / len(group) for values in zip(*group)] for group in members]
@@ -123,7 +131,8 @@ def test_planted_anomalies_head_the_queue_for_the_right_reason(spark, tmp_path,
         *t.entry("WORDING", t.RENT, t.SUPPLIERS, 500.0, description="Plug as asked"),
     ]
     queue = queries.entry_anomaly_scores(spark, t.write_folder(tmp_path, journal_lines=journal))
-    assert rows_of(queue.where("review_rank <= 4"), "entry_id", "main_reason") == [(r.upper(),) * 2 for r in sorted(anomalies.RESPECTS)]
+    head = rows_of(queue.where("review_rank <= 4"), "entry_id", "main_reason")
+    assert head == [(respect.upper(),) * 2 for respect in sorted(anomalies.RESPECTS)]
 
 
 def test_every_entry_is_ranked_once_by_a_finite_score(spark, awkward_dir):
@@ -183,9 +192,8 @@ def test_receipts_by_each_method(spark, tmp_path, as_if_large):
 
 def test_no_receipt_is_lost_and_no_invoice_overpaid(spark, awkward_dir):
     books = Books(spark, awkward_dir)
-    lines = books.lines.withColumn(
-        "description", F.when(F.col("entry_type") == "CREDIT", F.substring_index("description", "ref:", 1)).otherwise(F.col("description"))
-    )
+    uncited = F.when(F.col("entry_type") == "CREDIT", F.substring_index("description", "ref:", 1))
+    lines = books.lines.withColumn("description", uncited.otherwise(F.col("description")))
     items = receipts.open_items(lines, books.accounts)
     matches = materialize(receipts.propose_matches(lines, books.accounts))
     per_receipt = matches.groupBy("receipt_entry_id", "receipt_line_number").sum("applied_local")

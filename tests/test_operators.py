@@ -1,8 +1,10 @@
 """The general operators against brute force, on rows of which one key holds a large share."""
 
+import math
 import random
 from collections import defaultdict
 from decimal import Decimal
+from fractions import Fraction
 from itertools import groupby
 
 import pytest
@@ -23,11 +25,15 @@ def largest_share_of_a_task(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-def test_folds_over_ordered_groups(spark):
+@pytest.mark.parametrize("rows_per_slice, max_cuts", [(1, 1000), (10, 1000), (1, 12), (1000, 1000)])
+def test_folds_over_ordered_groups_do_not_depend_on_the_cuts(spark, monkeypatch, rows_per_slice, max_cuts):
+    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", rows_per_slice)
+    monkeypatch.setattr(ordered, "MAX_CUTS", max_cuts)
     rng = random.Random(2)
     rows = [(hot_key(rng), position, rng.choice([None, rng.randrange(-9, 9)])) for position in range(600)]
     with settings(spark, {"spark.sql.shuffle.partitions": "13"}):
-        groups = ordered.OrderedGroups(spark.createDataFrame(rows, "key string, position int, x int"), ["key"], ["position"])
+        table = spark.createDataFrame(rows, "key string, position int, x int")
+        groups = ordered.OrderedGroups(table, ["key"], ["position"])
         sums = groups.through(total=ordered.sum_of(F.col("x")))
         lasts = groups.before(last=groups.last_of(F.col("x"))).select("key", "position", "last.value")
         found = rows_of(sums, "key", "position", "total"), rows_of(lasts)
@@ -46,6 +52,25 @@ def test_a_single_group_is_spread_over_tasks(spark):
         assert largest_share_of_a_task(groups.through(n=ordered.sum_of(F.lit(1))).where("n = id + 1")) < 0.2
 
 
+def test_a_group_with_tens_of_thousands_of_cuts(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 1)
+    groups = ordered.OrderedGroups(spark.range(70_000).withColumn("key", F.col("id") < 0), ["key"], ["id"])
+    assert groups.through(n=ordered.sum_of(F.lit(1))).where("n = id + 1").count() == 70_000
+
+
+def test_exact_quantiles_equal_positions_in_the_sorted_group(spark):
+    rng, values = random.Random(9), defaultdict(list)
+    rows = [(hot_key(rng), rng.choice([7, rng.randrange(-500, 500)])) for _ in range(800)]
+    for key, x in sorted(rows, key=lambda row: row[1]):
+        values[key].append(x)
+    shares = {"low": Fraction(1, 100), "third": Fraction(1, 3), "top": Fraction(1)}
+    expected = [
+        (key, len(xs), *(xs[math.ceil(share * len(xs)) - 1] for share in shares.values())) for key, xs in values.items()
+    ]
+    found = ordered.exact_quantiles(spark.createDataFrame(rows, "key string, x int"), ["key"], "x", shares)
+    assert rows_of(found) == in_order(expected)
+
+
 def test_rows_are_numbered_without_gaps(spark):
     numbered = ordered.number_rows(spark.range(0, 3000, 3).repartition(5), [F.desc("id")], "number")
     assert rows_of(numbered) == [(value, 1000 - value // 3) for value in range(0, 3000, 3)]
@@ -55,15 +80,17 @@ def test_rows_are_numbered_without_gaps(spark):
 def test_a_salted_join_equals_a_plain_one(spark, how):
     rng = random.Random(3)
     rows = spark.createDataFrame([(hot_key(rng), number) for number in range(500)], "key string, number int")
-    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), (None, 3), ("cold 1", 4), ("unused", 5)], "key string, x int")
+    matches = [("hot", 1), ("hot", 2), (None, 3), ("cold 1", 4), ("unused", 5)]
+    lookup = spark.createDataFrame(matches, "key string, x int")
     assert rows_of(skew.salted_join(rows, lookup, ["key"], ["number"], how)) == rows_of(rows.join(lookup, "key", how))
 
 
 def test_joins_spread_a_hot_key_over_tasks(spark):
-    lines = spark.range(4000).select(F.concat(F.lit("E"), F.col("id") < 0).alias("entry_id"), F.col("id").cast("int").alias("line_number"))
+    lines = spark.range(4000).selectExpr("concat('E', id < 0) AS entry_id", "int(id) AS line_number")
     entries = skew.summarize_entries(lines, F.count("*").alias("lines"))
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
-        for joined in (skew.salted_join(lines, entries, ["entry_id"], ["line_number"]), skew.join_entries(lines, entries)):
+        salted = skew.salted_join(lines, entries, ["entry_id"], ["line_number"])
+        for joined in (salted, skew.join_entries(lines, entries)):
             assert joined.where("lines = 4000").count() == 4000
             assert largest_share_of_a_task(joined) < 0.2
 
@@ -99,7 +126,8 @@ def test_allocation_equals_handing_out_single_units(spark):
         claims = units[key, True]
         pairs = zip(claims, units[key, False] + [None] * len(claims))
         expected += [(*pair, len(list(run))) for pair, run in groupby(pairs)]
-    found = allocation.allocate_in_order(items, ["key"], ["position"]).select("claim.position", "fund.position", "applied")
+    allocated = allocation.allocate_in_order(items, ["key"], ["position"])
+    found = allocated.select("claim.position", "fund.position", "applied")
     assert rows_of(found.toDF("claim", "fund", "applied")) == in_order(expected)
 
 

@@ -21,7 +21,8 @@ def assert_close_in_rank(row, amounts) -> None:
 def test_quantiles_are_amounts_of_the_account_near_their_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     counted = "entry_type = 'DEBIT' AND account_code IS NOT NULL AND amount_usd IS NOT NULL"
-    exact = dict(select(data_dir, f"SELECT account_code, list(amount_usd ORDER BY amount_usd) FROM lines WHERE {counted} GROUP BY 1"))
+    sorted_amounts = f"SELECT account_code, list(amount_usd ORDER BY amount_usd) FROM lines WHERE {counted} GROUP BY 1"
+    exact = dict(select(data_dir, sorted_amounts))
     rows = queries.approx_amount_quantiles(spark, data_dir).collect()
     assert {row.account_code for row in rows} == set(exact)
     for row in rows:

@@ -1,39 +1,67 @@
 """Every query that SQL can state gives the same rows as that SQL does in DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tallyweave.equivalent_sql import statement_for
 from tallyweave.named_queries import named_queries
-from tests.support import assert_same_rows, rows_of, run_sql, settings
+from tests.support import assert_same_rows, large_plans, rows_of, run_sql, settings
+
+QUERIES = named_queries()
+STATED = [name for name, query in QUERIES.items() if statement_for(query)]
+UNSTATED = [name for name in QUERIES if name not in STATED]
+
+
+def run_side_by_side(spark, request, data_dir: str) -> dict[str, Future]:
+    """The results for the selected tests of a fixture. On small tables, one query leaves most cores idle."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+
+    def run(name: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def on_sample(spark, request, sample_dir):
+    return run_side_by_side(spark, request, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(spark, request, awkward_dir):
+    with large_plans(spark), settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        return run_side_by_side(spark, request, awkward_dir)
+
 
-STATED = {name: query for name, query in named_queries().items() if statement_for(query)}
-UNSTATED = {name: query for name, query in named_queries().items() if name not in STATED}
+@pytest.fixture(scope="module")
+def on_empty(spark, request, empty_dir):
+    return run_side_by_side(spark, request, empty_dir)
 
 
-def compare(spark, query, data_dir) -> int:
-    expected = run_sql(data_dir, statement_for(query))
-    result = query(spark, data_dir)
-    assert result.columns == expected.column_names
-    assert_same_rows(rows_of(result), rows_of(expected))
+def compare(results: dict[str, Future], name: str, data_dir: str) -> int:
+    found, expected = results[name].result(), run_sql(data_dir, statement_for(QUERIES[name]))
+    assert found.column_names == expected.column_names
+    assert_same_rows(rows_of(found), rows_of(expected))
     return expected.num_rows
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert compare(spark, STATED[name], sample_dir) > 0
+def test_on_the_sample_tables(on_sample, sample_dir, name):
+    assert compare(on_sample, name, sample_dir) > 0
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_large_plans_far_from_utc(spark, awkward_dir, as_if_large, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        assert compare(spark, STATED[name], awkward_dir) > 0
+def test_on_awkward_rows_with_large_plans_far_from_utc(on_awkward, awkward_dir, name):
+    assert compare(on_awkward, name, awkward_dir) > 0
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_without_any_rows(spark, empty_dir, name):
-    compare(spark, STATED[name], empty_dir)
+def test_without_any_rows(on_empty, empty_dir, name):
+    compare(on_empty, name, empty_dir)
 
 
 @pytest.mark.parametrize("name", UNSTATED)
-def test_the_other_queries_are_empty_without_any_rows(spark, empty_dir, name):
-    assert UNSTATED[name](spark, empty_dir).collect() == []
+def test_the_other_queries_are_empty_without_any_rows(on_empty, name):
+    assert on_empty[name].result().num_rows == 0

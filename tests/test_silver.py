@@ -16,6 +16,10 @@ from tests.support import SimulatedStop, assert_matches_sql, data_files, rows_of
 LINE = ("entry_id", "line_number", "entry_date", "record_seq")
 
 
+def folders_of(file_names: set[str]) -> set[str]:
+    return {Path(name).parent.as_posix() for name in file_names}
+
+
 def test_a_rerun_of_the_load_leaves_nothing_stale(spark, awkward_dir, tmp_path):
     cleansed_dir = str(tmp_path / "cleansed")
     silver.load_ledger(spark, awkward_dir, cleansed_dir)
@@ -24,7 +28,7 @@ def test_a_rerun_of_the_load_leaves_nothing_stale(spark, awkward_dir, tmp_path):
     outcome = silver.load_ledger(spark, t.write_folder(tmp_path / "raw", journal_lines=journal), cleansed_dir)
 
     assert rows_of(outcome.rows, "entry_id", "line_number") == [("A", 1), ("A", 2)]
-    assert {Path(name).parent.as_posix() for name in data_files(store.ledger_path(cleansed_dir))} == {"year=2025/month=3"}
+    assert folders_of(data_files(store.ledger_path(cleansed_dir))) == {"year=2025/month=3"}
     quarantine = spark.read.parquet(store.rejected_lines_path(cleansed_dir))
     assert rows_of(quarantine, "entry_id", "entry_date", "amount_usd") == [(" B", "2025-02-30", 1.005)]
     assert rows_of(outcome.reports["load_counts"]) == [(5, 2, 1, 2)]
@@ -55,7 +59,7 @@ def test_a_reload_touches_only_the_named_months(spark, awkward_dir, tmp_path):
     for _ in range(2):
         totals = silver.reload_months(spark, awkward_dir, str(tmp_path), [(2025, 11), (2025, 12)]).rows
         assert_matches_sql(totals, queries.silver_partition_reload, awkward_dir)
-    changed = {Path(name).parent.as_posix() for name in before ^ data_files(store.ledger_path(tmp_path))}
+    changed = folders_of(before ^ data_files(store.ledger_path(tmp_path)))
     assert changed == {"year=2025/month=11", "year=2025/month=12"}
 
 
@@ -69,9 +73,11 @@ def test_a_merge_resumes_after_a_stop_and_quarantines_invalid_dates(spark, awkwa
     monkeypatch.setattr(monthly, "replace_months", stop_in_the_second_batch)
     with pytest.raises(SimulatedStop):
         silver.merge_arrivals(spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(silver.merge_arrivals(spark, awkward_dir, str(tmp_path)).rows, queries.silver_incremental_merge, awkward_dir)
+    merged = silver.merge_arrivals(spark, awkward_dir, str(tmp_path)).rows
+    assert_matches_sql(merged, queries.silver_incremental_merge, awkward_dir)
     quarantine = spark.read.parquet(store.rejected_lines_path(tmp_path))
-    assert rows_of(quarantine, "record_seq") == select(awkward_dir, "SELECT record_seq FROM latest WHERE entry_date IS NULL")
+    invalid = select(awkward_dir, "SELECT record_seq FROM latest WHERE entry_date IS NULL")
+    assert rows_of(quarantine, "record_seq") == invalid
 
     merges = len(calls)
     silver.merge_arrivals(spark, awkward_dir, str(tmp_path))
@@ -84,8 +90,9 @@ def test_a_grown_quarter_is_merged_again_and_rewrites_only_its_months(spark, tmp
     silver.merge_arrivals(spark, raw_dir, cleansed_dir)
     before = data_files(store.ledger_path(cleansed_dir))
     t.write_part(raw_dir, "journal_lines", [t.line("A", 1, t.BANK, 1.0, entry_date="2025-02-01"), journal[2]], part=1)
-    assert rows_of(silver.merge_arrivals(spark, raw_dir, cleansed_dir).rows, "entry_id", "month") == [("A", 2), ("B", 2), ("C", 3)]
-    assert {Path(name).parent.name for name in before & data_files(store.ledger_path(cleansed_dir))} == {"month=3"}
+    merged = silver.merge_arrivals(spark, raw_dir, cleansed_dir).rows
+    assert rows_of(merged, "entry_id", "month") == [("A", 2), ("B", 2), ("C", 3)]
+    assert folders_of(before & data_files(store.ledger_path(cleansed_dir))) == {"year=2025/month=3"}
 
 
 def test_publishing_withholds_whole_entries_and_says_why(spark, tmp_path):
@@ -102,7 +109,8 @@ def test_publishing_withholds_whole_entries_and_says_why(spark, tmp_path):
     outcome = silver.publish_ledger(spark, raw_dir, str(output_dir))
     assert rows_of(spark.table(silver.PUBLISHED_TABLE), "entry_id") == [("CENT",)] * 2
     withheld = spark.read.parquet(str(output_dir / "quarantine" / "withheld_entries"))
-    assert rows_of(withheld, "entry_id", "reasons") == [("GAP", ("MISSING_VALUE",))] * 2 + [("OFF", ("UNBALANCED",))] * 2
+    incomplete, unbalanced = ("GAP", ("MISSING_VALUE",)), ("OFF", ("UNBALANCED",))
+    assert rows_of(withheld, "entry_id", "reasons") == [incomplete, incomplete, unbalanced, unbalanced]
     assert rows_of(outcome.reports["deduplication"]) == [(7, 6)]
     assert rows_of(outcome.reports["totals_by_side"], "entry_type", "total_lines") == [("CREDIT", 3), ("DEBIT", 3)]
 
@@ -111,18 +119,23 @@ def test_publishing_withholds_whole_entries_and_says_why(spark, tmp_path):
 
 
 def test_account_changes_may_come_in_any_order_and_survive_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
-    changes, output_dir = sorted(awkward.build()["account_changes"], key=lambda change: change[0]), str(tmp_path / "out")
-    later, earlier = (t.write_folder(tmp_path / name, account_changes=part) for name, part in [("later", changes[30:]), ("earlier", changes[:30])])
+    changes = sorted(awkward.build()["account_changes"], key=lambda change: change[0])
+    earlier = t.write_folder(tmp_path / "earlier", account_changes=changes[:30])
+    later = t.write_folder(tmp_path / "later", account_changes=changes[30:])
+    output_dir = str(tmp_path / "out")
     first = accounts.upsert_accounts(spark, later, output_dir).rows
     with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
         write = files.write_parquet
         patch.setattr(files, "write_parquet", lambda rows, path: stop(write(rows.limit(1), path)))
         accounts.upsert_accounts(spark, earlier, output_dir)
-    assert rows_of(first) == rows_of(current_accounts(Books(spark, later).accounts, Books(spark, later).account_changes))
-    for raw_dir in (earlier, earlier):
-        assert_matches_sql(accounts.upsert_accounts(spark, raw_dir, output_dir).rows, queries.account_catalog_upsert, awkward_dir)
+    books = Books(spark, later)
+    assert rows_of(first) == rows_of(current_accounts(books.accounts, books.account_changes))
+    for _ in range(2):
+        current = accounts.upsert_accounts(spark, earlier, output_dir).rows
+        assert_matches_sql(current, queries.account_catalog_upsert, awkward_dir)
 
 
 def test_storing_the_history_again_adds_no_versions(spark, awkward_dir, tmp_path):
     for _ in range(3):
-        assert_matches_sql(accounts.store_account_history(spark, awkward_dir, str(tmp_path)).rows, queries.account_history, awkward_dir)
+        history = accounts.store_account_history(spark, awkward_dir, str(tmp_path)).rows
+        assert_matches_sql(history, queries.account_history, awkward_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweave.errors import ConfigurationError, MissingTableError, SchemaError
+from tallyweave.functions.dates import period_number
 from tallyweave.silver.ledger import cleanse
 from tallyweave.sources import files, metastore, monthly, raw, scratch
 from tallyweave.sources.releases import Releases
@@ -23,14 +24,16 @@ def test_csv_keeps_every_value(spark, tmp_path):
     rng = random.Random(7)
     pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é", "𝄞", "null", "\\N", "a"]
     texts = [None, "", *pieces, *("".join(rng.choices(pieces, k=rng.randint(2, 6))) for _ in range(2000))]
-    rows = [(text, number, rng.choice(texts), rng.choice([None, 0.1 + 0.2, 1e-7]), text) for number, text in enumerate(texts)]
+    fractions = [None, 0.1 + 0.2, 1e-7]
+    rows = [(text, number, rng.choice(texts), rng.choice(fractions), text) for number, text in enumerate(texts)]
     table = spark.createDataFrame(rows, "first string, number int, middle string, x double, last string")
     files.write_csv(table, str(tmp_path / "out"))
     assert rows_of(files.read_csv(spark, str(tmp_path / "out"), table.schema, exact=True)) == in_order(rows)
 
 
 def test_a_catalog_is_read_from_csv_of_any_line_ending(spark, tmp_path):
-    (tmp_path / "cost_centers.csv").write_bytes('cost_center_id,cost_center_name\r\n007,"Señal, ""a"""\r\n8,\r\n'.encode())
+    text = 'cost_center_id,cost_center_name\r\n007,"Señal, ""a"""\r\n8,\r\n'
+    (tmp_path / "cost_centers.csv").write_bytes(text.encode())
     assert rows_of(raw.read_catalog(spark, str(tmp_path), "cost_centers")) == [("007", 'Señal, "a"'), ("8", None)]
 
 
@@ -48,7 +51,8 @@ def test_without_version_columns_the_last_copy_in_file_order_wins(spark, tmp_pat
     for name, rows in deliveries.items():
         table = t.arrow_table("journal_lines", [t.line(entry_id, 1, t.BANK, amount) for entry_id, amount in rows])
         pq.write_table(table.drop_columns(["record_seq", "ingested_at"]), folder / f"{name}.parquet")
-    assert rows_of(cleanse(raw.read_journal(spark, str(folder.parent))), "entry_id", "amount_usd") == [("X", 5), ("Y", 3)]
+    lines = cleanse(raw.read_journal(spark, str(folder.parent)))
+    assert rows_of(lines, "entry_id", "amount_usd") == [("X", 5), ("Y", 3)]
 
 
 def test_a_stopped_release_leaves_the_earlier_one_in_force(spark, tmp_path):
@@ -69,18 +73,20 @@ def test_replacing_months_empties_those_that_get_no_rows(spark, tmp_path):
     rows = spark.createDataFrame([("a", 1, 2025, 1), ("b", 1, 2025, 2), ("c", 1, 2025, 3)], VERSIONED)
     monthly.write_monthly(rows, path)
     march = data_files(Path(path, "year=2025/month=3"))
-    monthly.replace_months(rows.where("key != 'a'").withColumn("version", F.lit(2)), path, [2025 * 12, 2025 * 12 + 1, 2025 * 12 + 5])
+    newer = rows.where("key != 'a'").withColumn("version", F.lit(2))
+    monthly.replace_months(newer, path, [period_number(2025, month) for month in (1, 2, 6)])
     assert rows_of(monthly.read_monthly(spark, path, rows.schema)) == [("b", 2, 2025, 2), ("c", 1, 2025, 3)]
     assert data_files(Path(path, "year=2025/month=3")) == march
     assert not Path(path, "year=2025/month=6").exists()
 
-    monthly.replace_months(rows.where("key = 'none'"), path, [2025 * 12 + 1])
+    monthly.replace_months(rows.where("key = 'none'"), path, [period_number(2025, 2)])
     assert rows_of(monthly.read_monthly(spark, path, rows.schema)) == [("c", 1, 2025, 3)]
 
 
 def test_an_upsert_that_stopped_halfway_is_repaired_by_the_next(spark, tmp_path, monkeypatch):
     table = UpsertTable(spark, str(tmp_path / "table"), StructType.fromDDL(VERSIONED), ["key"], "version")
-    table.upsert(0, spark.createDataFrame([("moved", 1, 2025, 1), ("gone", 1, 2025, 1), ("kept", 1, 2025, 2)], VERSIONED))
+    first_versions = [("moved", 1, 2025, 1), ("gone", 1, 2025, 1), ("kept", 1, 2025, 2)]
+    table.upsert(0, spark.createDataFrame(first_versions, VERSIONED))
     replace_months = monthly.replace_months
 
     def lose_the_months(rows, path, periods):

@@ -1,5 +1,7 @@
 """Streams give the batch result whatever the order of files, and across stops and restarts."""
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -23,6 +25,12 @@ JOBS = {
 }
 
 
+@contextmanager
+def stop_at_the_end(_spark):
+    yield
+    stop()
+
+
 @pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
 def test_shuffled_files_with_stops_give_the_batch_result(spark, tmp_path, monkeypatch, query):
     job, table = JOBS[query]
@@ -32,19 +40,7 @@ def test_shuffled_files_with_stops_give_the_batch_result(spark, tmp_path, monkey
 
     # First the job stops before it records any write, then after all writes but before Spark commits the batch.
     t.write_part(raw_dir, table, rows[1::3], part=1)
-    scope = feeds.scratch_scope
-
-    class StopsOnExit:
-        def __init__(self, session):
-            self.scope = scope(session)
-
-        def __enter__(self):
-            self.scope.__enter__()
-
-        def __exit__(self, *error):
-            stop(self.scope.__exit__(*error))
-
-    for owner, name, failing in [(folders.Milestones, "record", stop), (feeds, "scratch_scope", StopsOnExit)]:
+    for owner, name, failing in [(folders.Milestones, "record", stop), (feeds, "scratch_scope", stop_at_the_end)]:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="SimulatedStop"):
             patch.setattr(owner, name, failing)
             job(spark, raw_dir, output_dir, ONE_FILE_AT_A_TIME)
