@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.functions.bookkeeping import credit, debit, has_side, net, side_difference, side_totals
+from tallyweave.functions.bookkeeping import credit, debit, has_side, in_subclass, net, side_difference, side_totals
 from tallyweave.functions.dates import REPORTING_YEARS, FiscalYears, fiscal_quarter_label
 from tallyweave.functions.money import TOTAL, total
 from tallyweave.operators.series import fill_quiet_steps
@@ -27,7 +27,7 @@ def daily_cash_position(lines: DataFrame, accounts: DataFrame, years: FiscalYear
     last_day = (years.last_day - years.first_day).days
     day = F.datediff("entry_date", F.lit(years.first_day))
     movements = (
-        with_classes(lines.where(F.isnotnull("entity_id")), accounts.where(F.col("subclass") == CASH))
+        with_classes(lines.where(F.isnotnull("entity_id")), accounts.where(in_subclass(CASH)))
         .groupBy("entity_id", F.least(F.greatest(day, F.lit(-1)), F.lit(last_day + 1)).alias("day"))
         .agg(*side_totals())
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyweave.accounting.balances import EARNINGS
 from tallyweave.accounting.cash import UNCLASSIFIED
 from tallyweave.accounting.currency import with_last_rate
-from tallyweave.functions.bookkeeping import INCOME_CLASSES, has_side, net
+from tallyweave.functions.bookkeeping import INCOME_CLASSES, has_side, in_class, net
 from tallyweave.functions.dates import REPORTING_YEARS, FiscalYears, fiscal_year_label, period_of
 from tallyweave.functions.money import RATE, REPORTING_CURRENCY, TOTAL, from_usd, total, total_to_usd
 from tallyweave.operators.reshape import stacked
@@ -42,7 +42,7 @@ def consolidated_statements(
     daily = _in_functional_currency(lines.where(F.year("entry_date") <= years.last), accounts, entities, rates)
     statements = _eliminated(_statement_lines(_at_year_ends(daily, rates, years)))
     consolidated = (F.col("translated_usd") + F.col("eliminations_usd")).cast(TOTAL)
-    presented = F.when(F.col("financial_class").isin(*CREDIT_CLASSES), -consolidated).otherwise(consolidated)
+    presented = F.when(in_class(*CREDIT_CLASSES), -consolidated).otherwise(consolidated)
     return statements.select(
         fiscal_year_label(F.col("year")).alias("fiscal_year"),
         *_STATEMENT_LINE[1:],
@@ -114,7 +114,7 @@ def _at_year_ends(daily: DataFrame, rates: DataFrame, years: FiscalYears) -> Dat
 def _statement_lines(items: DataFrame) -> DataFrame:
     """Spread each item over the statement lines that it feeds. Its balance sheet parts cancel."""
     at_closing = F.col("at_closing")
-    keeps_its_rate = _is_income() | (F.col("financial_class") == "EQUITY")
+    keeps_its_rate = _is_income() | in_class("EQUITY")
     valued = F.when(keeps_its_rate, F.col("carried")).otherwise(at_closing)
     own = [F.col(name) for name in _ITEM]
     parts = [
@@ -156,4 +156,4 @@ def _part(statement: str, account_class: Column, line_item: Column, amount: Colu
 
 
 def _is_income() -> Column:
-    return F.col("financial_class").isin(*INCOME_CLASSES)
+    return in_class(*INCOME_CLASSES)

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.functions.bookkeeping import LINE_KEY, exceeds, has_side, net
+from tallyweave.functions.bookkeeping import LINE_KEY, exceeds, has_side, in_class, in_subclass, net
 from tallyweave.functions.dates import REPORTING_YEARS, FiscalYears, period_label, period_of
 from tallyweave.functions.money import MONEY, REPORTING_CURRENCY, TOTAL, to_usd, total, total_to_usd
 from tallyweave.silver.catalogs import with_classes
@@ -77,7 +77,7 @@ def revaluation(
 ) -> DataFrame:
     """Monetary balances in foreign currency at each year's closing rate, and the unrealized gain."""
     position = ["entity_id", "account_code", "currency_code"]
-    monetary = with_classes(_with_both_amounts(lines), accounts.where(F.col("subclass").isin(*MONETARY_SUBCLASSES)))
+    monetary = with_classes(_with_both_amounts(lines), accounts.where(in_subclass(*MONETARY_SUBCLASSES)))
     balances = (
         monetary.where(F.col("currency_code") != REPORTING_CURRENCY)
         .groupBy(*position, F.year("entry_date").alias("posted"))
@@ -101,7 +101,7 @@ def constant_currency_revenue(
     """Monthly revenue per currency, also at the mean rate of the same month a year earlier."""
     with_prior_year = F.year("entry_date").between(years.first + 1, years.last)
     revenue = (
-        with_classes(_with_both_amounts(lines), accounts.where(F.col("financial_class") == "REVENUE"))
+        with_classes(_with_both_amounts(lines), accounts.where(in_class("REVENUE")))
         .where(with_prior_year & F.isnotnull("currency_code"))
         .groupBy(period_of("entry_date").alias("period"), "currency_code")
         .agg(total(-net("amount_local")).alias("revenue_local"), total(-net()).alias("revenue_usd"))

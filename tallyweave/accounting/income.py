@@ -7,6 +7,7 @@ from tallyweave.functions import dates
 from tallyweave.functions.bookkeeping import (
     INCOME_CLASSES,
     LINE_KEY,
+    in_class,
     income_statement_columns,
     income_totals,
     is_debit,
@@ -101,7 +102,7 @@ def restatement(journal: DataFrame, accounts: DataFrame, years: FiscalYears = RE
     months = listed(journal.sparkSession, "period", range(years.first_period, years.last_period + 1))
     totals = padded(postings, months).groupBy("period").agg(
         *(
-            total(F.when(F.col("financial_class").isin(classes), F.col(view))).alias(f"{view}_{figure}_usd")
+            total(F.when(in_class(*classes), F.col(view))).alias(f"{view}_{figure}_usd")
             for figure, classes in figures.items()
             for view in ("reported", "current")
         )
@@ -137,7 +138,7 @@ def top_expense_lines(
     """Each cost center's largest expense lines per fiscal year, with their share of its total."""
     center = ["fiscal_year", "cost_center_id"]
     expenses = (
-        with_classes(lines, accounts.where(F.col("financial_class") == "EXPENSE"))
+        with_classes(lines, accounts.where(in_class("EXPENSE")))
         .where(is_debit() & (F.col("amount_usd") > 0) & F.isnotnull("cost_center_id"))
         .where(years.cover(F.col("entry_date")))
         .withColumn("fiscal_year", fiscal_year_label(F.year("entry_date")))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.accounting import balances, cash, closing, consolidation, currency, income, subledgers, working_capital
 from tallyweave.books import Books
+from tallyweave.functions.bookkeeping import in_class, in_subclass, on_income_statement
 from tallyweave.silver.accounts import account_history
 from tallyweave.sources.scratch import scratch_folder
 
@@ -32,13 +33,13 @@ def account_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pnl_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The income statement for every combination of fiscal year, entity and cost center."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, only_accounts=on_income_statement())
     return income.income_cube(books.lines, books.accounts)
 
 
 def pnl_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly results per entity against the year to date, the trailing year and a year earlier."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, only_accounts=on_income_statement())
     return income.period_comparison(books.lines, books.accounts)
 
 
@@ -56,20 +57,20 @@ def pnl_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_expense_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cost center's ten largest expense lines per fiscal year."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, only_accounts=in_class("EXPENSE"))
     return income.top_expense_lines(books.lines, books.accounts)
 
 
 def year_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that close income accounts into retained earnings, verified and stored in scratch."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, only_accounts=on_income_statement())
     entries = closing.closing_entries(books.lines, books.accounts)
     return closing.store_closing_entries(entries, scratch_folder(spark, "closing"))
 
 
 def daily_cash_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity's cash balance for every day, with its 30-day average and low."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, only_accounts=in_subclass("CASH"))
     return cash.daily_cash_position(books.lines, books.accounts)
 
 
@@ -104,31 +105,31 @@ def fx_convert_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fx_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign-currency monetary balances at each year end, with the unrealized gain or loss."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, only_accounts=in_subclass(*currency.MONETARY_SUBCLASSES))
     return currency.revaluation(books.lines, books.accounts, books.rates)
 
 
 def revenue_constant_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue at the prior year's rates, to tell growth from currency effects."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, only_accounts=in_class("REVENUE"))
     return currency.constant_currency_revenue(books.lines, books.accounts, books.rates)
 
 
 def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receivables that are open at the reporting date, with their age."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, only_accounts=in_subclass("RECEIVABLES"))
     return subledgers.receivables_aging(books.lines, books.accounts)
 
 
 def payables_fifo_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplier payments applied to the oldest open bills, with the days each amount stayed unpaid."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, only_accounts=in_subclass("PAYABLES"))
     return subledgers.payables_settlement(books.lines, books.accounts)
 
 
 def intercompany_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts due from and due to the group, matched document by document."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, only_accounts=in_subclass("INTERCOMPANY"))
     return subledgers.intercompany_reconciliation(books.lines, books.accounts)
 
 

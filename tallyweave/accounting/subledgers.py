@@ -5,7 +5,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.functions.bookkeeping import LINE_KEY, PUBLISHING_TOLERANCE, exceeds, has_side, is_credit, net
+from tallyweave.functions.bookkeeping import (
+    LINE_KEY,
+    PUBLISHING_TOLERANCE,
+    exceeds,
+    has_side,
+    in_class,
+    in_subclass,
+    is_credit,
+    net,
+)
 from tallyweave.functions.dates import REPORTING_DATE
 from tallyweave.functions.money import TOTAL, total
 from tallyweave.functions.text import first_citation, trimmed
@@ -19,7 +28,7 @@ OLDEST_BUCKET = "91+"
 
 def subledger(lines: DataFrame, accounts: DataFrame, subclass: str) -> DataFrame:
     """The debit and credit lines on the accounts of one subclass."""
-    return with_classes(lines.where(has_side()), accounts.where(F.col("subclass") == subclass))
+    return with_classes(lines.where(has_side()), accounts.where(in_subclass(subclass)))
 
 
 def item_document() -> Column:
@@ -64,10 +73,9 @@ def payables_settlement(lines: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def intercompany_reconciliation(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per document, what one entity books as due from the group against what another books as due to it."""
-    account_class = F.col("financial_class")
-    is_asset, is_liability = account_class == "ASSET", account_class == "LIABILITY"
+    is_asset, is_liability = in_class("ASSET"), in_class("LIABILITY")
     documents = (
-        with_classes(lines, accounts.where((F.col("subclass") == "INTERCOMPANY") & (is_asset | is_liability)))
+        with_classes(lines, accounts.where(in_subclass("INTERCOMPANY") & (is_asset | is_liability)))
         .where(F.isnotnull("document_reference"))
         .groupBy(trimmed("document_reference").alias("document_reference"))
         .agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.functions.bookkeeping import net
+from tallyweave.functions.bookkeeping import in_class, in_subclass, net
 from tallyweave.functions.dates import REPORTING_YEARS, FiscalYears, fiscal_quarter_label
 from tallyweave.functions.money import TOTAL, rounded_quotient, total
 from tallyweave.operators.series import fill_quiet_steps
@@ -21,15 +21,14 @@ def working_capital_days(lines: DataFrame, accounts: DataFrame, years: FiscalYea
     Receivables are measured in days of the quarter's revenue, the other two in days of its cost of
     sales. Days are null where that flow isn't positive. Earlier postings feed the first balances.
     """
-    subclass, account_class = F.col("subclass"), F.col("financial_class")
     quarter = (F.year("entry_date") - years.first) * _QUARTERS + F.quarter("entry_date") - 1
     movements = (
         with_classes(lines.where(F.isnotnull("entity_id") & (F.year("entry_date") <= years.last)), accounts)
         .groupBy("entity_id", F.greatest(quarter, F.lit(-1)).alias("step"))
         .agg(
-            *(total(F.when(subclass == kind, net() * sign)).alias(name) for name, (kind, sign) in BALANCES.items()),
-            total(F.when(account_class == "REVENUE", -net())).alias("revenue_usd"),
-            total(F.when(account_class == "COGS", net())).alias("cogs_usd"),
+            *(total(F.when(in_subclass(kind), net() * sign)).alias(name) for name, (kind, sign) in BALANCES.items()),
+            total(F.when(in_class("REVENUE"), -net())).alias("revenue_usd"),
+            total(F.when(in_class("COGS"), net())).alias("cogs_usd"),
         )
     )
     last_quarter = (years.last - years.first + 1) * _QUARTERS - 1

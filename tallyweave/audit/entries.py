@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions import dates
-from tallyweave.functions.bookkeeping import COST_CLASSES, debit, is_debit, net
+from tallyweave.functions.bookkeeping import COST_CLASSES, debit, in_class, is_debit, net
 from tallyweave.functions.money import total
 from tallyweave.functions.text import first_citation, is_blank, trimmed
 from tallyweave.operators.ordered import OrderedGroups, max_of
@@ -50,7 +50,7 @@ def duplicate_suspects(lines: DataFrame, accounts: DataFrame, within_days: int =
     """
     same_cost = ["entity_id", "account_code", "currency_code", "amount_local"]
     costs = (
-        with_classes(lines, accounts.where(F.col("financial_class").isin(*COST_CLASSES)))
+        with_classes(lines, accounts.where(in_class(*COST_CLASSES)))
         .where(is_debit() & (F.col("amount_local") > 0) & F.isnotnull("entity_id") & F.isnotnull("currency_code"))
         .groupBy("entry_id", *same_cost)
         .agg(F.min("entry_date").alias("entry_date"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.audit import amounts, balance, deliveries, documents, entries, master_data, profiles, rules
 from tallyweave.books import Books
+from tallyweave.functions.bookkeeping import COST_CLASSES, in_class
 from tallyweave.sources import files, folders
 from tallyweave.sources.scratch import scratch_folder
 
@@ -91,7 +92,7 @@ def journal_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_posting_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Costs that seem booked twice within a week under different entry numbers."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, only_accounts=in_class(*COST_CLASSES))
     return entries.duplicate_suspects(books.lines, books.accounts)
 
 

@@ -7,6 +7,7 @@ from tallyweave.functions.bookkeeping import LINE_KEY, has_side
 from tallyweave.functions.text import standardized, trimmed
 from tallyweave.operators.reshape import labels_where
 from tallyweave.operators.skew import join_entries, summarize_entries
+from tallyweave.sources.scratch import materialize
 
 
 def broken_rules(lines: DataFrame, accounts: DataFrame, entities: DataFrame) -> DataFrame:
@@ -31,8 +32,9 @@ def broken_rules(lines: DataFrame, accounts: DataFrame, entities: DataFrame) ->
         "STALE_ACCOUNT": copied != F.col("listed"),
     }
     compared = lines.join(listed_accounts, "account_code", "left").join(listed_entities, "entity_id", "left")
-    broken = compared.select(*LINE_KEY, F.explode(labels_where(rules)).alias("rule_name"))
-    return broken.unionByName(_unlike_first_line(lines).withColumn("rule_name", F.lit("MIXED_ENTRY")))
+    judged = materialize(compared.select(*LINE_KEY, "entry_date", "entity_id", labels_where(rules).alias("broken")))
+    broken = judged.select(*LINE_KEY, F.explode("broken").alias("rule_name"))
+    return broken.unionByName(_unlike_first_line(judged).withColumn("rule_name", F.lit("MIXED_ENTRY")))
 
 
 def _unlike_first_line(lines: DataFrame) -> DataFrame:

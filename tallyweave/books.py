@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyweave.bronze.posting import PostingRules
 from tallyweave.gold.star import PlannedStar, Star
@@ -11,16 +11,20 @@ from tallyweave.silver import catalogs, ledger, store
 from tallyweave.sources import folders, monthly, raw
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Books:
     """Lazy frames over a raw folder, a cleansed folder, or a folder that is both.
 
     Lines and catalogs that a load has stored in the folder are read as they are, which saves the
     deduplication shuffle. Otherwise they are derived from the raw tables.
+
+    A report on part of the ledger can say so in ``only_accounts``, a condition on the chart of
+    accounts. ``lines`` then holds just the lines on those accounts, which are cheaper to derive.
     """
 
     spark: SparkSession
     folder: str
+    only_accounts: Column | None = None
 
     def raw(self, table: str) -> DataFrame:
         """A table as it was delivered."""
@@ -34,32 +38,40 @@ class Books:
     @cached_property
     def lines(self) -> DataFrame:
         """The cleansed ledger: the newest version of each line, if its date is valid."""
+        chosen = None if self.only_accounts is None else self.accounts.where(self.only_accounts)
         if monthly.is_complete(self.spark, store.ledger_path(self.folder)):
-            return store.read_ledger(self.spark, self.folder)
-        return ledger.cleanse(self.journal)
+            stored = store.read_ledger(self.spark, self.folder)
+            return stored if chosen is None else stored.join(chosen, "account_code", "left_semi")
+        return ledger.cleanse(self.journal) if chosen is None else ledger.cleanse_accounts(self.journal, chosen)
 
     @cached_property
     def accounts(self) -> DataFrame:
+        """The cleansed chart of accounts."""
         return self._catalog("chart_of_accounts")
 
     @cached_property
     def entities(self) -> DataFrame:
+        """The cleansed catalog of legal entities."""
         return self._catalog("entities")
 
     @cached_property
     def cost_centers(self) -> DataFrame:
+        """The cleansed catalog of cost centers."""
         return self._catalog("cost_centers")
 
     @cached_property
     def account_changes(self) -> DataFrame:
+        """The cleansed feed of changes that the chart of accounts doesn't reflect yet."""
         return catalogs.cleanse_catalog(self.raw("account_changes"))
 
     @cached_property
     def rates(self) -> DataFrame:
+        """The published daily exchange rates."""
         return self.raw("fx_rates")
 
     @cached_property
     def posting_rules(self) -> PostingRules:
+        """The master data for posting business events."""
         return PostingRules(self.entities, self.raw("posting_templates"), self.accounts, self.rates)
 
     @cached_property

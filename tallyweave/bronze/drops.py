@@ -8,7 +8,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType
+from pyspark.sql.types import DoubleType, IntegerType
 
 from tallyweave.functions.records import is_well_quoted, split_fields
 from tallyweave.operators.skew import salted_join
@@ -42,25 +42,16 @@ def check_records(records: DataFrame) -> DataFrame:
         .where(F.isnull("positions") | (F.col("row_no") != _HEADER_ROW))
         .withColumn("fields", split_fields(F.col("raw_text")))
     )
-    texts = split.withColumns(
-        {
-            name: F.nullif(F.get("fields", F.get("positions", index) - 1), F.lit(""))
-            for index, name in enumerate(LEDGER_COLUMNS)
-        }
-    )
-    numbers = [field for field in LEDGER if field.dataType != StringType()]
+    numbers = (_is_number(_value(field.name), field.dataType) for field in LEDGER if field.dataType in _NUMBER_SHAPES)
     status = (
         F.when(F.isnull("positions"), "BAD_HEADER")
         .when((F.size("fields") != F.col("field_count")) | ~is_well_quoted(F.col("raw_text")), "BAD_SHAPE")
-        .when(~reduce(and_, (_is_number(F.col(field.name), field.dataType) for field in numbers)), "BAD_NUMBER")
+        .when(~reduce(and_, numbers), "BAD_NUMBER")
         .otherwise(OK)
     )
-    is_ok = F.col("status") == OK
-    return texts.withColumn("status", status).select(
-        *records.columns,
-        "status",
-        *(F.when(is_ok, F.col(field.name).try_cast(field.dataType)).alias(field.name) for field in LEDGER),
-    )
+    judged = split.withColumn("status", status).withColumn("fields", F.when(F.col("status") == OK, F.col("fields")))
+    values = (_value(field.name).try_cast(field.dataType).alias(field.name) for field in LEDGER)
+    return judged.select(*records.columns, "status", *values)
 
 
 def schema_drift(records: DataFrame) -> DataFrame:
@@ -101,5 +92,11 @@ def _positions(names: Column, name: Column) -> Column:
     return F.array_compact(F.transform(names, lambda found, index: F.when(found == name, index + 1)))
 
 
+def _value(name: str) -> Column:
+    """The field that stands where a record's header has a ledger column; null if it is empty."""
+    position = F.get("positions", LEDGER_COLUMNS.index(name))
+    return F.nullif(F.try_element_at("fields", position), F.lit(""))
+
+
 def _is_number(text: Column, number_type: IntegerType | DoubleType) -> Column:
     return text.isNull() | (text.rlike(_NUMBER_SHAPES[number_type]) & text.try_cast(number_type).isNotNull())

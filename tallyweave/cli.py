@@ -123,7 +123,7 @@ def setting(text: str) -> tuple[str, str]:
 
 # How to read the parameters that aren't plain text.
 ARGUMENTS = {
-    "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
+    "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "see the command 'queries'"},
     "months": {"type": month, "nargs": "+", "help": "written like 2025-11"},
     "years": {"type": year_range, "help": "the fiscal years, written like 2024-2026"},
     "year": {"type": int},
@@ -146,6 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--conf", type=setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
     )
     commands = parser.add_subparsers(required=True, metavar="command")
+    commands.add_parser("queries", help="List every query with its purpose.").set_defaults(job=None)
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
@@ -163,6 +164,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and print its reports. The exit code is 1 if the job refused to go on."""
     arguments = vars(build_parser().parse_args(argv))
     job, master, settings = (arguments.pop(name) for name in ("job", "master", "conf"))
+    if job is None:
+        for name, query in named_queries().items():
+            print(f"{name:30} {inspect.getdoc(query)}")
+        return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyweave").setLevel(logging.INFO)
     try:

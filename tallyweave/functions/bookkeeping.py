@@ -18,10 +18,12 @@ PUBLISHING_TOLERANCE = Decimal("0.01")
 
 
 def is_debit() -> Column:
+    """True for debit lines."""
     return F.col("entry_type") == DEBIT
 
 
 def is_credit() -> Column:
+    """True for credit lines."""
     return F.col("entry_type") == CREDIT
 
 
@@ -67,16 +69,26 @@ def normal_sign() -> Column:
 
 
 def on_income_statement() -> Column:
+    """True for the accounts of the income statement."""
     return F.col("financial_statement") == "INCOME_STATEMENT"
 
 
+def in_class(*classes: str) -> Column:
+    """True for accounts of any of these classes, such as REVENUE."""
+    return F.col("financial_class").isin(*classes)
+
+
+def in_subclass(*subclasses: str) -> Column:
+    """True for accounts of any of these subclasses, such as CASH."""
+    return F.col("subclass").isin(*subclasses)
+
+
 def income_totals(net_usd: Column) -> list[Column]:
     """The aggregates ``revenue_usd``, ``cogs_usd`` and ``opex_usd``, by ``financial_class``."""
-    account_class = F.col("financial_class")
     return [
-        total(F.when(account_class == "REVENUE", -net_usd)).alias("revenue_usd"),
-        total(F.when(account_class == "COGS", net_usd)).alias("cogs_usd"),
-        total(F.when(account_class == "EXPENSE", net_usd)).alias("opex_usd"),
+        total(F.when(in_class("REVENUE"), -net_usd)).alias("revenue_usd"),
+        total(F.when(in_class("COGS"), net_usd)).alias("cogs_usd"),
+        total(F.when(in_class("EXPENSE"), net_usd)).alias("opex_usd"),
     ]
 
 

@@ -15,6 +15,7 @@ from tallyweave.functions.text import zero_padded
 _DATE_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 _TIME_SHAPE = r" \d\d:\d\d:\d\d"
 _SECONDS_PER_DAY = 86_400
+_DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 # A month's books stay open for this many days of the next month.
 CLOSING_DAYS = 5
@@ -56,6 +57,11 @@ def is_weekend(day: Column | str) -> Column:
     return F.weekday(day) >= 5
 
 
+def day_name(day: Column | str) -> Column:
+    """A day's English name. Looking it up is much cheaper than formatting the date."""
+    return F.get(F.lit(_DAY_NAMES), F.weekday(day))
+
+
 def date_key(day: Column | str) -> Column:
     """A date as the number yyyyMMdd."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)

@@ -18,14 +18,9 @@ def to_cents(amount: Column) -> Column:
     return amount.try_cast(MONEY)
 
 
-def or_zero(amount: Column | str) -> Column:
-    """A total in which null reads as 0."""
-    return F.coalesce(amount, F.lit(0)).cast(TOTAL)
-
-
 def total(amount: Column | str) -> Column:
     """The aggregate sum of an amount, 0 where there is nothing to add."""
-    return or_zero(F.sum(amount))
+    return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL)
 
 
 def rounded_quotient(numerator: Column, denominator: Column, scale: int) -> Column:

@@ -19,7 +19,7 @@ def standardized(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """True for empty text and for white space alone; null for null."""
-    return trimmed(text) == ""
+    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
 
 
 def zero_padded(number: Column, width: int) -> Column:

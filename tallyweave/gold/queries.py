@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.books import Books
+from tallyweave.functions.bookkeeping import on_income_statement
 from tallyweave.gold import marts, quality, tables
 
 
@@ -53,9 +54,9 @@ def gold_cost_center_expense(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and operating expense by month."""
-    return marts.monthly_trend(Books(spark, data_dir).star)
+    return marts.monthly_trend(Books(spark, data_dir, only_accounts=on_income_statement()).star)
 
 
 def gold_gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gross margin of each fiscal year."""
-    return marts.gross_margin(Books(spark, data_dir).star)
+    return marts.gross_margin(Books(spark, data_dir, only_accounts=on_income_statement()).star)

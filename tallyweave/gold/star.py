@@ -60,8 +60,13 @@ class PlannedStar(Star):
         """Lines are summed by their codes, so that keys are hashed once per group and not per line."""
         codes = [tables.HASHED_CODES.get(key, key) for key in keys]
         by_code = sum_by_account(self.lines, "account_code", codes, net())
-        hashed = (tables.surrogate_key(key) if key in tables.HASHED_CODES else key for key in ("account_key", *keys))
-        return by_code.select(*hashed, "line_count", "net_usd")
+        # The condition always holds. It keeps a later join's null check on a key from moving below the sum.
+        hashed = {
+            key: F.when(F.col("line_count") > 0, tables.surrogate_key(key))
+            for key in ("account_key", *keys)
+            if key in tables.HASHED_CODES
+        }
+        return by_code.withColumns(hashed).select("account_key", *keys, "line_count", "net_usd")
 
 
 class CondensedStar(Star):

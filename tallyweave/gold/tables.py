@@ -143,7 +143,7 @@ def _calendar_columns(day: Column) -> list[Column]:
         "month": F.month(day),
         "quarter": F.quarter(day),
         "month_name": F.date_format(day, "MMMM"),
-        "day_name": F.date_format(day, "EEEE"),
+        "day_name": dates.day_name(day),
         "day_of_week": F.dayofweek(day) - 1,
         "is_weekend": dates.is_weekend(day),
         "fiscal_year": dates.fiscal_year_label(F.year(day)),

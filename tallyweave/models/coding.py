@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.functions.bookkeeping import COST_CLASSES, LINE_KEY, is_debit
+from tallyweave.functions.bookkeeping import COST_CLASSES, LINE_KEY, in_class, is_debit
 from tallyweave.functions.text import words
 from tallyweave.outcome import Outcome, store_reports
 from tallyweave.silver.catalogs import with_classes
@@ -28,7 +28,7 @@ SMOOTHING = 0.05
 
 def cost_examples(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """The debits to cost accounts, each with the ``terms`` that the model sees."""
-    costs = with_classes(lines.where(is_debit()), accounts.where(F.col("financial_class").isin(*COST_CLASSES)))
+    costs = with_classes(lines.where(is_debit()), accounts.where(in_class(*COST_CLASSES)))
     return costs.select(*LINE_KEY, "entry_date", "account_code", line_terms().alias("terms"))
 
 

@@ -9,9 +9,10 @@ shrinkage). The variance that chance gives a sum of invoices is the sum of their
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.functions.bookkeeping import net
+from tallyweave.functions.bookkeeping import in_class, net
 from tallyweave.functions.dates import period_label, period_number
-from tallyweave.functions.money import or_zero, total
+from tallyweave.functions.money import total
+from tallyweave.operators.series import fill_quiet_steps
 from tallyweave.outcome import Outcome, store_reports
 from tallyweave.silver.catalogs import with_classes
 from tallyweave.sources import files, folders
@@ -35,24 +36,19 @@ def revenue_history(lines: DataFrame, accounts: DataFrame, year: int) -> DataFra
     revenue, age = -net(), year - F.col("year")
     is_history = age.between(1, 2)
     months = (
-        with_classes(lines.where(F.isnotnull("entity_id")), accounts.where(F.col("financial_class") == "REVENUE"))
+        with_classes(lines.where(F.isnotnull("entity_id")), accounts.where(in_class("REVENUE")))
         .groupBy("entity_id", "month")
         .agg(
             total(F.when(age == 2, revenue)).alias("earlier"),
             total(F.when(age == 1, revenue)).alias("later"),
             total(F.when(age == 0, revenue)).alias("actual"),
-            F.sum(F.when(is_history, revenue.cast("double") ** 2)).alias("variance"),
-            F.bool_or(is_history).alias("has_history"),
+            F.coalesce(F.sum(F.when(is_history, revenue.cast("double") ** 2)), F.lit(0.0)).alias("variance"),
+            F.count_if(is_history).alias("history_lines"),
         )
     )
-    every_month = F.explode(F.sequence(F.lit(1), F.lit(_MONTHS))).alias("month")
-    grid = months.where("has_history").select("entity_id").distinct().select("entity_id", every_month)
-    return grid.join(months, ["entity_id", "month"], "left").select(
-        "entity_id",
-        "month",
-        *(or_zero(name).alias(name) for name in ("earlier", "later", "actual")),
-        F.coalesce("variance", F.lit(0.0)).alias("variance"),
-    )
+    has_history = F.sum("history_lines").over(Window.partitionBy("entity_id")) > 0
+    every_month = fill_quiet_steps(months, ["entity_id"], "month", last=_MONTHS, first=1)
+    return every_month.withColumn("has_history", has_history).where("has_history").drop("history_lines", "has_history")
 
 
 def forecast(history: DataFrame) -> DataFrame:

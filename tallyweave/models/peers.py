@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.functions.bookkeeping import is_debit
+from tallyweave.functions.bookkeeping import in_class, in_subclass, is_debit
 from tallyweave.functions.money import total
 from tallyweave.silver.catalogs import with_classes
 from tallyweave.sources import files, folders
@@ -23,19 +23,17 @@ _CENTER = ("entity_id", "cost_center_id")
 
 def expense_subclasses(accounts: DataFrame) -> list[str]:
     """The axes of a profile: the catalog's subclasses of operating expense."""
-    expenses = accounts.where((F.col("financial_class") == "EXPENSE") & F.isnotnull("subclass"))
-    return sorted(row.subclass for row in expenses.select("subclass").distinct().collect())
+    return sorted(row.subclass for row in _expense_accounts(accounts).select("subclass").distinct().collect())
 
 
 def spend_profiles(lines: DataFrame, accounts: DataFrame, subclasses: list[str]) -> DataFrame:
     """Each entity's cost centers with their ``spend_usd`` and its ``shares`` by subclass."""
-    expense_accounts = accounts.where((F.col("financial_class") == "EXPENSE") & F.isnotnull("subclass"))
     spending = lines.where(is_debit() & (F.col("amount_usd") > 0)).dropna(subset=list(_CENTER))
     spend = total("amount_usd")
-    parts = [total(F.when(F.col("subclass") == name, F.col("amount_usd"))) for name in subclasses]
+    parts = [total(F.when(in_subclass(name), F.col("amount_usd"))) for name in subclasses]
     shares = [part.cast("double") / spend for part in parts]
     return (
-        with_classes(spending, expense_accounts)
+        with_classes(spending, _expense_accounts(accounts))
         .groupBy(*_CENTER)
         .agg(spend.alias("spend_usd"), F.array(*shares).cast("array<double>").alias("shares"))
     )
@@ -75,3 +73,7 @@ def group_cost_centers(lines: DataFrame, accounts: DataFrame, output_dir: str, g
             *_CENTER, "spend_usd", "cluster_id", F.sqrt(reduce(add, squares, F.lit(0.0))).alias("distance")
         )
         return files.write_parquet(members, folders.join(output_dir, "peer_group_members"))
+
+
+def _expense_accounts(accounts: DataFrame) -> DataFrame:
+    return accounts.where(in_class("EXPENSE") & F.isnotnull("subclass"))

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 
 def labels_where(conditions: Mapping[str, Column]) -> Column:
-    """An array of the labels whose condition is true, in the order given."""
-    return F.array_compact(F.array(*(F.when(condition, label) for label, condition in conditions.items())))
+    """An array of the labels whose condition is true, in the order given; null if there are none.
+
+    The labels go through text, and so must hold no comma, because Spark interprets array filters.
+    """
+    joined = F.concat_ws(",", *(F.when(condition, label) for label, condition in conditions.items()))
+    return F.split(F.nullif(joined, F.lit("")), ",")
 
 
 def stacked(records: Iterable[Mapping[str, Column]]) -> Column:

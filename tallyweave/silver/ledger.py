@@ -15,7 +15,8 @@ from tallyweave.functions import dates
 from tallyweave.functions.bookkeeping import LINE_KEY
 from tallyweave.functions.money import to_cents
 from tallyweave.functions.text import standardized, trimmed
-from tallyweave.operators.versions import newest, newest_where
+from tallyweave.operators.skew import fits_broadcast
+from tallyweave.operators.versions import newest
 from tallyweave.sources.schemas import CLEANSED_LEDGER, JOURNAL
 
 
@@ -56,8 +57,26 @@ def cleanse(journal: DataFrame) -> DataFrame:
 
 def cleanse_months(journal: DataFrame, periods: Collection[int]) -> DataFrame:
     """The cleansed lines of some months, at a fraction of the cost of cleansing all."""
-    in_months = dates.period_of("entry_date").isin(sorted(periods))
-    return accepted(newest_where(conform(journal), LINE_KEY, "record_seq", in_months))
+    period = dates.period_of(dates.parse_date(F.col("entry_date")))
+    return _cleanse_where(journal, period.isin(sorted(periods)))
+
+
+def cleanse_accounts(journal: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The cleansed lines on some of the catalog's accounts, at a fraction of the cost of cleansing all."""
+    codes = accounts.select(F.col("account_code").alias("wanted_code"))
+    if not fits_broadcast(codes):
+        return cleanse(journal).join(codes, F.col("account_code") == F.col("wanted_code"), "left_semi")
+    marked = journal.join(F.broadcast(codes), trimmed("account_code") == F.col("wanted_code"), "left")
+    return _cleanse_where(marked, F.isnotnull("wanted_code"))
+
+
+def _cleanse_where(journal: DataFrame, is_wanted: Column) -> DataFrame:
+    """The cleansed lines whose newest version meets a condition on delivered values.
+
+    Other versions can't be filtered out first, since they may supersede a wanted one. They go
+    through the shuffle as bare keys instead, and then fall away for lack of a date.
+    """
+    return cleanse(journal.withColumn("is_wanted", is_wanted).withColumns(_values_if_wanted()))
 
 
 # Nearly every plan starts with these columns, and building them takes hundreds of calls into the JVM.
@@ -80,6 +99,12 @@ def _calendar_columns() -> dict[str, Column]:
         "year": F.year("entry_date"),
         "month": F.month("entry_date"),
         "quarter": F.quarter("entry_date"),
-        "day_name": F.date_format("entry_date", "EEEE"),
+        "day_name": dates.day_name("entry_date"),
         "is_weekend": dates.is_weekend("entry_date"),
     }
+
+
+@cache
+def _values_if_wanted() -> dict[str, Column]:
+    values = (name for name in JOURNAL.names if name not in (*LINE_KEY, "record_seq"))
+    return {name: F.when(F.col("is_wanted"), F.col(name)) for name in values}

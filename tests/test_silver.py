@@ -5,6 +5,7 @@ import pytest
 
 from tallyweave.books import Books
 from tallyweave.errors import AuditError, MissingTableError
+from tallyweave.functions.bookkeeping import in_subclass
 from tallyweave.plans import accounts, queries, silver
 from tallyweave.silver import store
 from tallyweave.silver.accounts import current_accounts
@@ -44,6 +45,13 @@ def test_reports_read_a_cleansed_folder_without_deduplicating_again(spark, awkwa
     assert all("general_ledger" in name for name in stored.lines.inputFiles())
 
 
+def test_books_on_some_accounts_hold_exactly_the_lines_on_those(spark, awkward_dir, tmp_path):
+    silver.load_ledger(spark, awkward_dir, str(tmp_path))
+    expected = select(awkward_dir, f"SELECT {', '.join(LINE)} FROM classified WHERE subclass = 'CASH'")
+    for folder in (awkward_dir, str(tmp_path)):
+        assert rows_of(Books(spark, folder, only_accounts=in_subclass("CASH")).lines, *LINE) == expected
+
+
 def test_a_stopped_load_is_not_taken_for_a_ledger(spark, awkward_dir, tmp_path, monkeypatch):
     silver.load_ledger(spark, awkward_dir, str(tmp_path))
     monkeypatch.setattr(monthly, "mark_complete", stop)
