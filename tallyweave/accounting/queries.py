@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweave.accounting import balances, cash, closing, consolidation, currency, income, subledgers, working_capital
+from tallyweave.accounting import balances, cash, consolidation, currency, income, subledgers, working_capital
 from tallyweave.books import Books
 from tallyweave.functions.bookkeeping import in_class, in_subclass, on_income_statement
+from tallyweave.plans import analyses
 from tallyweave.silver.accounts import account_history
 from tallyweave.sources.scratch import scratch_folder
 
@@ -63,9 +64,7 @@ def top_expense_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that close income accounts into retained earnings, verified and stored in scratch."""
-    books = Books(spark, data_dir, only_accounts=on_income_statement())
-    entries = closing.closing_entries(books.lines, books.accounts)
-    return closing.store_closing_entries(entries, scratch_folder(spark, "closing"))
+    return analyses.close_years(spark, data_dir, scratch_folder(spark, "closing")).rows
 
 
 def daily_cash_position(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyweave.audit import amounts, balance, deliveries, documents, entries, master_data, profiles, rules
 from tallyweave.books import Books
 from tallyweave.functions.bookkeeping import COST_CLASSES, in_class
-from tallyweave.sources import files, folders
+from tallyweave.plans import analyses
 from tallyweave.sources.scratch import scratch_folder
 
 
@@ -133,9 +133,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct source documents per account and period, from monthly sketches stored in scratch."""
-    sketches = profiles.document_sketches(Books(spark, data_dir).lines)
-    stored = files.write_parquet(sketches, folders.join(scratch_folder(spark, "profiles"), "document_sketches"))
-    return profiles.distinct_documents(stored)
+    return analyses.sketch_documents(spark, data_dir, scratch_folder(spark, "sketches")).rows
 
 
 def approx_frequent_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweave.accounting import closing
 from tallyweave.books import Books
 from tallyweave.errors import LedgerError
-from tallyweave.functions.dates import REPORTING_YEARS, FiscalYears
+from tallyweave.functions.dates import FiscalYears
 from tallyweave.gold.warehouse import open_star
-from tallyweave.models import coding, forecast, peers
 from tallyweave.named_queries import named_queries
 from tallyweave.outcome import Outcome
-from tallyweave.plans import accounts, bronze, gold, medallion, silver
+from tallyweave.plans import accounts, analyses, bronze, gold, medallion, silver
 from tallyweave.session import build_session
 from tallyweave.sources import files
 from tallyweave.streaming import alerts, events, ledger, settlements
@@ -36,34 +34,6 @@ def upsert_fact(spark: SparkSession, data_dir: str, output_dir: str) -> Outcome:
     return gold.upsert_fact(Books(spark, data_dir).lines, output_dir)
 
 
-def close_years(spark: SparkSession, data_dir: str, output_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
-    """Generate, verify and store the year-end closing entries."""
-    books = Books(spark, data_dir)
-    return closing.store_closing_entries(closing.closing_entries(books.lines, books.accounts, years), output_dir)
-
-
-def train_coding_model(
-    spark: SparkSession, data_dir: str, output_dir: str, first_held_out_day: date = coding.FIRST_HELD_OUT_DAY
-) -> Outcome:
-    """Train and store the account coding model, and report its accuracy on the newest lines."""
-    books = Books(spark, data_dir)
-    return coding.train_and_evaluate(books.lines, books.accounts, output_dir, first_held_out_day)
-
-
-def forecast_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str, year: int = forecast.FORECAST_YEAR
-) -> Outcome:
-    """Forecast each entity's monthly revenue, and report the error."""
-    books = Books(spark, data_dir)
-    return forecast.forecast_and_evaluate(books.lines, books.accounts, output_dir, year)
-
-
-def group_cost_centers(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Store peer groups of cost centers with their mean profiles."""
-    books = Books(spark, data_dir)
-    return peers.group_cost_centers(books.lines, books.accounts, output_dir)
-
-
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> Outcome:
     """Run a named query on a data folder and show its first rows, or store all of them as new Parquet."""
     rows = named_queries()[name](spark, data_dir)
@@ -92,10 +62,11 @@ COMMANDS: dict[str, Callable[..., Outcome | DataFrame]] = {
     "report": gold.report_results,
     "dashboard": export_dashboard,
     "upsert-fact": upsert_fact,
-    "close": close_years,
-    "train-coding": train_coding_model,
-    "forecast": forecast_revenue,
-    "peer-groups": group_cost_centers,
+    "close": analyses.close_years,
+    "sketch-documents": analyses.sketch_documents,
+    "train-coding": analyses.train_coding_model,
+    "forecast": analyses.forecast_revenue,
+    "peer-groups": analyses.group_cost_centers,
     "stream-post": events.post_events,
     "stream-volumes": events.monitor_volumes,
     "stream-ledger": ledger.upsert_ledger,
@@ -127,6 +98,7 @@ ARGUMENTS = {
     "months": {"type": month, "nargs": "+", "help": "written like 2025-11"},
     "years": {"type": year_range, "help": "the fiscal years, written like 2024-2026"},
     "year": {"type": int},
+    "last_month": {"type": int, "choices": range(1, 13)},
     "known_before": {"type": date.fromisoformat, "help": "use only rows ingested before this UTC day"},
     "first_held_out_day": {"type": date.fromisoformat},
     "strict": {"action": "store_true", "help": "write nothing if any entry is unbalanced"},

@@ -5,7 +5,7 @@ in nats beyond what is ordinary, so the four can be added up and compared:
 
 - accounts: how rare its pair of main debit and main credit account is
 - amount: how far its size lies from that of other entries on its main account
-- timing: how rare its hour, kind of day and delay in keying are together
+- timing: how rare its time of day, kind of day and delay in keying are together
 - wording: how rare the opening word of its description is for that kind of entry
 """
 
@@ -54,6 +54,7 @@ def entry_traits(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     keyed_at, day = F.col("first.entry_timestamp"), F.col("first.entry_date")
     delay = F.datediff(dates.utc_date(keyed_at), day)
+    quarter_of_day = F.floor(dates.utc_hour(keyed_at) / 6)
     delay_band = F.signum(delay) * F.ceil(F.log2(F.abs(delay) + 1))
     return entries.select(
         "entry_id",
@@ -64,7 +65,7 @@ def entry_traits(lines: DataFrame, accounts: DataFrame) -> DataFrame:
         "amount_usd",
         F.xxhash64("debited.subclass", F.lit("to"), "credited.subclass").alias("kind"),
         "first.opening_word",
-        F.xxhash64(dates.utc_hour(keyed_at), dates.is_weekend(day), delay_band).alias("moment"),
+        F.xxhash64(quarter_of_day, dates.is_weekend(day), delay_band).alias("moment"),
     )
 
 

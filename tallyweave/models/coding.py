@@ -22,25 +22,27 @@ from tallyweave.sources.scratch import materialize, scratch_scope
 
 FIRST_HELD_OUT_DAY = date(2026, 1, 1)
 
-HASHED_TERMS = 2**13
-SMOOTHING = 0.05
+HASHED_TERMS = 2**14
+SMOOTHING = 0.02
 
 
 def cost_examples(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """The debits to cost accounts, each with the ``terms`` that the model sees."""
     costs = with_classes(lines.where(is_debit()), accounts.where(in_class(*COST_CLASSES)))
-    return costs.select(*LINE_KEY, "entry_date", "account_code", line_terms().alias("terms"))
+    worded = costs.withColumn("words", words(F.coalesce("description", F.lit(""))))
+    return worded.select(*LINE_KEY, "entry_date", "account_code", _line_terms().alias("terms"))
 
 
-def line_terms() -> Column:
-    """A line's words, entity, cost center and order of magnitude. Null inputs give no term."""
+def _line_terms() -> Column:
+    """A line's words, pairs of adjacent words, entity, cost center and order of magnitude. Nulls give no term."""
     attributes = {
         "entity": F.col("entity_id"),
         "center": F.col("cost_center_id"),
         "size": F.floor(F.log2(F.abs("amount_usd") + 1)).cast("string"),
     }
     tagged = F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in attributes.items()))
-    return F.array_compact(F.concat(words(F.coalesce("description", F.lit(""))), tagged))
+    pairs = F.transform("words", lambda word, index: F.concat(word, F.lit(" "), F.get("words", index + 1)))
+    return F.array_compact(F.concat("words", pairs, tagged))
 
 
 def train(examples: DataFrame, model_dir: str) -> None:

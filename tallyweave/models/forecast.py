@@ -4,6 +4,9 @@ The forecast is level times growth times season. Repeating last year's month car
 month's chance along, so growth and season are estimated from the whole group instead. An entity
 departs from the group only as far as entities differ by more than chance explains (James-Stein
 shrinkage). The variance that chance gives a sum of invoices is the sum of their squares.
+
+The forecast is of the month's median, which has the least absolute error. That lies below the mean
+where a few large invoices make up an entity's revenue, since most months then have none of them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,6 +65,7 @@ def forecast(history: DataFrame) -> DataFrame:
         {
             "expected_month": F.col("two_years") * F.element_at(F.lit(group_season), F.col("month")),
             "growth_gap": F.sum(later).over(entity) - F.col("two_years") * group_later_share,
+            "variance_per_usd": F.try_divide(F.sum("variance").over(entity), F.abs("two_years")),
         }
     )
     season_gap = both - F.col("expected_month")
@@ -78,7 +82,8 @@ def forecast(history: DataFrame) -> DataFrame:
     own_departure = F.coalesce(F.try_divide(F.col("growth_gap") * growth_trust, F.col("two_years")), F.lit(0.0))
     later_share = F.least(F.greatest(group_later_share + own_departure, F.lit(lowest)), F.lit(highest))
     month = F.col("expected_month") + season_gap * season_trust
-    return expected.select(*history.columns, (month * later_share**2 / (1 - later_share)).alias("forecast_usd"))
+    mean = month * later_share**2 / (1 - later_share)
+    return expected.select(*history.columns, _median(mean, F.col("variance_per_usd")).alias("forecast_usd"))
 
 
 def forecast_and_evaluate(
@@ -118,6 +123,12 @@ def _group_pattern(history: DataFrame, both: Column, later: Column) -> tuple[lis
     return [1 / _MONTHS + season_trust * gap / whole for gap in gaps], later_share
 
 
+def _median(mean: Column, variance_per_usd: Column) -> Column:
+    """The median of a gamma distribution, by the approximation of Wilson and Hilferty."""
+    relative_variance = F.coalesce(F.try_divide(variance_per_usd, F.abs(mean)), F.lit(0.0))
+    return mean * F.greatest(1 - relative_variance / 9, F.lit(0.0)) ** 3
+
+
 def _trust(squared_gaps: float | None, by_chance: float) -> float:
     """How much of some observed departures to believe: the part that chance doesn't explain."""
     return min(1.0, max(0.0, 1 - by_chance / squared_gaps)) if squared_gaps else 0.0

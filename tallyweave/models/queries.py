@@ -3,27 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.books import Books
-from tallyweave.functions.bookkeeping import COST_CLASSES, in_class, in_subclass
-from tallyweave.models import anomalies, coding, forecast, peers, receipts
+from tallyweave.functions.bookkeeping import in_subclass
+from tallyweave.models import anomalies, receipts
+from tallyweave.plans import analyses
 from tallyweave.sources.scratch import scratch_folder
 
 
 def account_coding_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost accounts suggested for the newest lines, by a model trained on the earlier ones."""
-    books = Books(spark, data_dir, only_accounts=in_class(*COST_CLASSES))
-    return coding.train_and_evaluate(books.lines, books.accounts, scratch_folder(spark, "model")).rows
+    return analyses.train_coding_model(spark, data_dir, scratch_folder(spark, "model")).rows
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's monthly revenue forecast, beside the actual figure and last year's."""
-    books = Books(spark, data_dir, only_accounts=in_class("REVENUE"))
-    return forecast.forecast_and_evaluate(books.lines, books.accounts, scratch_folder(spark, "model")).rows
+    return analyses.forecast_revenue(spark, data_dir, scratch_folder(spark, "model")).rows
 
 
 def spend_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost centers of all entities in five peer groups with a similar mix of expense."""
-    books = Books(spark, data_dir, only_accounts=in_class("EXPENSE"))
-    return peers.group_cost_centers(books.lines, books.accounts, scratch_folder(spark, "model"))
+    return analyses.group_cost_centers(spark, data_dir, scratch_folder(spark, "model")).rows
 
 
 def entry_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def watch_entry_balance(spark: SparkSession, raw_dir: str, output_dir: str, pace
         # The position tells copies of one row apart, so that a join can spread even those.
         arrived = history.append(number, batch.withColumn("position", F.monotonically_increasing_id()))
         touched = arrived.select("entry_id").distinct()
-        earlier = salted_join(history.read(range(number)), touched, ["entry_id"], ["position"], "left_semi")
+        recent = history.history_for(number, arrived, "entry_id")
+        earlier = salted_join(recent, touched, ["entry_id"], ["position"], "left_semi")
         alerts.update(number, balance_history(arrived.unionByName(earlier)))
 
     consume(feed, update, folders.join(folder, "_checkpoint"), pace)

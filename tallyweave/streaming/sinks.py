@@ -50,16 +50,14 @@ class StoredResults:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, day: Column):
-        self.schema, self._key, self._day = schema, schema.names[0], day
+        self.schema, self._day = schema, day
         stored = extended(schema, as_of_batch=LongType(), year=IntegerType(), month=IntegerType())
-        self._table = UpsertTable(spark, path, stored, [self._key], "as_of_batch")
+        self._table = UpsertTable(spark, path, stored, schema.names[:1], "as_of_batch")
 
     def update(self, batch: int, results: DataFrame) -> None:
         """Store recomputed results. Keys that never had a result and have none now leave no trace."""
-        known = self._table.log.batches.read().select(self._key, F.lit(True).alias("is_known")).distinct()
-        relevant = results.join(known, self._key, "left").where(self._day.isNotNull() | F.col("is_known"))
         stamp = {"as_of_batch": F.lit(batch).cast("long"), "year": F.year(self._day), "month": F.month(self._day)}
-        self._table.upsert(batch, materialize(relevant.drop("is_known").withColumns(stamp)))
+        self._table.upsert(batch, materialize(results.withColumns(stamp)), starts_key=F.isnotnull("year"))
 
     def read(self) -> DataFrame:
         """The current results; none before the first batch."""

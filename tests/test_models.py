@@ -69,6 +69,15 @@ def test_the_forecast_follows_each_entity_where_chance_is_small(spark):
         assert row.forecast_usd == pytest.approx(row.later * patterns[row.entity_id][0])
 
 
+def test_a_single_large_invoice_is_not_expected_to_recur(spark, tmp_path):
+    days = [f"{year}-{month:02d}-10" for year in (2024, 2025) for month in range(1, 13)]
+    steady = [t.line(day, number, t.SALES, -100.0, entry_date=day) for day in days for number in range(10)]
+    windfall = t.line("ONCE", 1, t.SALES, -5000.0, entity_id="TWIN")
+    data_dir = t.write_folder(tmp_path, journal_lines=[*steady, windfall])
+    for entity, predicted in rows_of(queries.revenue_forecast(spark, data_dir), "entity_id", "forecast_usd"):
+        assert predicted == pytest.approx(1000 if entity == "HOME" else 0, abs=100)
+
+
 def test_forecast_rows_carry_the_booked_revenue(spark, awkward_dir):
     expected = select(
         awkward_dir,
