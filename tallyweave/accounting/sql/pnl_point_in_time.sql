@@ -1,5 +1,6 @@
 WITH states AS (
-    SELECT account_code, financial_statement, financial_class, 'UPSERT' AS change_type, DATE '0001-01-01' AS since, 0 AS change_id
+    SELECT account_code, financial_statement, financial_class, 'UPSERT' AS change_type,
+        DATE '0001-01-01' AS since, 0 AS change_id
     FROM accounts
     UNION ALL
     SELECT account_code, financial_statement, financial_class, change_type, effective_date, change_id FROM changes

@@ -1,7 +1,8 @@
 SELECT
     'FY' || year AS fiscal_year,
     cost_center_id,
-    row_number() OVER (PARTITION BY year, cost_center_id ORDER BY amount_usd DESC, entry_id, line_number)::INT AS line_rank,
+    row_number() OVER (PARTITION BY year, cost_center_id ORDER BY amount_usd DESC, entry_id, line_number)::INT
+        AS line_rank,
     entry_id,
     line_number,
     account_code,

@@ -1,5 +1,6 @@
 WITH quarters AS (
-    SELECT first_day, (first_day + INTERVAL 3 MONTH)::DATE AS next_day FROM months WHERE month(first_day) IN (1, 4, 7, 10)
+    SELECT first_day, (first_day + INTERVAL 3 MONTH)::DATE AS next_day
+    FROM months WHERE month(first_day) IN (1, 4, 7, 10)
 ),
 figures AS (
     SELECT
@@ -17,7 +18,8 @@ figures AS (
 )
 SELECT
     * EXCLUDE (days),
-    CASE WHEN revenue_usd > 0 THEN round(receivables_usd * days / revenue_usd, 1) END::DECIMAL(18, 1) AS receivable_days,
+    CASE WHEN revenue_usd > 0 THEN round(receivables_usd * days / revenue_usd, 1) END::DECIMAL(18, 1)
+        AS receivable_days,
     CASE WHEN cogs_usd > 0 THEN round(inventory_usd * days / cogs_usd, 1) END::DECIMAL(18, 1) AS inventory_days,
     CASE WHEN cogs_usd > 0 THEN round(payables_usd * days / cogs_usd, 1) END::DECIMAL(18, 1) AS payable_days,
     receivable_days + inventory_days - payable_days AS cash_cycle_days

@@ -8,7 +8,8 @@ WITH emptied AS (
 bookings AS (
     SELECT *, false AS is_result FROM emptied
     UNION ALL
-    SELECT entity_id, year, (SELECT min(account_code) FROM accounts WHERE subclass = 'RETAINED_EARNINGS'), -sum(booked), true
+    SELECT entity_id, year, (SELECT min(account_code) FROM accounts WHERE subclass = 'RETAINED_EARNINGS'),
+        -sum(booked), true
     FROM emptied
     GROUP BY entity_id, year
     HAVING sum(booked) <> 0

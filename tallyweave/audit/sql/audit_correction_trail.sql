@@ -3,7 +3,8 @@ WITH fields AS (
     FROM (
         SELECT DISTINCT
             entry_id, line_number, record_seq, ingested_at, delivered_date AS entry_date, entity_id, cost_center_id,
-            account_code, entry_type, currency_code, amount_local::VARCHAR AS amount_local, amount_usd::VARCHAR AS amount_usd
+            account_code, entry_type, currency_code, amount_local::VARCHAR AS amount_local,
+            amount_usd::VARCHAR AS amount_usd
         FROM versions
     )
     UNPIVOT INCLUDE NULLS (

@@ -12,5 +12,6 @@ WITH population AS (
 SELECT population.*, count(*)::INT AS hits
 FROM population
 CROSS JOIN range(1, 101) AS points(k)
-WHERE (2 * k - 1) * population_usd > 200 * (cumulative_usd - amount_usd) AND (2 * k - 1) * population_usd <= 200 * cumulative_usd
+WHERE (2 * k - 1) * population_usd > 200 * (cumulative_usd - amount_usd)
+    AND (2 * k - 1) * population_usd <= 200 * cumulative_usd
 GROUP BY ALL

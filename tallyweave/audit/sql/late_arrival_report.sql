@@ -8,7 +8,8 @@ SELECT
     list(lag ORDER BY lag)[(95 * count(*) + 99) // 100] AS p95_lag_days,
     max(lag) AS max_lag_days
 FROM (
-    SELECT *, (ingested_at::DATE - entry_date)::INT AS lag, ingested_at >= last_day(entry_date) + INTERVAL 6 DAY AS is_late
+    SELECT *, (ingested_at::DATE - entry_date)::INT AS lag,
+        ingested_at >= last_day(entry_date) + INTERVAL 6 DAY AS is_late
     FROM lines
 )
 GROUP BY entity_id, year_month

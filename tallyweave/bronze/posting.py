@@ -13,8 +13,8 @@ from tallyweave.functions.money import RATE, from_usd, to_cents, to_usd
 from tallyweave.functions.text import trimmed, zero_padded
 from tallyweave.operators.ordered import number_rows
 from tallyweave.operators.reshape import labels_where
-from tallyweave.operators.skew import fits_broadcast
 from tallyweave.sources.schemas import JOURNAL, TABLES
+from tallyweave.sources.scratch import materialize
 
 EVENT_COLUMNS = tuple(TABLES["business_events"].names)
 
@@ -35,7 +35,10 @@ class PostingRules:
 
     @cached_property
     def bookings(self) -> DataFrame:
-        """Each ``template`` with the account of either side; null where that is unlisted or incomplete."""
+        """Each ``template`` with the account of either side; null where that is unlisted or incomplete.
+
+        It is stored, so that the planner knows its true size and all steps of a job see the same rules.
+        """
         usable_accounts = self.accounts.dropna(subset=list(_ACCOUNT_COLUMNS))
         bookings = self.templates
         for index, side in enumerate(_SIDES):
@@ -49,9 +52,7 @@ class PostingRules:
             "amount_range_usd",
             *(f"{side}_account" for side in _SIDES),
         )
-        # The planner takes any join for large, but this one has a single row per template.
-        is_small = fits_broadcast(self.templates) and fits_broadcast(self.accounts)
-        return F.broadcast(bookings) if is_small else bookings
+        return materialize(bookings)
 
 
 def distinct_events(events: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ screened AS (
         (r.rate_to_usd::DECIMAL(28, 10) * 10000000000)::HUGEINT AS rate_units,
         sign(cents) * ((2 * abs(cents) * 10000000000 + rate_units) // (2 * rate_units)) AS local_cents,
         try_cast(local_cents * 0.01 AS DECIMAL(18, 2)) AS amount_local,
-        try_cast(round(amount_local::DECIMAL(28, 2) * r.rate_to_usd::DECIMAL(18, 10), 2) AS DECIMAL(18, 2)) AS posted_usd
+        try_cast(round(amount_local::DECIMAL(28, 2) * r.rate_to_usd::DECIMAL(18, 10), 2) AS DECIMAL(18, 2))
+            AS posted_usd
     FROM events_once AS e
     LEFT JOIN companies AS c ON c.entity_id = e.entity_id
     LEFT JOIN posting_templates AS t ON t.event_type = e.event_type
@@ -43,7 +44,8 @@ posted_events AS (
         row_number() OVER (ORDER BY event_ts, event_id) AS entry_number,
         'DOC-' || strftime(event_ts, '%y%m') || '-' || document_no AS document_reference
     FROM screened
-    WHERE posted_usd IS NOT NULL AND document_no IS NOT NULL AND debit_account IS NOT NULL AND credit_account IS NOT NULL
+    WHERE posted_usd IS NOT NULL AND document_no IS NOT NULL
+        AND debit_account IS NOT NULL AND credit_account IS NOT NULL
 ),
 posted_lines AS (
     SELECT *, 1 AS line_number, 'DEBIT' AS entry_type, debit_account AS account_code FROM posted_events

@@ -78,16 +78,19 @@ COMMANDS: dict[str, Callable[..., Outcome | DataFrame]] = {
 
 
 def month(text: str) -> tuple[int, int]:
+    """A year and month from text like 2025-11."""
     first_day = datetime.strptime(text, "%Y-%m")
     return first_day.year, first_day.month
 
 
 def year_range(text: str) -> FiscalYears:
+    """Fiscal years from text like 2024-2026."""
     first, last = text.split("-")
     return FiscalYears(int(first), int(last))
 
 
 def setting(text: str) -> tuple[str, str]:
+    """A Spark setting from text like NAME=VALUE."""
     name, value = text.split("=", 1)
     return name, value
 
@@ -112,6 +115,7 @@ ARGUMENTS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A job's required parameters become positional arguments, and the others options."""
     parser = argparse.ArgumentParser(prog="tallyweave", description="A general ledger lakehouse on Apache Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument(

@@ -120,18 +120,22 @@ class FiscalYears:
 
     @property
     def first_day(self) -> date:
+        """1 January of the first year."""
         return date(self.first, 1, 1)
 
     @property
     def last_day(self) -> date:
+        """31 December of the last year."""
         return date(self.last, 12, 31)
 
     @property
     def first_period(self) -> int:
+        """January of the first year, as a period."""
         return period_number(self.first, 1)
 
     @property
     def last_period(self) -> int:
+        """December of the last year, as a period."""
         return period_number(self.last, 12)
 
     def cover(self, day: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyweave.errors import AuditError
 from tallyweave.functions.bookkeeping import PUBLISHING_TOLERANCE, exceeds, net
 from tallyweave.functions.money import total
-from tallyweave.operators.reshape import stacked
+from tallyweave.operators.reshape import labels_where, stacked
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,25 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Mapping[str, TableChecks
     return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("failures") == 0)
 
 
+def failure_details(tables: Mapping[str, DataFrame], checks: Mapping[str, TableChecks] = WAREHOUSE_CHECKS) -> DataFrame:
+    """One row for each failure that :func:`run_checks` counts, so that it can be put right.
+
+    The ``finding`` is the repeated value, the first column of the row with a null, or the imbalance.
+    """
+    details = []
+    for name, wanted in checks.items():
+        table = tables[name]
+        for column in wanted.unique:
+            details.append(_findings(repeated_values(table, column), name, F.lit(column), "unique", column))
+        if wanted.not_null:
+            null_columns = F.explode(labels_where({column: F.isnull(column) for column in wanted.not_null}))
+            details.append(_findings(table, name, null_columns, "not_null", table.columns[0]))
+        for column in wanted.balanced:
+            imbalance = table.agg(total(net(column)).alias(column)).where(exceeds(column, PUBLISHING_TOLERANCE))
+            details.append(_findings(imbalance, name, F.lit(column), "balanced", column))
+    return reduce(DataFrame.unionByName, details)
+
+
 def repeated_values(table: DataFrame, column: str) -> DataFrame:
     """The non-null values that occur more than once in a column, with their ``row_count``."""
     counts = table.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("row_count"))
@@ -86,3 +105,12 @@ def _outcomes(rows: DataFrame, table_name: str, failures: Mapping[tuple[str, str
             for index, (column, test) in enumerate(failures)
         )
     )
+
+
+def _findings(rows: DataFrame, table_name: str, column_name: Column, test: str, finding: str) -> DataFrame:
+    return rows.select(
+        F.lit(table_name).alias("table_name"),
+        column_name.alias("column_name"),
+        F.lit(test).alias("test_name"),
+        F.col(finding).cast("string").alias("finding"),
+    )

@@ -37,6 +37,11 @@ def gold_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.run_checks(Books(spark, data_dir).star.tables())
 
 
+def gold_quality_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and values on which the star's tests fail."""
+    return quality.failure_details(Books(spark, data_dir).star.tables())
+
+
 def gold_entity_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legal entities compared by activity, revenue, operating expense and margin."""
     return marts.entity_performance(Books(spark, data_dir).star)

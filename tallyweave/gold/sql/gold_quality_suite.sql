@@ -1,5 +1,6 @@
 WITH tested AS (
-    SELECT 'fct_ledger' AS table_name, 'ledger_line_key' AS column_name, entry_id || '-' || line_number AS value FROM lines
+    SELECT 'fct_ledger' AS table_name, 'ledger_line_key' AS column_name,
+        entry_id || '-' || line_number AS value FROM lines
     UNION ALL SELECT 'fct_ledger', 'date_key', entry_date::VARCHAR FROM lines
     UNION ALL SELECT 'fct_ledger', 'account_key', account_code FROM lines
     UNION ALL SELECT 'fct_ledger', 'entity_key', entity_id FROM lines

@@ -12,11 +12,14 @@ from tallyweave.sources.schemas import ACCOUNT_ATTRIBUTES
 
 @dataclass(frozen=True)
 class StagingView:
+    """A view's name, the cleansed table that it reads, and its columns."""
+
     name: str
     source: str
     expressions: tuple[str, ...]
 
     def over(self, cleansed: DataFrame) -> DataFrame:
+        """The view of a cleansed table that is at hand as a frame."""
         return cleansed.selectExpr(*self.expressions)
 
 

@@ -21,7 +21,7 @@ ROWS_PER_SLICE = 10_000
 # The cuts are broadcast. Where there would be more of them, the slices grow instead.
 MAX_CUTS = 65_535
 
-_SLICE, _CUTS, _GROUP, _CARRIED = "_slice", "_cuts", "_group", "_carried"
+_SLICE, _CUTS, _GROUP, _POSITION, _CARRIED = "_slice", "_cuts", "_group", "_position", "_carried"
 
 # monotonically_increasing_id() keeps the position within the partition in this many low bits.
 _POSITION_BITS = 33
@@ -99,13 +99,13 @@ class OrderedGroups:
 
     def _sliced(self) -> DataFrame:
         """The rows, each with the number of its group's cuts at or before it, found by bisection."""
-        rows = self.rows.select("*", self._group_hash(), F.lit(0).alias(_SLICE))
-        rows = rows.join(F.broadcast(self._cuts), _GROUP, "left").drop(_GROUP)
-        position, passed = F.struct(*self._order), F.col(_SLICE)
+        start = {_GROUP: self._group_hash(), _POSITION: F.struct(*self._order), _SLICE: F.lit(0)}
+        rows = self.rows.withColumns(start).join(F.broadcast(self._cuts), _GROUP, "left")
+        passed = F.col(_SLICE)
         for bit in reversed(range(self._most_cuts.bit_length())):
-            is_beyond = F.get(_CUTS, passed + (2**bit - 1)) <= position
-            rows = rows.withColumn(_SLICE, passed + F.when(is_beyond, 2**bit).otherwise(0))
-        return rows
+            is_beyond = F.get(_CUTS, passed.bitwiseOR(2**bit - 1)) <= F.col(_POSITION)
+            rows = rows.withColumn(_SLICE, passed.bitwiseOR(F.when(is_beyond, 2**bit).otherwise(0)))
+        return rows.drop(_GROUP, _POSITION)
 
     def _group_hash(self) -> Column:
         """Groups whose hashes collide share their cuts, which is harmless."""

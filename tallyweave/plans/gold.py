@@ -61,9 +61,15 @@ def build_warehouse(
     return Outcome(sizes, {"table_sizes": sizes})
 
 
-def check_warehouse(spark: SparkSession, warehouse_dir: str) -> Outcome:
-    """Run all tests on the stored star, and raise if any of them failed."""
-    results = materialize(quality.run_checks(warehouse.open_star(spark, warehouse_dir).tables()))
+def check_warehouse(spark: SparkSession, warehouse_dir: str, report_dir: str | None = None) -> Outcome:
+    """Run all tests on the stored star, and raise if any of them failed.
+
+    With ``report_dir``, the results and the failing rows are kept there, pass or fail.
+    """
+    tables = warehouse.open_star(spark, warehouse_dir).tables()
+    results = materialize(quality.run_checks(tables))
+    if report_dir:
+        store_reports(report_dir, test_results=results, test_failures=quality.failure_details(tables))
     quality.require_passed(results)
     return Outcome(results, {"tests": results})
 

@@ -13,7 +13,8 @@ islands AS (
         lead(since) OVER timeline AS until,
         row_number() OVER timeline AS position,
         position - row_number() OVER (
-            PARTITION BY account_code, present, account_name, financial_statement, financial_class, subclass, normal_balance
+            PARTITION BY account_code, present, account_name,
+                financial_statement, financial_class, subclass, normal_balance
             ORDER BY since NULLS FIRST
         ) AS island
     FROM states

@@ -12,7 +12,8 @@ SELECT
     md5(entry_id || '-' || line_number) AS ledger_line_key,
     entry_id,
     line_number,
-    CASE WHEN earlier.content IS NULL THEN 'INSERT' WHEN later.content IS NULL THEN 'DELETE' ELSE 'UPDATE' END AS change_type,
+    CASE WHEN earlier.content IS NULL THEN 'INSERT' WHEN later.content IS NULL THEN 'DELETE' ELSE 'UPDATE' END
+        AS change_type,
     strftime(earlier.entry_date, '%Y%m%d')::INT AS old_date_key,
     strftime(later.entry_date, '%Y%m%d')::INT AS new_date_key,
     earlier.amount_usd AS old_amount_usd,

@@ -7,14 +7,17 @@ from tallyweave.sources.schemas import CATALOGS, CLEANSED_LEDGER
 
 
 def ledger_path(cleansed_dir: str) -> str:
+    """The cleansed ledger, in folders by year and month."""
     return folders.join(cleansed_dir, "general_ledger")
 
 
 def dimension_path(cleansed_dir: str, catalog: str) -> str:
+    """A cleansed catalog."""
     return folders.join(cleansed_dir, "dimensions", catalog)
 
 
 def rejected_lines_path(cleansed_dir: str) -> str:
+    """The quarantine of lines without a valid date."""
     return folders.join(cleansed_dir, "quarantine", "journal_lines")
 
 

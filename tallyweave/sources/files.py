@@ -39,6 +39,11 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_compact(rows: DataFrame, path: str) -> DataFrame:
+    """Like :func:`write_parquet`, for a few rows picked from a large table: not one tiny file per task."""
+    return write_parquet(rows.hint("rebalance"), path)
+
+
 def require_schema(found: StructType, declared: StructType, path: str) -> None:
     """Stop on a missing or retyped column, which Spark would read as nulls or fail on midway."""
     types = {field.name: field.dataType for field in found}

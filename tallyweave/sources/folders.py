@@ -17,11 +17,13 @@ def locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     file_system, hadoop_path = locate(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file."""
     file_system, hadoop_path = locate(spark, path)
     return file_system.isFile(hadoop_path)
 
@@ -54,9 +56,11 @@ class Milestones:
     folder: str
 
     def reached(self) -> list[int]:
+        """The finished steps in order."""
         return sorted(int(name) for name in names_in(self.spark, self.folder) if name.isdigit())
 
     def latest(self) -> int | None:
+        """The highest finished step, if any."""
         return max(self.reached(), default=None)
 
     def following(self) -> int:
@@ -64,6 +68,7 @@ class Milestones:
         return max(self.reached(), default=-1) + 1
 
     def record(self, number: int) -> None:
+        """Note that a step has finished."""
         touch(self.spark, join(self.folder, str(number)))
 
     def __contains__(self, number: int) -> bool:

@@ -10,6 +10,7 @@ from tallyweave.sources import folders
 
 
 def create_schema(spark: SparkSession, name: str, location: str) -> None:
+    """Create a catalog schema unless it exists."""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)} LOCATION {_literal(spark, location)}")
 
 

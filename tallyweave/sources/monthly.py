@@ -25,11 +25,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def require_complete(spark: SparkSession, path: str) -> None:
+    """Raise unless a table is there and complete."""
     if not is_complete(spark, path):
         raise MissingTableError(f"there is no completely written table at {path}")
 
 
 def mark_complete(spark: SparkSession, path: str) -> None:
+    """Open a table to readers. A full overwrite takes the mark away with the old files."""
     folders.touch(spark, folders.join(path, _COMPLETE))
 
 

@@ -1,5 +1,6 @@
 """The raw folder: one Parquet file or folder per table, named ``<table>.parquet``."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +16,29 @@ _ROW_INDEX_BITS = 36
 
 
 def table_path(raw_dir: str, table: str, file_format: str = "parquet") -> str:
+    """Where a table lies in a raw folder."""
     return folders.join(raw_dir, f"{table}.{file_format}")
 
 
 def read_table(spark: SparkSession, raw_dir: str, table: str, *, verify: bool = False) -> DataFrame:
     """Read a raw table under its declared schema; with ``verify``, check the file footers first."""
     path = table_path(raw_dir, table)
+    _require_path(spark, path)
     if verify:
-        files.require_schema(read_as_found(spark, path).schema, TABLES[table], path)
+        verify_table(spark, raw_dir, table)
     return files.read_parquet(spark, path, TABLES[table])
 
 
+def verify_table(spark: SparkSession, raw_dir: str, table: str) -> None:
+    """Stop if the files of a raw table depart from its declared schema. Having no files yet is fine."""
+    path = table_path(raw_dir, table)
+    try:
+        files.require_schema(read_as_found(spark, path).schema, TABLES[table], path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+
+
 def read_catalog(spark: SparkSession, raw_dir: str, catalog: str) -> DataFrame:
     """Read a master catalog from ``<catalog>.csv`` or, without that, from ``<catalog>.parquet``."""
     csv_path = table_path(raw_dir, catalog, "csv")

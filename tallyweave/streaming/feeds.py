@@ -29,7 +29,8 @@ class Pace:
 
 
 def read_feed(spark: SparkSession, raw_dir: str, table: str, pace: Pace) -> DataFrame:
-    """A raw table as a stream under its declared schema."""
+    """A raw table as a stream under its declared schema, which the files at hand must meet."""
+    raw.verify_table(spark, raw_dir, table)
     path = raw.table_path(raw_dir, table)
     if folders.is_file(spark, path):
         # A file source takes a folder or a pattern, so a lone file is given as a pattern.

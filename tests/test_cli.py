@@ -2,6 +2,7 @@ import pytest
 
 from tallyweave import cli
 from tallyweave.functions.dates import FiscalYears
+from tallyweave.named_queries import named_queries
 from tests import tables as t
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -31,6 +32,15 @@ def test_a_refusal_is_an_exit_code_and_a_message(awkward_dir, tmp_path, capsys):
     assert "failed its audit" in capsys.readouterr().err
     assert cli.main(["report", str(tmp_path), str(tmp_path)]) == 1
     assert "no warehouse" in capsys.readouterr().err
+    assert cli.main(["query", "trial_balance", str(tmp_path)]) == 1
+    assert "there is no table at" in capsys.readouterr().err
+
+
+def test_every_query_is_listed_on_one_line_with_its_purpose(capsys):
+    assert cli.main(["queries"]) == 0
+    listing = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
+    assert [name for name, _ in listing] == list(named_queries())
+    assert all(purpose.endswith(".") for _, purpose in listing)
 
 
 def test_options_are_read_into_their_types():

@@ -80,11 +80,14 @@ def test_reporting_needs_a_warehouse_and_does_not_change_it(spark, warehouse_dir
     assert set(outcome.reports) == {"table_sizes", "entity_performance", "executive_pnl"}
 
 
-def test_all_failed_tests_are_signalled_together(spark, warehouse_dir, awkward_dir):
+def test_all_failed_tests_are_signalled_together_and_their_rows_kept(spark, warehouse_dir, awkward_dir, tmp_path):
     stored = warehouse.open_star(spark, warehouse_dir).tables()
     assert_matches_sql(quality.run_checks(stored), gold_quality_suite, awkward_dir)
     with pytest.raises(AuditError, match="balanced on fct_ledger.*not_null on fct_ledger.account_key"):
-        gold.check_warehouse(spark, warehouse_dir)
+        gold.check_warehouse(spark, warehouse_dir, str(tmp_path))
+    results, failures = (spark.read.parquet(f"{tmp_path}/reports/test_{name}") for name in ("results", "failures"))
+    counted = failures.groupBy("table_name", "column_name", "test_name").count()
+    assert rows_of(counted) == rows_of(results.where("NOT passed").drop("passed"))
 
     stored["dim_entities"] = stored["dim_entities"].unionAll(stored["dim_entities"].limit(2))
     repeated = quality.run_checks(stored).where("test_name = 'unique' AND NOT passed")

@@ -2,9 +2,11 @@
 
 from contextlib import contextmanager
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyweave.errors import SchemaError
 from tallyweave.silver import store
 from tallyweave.sources import folders
 from tallyweave.streaming import alerts, events, feeds, ledger, queries, settlements
@@ -57,6 +59,17 @@ def test_every_event_is_either_posted_or_quarantined_once(spark, awkward_dir, tm
     assert posted.count() == 2 * len(select(awkward_dir, "SELECT event_id FROM posted_events"))
 
 
+def test_a_stream_accepts_an_empty_feed_but_not_one_without_versions(spark, tmp_path):
+    feed_dir = tmp_path / "raw" / "journal_lines.parquet"
+    feed_dir.mkdir(parents=True)
+    raw_dir, output_dir = str(feed_dir.parent), str(tmp_path / "out")
+    assert ledger.upsert_ledger(spark, raw_dir, output_dir).collect() == []
+    lines = t.arrow_table("journal_lines", t.entry("A", t.BANK, t.SALES, 1.0))
+    pq.write_table(lines.drop_columns(["record_seq"]), feed_dir / "part-0.parquet")
+    with pytest.raises(SchemaError, match="record_seq is missing"):
+        ledger.upsert_ledger(spark, raw_dir, output_dir)
+
+
 def test_a_correction_takes_a_line_out_of_the_quarantine(spark, tmp_path):
     raw_dir = t.write_folder(tmp_path / "raw", journal_lines=[t.line("A", 1, t.BANK, 1.0, entry_date="soon")])
     assert ledger.upsert_ledger(spark, raw_dir, str(tmp_path)).collect() == []
