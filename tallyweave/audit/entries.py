@@ -108,6 +108,7 @@ def reversals(lines: DataFrame) -> DataFrame:
 
 def _digest(net_usd: Column) -> Column:
     """The aggregate digest of an entry's accounts that have a net other than 0."""
-    posting = F.concat_ws("|", net_usd.cast("string"), "account_code")
-    halves = [F.bit_xor(F.when(net_usd != 0, F.xxhash64(F.lit(seed), posting))) for seed in (1, 2)]
+    # A hash skips nulls, so a flag tells the null account from all others.
+    posting = (F.isnull("account_code"), "account_code", net_usd)
+    halves = [F.bit_xor(F.when(net_usd != 0, F.xxhash64(F.lit(seed), *posting))) for seed in (1, 2)]
     return F.struct(*(half.alias(f"half_{index}") for index, half in enumerate(halves)))

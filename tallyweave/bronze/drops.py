@@ -37,21 +37,23 @@ def check_records(records: DataFrame) -> DataFrame:
             F.transform(declared, lambda name: F.array_position(names, name).cast("int")).alias("positions"),
         )
     )
+    in_ledger_order = F.transform("positions", lambda position: F.try_element_at("fields", position))
     split = (
         salted_join(records, layouts, ["file_name"], spread_by=["row_no"], how="left")
         .where(F.isnull("positions") | (F.col("row_no") != _HEADER_ROW))
         .withColumn("fields", split_fields(F.col("raw_text")))
+        .withColumn("texts", F.transform(in_ledger_order, lambda text: F.when(text != "", text)))
     )
-    numbers = (_is_number(_value(field.name), field.dataType) for field in LEDGER if field.dataType in _NUMBER_SHAPES)
+    numbers = (_is_number(_text(field.name), field.dataType) for field in LEDGER if field.dataType in _NUMBER_SHAPES)
     status = (
         F.when(F.isnull("positions"), "BAD_HEADER")
         .when((F.size("fields") != F.col("field_count")) | ~is_well_quoted(F.col("raw_text")), "BAD_SHAPE")
         .when(~reduce(and_, numbers), "BAD_NUMBER")
         .otherwise(OK)
     )
-    judged = split.withColumn("status", status).withColumn("fields", F.when(F.col("status") == OK, F.col("fields")))
-    values = (_value(field.name).try_cast(field.dataType).alias(field.name) for field in LEDGER)
-    return judged.select(*records.columns, "status", *values)
+    checked = split.withColumn("status", status).withColumn("texts", F.when(F.col("status") == OK, F.col("texts")))
+    values = (_text(field.name).try_cast(field.dataType).alias(field.name) for field in LEDGER)
+    return checked.select(*records.columns, "status", *values)
 
 
 def schema_drift(records: DataFrame) -> DataFrame:
@@ -92,10 +94,9 @@ def _positions(names: Column, name: Column) -> Column:
     return F.array_compact(F.transform(names, lambda found, index: F.when(found == name, index + 1)))
 
 
-def _value(name: str) -> Column:
-    """The field that stands where a record's header has a ledger column; null if it is empty."""
-    position = F.get("positions", LEDGER_COLUMNS.index(name))
-    return F.nullif(F.try_element_at("fields", position), F.lit(""))
+def _text(name: str) -> Column:
+    """A record's field for one of the ledger's columns."""
+    return F.get("texts", LEDGER_COLUMNS.index(name))
 
 
 def _is_number(text: Column, number_type: IntegerType | DoubleType) -> Column:

@@ -98,7 +98,10 @@ class OrderedGroups:
         return scanned.where(F.isnull(_CARRIED)).drop(_SLICE, _CARRIED)
 
     def _sliced(self) -> DataFrame:
-        """The rows, each with the number of its group's cuts at or before it, found by bisection."""
+        """The rows, each with the number of its group's cuts at or before it, found by bisection.
+
+        Generated code reads the cuts in place. They must be dropped before any step that copies rows.
+        """
         start = {_GROUP: self._group_hash(), _POSITION: F.struct(*self._order), _SLICE: F.lit(0)}
         rows = self.rows.withColumns(start).join(F.broadcast(self._cuts), _GROUP, "left")
         passed = F.col(_SLICE)

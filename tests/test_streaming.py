@@ -1,5 +1,7 @@
 """Streams give the batch result whatever the order of files, and across stops and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow.parquet as pq
@@ -59,6 +61,24 @@ def test_every_event_is_either_posted_or_quarantined_once(spark, awkward_dir, tm
     assert posted.count() == 2 * len(select(awkward_dir, "SELECT event_id FROM posted_events"))
 
 
+def test_a_paced_stream_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    raw_dir = t.write_folder(tmp_path / "raw", business_events=[t.event(1)])
+    t.write_part(tmp_path, "business_events", [t.event(1), t.event(2)], part=1)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(events.monitor_volumes, spark, raw_dir, str(tmp_path / "out"), Pace(every="1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for stream in spark.streams.active:
+            try:
+                stream.processAllAvailable()
+                part = "business_events.parquet/part-1.parquet"
+                (tmp_path / part).rename(tmp_path / "raw" / part)
+                stream.processAllAvailable()
+            finally:
+                stream.stop()
+    assert rows_of(job.result(), "on_time_events", "on_time_usd") == [(2, 200)]
+
+
 def test_a_stream_accepts_an_empty_feed_but_not_one_without_versions(spark, tmp_path):
     feed_dir = tmp_path / "raw" / "journal_lines.parquet"
     feed_dir.mkdir(parents=True)
