@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tallyweave.bronze.posting import PostingRules
 from tallyweave.gold.star import PlannedStar, Star
 from tallyweave.silver import catalogs, ledger, store
-from tallyweave.sources import folders, monthly, raw
+from tallyweave.sources import folders, raw
 
 
 @dataclass(frozen=True, eq=False)
@@ -32,14 +32,14 @@ class Books:
 
     @cached_property
     def journal(self) -> DataFrame:
-        """Every delivered version of every line, untouched."""
-        return self.raw("journal_lines")
+        """Every delivered version of every line, untouched; an error if a column is missing or retyped."""
+        return raw.read_journal(self.spark, self.folder)
 
     @cached_property
     def lines(self) -> DataFrame:
         """The cleansed ledger: the newest version of each line, if its date is valid."""
         chosen = None if self.only_accounts is None else self.accounts.where(self.only_accounts)
-        if monthly.is_complete(self.spark, store.ledger_path(self.folder)):
+        if folders.is_complete(self.spark, store.ledger_path(self.folder)):
             stored = store.read_ledger(self.spark, self.folder)
             return stored if chosen is None else stored.join(chosen, "account_code", "left_semi")
         return ledger.cleanse(self.journal) if chosen is None else ledger.cleanse_accounts(self.journal, chosen)
@@ -80,6 +80,6 @@ class Books:
         return PlannedStar(self.lines, self.accounts, self.entities, self.cost_centers)
 
     def _catalog(self, name: str) -> DataFrame:
-        if folders.exists(self.spark, store.dimension_path(self.folder, name)):
+        if folders.is_complete(self.spark, store.dimension_path(self.folder, name)):
             return store.read_dimension(self.spark, self.folder, name)
         return catalogs.cleanse_catalog(raw.read_catalog(self.spark, self.folder, name))

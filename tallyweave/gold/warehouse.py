@@ -58,12 +58,16 @@ def store_star(star: Star, warehouse_dir: str, *, clustered: bool = False) -> St
     return stored
 
 
+def is_built(spark: SparkSession, warehouse_dir: str) -> bool:
+    """Whether any build of the warehouse has finished."""
+    return Releases(spark, warehouse_dir).count() > 0
+
+
 def open_star(spark: SparkSession, warehouse_dir: str) -> StoredStar:
     """The current release of the warehouse, for reading."""
-    releases = Releases(spark, warehouse_dir)
-    if not releases.count():
+    if not is_built(spark, warehouse_dir):
         raise MissingTableError(f"there is no warehouse at {warehouse_dir}; build it first")
-    return StoredStar(spark, releases.current())
+    return StoredStar(spark, Releases(spark, warehouse_dir).current())
 
 
 def register_star(spark: SparkSession, warehouse_dir: str, schema: str) -> None:

@@ -30,16 +30,17 @@ def offer_staging_view(
     spark: SparkSession, cleansed_dir: str, view: staging.StagingView, schema_prefix: str = ""
 ) -> DataFrame:
     """Register a cleansed table in schema ``silver``, and its staging view in schema ``staging``."""
+    if view is staging.LEDGER:
+        path, columns, partition_by = store.ledger_path(cleansed_dir), CLEANSED_LEDGER, monthly.PARTITION_COLUMNS
+    else:
+        path, columns, partition_by = store.dimension_path(cleansed_dir, view.source), CATALOGS[view.source], ()
+    folders.require_complete(spark, path)
+
     silver_schema, staging_schema = f"{schema_prefix}silver", f"{schema_prefix}staging"
     for schema in (silver_schema, staging_schema):
         metastore.create_schema(spark, schema, folders.join(cleansed_dir, "_schemas", schema))
     table = f"{silver_schema}.{view.source}"
-    if view is staging.LEDGER:
-        store.require_ledger(spark, cleansed_dir)
-        path = store.ledger_path(cleansed_dir)
-        metastore.register_table(spark, table, path, CLEANSED_LEDGER, monthly.PARTITION_COLUMNS)
-    else:
-        metastore.register_table(spark, table, store.dimension_path(cleansed_dir, view.source), CATALOGS[view.source])
+    metastore.register_table(spark, table, path, columns, partition_by)
     return metastore.create_view(spark, f"{staging_schema}.{view.name}", view.expressions, table)
 
 
@@ -55,8 +56,12 @@ def build_warehouse(
     Returns the size of each stored table. Until a build finishes, the one before it stays in force.
     """
     views = [offer_staging_view(spark, cleansed_dir, view, schema_prefix) for view in staging.VIEWS]
+    register = partial(warehouse.register_star, spark, warehouse_dir, f"{schema_prefix}gold")
+    if warehouse.is_built(spark, warehouse_dir):
+        # A stopped build can have left the catalog on the older release, which this one overwrites.
+        register()
     stored = warehouse.store_star(PlannedStar(*views, years), warehouse_dir, clustered=True)
-    warehouse.register_star(spark, warehouse_dir, f"{schema_prefix}gold")
+    register()
     sizes = table_sizes(stored.tables())
     return Outcome(sizes, {"table_sizes": sizes})
 
@@ -120,7 +125,7 @@ def upsert_fact(lines: DataFrame, output_dir: str) -> Outcome:
     spark = lines.sparkSession
     path = folders.join(output_dir, FACT)
     new = warehouse.with_partition_columns(ledger_fact(lines))
-    if not monthly.is_complete(spark, path):
+    if not folders.is_complete(spark, path):
         stored = monthly.write_monthly(new, path)
         return Outcome(changes.change_summary(changes.fact_changes(stored, stored)).limit(0))
 

@@ -2,6 +2,7 @@
 
 These are for trying a job out and for checking it. To keep the output, call the job itself.
 Their views and star tables go into catalog schemas that begin with ``trial_``, apart from the real ones.
+Only the published ledger is registered under its real name, in the session's current schema.
 """
 
 from datetime import date

@@ -23,7 +23,7 @@ def rejected_lines_path(cleansed_dir: str) -> str:
 
 def require_ledger(spark: SparkSession, cleansed_dir: str) -> None:
     """Raise unless a load of the cleansed ledger has finished."""
-    monthly.require_complete(spark, ledger_path(cleansed_dir))
+    folders.require_complete(spark, ledger_path(cleansed_dir))
 
 
 def read_ledger(spark: SparkSession, cleansed_dir: str) -> DataFrame:
@@ -31,6 +31,16 @@ def read_ledger(spark: SparkSession, cleansed_dir: str) -> DataFrame:
     return monthly.read_monthly(spark, ledger_path(cleansed_dir), CLEANSED_LEDGER)
 
 
+def write_dimension(rows: DataFrame, cleansed_dir: str, catalog: str) -> DataFrame:
+    """Replace a stored cleansed catalog and return its rows as read back."""
+    path = dimension_path(cleansed_dir, catalog)
+    stored = files.write_parquet(rows, path)
+    folders.mark_complete(rows.sparkSession, path)
+    return stored
+
+
 def read_dimension(spark: SparkSession, cleansed_dir: str, catalog: str) -> DataFrame:
-    """A stored cleansed catalog."""
-    return files.read_parquet(spark, dimension_path(cleansed_dir, catalog), CATALOGS[catalog])
+    """A stored cleansed catalog; an error if its load did not finish."""
+    path = dimension_path(cleansed_dir, catalog)
+    folders.require_complete(spark, path)
+    return files.read_parquet(spark, path, CATALOGS[catalog])

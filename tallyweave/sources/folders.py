@@ -4,6 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tallyweave.errors import MissingTableError
+
+_COMPLETE = "_COMPLETE"
+
 
 def join(folder: str, *names: str) -> str:
     """A path or URI below ``folder``."""
@@ -48,6 +52,22 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path, True).close()
 
 
+def mark_complete(spark: SparkSession, table: str) -> None:
+    """Open a table's folder to readers. A full overwrite takes the mark away with the old files."""
+    touch(spark, join(table, _COMPLETE))
+
+
+def is_complete(spark: SparkSession, table: str) -> bool:
+    """Whether a table is there and the last full write of it finished."""
+    return exists(spark, join(table, _COMPLETE))
+
+
+def require_complete(spark: SparkSession, table: str) -> None:
+    """Raise unless a table is there and complete."""
+    if not is_complete(spark, table):
+        raise MissingTableError(f"there is no completely written table at {table}")
+
+
 @dataclass(frozen=True)
 class Milestones:
     """A durable record of which numbered steps have finished: one empty file for each."""

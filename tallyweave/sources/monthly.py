@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyweave.errors import MissingTableError
 from tallyweave.functions.dates import period_number
 from tallyweave.sources import files, folders
 
 PARTITION_COLUMNS = ("year", "month")
-_COMPLETE = "_COMPLETE"
 
 
 def stored_period() -> Column:
@@ -19,25 +17,9 @@ def stored_period() -> Column:
     return period_number(F.col("year"), F.col("month"))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a table is there and the last full write of it finished."""
-    return folders.exists(spark, folders.join(path, _COMPLETE))
-
-
-def require_complete(spark: SparkSession, path: str) -> None:
-    """Raise unless a table is there and complete."""
-    if not is_complete(spark, path):
-        raise MissingTableError(f"there is no completely written table at {path}")
-
-
-def mark_complete(spark: SparkSession, path: str) -> None:
-    """Open a table to readers. A full overwrite takes the mark away with the old files."""
-    folders.touch(spark, folders.join(path, _COMPLETE))
-
-
 def read_monthly(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table, refusing one that a stopped job left unfinished."""
-    require_complete(spark, path)
+    folders.require_complete(spark, path)
     return files.read_parquet(spark, path, schema)
 
 
@@ -47,7 +29,7 @@ def write_monthly(rows: DataFrame, path: str, *, clustered: bool = False) -> Dat
     Pass ``clustered`` for rows that come from another monthly table: they need no shuffle.
     """
     _write(rows if clustered else _by_month(rows), path, "static")
-    mark_complete(rows.sparkSession, path)
+    folders.mark_complete(rows.sparkSession, path)
     return files.read_parquet(rows.sparkSession, path, rows.schema)
 
 

@@ -48,7 +48,7 @@ def read_catalog(spark: SparkSession, raw_dir: str, catalog: str) -> DataFrame:
 
 
 def read_journal(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Read the raw journal for a load, stopping on a missing or retyped column.
+    """Read the raw journal, stopping on a missing or retyped column.
 
     A source that delivers the ledger columns alone has no write order. Then the position in the
     files stands in for it, so that the last copy of a line in the last file by name wins.

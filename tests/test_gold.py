@@ -13,7 +13,7 @@ from tallyweave.gold.star import CondensedStar
 from tallyweave.outcome import table_sizes
 from tallyweave.plans import bronze, gold, medallion, queries, silver
 from tallyweave.silver import ledger
-from tallyweave.sources import monthly
+from tallyweave.sources import folders
 from tests import tables as t
 from tests.support import SimulatedStop, assert_matches_sql, data_files, rows_of, stop
 
@@ -62,13 +62,38 @@ def test_the_warehouse_is_offered_as_views_and_tables(spark, warehouse_dir, awkw
 def test_a_stopped_build_leaves_the_earlier_warehouse_whole(spark, cleansed_dir, empty_dir, tmp_path, monkeypatch):
     sizes = rows_of(gold.build_warehouse(spark, cleansed_dir, str(tmp_path)).rows)
     with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
-        patch.setattr(monthly, "mark_complete", stop)
+        patch.setattr(folders, "mark_complete", stop)
         warehouse.store_star(Books(spark, empty_dir).star, str(tmp_path))
     assert rows_of(table_sizes(warehouse.open_star(spark, str(tmp_path)).tables())) == sizes
     assert rows_of(gold.build_warehouse(spark, cleansed_dir, str(tmp_path)).rows) == sizes
     assert spark.table("gold.fct_ledger").count() == dict(sizes)["fct_ledger"]
 
 
+def test_two_stopped_builds_never_leave_the_catalog_on_a_half_written_release(
+    spark, cleansed_dir, empty_dir, tmp_path, monkeypatch
+):
+    warehouse_dir, no_lines = str(tmp_path / "warehouse"), str(tmp_path / "no_lines")
+    silver.load_ledger(spark, empty_dir, no_lines)
+    sizes = dict(rows_of(gold.build_warehouse(spark, cleansed_dir, warehouse_dir).rows))
+    store_star = warehouse.store_star
+    stops = [
+        (cleansed_dir, warehouse, "store_star", lambda *arguments, **options: stop(store_star(*arguments, **options))),
+        (no_lines, folders, "mark_complete", stop),
+    ]
+    for source, owner, name, failing in stops:
+        with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
+            patch.setattr(owner, name, failing)
+            gold.build_warehouse(spark, source, warehouse_dir)
+    assert spark.table("gold.fct_ledger").count() == sizes["fct_ledger"]
+
+
+def test_no_warehouse_is_built_without_the_catalogs(spark, tmp_path):
+    raw_dir = t.write_folder(tmp_path / "raw", journal_lines=t.entry("A", t.BANK, t.SALES, 1.0))
+    silver.merge_arrivals(spark, raw_dir, str(tmp_path / "cleansed"))
+    with pytest.raises(MissingTableError, match="chart_of_accounts"):
+        gold.build_warehouse(spark, str(tmp_path / "cleansed"), str(tmp_path / "warehouse"))
+
+
 def test_reporting_needs_a_warehouse_and_does_not_change_it(spark, warehouse_dir, awkward_dir, tmp_path):
     with pytest.raises(MissingTableError, match="no warehouse"):
         gold.report_results(spark, str(tmp_path / "nothing"), str(tmp_path))

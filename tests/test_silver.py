@@ -4,12 +4,12 @@ from pathlib import Path
 import pytest
 
 from tallyweave.books import Books
-from tallyweave.errors import AuditError, MissingTableError
+from tallyweave.errors import AuditError, ConfigurationError, MissingTableError
 from tallyweave.functions.bookkeeping import in_subclass
 from tallyweave.plans import accounts, queries, silver
 from tallyweave.silver import store
 from tallyweave.silver.accounts import current_accounts
-from tallyweave.sources import files, monthly
+from tallyweave.sources import files, folders, monthly
 from tests import awkward
 from tests import tables as t
 from tests.support import SimulatedStop, assert_matches_sql, data_files, rows_of, select, stop
@@ -54,7 +54,7 @@ def test_books_on_some_accounts_hold_exactly_the_lines_on_those(spark, awkward_d
 
 def test_a_stopped_load_is_not_taken_for_a_ledger(spark, awkward_dir, tmp_path, monkeypatch):
     silver.load_ledger(spark, awkward_dir, str(tmp_path))
-    monkeypatch.setattr(monthly, "mark_complete", stop)
+    monkeypatch.setattr(folders, "mark_complete", stop)
     with pytest.raises(SimulatedStop):
         silver.load_ledger(spark, awkward_dir, str(tmp_path))
     with pytest.raises(MissingTableError):
@@ -103,6 +103,29 @@ def test_a_grown_quarter_is_merged_again_and_rewrites_only_its_months(spark, tmp
     assert folders_of(before & data_files(store.ledger_path(cleansed_dir))) == {"year=2025/month=3"}
 
 
+def test_a_merge_carries_on_from_a_full_load_but_a_load_never_undercuts_merges(spark, tmp_path):
+    drafts = [t.line(name, 1, t.BANK, 1.0) for name in ("KEPT", "REJECTED")]
+    loaded = [t.line("KEPT", 1, t.BANK, 2.0), t.line("REJECTED", 1, t.BANK, 2.0, entry_date="soon")]
+    first_dir, cleansed_dir = t.write_folder(tmp_path / "first", journal_lines=loaded), str(tmp_path / "cleansed")
+    silver.load_ledger(spark, first_dir, cleansed_dir)
+
+    later_dir = t.write_folder(tmp_path / "later", journal_lines=[*drafts, t.line("NEW", 1, t.BANK, 3.0)])
+    merged = silver.merge_arrivals(spark, later_dir, cleansed_dir).rows
+    assert rows_of(merged, "entry_id", "amount_usd") == [("KEPT", 2), ("NEW", 3)]
+    assert rows_of(spark.read.parquet(store.rejected_lines_path(cleansed_dir)), "entry_id") == [("REJECTED",)]
+    with pytest.raises(ConfigurationError):
+        silver.load_ledger(spark, first_dir, cleansed_dir)
+    with pytest.raises(ConfigurationError):
+        silver.reload_months(spark, first_dir, cleansed_dir, [(2025, 3)])
+
+
+def test_a_batch_of_the_same_quarter_and_size_but_other_rows_is_not_skipped(spark, tmp_path):
+    for name in "AB":
+        raw_dir = t.write_folder(tmp_path / name, journal_lines=[t.line(name, 1, t.BANK, 1.0)])
+        merged = silver.merge_arrivals(spark, raw_dir, str(tmp_path / "cleansed")).rows
+    assert rows_of(merged, "entry_id") == [("A",), ("B",)]
+
+
 def test_publishing_withholds_whole_entries_and_says_why(spark, tmp_path):
     journal = [
         *(t.line("CENT", 1, t.RENT, 10.01), t.line("CENT", 2, t.BANK, -10.0)),

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyweave.books import Books
 from tallyweave.errors import ConfigurationError, MissingTableError, SchemaError
 from tallyweave.functions.dates import period_number
 from tallyweave.silver.ledger import cleanse
@@ -37,11 +38,13 @@ def test_a_catalog_is_read_from_csv_of_any_line_ending(spark, tmp_path):
     assert rows_of(raw.read_catalog(spark, str(tmp_path), "cost_centers")) == [("007", 'Señal, "a"'), ("8", None)]
 
 
-def test_a_missing_or_retyped_column_stops_a_load(spark, tmp_path):
+def test_a_missing_or_retyped_column_stops_loads_and_reports(spark, tmp_path):
     table = t.arrow_table("journal_lines", t.entry("A", t.BANK, t.SALES, 1.0)).drop_columns(["entity_id", "amount_usd"])
     pq.write_table(table.append_column("amount_usd", pa.array(["1", "1"])), tmp_path / "journal_lines.parquet")
     with pytest.raises(SchemaError, match="entity_id is missing; amount_usd is string, not double"):
         raw.read_journal(spark, str(tmp_path))
+    with pytest.raises(SchemaError):
+        Books(spark, str(tmp_path)).lines.count()
 
 
 def test_without_version_columns_the_last_copy_in_file_order_wins(spark, tmp_path):
