@@ -105,6 +105,7 @@ ARGUMENTS = {
     "known_before": {"type": date.fromisoformat, "help": "use only rows ingested before this UTC day"},
     "first_held_out_day": {"type": date.fromisoformat},
     "strict": {"action": "store_true", "help": "write nothing if any entry is unbalanced"},
+    "with_totals": {"action": "store_true", "help": "also store the sums that the reports need"},
     "restart": {"action": "store_true", "help": "start over instead of resuming"},
     "pace": {
         "type": lambda interval: Pace(every=interval),

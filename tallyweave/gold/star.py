@@ -80,8 +80,12 @@ class CondensedStar(Star):
         return self._star.table(name)
 
     def totals(self, *keys: str) -> DataFrame:
-        """The rows that have one of the keys. Those of lines without it would match no dimension."""
-        return self._totals.dropna(how="all", subset=list(keys))
+        return totals_for(self._totals, keys)
+
+
+def totals_for(all_totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of the totals by all REPORT_KEYS, the rows that have one of some keys. Others match no dimension."""
+    return all_totals.dropna(how="all", subset=list(keys))
 
 
 def sum_by_account(monthly_rows: DataFrame, account: str, keys: Sequence[str], net_usd: Column) -> DataFrame:

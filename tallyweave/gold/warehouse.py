@@ -5,18 +5,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, LongType
 
 from tallyweave.errors import MissingTableError
-from tallyweave.gold.star import Star, sum_by_account
-from tallyweave.gold.tables import FACT, SCHEMAS
+from tallyweave.functions.money import TOTAL
+from tallyweave.gold.star import REPORT_KEYS, Star, sum_by_account, totals_for
+from tallyweave.gold.tables import FACT, HASHED_CODES, SCHEMAS
 from tallyweave.session import run_together
 from tallyweave.sources import files, folders, metastore, monthly
 from tallyweave.sources.releases import Releases
-from tallyweave.sources.schemas import extended
+from tallyweave.sources.schemas import TEXT, extended, schema_of
 
 STORED_SCHEMAS = {**SCHEMAS, FACT: extended(SCHEMAS[FACT], year=IntegerType(), month=IntegerType())}
 
+_TOTALS = schema_of(**dict.fromkeys(HASHED_CODES, TEXT), date_key=IntegerType(), line_count=LongType(), net_usd=TOTAL)
+
 
 @dataclass(frozen=True)
 class StoredStar(Star):
@@ -33,17 +36,29 @@ class StoredStar(Star):
         return files.read_parquet(self.spark, self.path(name), STORED_SCHEMAS[name])
 
     def totals(self, *keys: str) -> DataFrame:
-        """Unlike the fact's own net measure, this net ignores lines that are neither debit nor credit."""
+        """The stored totals if this release has them, or else a scan of the fact."""
+        if folders.is_complete(self.spark, self._totals_path()):
+            return totals_for(files.read_parquet(self.spark, self._totals_path(), _TOTALS), keys)
+        # Unlike the fact's own net measure, this ignores lines that are neither debit nor credit.
         net_usd = F.col("debit_amount_usd") - F.col("credit_amount_usd")
         return sum_by_account(self.table(FACT), "account_key", keys, net_usd)
 
+    def store_totals(self) -> None:
+        """Sum the fact once for all reports, whose time then no longer depends on its size."""
+        files.write_parquet(self.totals(*REPORT_KEYS), self._totals_path())
+        folders.mark_complete(self.spark, self._totals_path())
+
+    def _totals_path(self) -> str:
+        """Hidden inside the fact's folder, so that totals can't outlive the fact that they sum."""
+        return folders.join(self.path(FACT), "_summaries", "totals")
+
 
 def with_partition_columns(fact: DataFrame) -> DataFrame:
     """The fact as it is stored: by year and month, so that loads and filters can skip folders."""
     return fact.withColumns({"year": F.year("entry_date"), "month": F.month("entry_date")})
 
 
-def store_star(star: Star, warehouse_dir: str, *, clustered: bool = False) -> StoredStar:
+def store_star(star: Star, warehouse_dir: str, *, clustered: bool = False, with_totals: bool = False) -> StoredStar:
     """Write a new release of the warehouse. Pass ``clustered`` if its lines come from a monthly table."""
     dimensions = star.tables()
     fact = with_partition_columns(dimensions.pop(FACT))
@@ -55,6 +70,8 @@ def store_star(star: Star, warehouse_dir: str, *, clustered: bool = False) -> St
             partial(monthly.write_monthly, fact, stored.path(FACT), clustered=clustered),
             *(partial(files.write_parquet, rows, stored.path(name)) for name, rows in dimensions.items()),
         )
+        if with_totals:
+            stored.store_totals()
     return stored
 
 

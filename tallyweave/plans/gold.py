@@ -50,6 +50,7 @@ def build_warehouse(
     warehouse_dir: str,
     years: FiscalYears = REPORTING_YEARS,
     schema_prefix: str = "",
+    with_totals: bool = False,
 ) -> Outcome:
     """Build the star from the staging views, store it, and register it in schema ``gold``.
 
@@ -60,7 +61,7 @@ def build_warehouse(
     if warehouse.is_built(spark, warehouse_dir):
         # A stopped build can have left the catalog on the older release, which this one overwrites.
         register()
-    stored = warehouse.store_star(PlannedStar(*views, years), warehouse_dir, clustered=True)
+    stored = warehouse.store_star(PlannedStar(*views, years), warehouse_dir, clustered=True, with_totals=with_totals)
     register()
     sizes = table_sizes(stored.tables())
     return Outcome(sizes, {"table_sizes": sizes})

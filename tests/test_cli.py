@@ -17,7 +17,7 @@ def test_the_layers_one_by_one(tmp_path, capsys):
         ["audit", raw],
         ["load", raw, cleansed],
         ["reload", raw, cleansed, "2025-03"],
-        ["build", cleansed, warehouse, "--years", "2025-2025"],
+        ["build", cleansed, warehouse, "--years", "2025-2025", "--with-totals"],
         ["test", warehouse],
         ["dashboard", warehouse, export],
         ["query", "trial_balance", cleansed, "--output", export + "/trial_balance"],

@@ -52,6 +52,20 @@ def test_reports_are_the_same_on_a_planned_a_stored_and_a_condensed_star(spark,
         assert rows_of(report(planned)) == rows_of(report(stored)) == rows_of(report(condensed))
 
 
+def test_stored_totals_replace_the_fact_in_reports_and_never_outlive_it(spark, awkward_dir, empty_dir, tmp_path):
+    planned = Books(spark, awkward_dir).star
+    stored = warehouse.store_star(planned, str(tmp_path), with_totals=True)
+    assert not any("year=" in name for name in marts.income_statement(stored).inputFiles())
+    for report in (marts.income_statement, marts.cost_center_expense, marts.headline_figures):
+        assert rows_of(report(stored)) == rows_of(report(planned))
+    assert_matches_sql(stored.table(tables.FACT), fct_ledger, awkward_dir)
+
+    for _ in range(2):
+        rebuilt = warehouse.store_star(Books(spark, empty_dir).star, str(tmp_path))
+    assert rebuilt.release_dir == stored.release_dir
+    assert marts.income_statement(rebuilt).collect() == []
+
+
 def test_the_warehouse_is_offered_as_views_and_tables(spark, warehouse_dir, awkward_dir):
     views = {table.name for table in spark.catalog.listTables("test_staging") if table.tableType == "VIEW"}
     assert views == {"stg_ledger", "stg_accounts", "stg_entities", "stg_cost_centers"}

@@ -76,6 +76,15 @@ def test_rows_are_numbered_without_gaps(spark):
     assert rows_of(numbered) == [(value, 1000 - value // 3) for value in range(0, 3000, 3)]
 
 
+def test_numbers_and_running_totals_survive_the_loss_of_all_shuffle_output(spark):
+    numbered = ordered.number_rows(spark.range(500).repartition(5).withColumn("key", F.col("id") < 0), ["id"], "n")
+    totals = ordered.OrderedGroups(numbered, ["key"], ["id"]).through(total=ordered.sum_of(F.col("n")))
+    result, environment = totals.select("n", "total"), spark._jvm.org.apache.spark.SparkEnv.get()
+    for _ in range(2):
+        assert sorted(result.collect()) == [(n, n * (n + 1) // 2) for n in range(1, 501)]
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
     rng = random.Random(3)
