@@ -1,0 +1,63 @@
+"""Counting the items of many rows, and summing a value per item over each row, without a row per occurrence.
+
+Rows are dealt to blocks, and each block lists its distinct items once. Only those entries are counted and joined
+with their values, so even the most frequent item has one row per block, and no table of items is broadcast.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyweave.sources.scratch import materialize
+
+
+class Contents(NamedTuple):
+    """A block's distinct ``items``, and for each occurrence the block's row and the slot of its item."""
+
+    items: dict[str, pa.Array | np.ndarray]
+    rows: np.ndarray
+    slots: np.ndarray
+
+
+class Bags:
+    """Rows with a ``block``, a ``weight`` and a ``content``, which ``unpack`` turns into items."""
+
+    def __init__(self, rows: DataFrame, content: str, unpack: Callable[[pa.ChunkedArray], Contents], item_schema: str):
+        self._rows, self._content, self._unpack = rows, content, unpack
+
+        def list_items(block: pa.Table) -> pa.Table:
+            # Sorting gives each item the same slot whenever the block is read.
+            block = block.sort_by(content)
+            items, rows, slots = unpack(block[content])
+            weights = np.bincount(slots, block["weight"].to_numpy().astype(float)[rows]).astype(np.int64)
+            number, slot = np.full(len(weights), block["block"][0].as_py()), np.arange(len(weights), dtype=np.int32)
+            return pa.table({"block": number, "slot": slot, "weight": weights, **items})
+
+        schema = f"block long, slot int, weight long, {item_schema}"
+        self._entries = materialize(rows.groupBy("block").applyInArrow(list_items, schema))
+        self._item = self._entries.drop("block", "slot", "weight").columns
+
+    def counts(self) -> DataFrame:
+        """Each distinct item with the total ``weight`` of its occurrences."""
+        return self._entries.groupBy(*self._item).agg(F.sum("weight").alias("weight"))
+
+    def sums(self, values: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Each row's columns to ``keep``, and each value column summed over the row's occurrences, as a double."""
+        content, unpack, names = self._content, self._unpack, values.drop(*self._item).columns
+
+        def sum_block(block: pa.Table, entries: pa.Table) -> pa.Table:
+            block = block.sort_by(content)
+            _, rows, slots = unpack(block[content])
+            result, by_slot = {name: block[name] for name in keep}, np.empty(len(entries))
+            for name in names:
+                by_slot[entries["slot"].to_numpy()] = entries[name].to_numpy()
+                result[name] = np.bincount(rows, by_slot[slots], len(block))
+            return pa.table(result)
+
+        valued = materialize(self._entries.join(values, self._item).select("block", "slot", *names))
+        schema = self._rows.select(*keep, *(F.lit(0.0).alias(name) for name in names)).schema.toNullable()
+        return self._rows.groupBy("block").cogroup(valued.groupBy("block")).applyInArrow(sum_block, schema)
