@@ -18,6 +18,9 @@ KEY_SCHEMA = "doc_id long, edition long"
 # A task holds this much text at a time, or one text if that is longer.
 BLOCK_BYTES = 4 * 2**20
 
+# The size of the broadcast bitmap that spares most documents without findings a shuffle.
+BITMAP_BITS = 2**27
+
 
 class Corpus:
     """Documents with an integer ``doc_id`` and a ``text``. They are read several times, so store them first.
@@ -46,28 +49,46 @@ class Corpus:
         """The texts that have an id, and so can be earlier or later than others."""
         return self.texts().where(F.isnotnull("doc_id")).drop("weight")
 
-    def attach(self, findings: DataFrame, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    def attach(
+        self, findings: DataFrame, columns: Callable[[Column], dict[str, Column]], *, for_all: bool = False
+    ) -> DataFrame:
         """Every row of the documents, with columns made from its findings: a struct, null where it has none.
 
-        The new columns replace any of the same name.
+        The new columns replace any of the same name. Pass ``for_all`` if every document has findings.
         """
-        joined, name = self._joined(findings, "left")
+        joined, name = self._joined(findings, for_all)
         return joined.withColumns(columns(F.col(name))).drop(name)
 
     def without(self, keys: DataFrame) -> DataFrame:
         """The rows of the documents whose key isn't listed."""
-        return self._joined(keys.select(*KEY), "left_anti")[0]
+        joined, name = self._joined(keys.select(*KEY), for_all=False)
+        return joined.where(F.isnull(name)).drop(name)
 
     def without_repeats(self, rows: DataFrame) -> DataFrame:
         """Keep one of the rows that agree in id and text, out of some of the documents."""
         return rows if self._has_unique_ids else rows.dropDuplicates(["doc_id", "text"])
 
-    def _joined(self, findings: DataFrame, how: str) -> tuple[DataFrame, str]:
-        """Join the findings as one struct, under a name that none of the documents' columns can have."""
+    def _joined(self, findings: DataFrame, for_all: bool) -> tuple[DataFrame, str]:
+        """Join the findings as one struct, under a name that none of the documents' columns can have.
+
+        Findings grow with the corpus, so only a bitmap of their hashed ids is broadcast. A document whose bit is
+        clear has none, and stays where it is. The others are joined exactly.
+        """
         name = f"findings_{uuid.uuid4().hex}"
         found, (doc_id, edition) = F.col(name), self._key()
         matches = doc_id.eqNullSafe(found["doc_id"]) & (edition == found["edition"])
-        return self.docs.join(findings.select(F.struct("*").alias(name)), matches, how), name
+        lookup = findings.select(F.struct("*").alias(name)).hint("shuffle_hash")
+        if for_all:
+            return self.docs.join(lookup, matches, "left"), name
+
+        position = F.pmod(F.xxhash64(doc_id), F.lit(BITMAP_BITS))
+        word, bit = F.shiftright(position, 6), (position % 64).cast("int")
+        bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+        bitmap = findings.groupBy(word.alias("word")).agg(bits.alias("bits")).select(F.struct("*").alias(name))
+        marked = self.docs.join(F.broadcast(bitmap), word == found["word"], "left")
+        is_set = F.bit_get(found["bits"], bit).eqNullSafe(1)
+        spared = marked.where(~is_set).withColumn(name, F.lit(None))
+        return marked.where(is_set).drop(name).join(lookup, matches, "left").union(spared), name
 
     def _key(self) -> tuple[Column, Column]:
         text = or_empty("text")

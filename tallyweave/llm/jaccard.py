@@ -54,8 +54,8 @@ def link_similar(docs: DataFrame, words: int = 5, threshold: float = 0.8, fragme
     Rows that agree in id and text are one document and get the same result.
     """
     corpus = Corpus(docs)
-    links = _links(corpus, words, threshold, fragments)
-    return corpus.attach(links, lambda found: {name: found[name] for name in ("n_shingles", "n_links", "component_id")})
+    links, names = _links(corpus, words, threshold, fragments), ("n_shingles", "n_links", "component_id")
+    return corpus.attach(links, lambda found: {name: found[name] for name in names}, for_all=True)
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, fragments: int = 4) -> DataFrame:

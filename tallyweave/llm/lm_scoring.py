@@ -49,7 +49,7 @@ def score_documents(docs: DataFrame, training: Column | None = None) -> DataFram
     """
     corpus = Corpus(docs)
     scores = staged(corpus.spark, lambda: _scores(corpus.texts(training), corpus.blocks(TEXT_BLOCK_BYTES)))
-    return corpus.attach(scores, lambda found: {name: found[name] for name in SCORES})
+    return corpus.attach(scores, lambda found: {name: found[name] for name in SCORES}, for_all=True)
 
 
 def _scores(texts: DataFrame, blocks: int) -> DataFrame:
