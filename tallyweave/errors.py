@@ -19,3 +19,7 @@ class AuditError(LedgerError):
 
 class ConfigurationError(LedgerError):
     """The session or the arguments do not allow the job to run safely."""
+
+
+class ConvergenceError(LedgerError):
+    """A model found no result that has the properties it promises."""

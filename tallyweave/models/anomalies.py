@@ -6,14 +6,14 @@ in nats beyond what is ordinary, so the four can be added up and compared:
 - accounts: how rare its pair of main debit and main credit account is
 - amount: how far its size lies from that of other entries on its main account
 - timing: how rare its time of day, kind of day and delay in keying are together
-- wording: how rare the opening word of its description is for that kind of entry
+- wording: how rare the words of all its descriptions are for that kind of entry
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions import dates
-from tallyweave.functions.bookkeeping import credit, debit, is_credit, is_debit
+from tallyweave.functions.bookkeeping import LINE_KEY, credit, debit, is_credit, is_debit
 from tallyweave.functions.money import total
 from tallyweave.functions.text import words
 from tallyweave.operators.ordered import number_rows
@@ -32,21 +32,24 @@ PRIOR_ENTRIES = 10
 # outweigh everything that can be odd about an entry's accounts, timing and wording together.
 DEGREES_OF_FREEDOM = 8
 
+_LINE_TRAITS = (
+    *LINE_KEY,
+    *("entry_date", "entry_timestamp", "entity_id", "account_code", "entry_type", "amount_usd", "description"),
+)
 _SHOWN_TRAITS = ("entry_id", "entry_date", "entity_id", "debit_account", "credit_account", "amount_usd")
 
 
 def entry_traits(lines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One row per entry. Its first line speaks for it, and its largest lines name its accounts."""
+    """One row per entry. Its first line dates it, and its largest lines name its accounts."""
 
     def main_line(on_side: Column) -> Column:
         return F.max(F.when(on_side, F.struct(F.abs("amount_usd").alias("size"), "account_code", "subclass")))
 
-    opening_word = F.get(words(F.col("description")), 0).alias("opening_word")
     entries = (
         with_classes(lines, accounts, "left")
         .groupBy("entry_id")
         .agg(
-            F.min(F.struct("line_number", "entry_date", "entry_timestamp", "entity_id", opening_word)).alias("first"),
+            F.min(F.struct("line_number", "entry_date", "entry_timestamp", "entity_id")).alias("first"),
             main_line(is_debit()).alias("debited"),
             main_line(is_credit()).alias("credited"),
             F.greatest(F.abs(total(debit())), F.abs(total(credit()))).alias("amount_usd"),
@@ -64,24 +67,23 @@ def entry_traits(lines: DataFrame, accounts: DataFrame) -> DataFrame:
         F.col("credited.account_code").alias("credit_account"),
         "amount_usd",
         F.xxhash64("debited.subclass", F.lit("to"), "credited.subclass").alias("kind"),
-        "first.opening_word",
         F.xxhash64(quarter_of_day, dates.is_weekend(day), delay_band).alias("moment"),
     )
 
 
 def anomaly_scores(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every entry with its four scores, their sum, its ``main_reason`` and its ``review_rank`` from 1."""
+    lines = materialize(lines.select(*_LINE_TRAITS))
     entries = materialize(entry_traits(lines, accounts))
     no_context = F.lit(0).cast("long")
     habits = {
         "accounts": (no_context, F.xxhash64("debit_account", F.lit("to"), "credit_account")),
         "timing": (no_context, F.col("moment")),
-        "wording": (F.col("kind"), F.xxhash64("opening_word")),
     }
     surprises = materialize(_surprises(entries, habits))
     sizes = materialize(_usual_sizes(entries))
 
-    scored = entries.withColumn("size_group", _size_group())
+    scored = entries.join(_wording_scores(lines, entries), "entry_id").withColumn("size_group", _size_group())
     scored = salted_join(scored, sizes, ["size_group"], ["entry_id"])
     deviation = (_log_size() - F.col("mean")) ** 2 / F.col("variance")
     scored = scored.withColumn("amount_score", F.greatest(_tail_surprise(deviation), F.lit(0.0)))
@@ -119,6 +121,26 @@ def _surprises(entries: DataFrame, habits: dict[str, tuple[Column, Column]]) ->
     )
 
 
+def _wording_scores(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each entry's ``wording_score``, from every distinct word of every line. A line without words has the word null.
+
+    The words' rarities are added up, so ten rare words score more than one, but not ten times as much. What is usual
+    for the kind of entry, such as a customer's name, is taken off.
+    """
+    said = lines.select("entry_id", F.explode_outer(words(F.col("description"))).alias("word")).distinct()
+    said = materialize(salted_join(said, entries.select("entry_id", "kind"), ["entry_id"], ["word"]))
+    kind, word = F.col("kind"), F.xxhash64("word")
+    surprises = materialize(_surprises(said, {"wording": (kind, word)}))
+    raw_scores = materialize(
+        salted_join(said.withColumn("habit", F.xxhash64(kind, word)), surprises, ["habit"], ["entry_id"])
+        .groupBy("entry_id", "kind")
+        .agg(F.log1p(F.sum(F.expm1("surprise"))).alias("surprise"))
+    )
+    usual = raw_scores.groupBy("kind").agg(F.avg("surprise").alias("usual"))
+    beyond_usual = F.greatest(F.col("surprise") - F.col("usual"), F.lit(0.0))
+    return salted_join(raw_scores, usual, ["kind"], ["entry_id"]).select("entry_id", beyond_usual.alias("wording_score"))
+
+
 def _usual_sizes(entries: DataFrame) -> DataFrame:
     squares = F.var_pop(_log_size()) * F.count("*")
     return entries.groupBy(_size_group().alias("size_group")).agg(

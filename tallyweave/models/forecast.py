@@ -24,9 +24,6 @@ from tallyweave.sources.scratch import materialize, scratch_scope
 FORECAST_YEAR = 2026
 FORECAST_MONTHS = 8
 
-# Two years of history can't support a forecast that revenue more than halves or doubles.
-GROWTH_LIMITS = (0.5, 2.0)
-
 _MONTHS = 12
 
 
@@ -64,6 +61,7 @@ def forecast(history: DataFrame) -> DataFrame:
     expected = history.withColumn("two_years", F.sum(both).over(entity)).withColumns(
         {
             "expected_month": F.col("two_years") * F.element_at(F.lit(group_season), F.col("month")),
+            "first_year": F.sum("earlier").over(entity),
             "growth_gap": F.sum(later).over(entity) - F.col("two_years") * group_later_share,
             "variance_per_usd": F.try_divide(F.sum("variance").over(entity), F.abs("two_years")),
         }
@@ -78,11 +76,12 @@ def forecast(history: DataFrame) -> DataFrame:
     season_trust = _trust(gaps.season, variance * (1 - 1 / _MONTHS))
     growth_trust = _trust(gaps.growth, variance * group_later_share * (1 - group_later_share))
 
-    lowest, highest = (limit / (1 + limit) for limit in GROWTH_LIMITS)
     own_departure = F.coalesce(F.try_divide(F.col("growth_gap") * growth_trust, F.col("two_years")), F.lit(0.0))
-    later_share = F.least(F.greatest(group_later_share + own_departure, F.lit(lowest)), F.lit(highest))
-    month = F.col("expected_month") + season_gap * season_trust
-    mean = month * later_share**2 / (1 - later_share)
+    later_share = group_later_share + own_departure
+    # A rate of growth needs revenue to grow from. Without any, the later year's level is carried on.
+    has_base = (F.col("first_year") > 0) & (later_share >= 0) & (later_share < 1)
+    growth = F.when(has_base, F.try_divide(later_share, 1 - later_share)).otherwise(1.0)
+    mean = (F.col("expected_month") + season_gap * season_trust) * later_share * growth
     return expected.select(*history.columns, _median(mean, F.col("variance_per_usd")).alias("forecast_usd"))
 
 

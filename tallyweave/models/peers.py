@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.errors import ConvergenceError
 from tallyweave.functions.bookkeeping import in_class, in_subclass, is_debit
 from tallyweave.functions.money import total
 from tallyweave.silver.catalogs import with_classes
@@ -42,18 +43,20 @@ def spend_profiles(lines: DataFrame, accounts: DataFrame, subclasses: list[str])
 def assign_groups(profiles: DataFrame, groups: int = PEER_GROUPS) -> DataFrame:
     """Add a ``cluster_id`` by k-means, run until no profile changes its group.
 
-    A start can leave a group empty. It is then made again from another seed and more candidates.
+    A start can leave a group empty, or fail to settle. It is then made again from another seed, with
+    more candidates and more iterations. If no start succeeds, this raises instead of returning the last.
     """
     wanted = profiles.select("shares").distinct().limit(groups).count()
     if wanted < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("shares"))
-    kmeans = KMeans(k=wanted, predictionCol="cluster_id", maxIter=MAX_ITERATIONS, tol=0.0)
+    kmeans = KMeans(k=wanted, predictionCol="cluster_id", tol=0.0)
     for start in range(MAX_STARTS):
-        model = kmeans.setSeed(start).setInitSteps(2 + start).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            break
-    return model.transform(points).drop("features")
+        iterations = MAX_ITERATIONS * (start + 1)
+        model = kmeans.setSeed(start).setInitSteps(2 + start).setMaxIter(iterations).fit(points)
+        if model.summary.numIter < iterations and sum(size > 0 for size in model.summary.clusterSizes) == wanted:
+            return model.transform(points).drop("features")
+    raise ConvergenceError(f"none of {MAX_STARTS} starts of k-means settled on {wanted} peer groups")
 
 
 def group_cost_centers(lines: DataFrame, accounts: DataFrame, output_dir: str, groups: int = PEER_GROUPS) -> DataFrame:

@@ -6,9 +6,12 @@ Receipts are matched within their entity, currency and account, by the first met
 2. AMOUNT: an earlier open invoice for exactly the amount, unless it names another customer
 3. CUSTOMER: the named customer's earlier open invoices, oldest first, in part or several at once
 
-Candidates are never paired up: every method is a scan over invoices and receipts in order of time.
+Each method runs on what the stronger ones left. Candidates are never paired up: every method is a
+scan over invoices and receipts in order of time.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +19,8 @@ from tallyweave.accounting.subledgers import item_document, subledger
 from tallyweave.functions.bookkeeping import LINE_KEY, is_credit, is_debit, net
 from tallyweave.functions.money import MONEY, total
 from tallyweave.functions.text import first_citation, words
-from tallyweave.operators.allocation import allocate_in_order, pair_with_latest
+from tallyweave.operators.allocation import allocate_in_order, pair_with_latest, without_advances
 from tallyweave.operators.reshape import stacked
-from tallyweave.operators.versions import newest
 from tallyweave.sources.scratch import materialize
 
 # Descriptions name the customer after a slash, up to a note or a citation.
@@ -54,12 +56,18 @@ def propose_matches(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     A receipt's rows add up to its amount, and no invoice is given more than is open on it.
     """
     items = materialize(open_items(lines, accounts).withColumn("is_claim", ~F.col("is_fund")))
-    exact = materialize(_by_amount(items))
-    used = exact.select(*_BOOK, stacked({"item": F.col(side)} for side in ("fund", "claim"))).select(
-        F.xxhash64(*_BOOK).alias("book"), "item.is_fund", "item.item_id", "item.line_number"
-    )
-    rest = items.withColumn("book", F.xxhash64(*_BOOK)).join(used, used.columns, "left_anti").drop("book")
-    matches = exact.unionByName(_by_customer(rest), allowMissingColumns=True)
+    is_named, is_fund = F.isnotnull("customer"), F.col("is_fund")
+    # Each pass takes only items that may be paired with one another, so no pair has to be taken back.
+    passes = [
+        ("CUSTOMER_AND_AMOUNT", is_named, ["customer"]),
+        ("AMOUNT", is_named == is_fund, []),
+        ("AMOUNT", ~(is_named & is_fund), []),
+    ]
+    rest, found = items, []
+    for method, takes_part, agreeing in passes:
+        found.append(materialize(_by_amount(rest.where(takes_part), agreeing, method)))
+        rest = _without_matched(rest, found[-1])
+    matches = reduce(DataFrame.unionByName, [*found, _by_customer(rest)])
 
     applied = matches.select(
         F.col("fund.item_id").alias("entry_id"),
@@ -70,29 +78,26 @@ def propose_matches(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     return _with_unmatched_rest(receipts, materialize(applied))
 
 
-def _by_amount(items: DataFrame) -> DataFrame:
-    """Pairs of equal amount. Both methods run in one scan, and the stronger wins either item."""
-    customer = F.col("customer")
-    methods = stacked(
-        [
-            {"method": F.when(customer.isNotNull(), "CUSTOMER_AND_AMOUNT"), "named": customer},
-            {"method": F.lit("AMOUNT"), "named": F.lit(None).cast("string")},
-        ]
-    )
-    candidates = items.select("*", methods).where(F.isnotnull("method"))
-    pairs = pair_with_latest(candidates, [*_BOOK, "method", "named", "amount"], _ORDER)
-    agreed = pairs.where(F.coalesce(F.col("fund.customer") == F.col("claim.customer"), F.lit(True)))
-    best = agreed.withColumn("is_named", F.isnotnull("named"))
-    for side in ("fund", "claim"):
-        best = newest(best, [*_BOOK, f"{side}.item_id", f"{side}.line_number"], "is_named")
-    return best.select(*_BOOK, _identity("fund"), _identity("claim"), F.col("amount").alias("applied"), "method")
+def _by_amount(items: DataFrame, agreeing: list[str], method: str) -> DataFrame:
+    pairs = pair_with_latest(items, [*_BOOK, *agreeing, "amount"], _ORDER)
+    return _as_matches(pairs.withColumnRenamed("amount", "applied"), method)
 
 
 def _by_customer(items: DataFrame) -> DataFrame:
-    allocated = allocate_in_order(items.where(F.isnotnull("customer")), [*_BOOK, "customer"], _ORDER)
-    return allocated.where(F.col("fund.day") >= F.col("claim.day")).select(
-        _identity("fund"), _identity("claim"), "applied", F.lit("CUSTOMER").alias("method")
-    )
+    keys = [*_BOOK, "customer"]
+    in_time = without_advances(items.where(F.isnotnull("customer")), keys, _ORDER)
+    return _as_matches(allocate_in_order(in_time, keys, _ORDER), "CUSTOMER")
+
+
+def _as_matches(pairs: DataFrame, method: str) -> DataFrame:
+    return pairs.select(*_BOOK, _identity("fund"), _identity("claim"), "applied", F.lit(method).alias("method"))
+
+
+def _without_matched(items: DataFrame, matches: DataFrame) -> DataFrame:
+    book = F.struct(*_BOOK).alias("book")
+    used = matches.select(book, stacked({"item": F.col(side)} for side in ("fund", "claim")))
+    used = used.select("book", "item.is_fund", "item.item_id", "item.line_number")
+    return items.select("*", book).join(used, used.columns, "left_anti").drop("book")
 
 
 def _identity(side: str) -> Column:

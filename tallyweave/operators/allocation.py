@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.money import MONEY, TOTAL
-from tallyweave.operators.ordered import OrderedGroups, sum_of
+from tallyweave.operators.ordered import OrderedGroups, max_of, sum_of
 
 
 def allocate_in_order(items: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -50,6 +50,19 @@ def allocate_in_order(items: DataFrame, keys: Sequence[str], order: Sequence[str
     )
 
 
+def without_advances(items: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Cut each fund down to what its group has open when it comes, and drop the funds that find nothing open.
+
+    After this, :func:`allocate_in_order` pays no claim from an earlier fund. All that has been cut off
+    up to an item is the most by which the funds have ever exceeded the claims.
+    """
+    amount, is_claim = F.col("amount"), F.col("is_claim")
+    excesses = OrderedGroups(items, keys, order).through(excess=sum_of(F.when(is_claim, -amount).otherwise(amount)))
+    peaks = OrderedGroups(excesses, keys, order).before(peak=max_of(F.col("excess")))
+    advance = F.greatest(F.col("excess") - F.greatest("peak", F.lit(0)), F.lit(0))
+    return peaks.withColumn("amount", (amount - advance).cast(MONEY)).where(amount > 0).select(*items.columns)
+
+
 def pair_with_latest(items: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Pair each fund with the latest earlier claim of its group that is still free, one to one.
 

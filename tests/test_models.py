@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweave.books import Books
+from tallyweave.errors import ConvergenceError
 from tallyweave.functions.text import first_citation
 from tallyweave.models import anomalies, coding, forecast, peers, queries, receipts
 from tallyweave.sources.scratch import materialize
@@ -58,7 +59,7 @@ def test_the_forecast_beats_last_year_and_ignores_the_year_that_it_predicts(book
 
 
 def test_the_forecast_follows_each_entity_where_chance_is_small(spark):
-    patterns = {"growing": (1.5, lambda month: 100.0 * month), "shrinking": (0.8, lambda month: 900.0 - 50 * month)}
+    patterns = {"growing": (3.0, lambda month: 100.0 * month), "shrinking": (0.3, lambda month: 900.0 - 50 * month)}
     rows = [
         (name, month, level(month), level(month) * growth, 0.0)
         for name, (growth, level) in patterns.items()
@@ -69,6 +70,12 @@ def test_the_forecast_follows_each_entity_where_chance_is_small(spark):
         assert row.forecast_usd == pytest.approx(row.later * patterns[row.entity_id][0])
 
 
+def test_a_new_entity_is_expected_to_keep_its_level(spark):
+    rows = [("new", month, 0.0, 100.0, 0.0) for month in range(1, 13)]
+    history = spark.createDataFrame(rows, "entity_id string, month int, earlier double, later double, variance double")
+    assert [row.forecast_usd for row in forecast.forecast(history).collect()] == pytest.approx([100] * 12)
+
+
 def test_a_single_large_invoice_is_not_expected_to_recur(spark, tmp_path):
     days = [f"{year}-{month:02d}-10" for year in (2024, 2025) for month in range(1, 13)]
     steady = [t.line(day, number, t.SALES, -100.0, entry_date=day) for day in days for number in range(10)]
@@ -128,6 +135,14 @@ def test_few_distinct_profiles_each_get_a_group(spark, distinct):
     assert sorted({row.cluster_id for row in assigned.collect()}) == list(range(distinct))
 
 
+def test_groups_that_have_not_settled_are_never_returned(spark, monkeypatch):
+    monkeypatch.setattr(peers, "MAX_ITERATIONS", 1)
+    monkeypatch.setattr(peers, "MAX_STARTS", 1)
+    profiles = spark.createDataFrame([([step / 100, 1 - step / 100],) for step in range(100)], "shares array<double>")
+    with pytest.raises(ConvergenceError):
+        peers.assign_groups(profiles)
+
+
 def test_planted_anomalies_head_the_queue_for_the_right_reason(spark, tmp_path, as_if_large):
     rng, journal = random.Random(8), []
     for number in range(400):
@@ -137,11 +152,15 @@ def test_planted_anomalies_head_the_queue_for_the_right_reason(spark, tmp_path,
         *t.entry("ACCOUNTS", t.RENT, t.CAPITAL, 500.0, description="Rent bill"),
         *t.entry("AMOUNT", t.RENT, t.SUPPLIERS, 50_000.0, description="Rent bill"),
         *t.entry("TIMING", t.RENT, t.SUPPLIERS, 500.0, description="Rent bill", entry_timestamp="2025-04-20 03:00:00"),
-        *t.entry("WORDING", t.RENT, t.SUPPLIERS, 500.0, description="Plug as asked"),
+        *t.entry("WORDING", t.RENT, t.SUPPLIERS, 500.0, description="Rent bill, plug as asked"),
+        t.line("LATER LINE", 1, t.RENT, 500.0, description="Rent bill"),
+        t.line("LATER LINE", 2, t.SUPPLIERS, -500.0, description="Rent bill " * 500 + "hush"),
     ]
     queue = queries.entry_anomaly_scores(spark, t.write_folder(tmp_path, journal_lines=journal))
-    head = rows_of(queue.where("review_rank <= 4"), "entry_id", "main_reason")
-    assert head == [(respect.upper(),) * 2 for respect in sorted(anomalies.RESPECTS)]
+    head = {row.entry_id: row for row in queue.where("review_rank <= 5").collect()}
+    expected = {respect.upper(): respect.upper() for respect in anomalies.RESPECTS} | {"LATER LINE": "WORDING"}
+    assert {entry_id: row.main_reason for entry_id, row in head.items()} == expected
+    assert head["WORDING"].wording_score > head["LATER LINE"].wording_score
 
 
 def test_every_entry_is_ranked_once_by_a_finite_score(spark, awkward_dir):
@@ -167,17 +186,20 @@ def test_hidden_citations_are_found_again(books, wording_is_kept):
     assert sum(verdicts) >= (0.9 if wording_is_kept else 0.8) * len(truth)
 
 
-def test_receipts_by_each_method(spark, tmp_path, as_if_large):
-    def on(day: int) -> str:
-        return (date(2025, 1, 1) + timedelta(day)).isoformat()
+def on(day: int) -> str:
+    return (date(2025, 1, 1) + timedelta(day)).isoformat()
+
+
+def invoice(number: int, customer: str, amount: float) -> dict:
+    details = {"document_reference": f"DOC-1-{number}", "description": f"Billed / {customer} ref: DOC-1-{number}"}
+    return t.line(f"I{number}", 1, t.CUSTOMERS, amount, entry_date=on(number), **details)
+
 
-    def invoice(number: int, customer: str, amount: float) -> dict:
-        details = {"document_reference": f"DOC-1-{number}", "description": f"Billed / {customer} ref: DOC-1-{number}"}
-        return t.line(f"I{number}", 1, t.CUSTOMERS, amount, entry_date=on(number), **details)
+def receipt(name: str, day: int, description: str | None, amount: float) -> dict:
+    return t.line(name, 1, t.CUSTOMERS, -amount, entry_date=on(day), description=description)
 
-    def receipt(name: str, day: int, description: str | None, amount: float) -> dict:
-        return t.line(name, 1, t.CUSTOMERS, -amount, entry_date=on(day), description=description)
 
+def test_receipts_by_each_method(spark, tmp_path, as_if_large):
     journal = [
         *(invoice(1, "Ash", 100.0), invoice(2, "Birch", 100.0), invoice(3, "Cedar", 40.0), invoice(4, "Cedar", 25.0)),
         *(invoice(5, "Elm", 90.0), receipt("CITING", 6, "ref: DOC-1-5", 13.0), invoice(50, "Fir", 11.0)),
@@ -199,6 +221,24 @@ def test_receipts_by_each_method(spark, tmp_path, as_if_large):
     ]
 
 
+def test_a_pair_that_is_ruled_out_uses_up_neither_invoice_nor_receipt(spark, tmp_path):
+    journal = [
+        *(receipt("ADVANCE", 1, "In / Fir", 500.0), invoice(5, "Fir", 300.0), receipt("PART", 9, "In / Fir", 120.0)),
+        *(invoice(10, "Ash", 100.0), invoice(11, "Birch", 100.0)),
+        *(receipt("NAMELESS", 12, None, 100.0), receipt("BIRCH", 13, "In / Birch", 100.0)),
+        *(invoice(20, "Elm", 70.0), receipt("STRANGER", 21, "In / Oak", 70.0), receipt("AFTER", 22, None, 70.0)),
+    ]
+    matches = queries.unreferenced_receipt_matching(spark, t.write_folder(tmp_path, journal_lines=journal))
+    assert rows_of(matches, "receipt_entry_id", "invoice_document", "applied_local", "method") == [
+        ("ADVANCE", None, 500, "UNMATCHED"),
+        ("AFTER", "DOC-1-20", 70, "AMOUNT"),
+        ("BIRCH", "DOC-1-11", 100, "CUSTOMER_AND_AMOUNT"),
+        ("NAMELESS", "DOC-1-10", 100, "AMOUNT"),
+        ("PART", "DOC-1-5", 120, "CUSTOMER"),
+        ("STRANGER", None, 70, "UNMATCHED"),
+    ]
+
+
 def test_no_receipt_is_lost_and_no_invoice_overpaid(spark, awkward_dir):
     books = Books(spark, awkward_dir)
     uncited = F.when(F.col("entry_type") == "CREDIT", F.substring_index("description", "ref:", 1))
