@@ -46,17 +46,18 @@ def dormant_codes(
     """The listed codes that on a day had no posting for more than ``after_days``, or none ever.
 
     Such codes are candidates for blocking: nobody watches them, so wrong postings go unnoticed.
+    A posting dated after ``as_of`` shows that a code is in use, and keeps it off the list.
     """
     used = (
-        lines.where(F.col("entry_date") <= F.lit(as_of))
-        .select(stacked(_codes_of_a_line()), "entry_date")
+        lines.select(stacked(_codes_of_a_line()), "entry_date")
         .groupBy("dimension", "code")
         .agg(F.count("*").alias("line_count"), F.max("entry_date").alias("last_posting_date"))
     )
     usage = listed.join(used, ["dimension", "code"], "left").withColumns(
         {"line_count": F.coalesce("line_count", F.lit(0)), "idle_days": F.datediff(F.lit(as_of), "last_posting_date")}
     )
-    return usage.where(F.isnull("idle_days") | (F.col("idle_days") > after_days))
+    is_dormant = F.isnull("idle_days") | (F.col("idle_days") > after_days)
+    return usage.where(is_dormant).withColumn("as_of_date", F.lit(as_of))
 
 
 def _codes_of_a_line() -> list[Mapping[str, Column]]:

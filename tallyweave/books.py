@@ -13,10 +13,11 @@ from tallyweave.sources import folders, raw
 
 @dataclass(frozen=True, eq=False)
 class Books:
-    """Lazy frames over a raw folder, a cleansed folder, or a folder that is both.
+    """Lazy frames over a raw folder, or over a cleansed one.
 
-    Lines and catalogs that a load has stored in the folder are read as they are, which saves the
-    deduplication shuffle. Otherwise they are derived from the raw tables.
+    Lines and catalogs are derived from the raw tables wherever the folder has those, so they reflect
+    every delivered file even if an earlier load wrote into the same folder. To read what a load has
+    stored instead, which saves the deduplication shuffle, name its folder as ``cleansed_dir``.
 
     A report on part of the ledger can say so in ``only_accounts``, a condition on the chart of
     accounts. ``lines`` then holds just the lines on those accounts, which are cheaper to derive.
@@ -25,6 +26,7 @@ class Books:
     spark: SparkSession
     folder: str
     only_accounts: Column | None = None
+    cleansed_dir: str | None = None
 
     def raw(self, table: str) -> DataFrame:
         """A table as it was delivered."""
@@ -39,8 +41,8 @@ class Books:
     def lines(self) -> DataFrame:
         """The cleansed ledger: the newest version of each line, if its date is valid."""
         chosen = None if self.only_accounts is None else self.accounts.where(self.only_accounts)
-        if folders.is_complete(self.spark, store.ledger_path(self.folder)):
-            stored = store.read_ledger(self.spark, self.folder)
+        if cleansed_dir := self._stored_in("journal_lines", store.ledger_path(self.folder)):
+            stored = store.read_ledger(self.spark, cleansed_dir)
             return stored if chosen is None else stored.join(chosen, "account_code", "left_semi")
         return ledger.cleanse(self.journal) if chosen is None else ledger.cleanse_accounts(self.journal, chosen)
 
@@ -80,6 +82,12 @@ class Books:
         return PlannedStar(self.lines, self.accounts, self.entities, self.cost_centers)
 
     def _catalog(self, name: str) -> DataFrame:
-        if folders.is_complete(self.spark, store.dimension_path(self.folder, name)):
-            return store.read_dimension(self.spark, self.folder, name)
+        if cleansed_dir := self._stored_in(name, store.dimension_path(self.folder, name)):
+            return store.read_dimension(self.spark, cleansed_dir, name)
         return catalogs.cleanse_catalog(raw.read_catalog(self.spark, self.folder, name))
+
+    def _stored_in(self, table: str, stored_path: str) -> str | None:
+        """The cleansed folder to read a table from: the one named, or this one if it has only the stored form."""
+        if self.cleansed_dir or raw.has_table(self.spark, self.folder, table):
+            return self.cleansed_dir
+        return self.folder if folders.exists(self.spark, stored_path) else None

@@ -20,6 +20,11 @@ def table_path(raw_dir: str, table: str, file_format: str = "parquet") -> str:
     return folders.join(raw_dir, f"{table}.{file_format}")
 
 
+def has_table(spark: SparkSession, raw_dir: str, table: str) -> bool:
+    """Whether a folder holds a raw table, as Parquet or as CSV."""
+    return any(folders.exists(spark, table_path(raw_dir, table, suffix)) for suffix in ("parquet", "csv"))
+
+
 def read_table(spark: SparkSession, raw_dir: str, table: str, *, verify: bool = False) -> DataFrame:
     """Read a raw table under its declared schema; with ``verify``, check the file footers first."""
     path = table_path(raw_dir, table)

@@ -45,6 +45,16 @@ def test_reports_read_a_cleansed_folder_without_deduplicating_again(spark, awkwa
     assert all("general_ledger" in name for name in stored.lines.inputFiles())
 
 
+def test_a_file_delivered_after_a_load_reaches_the_reports_unless_they_ask_for_the_load(spark, tmp_path):
+    folder = t.write_folder(tmp_path, journal_lines=t.entry("A", t.BANK, t.SALES, 10.0))
+    silver.load_ledger(spark, folder, folder)
+    t.write_part(folder, "journal_lines", t.entry("B", t.BANK, t.SALES, 90.0), part=1)
+    t.write_part(folder, "cost_centers", [("NEW", "New")], part=1)
+    current, loaded = Books(spark, folder), Books(spark, folder, cleansed_dir=folder)
+    assert (current.lines.count(), current.cost_centers.count()) == (4, len(t.COST_CENTERS) + 1)
+    assert (loaded.lines.count(), loaded.cost_centers.count()) == (2, len(t.COST_CENTERS))
+
+
 def test_books_on_some_accounts_hold_exactly_the_lines_on_those(spark, awkward_dir, tmp_path):
     silver.load_ledger(spark, awkward_dir, str(tmp_path))
     expected = select(awkward_dir, f"SELECT {', '.join(LINE)} FROM classified WHERE subclass = 'CASH'")
