@@ -18,6 +18,9 @@ FINANCING_SUBCLASSES = ("DEBT", "SHARE_CAPITAL")
 
 TRAILING_DAYS = 30
 
+# From this many debited accounts on, an entry is worth a shuffle of its own.
+WIDE_ENTRY = 64
+
 
 def daily_cash_position(lines: DataFrame, accounts: DataFrame, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """Each entity's cash balance on every day of the fiscal years, with its 30-day mean and low.
@@ -90,7 +93,8 @@ def account_flows(lines: DataFrame) -> DataFrame:
 
     Within an entry, each credit is shared among the debits in proportion to their size. Lines
     are never paired: an entry is first summed per account, so it yields only the cells of the
-    account matrix that it adds to, however many lines it has.
+    account matrix that it adds to, however many lines it has. The credits of an entry that debits
+    many accounts are dealt out to many tasks before that.
     """
     postings = lines.where(has_side() & F.isnotnull("account_code") & (F.col("amount_usd") > 0))
     per_account = postings.groupBy("entry_id", "account_code").agg(
@@ -101,7 +105,9 @@ def account_flows(lines: DataFrame) -> DataFrame:
         F.collect_list(_leg("to_account", "debited")).alias("targets"),
         F.sum("debited").alias("entry_debits"),
     )
-    cells = entries.select(F.inline("sources"), "targets", "entry_debits").select("*", F.inline("targets"))
+    legs, is_wide = entries.select(F.inline("sources"), "targets", "entry_debits"), F.size("targets") > WIDE_ENTRY
+    spread = legs.where(is_wide).hint("rebalance", "from_account").unionByName(legs.where(~is_wide))
+    cells = spread.select("*", F.inline("targets"))
     return cells.groupBy("from_account", "to_account").agg(
         F.sum(F.col("credited") * (F.col("debited") / F.col("entry_debits"))).alias("flow_usd"),
         F.count("*").alias("entry_count"),

@@ -1,24 +1,38 @@
 """Statements and subledger reports, each run on a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweave.accounting import balances, cash, consolidation, currency, income, subledgers, working_capital
+from tallyweave.accounting import (
+    balances,
+    budget,
+    cash,
+    consolidation,
+    currency,
+    income,
+    ownership,
+    subledgers,
+    working_capital,
+)
 from tallyweave.books import Books
 from tallyweave.functions.bookkeeping import in_class, in_subclass, on_income_statement
+from tallyweave.functions.dates import REPORTING_DATE, REPORTING_YEARS, FiscalYears
 from tallyweave.plans import analyses
 from tallyweave.silver.accounts import account_history
+from tallyweave.silver.catalogs import cleanse_catalog
 from tallyweave.sources.scratch import scratch_folder
 
 
-def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def trial_balance(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """The monthly trial balance per entity and account, carried through quiet months."""
-    return balances.trial_balance(Books(spark, data_dir).lines)
+    return balances.trial_balance(Books(spark, data_dir).lines, years)
 
 
-def balance_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_sheet(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """The group's balance sheet by account at each fiscal year end."""
     books = Books(spark, data_dir)
-    return balances.balance_sheet(books.lines, books.accounts)
+    return balances.balance_sheet(books.lines, books.accounts, years)
 
 
 def account_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,57 +40,75 @@ def account_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.running_balances(Books(spark, data_dir).lines)
 
 
-def account_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_hierarchy_rollup(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """Postings rolled up the dotted account codes, for drill-down."""
     books = Books(spark, data_dir)
-    return balances.hierarchy_rollup(books.lines, books.accounts)
+    return balances.hierarchy_rollup(books.lines, books.accounts, years)
 
 
-def pnl_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def pnl_cube(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """The income statement for every combination of fiscal year, entity and cost center."""
     books = Books(spark, data_dir, only_accounts=on_income_statement())
-    return income.income_cube(books.lines, books.accounts)
+    return income.income_cube(books.lines, books.accounts, years)
 
 
-def pnl_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def pnl_period_comparison(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """Monthly results per entity against the year to date, the trailing year and a year earlier."""
     books = Books(spark, data_dir, only_accounts=on_income_statement())
-    return income.period_comparison(books.lines, books.accounts)
+    return income.period_comparison(books.lines, books.accounts, years)
 
 
-def pnl_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def pnl_restatement(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """Each month's result at its close, and after late postings and corrections."""
     books = Books(spark, data_dir)
-    return income.restatement(books.journal, books.accounts)
+    return income.restatement(books.journal, books.accounts, years)
 
 
-def pnl_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def pnl_point_in_time(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """The yearly income statement with accounts classified as they were on the posting date."""
     books = Books(spark, data_dir)
-    return income.income_as_classified(books.lines, account_history(books.accounts, books.account_changes))
+    return income.income_as_classified(books.lines, account_history(books.accounts, books.account_changes), years)
 
 
-def top_expense_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_expense_lines(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """Each cost center's ten largest expense lines per fiscal year."""
     books = Books(spark, data_dir, only_accounts=in_class("EXPENSE"))
-    return income.top_expense_lines(books.lines, books.accounts)
+    return income.top_expense_lines(books.lines, books.accounts, years)
 
 
-def year_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_end_close(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """The entries that close income accounts into retained earnings, verified and stored in scratch."""
-    return analyses.close_years(spark, data_dir, scratch_folder(spark, "closing")).rows
+    return analyses.close_years(spark, data_dir, scratch_folder(spark, "closing"), years).rows
+
+
+def closed_period_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that carry late postings and corrections into the open month, verified and stored in scratch."""
+    return analyses.adjust_closed_months(spark, data_dir, scratch_folder(spark, "adjustments")).rows
+
+
+def budget_variance(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
+    """Each cost center's monthly expense against its latest budget, with the spending that nobody planned."""
+    books = Books(spark, data_dir, only_accounts=in_class("EXPENSE"))
+    return budget.budget_variance(books.lines, budget.budget_items(books.raw("budget_lines")), books.accounts, years)
+
+
+def net_income_attribution(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
+    """Each entity's yearly net income from before it joined the group, for its outside owners and for the group."""
+    books = Books(spark, data_dir, only_accounts=on_income_statement())
+    stakes = cleanse_catalog(books.raw("entity_ownership"))
+    return ownership.attributed_income(books.lines, books.accounts, stakes, years)
 
 
-def daily_cash_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_cash_position(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """Every entity's cash balance for every day, with its 30-day average and low."""
     books = Books(spark, data_dir, only_accounts=in_subclass("CASH"))
-    return cash.daily_cash_position(books.lines, books.accounts)
+    return cash.daily_cash_position(books.lines, books.accounts, years)
 
 
-def cash_flow_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+def cash_flow_statement(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """Each quarter's change in cash, explained by the other side of cash entries."""
     books = Books(spark, data_dir)
-    return cash.cash_flow_statement(books.lines, books.accounts)
+    return cash.cash_flow_statement(books.lines, books.accounts, years)
 
 
 def account_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +116,10 @@ def account_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cash.account_flows(Books(spark, data_dir).lines)
 
 
-def consolidated_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+def consolidated_statements(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """Group statements with currency translation, eliminations and a translation reserve."""
     books = Books(spark, data_dir)
-    return consolidation.consolidated_statements(books.lines, books.accounts, books.entities, books.rates)
+    return consolidation.consolidated_statements(books.lines, books.accounts, books.entities, books.rates, years)
 
 
 def fx_convert_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,22 +134,22 @@ def fx_convert_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return currency.convert_at_last_rate(books.lines, books.rates)
 
 
-def fx_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_revaluation(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """Foreign-currency monetary balances at each year end, with the unrealized gain or loss."""
     books = Books(spark, data_dir, only_accounts=in_subclass(*currency.MONETARY_SUBCLASSES))
-    return currency.revaluation(books.lines, books.accounts, books.rates)
+    return currency.revaluation(books.lines, books.accounts, books.rates, years)
 
 
-def revenue_constant_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_constant_currency(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """Monthly revenue at the prior year's rates, to tell growth from currency effects."""
     books = Books(spark, data_dir, only_accounts=in_class("REVENUE"))
-    return currency.constant_currency_revenue(books.lines, books.accounts, books.rates)
+    return currency.constant_currency_revenue(books.lines, books.accounts, books.rates, years)
 
 
-def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+def receivables_aging(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The receivables that are open at the reporting date, with their age."""
     books = Books(spark, data_dir, only_accounts=in_subclass("RECEIVABLES"))
-    return subledgers.receivables_aging(books.lines, books.accounts)
+    return subledgers.receivables_aging(books.lines, books.accounts, as_of)
 
 
 def payables_fifo_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +164,7 @@ def intercompany_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return subledgers.intercompany_reconciliation(books.lines, books.accounts)
 
 
-def working_capital_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def working_capital_days(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """Each entity's receivables, inventory and payables in days of trade, quarter by quarter."""
     books = Books(spark, data_dir)
-    return working_capital.working_capital_days(books.lines, books.accounts)
+    return working_capital.working_capital_days(books.lines, books.accounts, years)

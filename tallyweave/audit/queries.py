@@ -1,10 +1,13 @@
 """Audits and data-quality reports, each run on a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.audit import amounts, balance, deliveries, documents, entries, master_data, profiles, rules
 from tallyweave.books import Books
 from tallyweave.functions.bookkeeping import COST_CLASSES, in_class
+from tallyweave.functions.dates import REPORTING_DATE, REPORTING_YEARS, FiscalYears
 from tallyweave.plans import analyses
 from tallyweave.sources.scratch import scratch_folder
 
@@ -39,18 +42,18 @@ def audit_period_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance.period_balance(Books(spark, data_dir).lines)
 
 
-def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_orphan_keys(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """The ledger values that no dimension lists."""
     books = Books(spark, data_dir)
     listed = master_data.listed_codes(books.accounts, books.entities, books.cost_centers)
-    return master_data.orphan_keys(books.lines, listed)
+    return master_data.orphan_keys(books.lines, listed, years)
 
 
-def dq_dormant_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_dormant_codes(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The accounts, entities and cost centers that have long had no posting, or never had one."""
     books = Books(spark, data_dir)
     listed = master_data.listed_codes(books.accounts, books.entities, books.cost_centers)
-    return master_data.dormant_codes(books.lines, listed)
+    return master_data.dormant_codes(books.lines, listed, as_of)
 
 
 def dq_line_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +72,10 @@ def audit_correction_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.correction_trail(Books(spark, data_dir).journal)
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """Every raw row accounted for on its way to the reports."""
     books = Books(spark, data_dir)
-    return deliveries.layer_reconciliation(books.journal, books.accounts)
+    return deliveries.layer_reconciliation(books.journal, books.accounts, years)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +114,9 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return amounts.amount_outliers(Books(spark, data_dir).lines)
 
 
-def audit_monetary_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_monetary_sample(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """A repeatable sample of 100 monetary units per fiscal year."""
-    return amounts.monetary_unit_sample(Books(spark, data_dir).lines)
+    return amounts.monetary_unit_sample(Books(spark, data_dir).lines, years)
 
 
 def document_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:

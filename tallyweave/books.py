@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyweave.bronze.posting import PostingRules
+from tallyweave.functions.dates import REPORTING_YEARS, FiscalYears
 from tallyweave.gold.star import PlannedStar, Star
 from tallyweave.silver import catalogs, ledger, store
 from tallyweave.sources import folders, raw
@@ -27,6 +28,7 @@ class Books:
     folder: str
     only_accounts: Column | None = None
     cleansed_dir: str | None = None
+    years: FiscalYears = REPORTING_YEARS
 
     def raw(self, table: str) -> DataFrame:
         """A table as it was delivered."""
@@ -35,7 +37,7 @@ class Books:
     @cached_property
     def journal(self) -> DataFrame:
         """Every delivered version of every line, untouched; an error if a column is missing or retyped."""
-        return raw.read_journal(self.spark, self.folder)
+        return raw.read_journal(self.spark, self.folder, exact_types=False)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -78,8 +80,8 @@ class Books:
 
     @cached_property
     def star(self) -> Star:
-        """The star schema as plans over these tables; nothing is stored."""
-        return PlannedStar(self.lines, self.accounts, self.entities, self.cost_centers)
+        """The star schema as plans over these tables, with a calendar of the ``years``; nothing is stored."""
+        return PlannedStar(self.lines, self.accounts, self.entities, self.cost_centers, self.years)
 
     def _catalog(self, name: str) -> DataFrame:
         if cleansed_dir := self._stored_in(name, store.dimension_path(self.folder, name)):

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -13,33 +13,32 @@ from tallyweave.functions.money import to_cents, total
 from tallyweave.functions.text import is_blank
 from tallyweave.operators.reshape import listed, padded, stacked
 from tallyweave.sources.schemas import LEDGER, LEDGER_COLUMNS, REQUIRED_COLUMNS
+from tallyweave.sources.scratch import materialize_observing
 
 _TEXT_COLUMNS = tuple(field.name for field in LEDGER if isinstance(field.dataType, StringType))
 
 
 def integrity_summary(ledger: DataFrame) -> DataFrame:
     """One row with the verdict on total balance, balance per entry and null cells, in one pass."""
-    nulls = reduce(add, (F.isnull(name).cast("int") for name in LEDGER_COLUMNS))
-    entries = (
-        ledger.select("entry_id", "entry_type", to_cents(F.col("amount_usd")).alias("amount_usd"), nulls.alias("nulls"))
-        .groupBy("entry_id")
-        .agg(*side_totals(), F.sum("nulls").alias("nulls"))
-    )
-    summary = entries.agg(
-        total("debit_usd").alias("total_debit_usd"),
-        total("credit_usd").alias("total_credit_usd"),
-        total(side_difference()).alias("difference_usd"),
-        F.count("entry_id").alias("entry_count"),
-        F.count_if(exceeds(side_difference(), POSTING_TOLERANCE)).alias("unbalanced_entries"),
-        F.coalesce(F.sum("nulls"), F.lit(0)).alias("null_values"),
-    )
-    flawless = (F.col("difference_usd") == 0) & (F.col("unbalanced_entries") == 0) & (F.col("null_values") == 0)
-    return summary.withColumn("passed", flawless)
+    return _entries(ledger).agg(*_summary_columns())
+
+
+def audited_volumes(posted: DataFrame) -> DataFrame:
+    """Lines and volume per entity of entries that have one entity each; an error unless they pass the audit.
+
+    The audit is observed on the way to the volumes, so the lines are built once for both.
+    """
+    audit = Observation()
+    entities = _entries(posted).observe(audit, *_summary_columns()).groupBy("entity_id")
+    summed = entities.agg(F.sum("line_count").alias("line_count"), total("volume_usd").alias("volume_usd"))
+    volumes, stored = materialize_observing(summed, entities=F.count("*"))
+    if stored["entities"]:
+        require_integrity(Row(**audit.get))
+    return volumes
 
 
-def require_integrity(summary: DataFrame) -> None:
-    """Raise unless an :func:`integrity_summary` passed."""
-    verdict = summary.first()
+def require_integrity(verdict: Row) -> None:
+    """Raise unless the row of an :func:`integrity_summary` passed."""
     if not verdict.passed:
         raise AuditError(
             f"the raw ledger failed its audit: debits and credits differ by {verdict.difference_usd} USD, "
@@ -93,3 +92,29 @@ def control_figures(ledger: DataFrame) -> DataFrame:
         )
     )
     return figures.withColumn("char_count", F.when(F.col("column_name").isin(*_TEXT_COLUMNS), F.col("char_count")))
+
+
+def _entries(ledger: DataFrame) -> DataFrame:
+    nulls = reduce(add, (F.isnull(name).cast("int") for name in LEDGER_COLUMNS))
+    lines = ledger.withColumns({"amount_usd": to_cents(F.col("amount_usd")), "nulls": nulls})
+    return lines.groupBy("entry_id").agg(
+        *side_totals(),
+        F.sum("nulls").alias("nulls"),
+        F.min("entity_id").alias("entity_id"),
+        F.count("*").alias("line_count"),
+        total("amount_usd").alias("volume_usd"),
+    )
+
+
+def _summary_columns() -> list[Column]:
+    difference, unbalanced = total(side_difference()), F.count_if(exceeds(side_difference(), POSTING_TOLERANCE))
+    nulls = F.coalesce(F.sum("nulls"), F.lit(0))
+    return [
+        total("debit_usd").alias("total_debit_usd"),
+        total("credit_usd").alias("total_credit_usd"),
+        difference.alias("difference_usd"),
+        F.count("entry_id").alias("entry_count"),
+        unbalanced.alias("unbalanced_entries"),
+        nulls.alias("null_values"),
+        ((difference == 0) & (unbalanced == 0) & (nulls == 0)).alias("passed"),
+    ]

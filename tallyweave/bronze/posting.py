@@ -13,8 +13,8 @@ from tallyweave.functions.money import RATE, from_usd, to_cents, to_usd
 from tallyweave.functions.text import trimmed, zero_padded
 from tallyweave.operators.ordered import number_rows
 from tallyweave.operators.reshape import labels_where
+from tallyweave.operators.skew import fits_broadcast
 from tallyweave.sources.schemas import JOURNAL, TABLES
-from tallyweave.sources.scratch import materialize
 
 EVENT_COLUMNS = tuple(TABLES["business_events"].names)
 
@@ -35,10 +35,7 @@ class PostingRules:
 
     @cached_property
     def bookings(self) -> DataFrame:
-        """Each ``template`` with the account of either side; null where that is unlisted or incomplete.
-
-        It is stored, so that the planner knows its true size and all steps of a job see the same rules.
-        """
+        """Each ``template`` with the account of either side; null where that is unlisted or incomplete."""
         usable_accounts = self.accounts.dropna(subset=list(_ACCOUNT_COLUMNS))
         bookings = self.templates
         for index, side in enumerate(_SIDES):
@@ -52,7 +49,8 @@ class PostingRules:
             "amount_range_usd",
             *(f"{side}_account" for side in _SIDES),
         )
-        return materialize(bookings)
+        # The planner takes a join to be as large as the product of its sides, but this has one row per template.
+        return F.broadcast(bookings) if fits_broadcast(self.templates) and fits_broadcast(self.accounts) else bookings
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -73,22 +71,22 @@ def screen_events(events: DataFrame, rules: PostingRules) -> DataFrame:
         .join(rates, ["event_date", "currency_code"], "left")
         .withColumn("amount_local", from_usd(F.col("agreed_usd"), F.col("exact_rate")))
         .withColumn("posted_usd", to_usd(F.col("amount_local"), F.col("exact_rate")))
-        .drop("agreed_usd", "exact_rate")
+        .drop("exact_rate")
     )
 
 
 def event_problems(screened: DataFrame) -> DataFrame:
     """One row per event and problem. An unusual amount is a warning; all others block posting."""
     amount, usual = F.col("amount_usd"), F.col("amount_range_usd")
-    problems = {**_blocking_problems(), _WARNING: (amount < usual["min_usd"]) | (amount > usual["max_usd"])}
+    is_unusual = ~F.isnan(amount) & ((amount < usual["min_usd"]) | (amount > usual["max_usd"]))
+    problems = {**_blocking_problems(), _WARNING: is_unusual}
     found = screened.select("event_id", F.explode(labels_where(problems)).alias("problem")).distinct()
     return found.withColumn("blocks_posting", F.col("problem") != _WARNING)
 
 
 def unpostable_events(screened: DataFrame) -> DataFrame:
-    """Each event that can't be posted once, as delivered, with its ``reasons``."""
-    reasons = labels_where(_blocking_problems()).alias("reasons")
-    return distinct_events(screened.where(_is_blocked()).select(*EVENT_COLUMNS, reasons))
+    """Of distinct events, those that can't be posted, as delivered and with their ``reasons``."""
+    return screened.where(_is_blocked()).select(*EVENT_COLUMNS, labels_where(_blocking_problems()).alias("reasons"))
 
 
 def post_by_id(screened: DataFrame) -> DataFrame:
@@ -96,28 +94,14 @@ def post_by_id(screened: DataFrame) -> DataFrame:
     return _entry_lines(screened.where(~_is_blocked()), "event_id")
 
 
-def post_in_order(screened: DataFrame, rules: PostingRules) -> DataFrame:
-    """The raw journal for the postable events, each once, numbered from 1 without gaps in order of time.
-
-    The texts that come from the template are most of a line, so they are joined only after the sort.
-    """
-    narrow = screened.select(
-        "event_id",
-        "event_ts",
-        "event_date",
-        "received_at",
-        "entity",
-        "template",
-        "document_no",
-        "currency_code",
-        "rate_to_usd",
-        "amount_local",
-        "posted_usd",
-        _is_blocked().alias("is_blocked"),
-    )
-    postable = distinct_events(narrow).where(~F.col("is_blocked"))
-    numbered = number_rows(postable, ["event_ts", "event_id"], "entry_number")
-    lines = _entry_lines(numbered.join(rules.bookings, "template"), "entry_number")
+def in_posting_order(screened: DataFrame) -> DataFrame:
+    """Store distinct events, each with an ``entry_number``. The postable ones come first, in order of time."""
+    return number_rows(screened, [_is_blocked(), "event_ts", "event_id"], "entry_number")
+
+
+def post_in_order(numbered: DataFrame) -> DataFrame:
+    """The raw journal for the postable events of :func:`in_posting_order`, numbered from 1 without gaps."""
+    lines = _entry_lines(numbered.where(~_is_blocked()), "entry_number")
     raw_types = {name: JOURNAL[name].dataType for name in ("entry_date", "amount_local", "amount_usd")}
     return lines.withColumns({name: F.col(name).cast(raw_type) for name, raw_type in raw_types.items()})
 
@@ -157,7 +141,7 @@ def _blocking_problems() -> dict[str, Column]:
     # An amount that is not a number, or too large to book, is as good as absent.
     unusable_amount = F.isnotnull("rate_to_usd") & missing("posted_usd")
     return {
-        "MISSING_VALUE": missing("event_ts", "amount_usd", "document_no") | unusable_amount,
+        "MISSING_VALUE": missing("event_ts", "agreed_usd", "document_no") | unusable_amount,
         "UNKNOWN_ENTITY": missing("entity"),
         "UNKNOWN_TEMPLATE": missing("template"),
         "BAD_ACCOUNT": ~missing("template") & missing(*(f"{side}_account" for side in _SIDES)),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.books import Books
 from tallyweave.bronze import activity, drops, integrity, posting
+from tallyweave.sources import raw
 
 
 def event_posting_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,4 +31,4 @@ def audit_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the header of each CSV drop departs from the declared ledger schema."""
-    return drops.schema_drift(Books(spark, data_dir).raw("journal_csv"))
+    return drops.schema_drift(raw.read_csv_records(spark, data_dir))

@@ -10,9 +10,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.books import Books
-from tallyweave.errors import LedgerError
+from tallyweave.errors import ConfigurationError, LedgerError
 from tallyweave.functions.dates import FiscalYears
-from tallyweave.gold.warehouse import open_star
 from tallyweave.named_queries import named_queries
 from tallyweave.outcome import Outcome
 from tallyweave.plans import accounts, analyses, bronze, gold, medallion, silver
@@ -24,19 +23,25 @@ from tallyweave.streaming.feeds import Pace
 ROWS_SHOWN = 100
 
 
-def export_dashboard(spark: SparkSession, warehouse_dir: str, export_dir: str) -> Outcome:
-    """Export the dashboard's data sets from the stored warehouse as JSON."""
-    return gold.export_dashboard(spark, open_star(spark, warehouse_dir), export_dir)
+def upsert_fact(spark: SparkSession, data_dir: str, output_dir: str, schema_prefix: str = "") -> Outcome:
+    """Bring a warehouse's fact, or one stored on its own, up to date, rewriting only the months that changed."""
+    return gold.upsert_fact(Books(spark, data_dir).lines, output_dir, schema_prefix)
 
 
-def upsert_fact(spark: SparkSession, data_dir: str, output_dir: str) -> Outcome:
-    """Bring a stored ledger fact up to date, rewriting only the months that changed."""
-    return gold.upsert_fact(Books(spark, data_dir).lines, output_dir)
-
-
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> Outcome:
+def run_query(
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    output: str | None = None,
+    years: FiscalYears | None = None,
+    as_of: date | None = None,
+) -> Outcome:
     """Run a named query on a data folder and show its first rows, or store all of them as new Parquet."""
-    rows = named_queries()[name](spark, data_dir)
+    query = named_queries()[name]
+    options = {option: value for option, value in {"years": years, "as_of": as_of}.items() if value}
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise ConfigurationError(f"{name} doesn't depend on {' or '.join(sorted(unknown))}")
+    rows = query(spark, data_dir, **options)
     if output:
         rows.write.parquet(output)
         rows = files.read_parquet(spark, output, rows.schema)
@@ -54,15 +59,18 @@ COMMANDS: dict[str, Callable[..., Outcome | DataFrame]] = {
     "load-catalogs": silver.load_catalogs,
     "reload": silver.reload_months,
     "merge": silver.merge_arrivals,
+    "compact": silver.compact_history,
     "publish": silver.publish_ledger,
+    "migrate": silver.migrate_published,
     "upsert-accounts": accounts.upsert_accounts,
     "account-history": accounts.store_account_history,
     "build": gold.build_warehouse,
     "test": gold.check_warehouse,
     "report": gold.report_results,
-    "dashboard": export_dashboard,
+    "dashboard": gold.export_dashboard_with_status,
     "upsert-fact": upsert_fact,
     "close": analyses.close_years,
+    "adjust": analyses.adjust_closed_months,
     "sketch-documents": analyses.sketch_documents,
     "train-coding": analyses.train_coding_model,
     "forecast": analyses.forecast_revenue,
@@ -103,9 +111,13 @@ ARGUMENTS = {
     "year": {"type": int},
     "last_month": {"type": int, "choices": range(1, 13)},
     "known_before": {"type": date.fromisoformat, "help": "use only rows ingested before this UTC day"},
+    "as_of": {"type": date.fromisoformat, "help": "the reporting date"},
+    "horizon": {"type": date.fromisoformat, "help": "every state from this UTC day on stays reproducible"},
     "first_held_out_day": {"type": date.fromisoformat},
     "strict": {"action": "store_true", "help": "write nothing if any entry is unbalanced"},
     "with_totals": {"action": "store_true", "help": "also store the sums that the reports need"},
+    "repoint": {"action": "store_true", "help": "take over table names that point to other folders"},
+    "table_format": {"help": "parquet, orc, or another format that the session has a data source for"},
     "restart": {"action": "store_true", "help": "start over instead of resuming"},
     "pace": {
         "type": lambda interval: Pace(every=interval),

@@ -16,6 +16,7 @@ from tallyweave.functions.dates import period_label, period_number
 from tallyweave.functions.money import percentage, total
 from tallyweave.gold.star import Star
 from tallyweave.gold.tables import ACCOUNTS, CALENDAR, COST_CENTERS, ENTITIES
+from tallyweave.operators.reshape import sorted_report
 
 _KEY_OF = {CALENDAR: "date_key", ENTITIES: "entity_key", COST_CENTERS: "cost_center_key"}
 
@@ -24,7 +25,7 @@ def income_statement(star: Star, *, with_line_count: bool = False) -> DataFrame:
     """Revenue, cost of sales, gross profit, operating expense and net income per fiscal year."""
     extra = ["line_count"] if with_line_count else []
     years = _results_by(star, CALENDAR, ["fiscal_year"], income_only=True)
-    return years.select("fiscal_year", *extra, *income_statement_columns()).orderBy("fiscal_year")
+    return sorted_report(years.select("fiscal_year", *extra, *income_statement_columns()), "fiscal_year")
 
 
 def gross_margin(star: Star) -> DataFrame:
@@ -37,7 +38,7 @@ def monthly_trend(star: Star) -> DataFrame:
     """Revenue and operating expense for each month with postings, in order of time."""
     year_month = period_label(period_number(F.col("year"), F.col("month"))).alias("year_month")
     months = _results_by(star, CALENDAR, ["year", "month"], income_only=True)
-    return months.select("year", "month", year_month, "revenue_usd", "opex_usd").orderBy("year", "month")
+    return sorted_report(months.select("year", "month", year_month, "revenue_usd", "opex_usd"), "year", "month")
 
 
 def entity_performance(star: Star) -> DataFrame:
@@ -45,7 +46,7 @@ def entity_performance(star: Star) -> DataFrame:
     entity = ("entity_id", "entity_name", "functional_currency")
     margin = percentage(net_income(), F.col("revenue_usd"), 2).alias("operating_margin_pct")
     results = _results_by(star, ENTITIES, entity).select(*entity, "line_count", "revenue_usd", "opex_usd", margin)
-    return results.orderBy(F.desc("revenue_usd"), *entity)
+    return sorted_report(results, F.desc("revenue_usd"), *entity)
 
 
 def entity_country(star: Star) -> DataFrame:
@@ -53,13 +54,13 @@ def entity_country(star: Star) -> DataFrame:
     entity = ("entity_name", "country", "functional_currency")
     label = F.concat(F.substring_index("entity_name", " ", 1), F.lit(" ("), "country", F.lit(")")).alias("chart_label")
     results = _results_by(star, ENTITIES, entity).select(*entity, "line_count", "revenue_usd", "opex_usd", label)
-    return results.orderBy(F.desc("revenue_usd"), *entity)
+    return sorted_report(results, F.desc("revenue_usd"), *entity)
 
 
 def cost_center_expense(star: Star) -> DataFrame:
     """Operating expense by cost center name, largest first. Centers with other postings show 0."""
     results = _results_by(star, COST_CENTERS, ["cost_center_name"]).select("cost_center_name", "opex_usd")
-    return results.orderBy(F.desc("opex_usd"), "cost_center_name")
+    return sorted_report(results, F.desc("opex_usd"), "cost_center_name")
 
 
 def headline_figures(star: Star) -> DataFrame:

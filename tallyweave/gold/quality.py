@@ -1,7 +1,7 @@
 """The warehouse's tests. Each counts its failures, so one failing never hides another."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyweave.errors import AuditError
 from tallyweave.functions.bookkeeping import PUBLISHING_TOLERANCE, exceeds, net
-from tallyweave.functions.money import total
-from tallyweave.operators.reshape import labels_where, stacked
+from tallyweave.functions.money import MONEY, total
+from tallyweave.operators.reshape import listed, padded, stacked
+
+_NAMES = ("table_name", "column_name", "test_name")
 
 
 @dataclass(frozen=True)
@@ -44,17 +46,11 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Mapping[str, TableChecks
 
     Failures are repeated values for ``unique``, rows for ``not_null``, and 1 or 0 for ``balanced``.
     """
-    results = []
-    for name, wanted in checks.items():
-        table = tables[name]
-        row_level = {
-            **{(column, "not_null"): F.count_if(F.isnull(column)) for column in wanted.not_null},
-            **{(column, "balanced"): exceeds(total(net(column)), PUBLISHING_TOLERANCE) for column in wanted.balanced},
-        }
-        if row_level:
-            results.append(_outcomes(table, name, row_level))
-        results += [_outcomes(repeated_values(table, c), name, {(c, "unique"): F.count("*")}) for c in wanted.unique]
-    return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("failures") == 0)
+    tests = _tests(checks)
+    found = _failures(tables, tests)
+    counted = padded(found, listed(found.sparkSession, "test", range(len(tests)))).groupBy("test")
+    failures = counted.agg(F.coalesce(F.sum("failures"), F.lit(0)).alias("failures"))
+    return failures.select(*_names(tests), "failures", (F.col("failures") == 0).alias("passed"))
 
 
 def failure_details(tables: Mapping[str, DataFrame], checks: Mapping[str, TableChecks] = WAREHOUSE_CHECKS) -> DataFrame:
@@ -62,18 +58,22 @@ def failure_details(tables: Mapping[str, DataFrame], checks: Mapping[str, TableC
 
     The ``finding`` is the repeated value, the first column of the row with a null, or the imbalance.
     """
-    details = []
-    for name, wanted in checks.items():
-        table = tables[name]
-        for column in wanted.unique:
-            details.append(_findings(repeated_values(table, column), name, F.lit(column), "unique", column))
-        if wanted.not_null:
-            null_columns = F.explode(labels_where({column: F.isnull(column) for column in wanted.not_null}))
-            details.append(_findings(table, name, null_columns, "not_null", table.columns[0]))
-        for column in wanted.balanced:
-            imbalance = table.agg(total(net(column)).alias(column)).where(exceeds(column, PUBLISHING_TOLERANCE))
-            details.append(_findings(imbalance, name, F.lit(column), "balanced", column))
-    return reduce(DataFrame.unionByName, details)
+    tests = _tests(checks)
+    findings = F.explode(F.array_repeat("finding", F.col("failures").cast("int")))
+    return _failures(tables, tests).select(*_names(tests), findings.alias("finding"))
+
+
+def status_banner(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row with the tests run, passed and failed, whether the ledger is balanced, and its currencies."""
+    currencies = tables["fct_ledger"].select("currency_code").where(F.col("currency_code") != "").distinct()
+    label = F.format_string("%s.%s:%s", *_NAMES)
+    return padded(run_checks(tables), currencies).agg(
+        F.count("passed").cast("int").alias("tests_run"),
+        F.count_if("passed").cast("int").alias("tests_passed"),
+        F.sort_array(F.collect_list(F.when(~F.col("passed"), label))).alias("failed_tests"),
+        F.bool_and(F.when(F.col("test_name") == "balanced", F.col("passed"))).alias("balanced"),
+        F.sort_array(F.collect_list("currency_code")).alias("currencies"),
+    )
 
 
 def repeated_values(table: DataFrame, column: str) -> DataFrame:
@@ -92,25 +92,45 @@ def require_passed(results: DataFrame) -> None:
         raise AuditError(f"warehouse tests failed: {', '.join(sorted(failed))}")
 
 
-def _outcomes(rows: DataFrame, table_name: str, failures: Mapping[tuple[str, str], Column]) -> DataFrame:
-    counted = rows.agg(F.array(*(count.cast("long") for count in failures.values())).alias("counts"))
-    return counted.select(
-        stacked(
-            {
-                "table_name": F.lit(table_name),
-                "column_name": F.lit(column),
-                "test_name": F.lit(test),
-                "failures": F.col("counts")[index],
-            }
-            for index, (column, test) in enumerate(failures)
-        )
-    )
+def _tests(checks: Mapping[str, TableChecks]) -> list[tuple[str, str, str]]:
+    """Each test's table, column and kind. Its position is its number."""
+    return [
+        (table, column, kind)
+        for table, wanted in checks.items()
+        for kind, columns in asdict(wanted).items()
+        for column in columns
+    ]
+
 
+def _names(tests: list[tuple[str, str, str]]) -> list[Column]:
+    return [F.get(F.lit(list(values)), "test").alias(name) for name, values in zip(_NAMES, zip(*tests))]
 
-def _findings(rows: DataFrame, table_name: str, column_name: Column, test: str, finding: str) -> DataFrame:
-    return rows.select(
-        F.lit(table_name).alias("table_name"),
-        column_name.alias("column_name"),
-        F.lit(test).alias("test_name"),
-        F.col(finding).cast("string").alias("finding"),
+
+def _failures(tables: Mapping[str, DataFrame], tests: list[tuple[str, str, str]]) -> DataFrame:
+    """Each ``test`` with every ``finding`` on which it fails, and the ``failures`` that this counts for.
+
+    Each table is read once, with every row giving evidence to the tests that it concerns. All are then summed together.
+    """
+
+    def evidence(number: int, table: str, column: str, kind: str) -> dict[str, Column]:
+        applies, value = {
+            "unique": (F.isnotnull(column), F.col(column)),
+            "not_null": (F.isnull(column), F.col(tables[table].columns[0])),
+            "balanced": (F.lit(True), F.lit(None)),
+        }[kind]
+        amount = net(column) if kind == "balanced" else F.lit(None).cast(MONEY)
+        return {"test": F.when(applies, number), "value": F.when(applies, value.cast("string")), "net": amount}
+
+    scans = [
+        tables[name].select(stacked(evidence(number, *test) for number, test in enumerate(tests) if test[0] == name))
+        for name in dict.fromkeys(table for table, _, _ in tests)
+    ]
+    gathered = reduce(DataFrame.unionByName, scans).where(F.isnotnull("test")).groupBy("test", "value")
+    kind, rows = _names(tests)[-1], F.count("*")
+    failures = (
+        F.when(kind == "unique", (rows > 1).cast("long"))
+        .when(kind == "balanced", exceeds(total("net"), PUBLISHING_TOLERANCE).cast("long"))
+        .otherwise(rows)
     )
+    finding = F.when(kind == "balanced", total("net").cast("string")).otherwise(F.col("value"))
+    return gathered.agg(finding.alias("finding"), failures.alias("failures")).where(F.col("failures") > 0)

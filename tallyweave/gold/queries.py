@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.books import Books
 from tallyweave.functions.bookkeeping import on_income_statement
+from tallyweave.functions.dates import REPORTING_YEARS, FiscalYears
 from tallyweave.gold import marts, quality, tables
 
 
@@ -57,11 +58,11 @@ def gold_cost_center_expense(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.cost_center_expense(Books(spark, data_dir).star)
 
 
-def gold_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_monthly_trend(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """Revenue and operating expense by month."""
-    return marts.monthly_trend(Books(spark, data_dir, only_accounts=on_income_statement()).star)
+    return marts.monthly_trend(Books(spark, data_dir, only_accounts=on_income_statement(), years=years).star)
 
 
-def gold_gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_gross_margin(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """The gross margin of each fiscal year."""
-    return marts.gross_margin(Books(spark, data_dir, only_accounts=on_income_statement()).star)
+    return marts.gross_margin(Books(spark, data_dir, only_accounts=on_income_statement(), years=years).star)

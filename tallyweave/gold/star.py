@@ -72,9 +72,9 @@ class PlannedStar(Star):
 class CondensedStar(Star):
     """Another star whose totals are computed in one scan and stored, for running many reports."""
 
-    def __init__(self, star: Star):
+    def __init__(self, star: Star, keys: Sequence[str] = REPORT_KEYS):
         self._star = star
-        self._totals = materialize(star.totals(*REPORT_KEYS))
+        self._totals = materialize(star.totals(*keys))
 
     def table(self, name: str) -> DataFrame:
         return self._star.table(name)

@@ -1,5 +1,7 @@
 """The stored star. All five tables change together, so readers never see a mix of two builds."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -48,6 +50,16 @@ class StoredStar(Star):
         files.write_parquet(self.totals(*REPORT_KEYS), self._totals_path())
         folders.mark_complete(self.spark, self._totals_path())
 
+    @contextmanager
+    def changing_fact(self) -> Iterator[None]:
+        """Have reports read the fact itself while it changes, and afterwards sum it anew if it had stored totals."""
+        had_totals = folders.exists(self.spark, self._totals_path())
+        if had_totals:
+            files.write_parquet(files.no_rows(self.spark, _TOTALS), self._totals_path())
+        yield
+        if had_totals:
+            self.store_totals()
+
     def _totals_path(self) -> str:
         """Hidden inside the fact's folder, so that totals can't outlive the fact that they sum."""
         return folders.join(self.path(FACT), "_summaries", "totals")
@@ -87,10 +99,17 @@ def open_star(spark: SparkSession, warehouse_dir: str) -> StoredStar:
     return StoredStar(spark, Releases(spark, warehouse_dir).current())
 
 
-def register_star(spark: SparkSession, warehouse_dir: str, schema: str) -> None:
-    """Name the current release's tables in a catalog schema."""
+def register_star(spark: SparkSession, warehouse_dir: str, schema: str, repoint: bool = False) -> None:
+    """Name the current release's tables in a catalog schema. Those of another warehouse move only with ``repoint``."""
     stored = open_star(spark, warehouse_dir)
     metastore.create_schema(spark, schema, folders.join(warehouse_dir, "_schemas", schema))
+    require_names(spark, warehouse_dir, schema, repoint)
     for name, columns in STORED_SCHEMAS.items():
         partition_by = monthly.PARTITION_COLUMNS if name == FACT else ()
-        metastore.register_table(spark, f"{schema}.{name}", stored.path(name), columns, partition_by)
+        metastore.register_table(spark, f"{schema}.{name}", stored.path(name), columns, partition_by, repoint=True)
+
+
+def require_names(spark: SparkSession, warehouse_dir: str, schema: str, repoint: bool = False) -> None:
+    """Raise unless this warehouse may register its tables in a catalog schema."""
+    for name in STORED_SCHEMAS:
+        metastore.require_available(spark, f"{schema}.{name}", warehouse_dir, repoint)

@@ -1,7 +1,8 @@
 """Roots of chains and connected components, in a logarithmic number of passes.
 
-Every pass is stored, so plans stay short and a lost executor repeats one pass at most. Joins are
-salted, because a single node can be the parent or neighbour of a large share of the graph.
+Every pass is stored, so plans stay short and a lost executor repeats one pass at most. Only the
+result is kept afterwards. Joins are salted, because a single node can be the parent or neighbour of a
+large share of the graph.
 """
 
 from functools import reduce
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.skew import salted_join
-from tallyweave.sources.scratch import materialize, materialize_observing
+from tallyweave.sources.scratch import materialize, materialize_observing, result_of
 
 
 def chain_roots(parents: DataFrame) -> DataFrame:
@@ -20,6 +21,20 @@ def chain_roots(parents: DataFrame) -> DataFrame:
     distance that the unfinished nodes have walked. Any unfinished chain has a node within one
     jump of its end, so a pass that finishes nothing has only cycles left.
     """
+    return result_of(parents.sparkSession, lambda: _walk_to_roots(parents))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label each ``node`` of the undirected links (``a``, ``b``) with the lowest of its ``component``.
+
+    Every node hooks onto its lowest lower neighbour, the resulting trees collapse into their
+    roots, and the links left between roots form the next, smaller graph. The number of linked
+    nodes at least halves every two such contractions. Links from a node to itself are ignored.
+    """
+    return result_of(links.sparkSession, lambda: _contract(links))
+
+
+def _walk_to_roots(parents: DataFrame) -> DataFrame:
     walking = materialize(
         parents.select("node", "parent", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"))
     ).withColumn("finished", F.lit(False))
@@ -43,13 +58,7 @@ def chain_roots(parents: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, finished).drop("finished").unionByName(cyclic, allowMissingColumns=True)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Label each ``node`` of the undirected links (``a``, ``b``) with the lowest of its ``component``.
-
-    Every node hooks onto its lowest lower neighbour, the resulting trees collapse into their
-    roots, and the links left between roots form the next, smaller graph. The number of linked
-    nodes at least halves every two such contractions. Links from a node to itself are ignored.
-    """
+def _contract(links: DataFrame) -> DataFrame:
     edges, has_edges = _store_edges(links)
     contractions = []
     while has_edges:

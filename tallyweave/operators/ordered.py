@@ -5,12 +5,12 @@ sampled rows. Each slice is computed on its own, starting from a summary of the
 The sample only decides how the work is shared: any choice of cuts gives the same result.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,17 +138,16 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """Number all rows from 1, without gaps, in an order that has no ties.
 
     Sorts and stores the rows at once, because Spark draws new range boundaries whenever a plan
-    runs. One count per shuffle partition is collected and broadcast again.
+    runs. One count per shuffle partition is collected, and goes back into the plan as a constant.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     position = F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1)
     sliced = materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), name: position}))
 
-    sizes = dict(sorted(sliced.groupBy(_SLICE).count().collect()))
-    starts = list(accumulate(sizes.values(), initial=1))[:-1]
-    offsets = pa.table({_SLICE: pa.array(list(sizes), pa.int32()), "_start": pa.array(starts, pa.int64())})
-    numbered = sliced.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), _SLICE)
-    return numbered.withColumn(name, F.col(name) + F.col("_start")).drop(_SLICE, "_start")
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1))
+    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<long>"), _SLICE)
+    return sliced.withColumn(name, F.col(name) + start).drop(_SLICE)
 
 
 def _folded(

@@ -29,3 +29,14 @@ def listed(spark: SparkSession, name: str, values: Iterable) -> DataFrame:
 def padded(rows: DataFrame, required: DataFrame) -> DataFrame:
     """Add rows that hold group keys only, so that a later aggregation has every required group."""
     return rows.unionByName(required, allowMissingColumns=True)
+
+
+def sorted_report(groups: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort groups whose number a catalog or the calendar bounds. One task needs no sample and no further shuffle."""
+    return groups.coalesce(1).sortWithinPartitions(*order)
+
+
+def unequal_rows(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The distinct rows that two tables don't hold equally often, with the ``surplus`` of the first."""
+    signed = one.withColumn("surplus", F.lit(1)).unionByName(other.withColumn("surplus", F.lit(-1)))
+    return signed.groupBy(*one.columns).agg(F.sum("surplus").alias("surplus")).where(F.col("surplus") != 0)

@@ -4,9 +4,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweave.operators.reshape import listed, padded, sorted_report
 from tallyweave.session import run_together
 from tallyweave.sources import files, folders
 
@@ -27,9 +28,23 @@ def store_reports(folder: str, **reports: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(reports, run_together(spark, *writes)))
 
 
-def table_sizes(tables: Mapping[str, DataFrame], name_column: str = "table_name") -> DataFrame:
-    """The exact number of rows in each table, in order of name."""
-    counts = [
-        table.agg(F.lit(name).alias(name_column), F.count("*").alias("row_count")) for name, table in tables.items()
+def counts_as_row(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
+    """A report of one row, from counts that a job has at hand."""
+    return spark.range(1, numPartitions=1).select(*(F.lit(n).cast("long").alias(name) for name, n in counts.items()))
+
+
+def table_sizes(
+    tables: Mapping[str, DataFrame], name_column: str = "table_name", summed: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The exact number of rows in each table, in order of name.
+
+    Where a summary stands in for a table, ``summed`` names its column of row counts.
+    """
+    weights = {name: F.col(column) for name, column in (summed or {}).items()}
+    rows = [
+        table.select(F.lit(name).alias(name_column), weights.get(name, F.lit(1)).alias("rows"))
+        for name, table in tables.items()
     ]
-    return reduce(DataFrame.unionByName, counts).orderBy(name_column)
+    everything = padded(reduce(DataFrame.unionByName, rows), listed(rows[0].sparkSession, name_column, tables))
+    sizes = everything.groupBy(name_column).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"))
+    return sorted_report(sizes, name_column)

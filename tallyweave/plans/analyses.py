@@ -1,20 +1,20 @@
-"""Jobs that store what they derive from the ledger: closing entries, sketches and models.
+"""Jobs that store what they derive from the ledger: closing and adjusting entries, sketches and models.
 
-Each reads a raw folder, or a cleansed one.
+A ``data_dir`` is a raw folder, or a cleansed one.
 """
 
 from datetime import date
 
 from pyspark.sql import SparkSession
 
-from tallyweave.accounting import closing
+from tallyweave.accounting import adjustments, closing
 from tallyweave.audit import profiles
 from tallyweave.books import Books
 from tallyweave.functions.bookkeeping import COST_CLASSES, in_class, on_income_statement
 from tallyweave.functions.dates import REPORTING_YEARS, FiscalYears
 from tallyweave.models import coding, forecast, peers
 from tallyweave.outcome import Outcome
-from tallyweave.sources import files, folders
+from tallyweave.sources import files, folders, raw
 
 
 def close_years(spark: SparkSession, data_dir: str, output_dir: str, years: FiscalYears = REPORTING_YEARS) -> Outcome:
@@ -24,6 +24,11 @@ def close_years(spark: SparkSession, data_dir: str, output_dir: str, years: Fisc
     return Outcome(closing.store_closing_entries(entries, output_dir))
 
 
+def adjust_closed_months(spark: SparkSession, raw_dir: str, output_dir: str) -> Outcome:
+    """Store adjusting lines for whatever reached a month after its close, verified against the current ledger."""
+    return Outcome(adjustments.store_adjustments(raw.read_journal(spark, raw_dir), output_dir))
+
+
 def sketch_documents(spark: SparkSession, data_dir: str, output_dir: str) -> Outcome:
     """Store a sketch of each account's documents per month, and estimate their number from those."""
     sketches = profiles.document_sketches(Books(spark, data_dir).lines)

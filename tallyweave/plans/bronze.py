@@ -5,11 +5,9 @@ from functools import partial
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.audit.balance import entity_distribution
 from tallyweave.books import Books
 from tallyweave.bronze import drops, imports, integrity, posting
 from tallyweave.errors import ConfigurationError
-from tallyweave.functions.money import to_cents
 from tallyweave.outcome import Outcome, store_reports
 from tallyweave.session import run_together
 from tallyweave.sources import files, folders, raw
@@ -29,19 +27,18 @@ def post_ledger(spark: SparkSession, input_dir: str, raw_dir: str) -> Outcome:
     Parquet and CSV, the catalogs as CSV, and events that can't be posted go to the quarantine.
     """
     _require_apart(spark, input_dir, raw_dir)
-    rules = Books(spark, input_dir).posting_rules
-    screened = posting.screen_events(raw.read_table(spark, input_dir, "business_events", verify=True), rules)
+    events = posting.distinct_events(raw.read_table(spark, input_dir, "business_events", verify=True))
     with scratch_scope(spark):
-        journal = posting.post_in_order(screened, rules)
-        integrity.require_integrity(integrity.integrity_summary(journal))
-        volumes = entity_distribution(journal.withColumn("amount_usd", to_cents(F.col("amount_usd"))))
+        numbered = posting.in_posting_order(posting.screen_events(events, Books(spark, input_dir).posting_rules))
+        journal = posting.post_in_order(numbered)
+        volumes = integrity.audited_volumes(journal)
         quarantine = folders.join(raw_dir, "quarantine", "business_events")
         stored, reports, *_ = run_together(
             spark,
             partial(files.write_parquet, journal, raw.table_path(raw_dir, "journal_lines")),
             partial(store_reports, raw_dir, entity_volumes=volumes),
             partial(files.write_csv, journal.select(*LEDGER_COLUMNS), raw.table_path(raw_dir, "journal_lines", "csv")),
-            partial(files.write_parquet, posting.unpostable_events(screened), quarantine),
+            partial(files.write_parquet, posting.unpostable_events(numbered), quarantine),
             partial(export_catalogs, spark, input_dir, raw_dir),
         )
     return Outcome(stored.select(*LEDGER_COLUMNS), reports)
@@ -78,7 +75,7 @@ def export_catalogs(spark: SparkSession, input_dir: str, raw_dir: str) -> None:
 def audit_raw_ledger(spark: SparkSession, raw_dir: str) -> Outcome:
     """Audit the raw journal, and raise unless it balances in total and per entry and has no nulls."""
     summary = materialize(integrity.integrity_summary(raw.read_journal(spark, raw_dir)))
-    integrity.require_integrity(summary)
+    integrity.require_integrity(summary.first())
     return Outcome(summary, {"integrity": summary})
 
 

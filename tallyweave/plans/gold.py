@@ -10,6 +10,7 @@ from tallyweave.functions.dates import REPORTING_YEARS, FiscalYears, period_of
 from tallyweave.gold import changes, marts, quality, staging, warehouse
 from tallyweave.gold.star import CondensedStar, PlannedStar, Star
 from tallyweave.gold.tables import FACT, ledger_fact
+from tallyweave.operators.reshape import sorted_report
 from tallyweave.outcome import Outcome, store_reports, table_sizes
 from tallyweave.session import run_together
 from tallyweave.silver import store
@@ -27,7 +28,7 @@ DASHBOARD_SETS = {
 
 
 def offer_staging_view(
-    spark: SparkSession, cleansed_dir: str, view: staging.StagingView, schema_prefix: str = ""
+    spark: SparkSession, cleansed_dir: str, view: staging.StagingView, schema_prefix: str = "", repoint: bool = False
 ) -> DataFrame:
     """Register a cleansed table in schema ``silver``, and its staging view in schema ``staging``."""
     if view is staging.LEDGER:
@@ -40,7 +41,7 @@ def offer_staging_view(
     for schema in (silver_schema, staging_schema):
         metastore.create_schema(spark, schema, folders.join(cleansed_dir, "_schemas", schema))
     table = f"{silver_schema}.{view.source}"
-    metastore.register_table(spark, table, path, columns, partition_by)
+    metastore.register_table(spark, table, path, columns, partition_by, repoint=repoint)
     return metastore.create_view(spark, f"{staging_schema}.{view.name}", view.expressions, table)
 
 
@@ -51,13 +52,16 @@ def build_warehouse(
     years: FiscalYears = REPORTING_YEARS,
     schema_prefix: str = "",
     with_totals: bool = False,
+    repoint: bool = False,
 ) -> Outcome:
     """Build the star from the staging views, store it, and register it in schema ``gold``.
 
     Returns the size of each stored table. Until a build finishes, the one before it stays in force.
+    Tables that are registered over other folders stop the build, unless ``repoint`` is set.
     """
-    views = [offer_staging_view(spark, cleansed_dir, view, schema_prefix) for view in staging.VIEWS]
-    register = partial(warehouse.register_star, spark, warehouse_dir, f"{schema_prefix}gold")
+    warehouse.require_names(spark, warehouse_dir, f"{schema_prefix}gold", repoint)
+    views = [offer_staging_view(spark, cleansed_dir, view, schema_prefix, repoint) for view in staging.VIEWS]
+    register = partial(warehouse.register_star, spark, warehouse_dir, f"{schema_prefix}gold", repoint)
     if warehouse.is_built(spark, warehouse_dir):
         # A stopped build can have left the catalog on the older release, which this one overwrites.
         register()
@@ -81,19 +85,19 @@ def check_warehouse(spark: SparkSession, warehouse_dir: str, report_dir: str | N
 
 
 def report_results(spark: SparkSession, warehouse_dir: str, export_dir: str) -> Outcome:
-    """Export the yearly income statement as Parquet, with table sizes and results by entity."""
-    star = warehouse.open_star(spark, warehouse_dir)
-    statement, reports = run_together(
-        spark,
-        partial(files.write_parquet, marts.income_statement(star), folders.join(export_dir, "executive_pnl")),
-        partial(
-            store_reports,
-            export_dir,
-            table_sizes=table_sizes(star.tables()),
-            entity_performance=marts.entity_performance(star),
-        ),
-    )
-    statement = statement.orderBy("fiscal_year")
+    """Export the yearly income statement as Parquet, with table sizes and results by entity.
+
+    One scan of the fact feeds all three.
+    """
+    with scratch_scope(spark):
+        star = CondensedStar(warehouse.open_star(spark, warehouse_dir), ["date_key", "entity_key"])
+        sizes = table_sizes({**star.tables(), FACT: star.totals("date_key")}, summed={FACT: "line_count"})
+        statement, reports = run_together(
+            spark,
+            lambda: files.write_parquet(marts.income_statement(star), folders.join(export_dir, "executive_pnl")),
+            lambda: store_reports(export_dir, table_sizes=sizes, entity_performance=marts.entity_performance(star)),
+        )
+    statement = sorted_report(statement, "fiscal_year")
     return Outcome(statement, {**reports, "executive_pnl": statement})
 
 
@@ -116,27 +120,48 @@ def export_dashboard(spark: SparkSession, star: Star, export_dir: str) -> Outcom
     return Outcome(reports["headline_figures"], reports)
 
 
-def upsert_fact(lines: DataFrame, output_dir: str) -> Outcome:
+def export_dashboard_with_status(spark: SparkSession, warehouse_dir: str, export_dir: str) -> Outcome:
+    """Export the dashboard's data sets and its status banner as JSON, all from one release of the warehouse.
+
+    Returns the banner. Failed tests don't stop the export: showing them is the banner's purpose.
+    """
+    star = warehouse.open_star(spark, warehouse_dir)
+
+    def export_status() -> dict[str, DataFrame]:
+        reports = store_reports(export_dir, status=quality.status_banner(star.tables()))
+        files.write_json(reports["status"], folders.join(export_dir, "dashboard_status"))
+        return reports
+
+    data_sets, reports = run_together(spark, partial(export_dashboard, spark, star, export_dir), export_status)
+    return Outcome(reports["status"], {**data_sets.reports, **reports})
+
+
+def upsert_fact(lines: DataFrame, output_dir: str, schema_prefix: str = "") -> Outcome:
     """Bring a stored fact up to date with the cleansed lines, and return the changes this took.
 
-    The first run stores the fact and reports no changes. Later runs keep their changes in
-    ``fct_ledger_changes`` and rewrite only the months that these touch. Every run compares
+    In a warehouse, that is the current release's fact, with its stored totals and its registered table.
+    In any other folder, the first run stores the fact and reports no changes. Changes are kept in
+    ``fct_ledger_changes``, and only the months that they touch are rewritten. Every run compares
     the whole table, so it also repairs what a stopped run left behind.
     """
     spark = lines.sparkSession
-    path = folders.join(output_dir, FACT)
-    new = warehouse.with_partition_columns(ledger_fact(lines))
+    in_warehouse = warehouse.is_built(spark, output_dir)
+    star = warehouse.open_star(spark, output_dir) if in_warehouse else warehouse.StoredStar(spark, output_dir)
+    path, new = star.path(FACT), warehouse.with_partition_columns(ledger_fact(lines))
     if not folders.is_complete(spark, path):
         stored = monthly.write_monthly(new, path)
         return Outcome(changes.change_summary(changes.fact_changes(stored, stored)).limit(0))
 
     old = monthly.read_monthly(spark, path, new.schema)
     difference = changes.fact_changes(old, new)
-    feed = BatchFolders(spark, f"{path}_changes", difference.schema)
+    feed = BatchFolders(spark, folders.join(output_dir, f"{FACT}_changes"), difference.schema)
     found = feed.append(feed.written.following(), difference)
     touched = found.select(F.explode(F.array(period_of("old.entry_date"), period_of("new.entry_date")))).dropna()
-    periods = [period for (period,) in touched.distinct().collect()]
-    monthly.replace_months(changes.apply_changes(old, found), path, periods)
-    if repeated := quality.repeated_values(monthly.read_monthly(spark, path, new.schema), changes.KEY).count():
-        raise AuditError(f"{repeated} values of {changes.KEY} occur more than once in {path}")
+    with star.changing_fact():
+        periods = [period for (period,) in touched.distinct().collect()]
+        monthly.replace_months(changes.apply_changes(old, found), path, periods)
+        if repeated := quality.repeated_values(star.table(FACT), changes.KEY).count():
+            raise AuditError(f"{repeated} values of {changes.KEY} occur more than once in {path}")
+    if metastore.points_to(spark, table := f"{schema_prefix}gold.{FACT}", path):
+        metastore.register_table(spark, table, path, new.schema, monthly.PARTITION_COLUMNS)
     return Outcome(changes.change_summary(found), {"changes": found.groupBy("change_type").count()})

@@ -1,19 +1,20 @@
 """Each batch job run from a data folder into scratch space, returning what it stored.
 
 These are for trying a job out and for checking it. To keep the output, call the job itself.
-Their views and star tables go into catalog schemas that begin with ``trial_``, apart from the real ones.
-Only the published ledger is registered under its real name, in the session's current schema.
+Each run registers its tables and views in catalog schemas of its own, which begin with ``trial_``.
 """
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.books import Books
+from tallyweave.functions.dates import REPORTING_YEARS, FiscalYears
 from tallyweave.gold import staging, warehouse
 from tallyweave.plans import accounts, bronze, gold, medallion, silver
 from tallyweave.silver import ledger, store
-from tallyweave.sources import folders, monthly
+from tallyweave.sources import folders, metastore, monthly
 from tallyweave.sources.schemas import LEDGER_COLUMNS
 from tallyweave.sources.scratch import scratch_folder
 
@@ -53,7 +54,8 @@ def silver_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_audited_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete and balanced entries, read through the registered table."""
-    return silver.publish_ledger(spark, data_dir, scratch_folder(spark, "published")).rows.select(
+    folder = scratch_folder(spark, "published")
+    return silver.publish_ledger(spark, data_dir, folder, _trial_table(spark, folder)).rows.select(
         "entry_id",
         "line_number",
         "entry_date",
@@ -70,6 +72,14 @@ def silver_audited_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def silver_format_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control figures that show the published ledger's copy in ORC to equal the Parquet original."""
+    folder = scratch_folder(spark, "migrated")
+    source_dir, table = folders.join(folder, "parquet"), _trial_table(spark, folder)
+    silver.publish_ledger(spark, data_dir, source_dir, table)
+    return silver.migrate_published(spark, source_dir, folders.join(folder, "orc"), "orc", table=table).rows
+
+
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansed ledger after merging each quarter's arrivals in turn."""
     return silver.merge_arrivals(spark, data_dir, scratch_folder(spark, "merged")).rows.select(
@@ -96,6 +106,21 @@ def silver_partition_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.reload_months(spark, data_dir, cleansed_dir, LATE_MONTHS).rows
 
 
+def ledger_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions that reproduce every state of the ledger since the retention horizon, as stored."""
+    return silver.compact_history(spark, data_dir, scratch_folder(spark, "compacted")).rows.select(
+        "record_seq",
+        "entry_id",
+        "line_number",
+        "entry_date",
+        "account_code",
+        "entry_type",
+        "amount_usd",
+        "ingested_at",
+        "superseded_at",
+    )
+
+
 def account_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current chart of accounts, after the change feed was applied to the stored dimension."""
     return accounts.upsert_accounts(spark, data_dir, scratch_folder(spark, "accounts")).rows
@@ -110,7 +135,7 @@ def stg_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view over the partitioned cleansed ledger."""
     cleansed_dir = scratch_folder(spark, "silver")
     monthly.write_monthly(Books(spark, data_dir).lines, store.ledger_path(cleansed_dir))
-    return gold.offer_staging_view(spark, cleansed_dir, staging.LEDGER, schema_prefix="trial_view_")
+    return gold.offer_staging_view(spark, cleansed_dir, staging.LEDGER, schema_prefix=_trial_prefix())
 
 
 def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,20 +143,29 @@ def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "star")
     cleansed_dir = folders.join(folder, "silver")
     silver.load_ledger(spark, data_dir, cleansed_dir)
-    return gold.build_warehouse(spark, cleansed_dir, folders.join(folder, "gold"), schema_prefix="trial_star_").rows
+    return gold.build_warehouse(spark, cleansed_dir, folders.join(folder, "gold"), schema_prefix=_trial_prefix()).rows
 
 
-def gold_executive_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_executive_pnl(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """The income statement per fiscal year, computed from the stored star and exported."""
     folder = scratch_folder(spark, "statement")
     warehouse_dir = folders.join(folder, "gold")
-    warehouse.store_star(Books(spark, data_dir).star, warehouse_dir)
+    warehouse.store_star(Books(spark, data_dir, years=years).star, warehouse_dir)
     return gold.report_results(spark, warehouse_dir, folders.join(folder, "export")).rows
 
 
-def dashboard_marts_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_marts_export(spark: SparkSession, data_dir: str, years: FiscalYears = REPORTING_YEARS) -> DataFrame:
     """The dashboard's headline figures, after exporting its four data sets as JSON."""
-    return gold.export_dashboard(spark, Books(spark, data_dir).star, scratch_folder(spark, "dashboard")).rows
+    star = Books(spark, data_dir, years=years).star
+    return gold.export_dashboard(spark, star, scratch_folder(spark, "dashboard")).rows
+
+
+def dashboard_status_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's banner of passed tests, balance and currencies, exported beside its data sets."""
+    folder = scratch_folder(spark, "dashboard")
+    warehouse_dir = folders.join(folder, "gold")
+    warehouse.store_star(Books(spark, data_dir).star, warehouse_dir)
+    return gold.export_dashboard_with_status(spark, warehouse_dir, folders.join(folder, "export")).rows
 
 
 def fct_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,8 +178,18 @@ def fct_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The income statement at the end of the whole chain from business events through all layers."""
     output_dir = scratch_folder(spark, "lakehouse")
-    return medallion.run_all_layers(spark, data_dir, output_dir, schema_prefix="trial_run_").rows
+    return medallion.run_all_layers(spark, data_dir, output_dir, schema_prefix=_trial_prefix()).rows
 
 
 def _earlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.cleanse(ledger.known_before(Books(spark, data_dir).journal, EARLIER_LOAD))
+
+
+def _trial_prefix() -> str:
+    return f"trial_{uuid.uuid4().hex}_"
+
+
+def _trial_table(spark: SparkSession, folder: str) -> str:
+    schema = f"{_trial_prefix()}published"
+    metastore.create_schema(spark, schema, folders.join(folder, "_schemas", schema))
+    return f"{schema}.{silver.PUBLISHED_TABLE}"

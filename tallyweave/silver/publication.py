@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tallyweave.functions.bookkeeping import PUBLISHING_TOLERANCE, exceeds, net
+from tallyweave.functions.bookkeeping import PUBLISHING_TOLERANCE, exceeds, net, side_totals
 from tallyweave.functions.money import total
 from tallyweave.operators.reshape import labels_where
 from tallyweave.operators.skew import join_entries, summarize_entries
-from tallyweave.sources.schemas import REQUIRED_COLUMNS
+from tallyweave.sources.schemas import CLEANSED_LEDGER, REQUIRED_COLUMNS, extended
 
 UNBALANCED = "UNBALANCED"
 PUBLISHED_RATE = DecimalType(18, 6)
+PUBLISHED = extended(CLEANSED_LEDGER, exchange_rate_to_usd=PUBLISHED_RATE)
 
 
 def with_published_types(lines: DataFrame) -> DataFrame:
@@ -43,3 +44,16 @@ def admitted_lines(lines: DataFrame, withheld: DataFrame) -> DataFrame:
 def withheld_lines(lines: DataFrame, withheld: DataFrame) -> DataFrame:
     """The lines of the withheld entries, each with its entry's difference and reasons."""
     return join_entries(lines, withheld)
+
+
+def control_figures(published: DataFrame, table_format: str) -> DataFrame:
+    """Monthly counts and sums by which two copies of the published ledger can be compared at a glance."""
+    return published.groupBy(F.lit(table_format).alias("table_format"), "year", "month").agg(
+        F.count("*").alias("line_count"),
+        F.count_distinct("entry_id").alias("entry_count"),
+        *side_totals(),
+        F.coalesce(F.sum("exchange_rate_to_usd"), F.lit(0)).cast(DecimalType(28, 6)).alias("rate_total"),
+        F.max("entry_timestamp").alias("last_entry_timestamp"),
+        F.count_if(F.isnull("description")).alias("null_descriptions"),
+        F.coalesce(F.sum(F.length("description")), F.lit(0)).alias("description_chars"),
+    )

@@ -1,8 +1,10 @@
 """Where things lie in a cleansed folder."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweave.sources import files, folders, monthly
+from tallyweave.sources import files, folders, logs, monthly
 from tallyweave.sources.schemas import CATALOGS, CLEANSED_LEDGER
 
 
@@ -16,11 +18,21 @@ def dimension_path(cleansed_dir: str, catalog: str) -> str:
     return folders.join(cleansed_dir, "dimensions", catalog)
 
 
+def published_path(output_dir: str) -> str:
+    """The published ledger, in folders by year and month."""
+    return folders.join(output_dir, "published_ledger")
+
+
 def rejected_lines_path(cleansed_dir: str) -> str:
     """The quarantine of lines without a valid date."""
     return folders.join(cleansed_dir, "quarantine", "journal_lines")
 
 
+def write_rejected(lines: DataFrame, cleansed_dir: str, ranges: Collection[int] | None = None) -> None:
+    """Replace the quarantine, which lies in folders by range of entry number, or only some of those."""
+    logs.write_key_ranges(lines, "entry_id", rejected_lines_path(cleansed_dir), ranges)
+
+
 def require_ledger(spark: SparkSession, cleansed_dir: str) -> None:
     """Raise unless a load of the cleansed ledger has finished."""
     folders.require_complete(spark, ledger_path(cleansed_dir))

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweave.sources import files, folders
@@ -30,22 +29,11 @@ class BatchFolders:
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        batches = self.written.reached() if batches is None else batches
+        batches = range(self.written.following()) if batches is None else batches
         if not batches:
             return files.no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
         return reader.parquet(*map(self._path, batches)).drop("batch")
 
-    def history_for(self, batch: int, rows: DataFrame, column: str) -> DataFrame:
-        """The rows of earlier batches, but for those below the lowest value that ``rows`` have in a column.
-
-        For a column that grows with time, as entry numbers do, the scan skips old files by their footers.
-        """
-        earlier = [number for number in self.written.reached() if number < batch]
-        if not earlier:
-            return self.read(earlier)
-        (lowest,) = rows.agg(F.min(column)).first()
-        return self.read(earlier).where(F.col(column) >= F.lit(lowest))
-
     def _path(self, batch: int) -> str:
         return folders.join(self.folder, f"batch={batch}")

@@ -8,6 +8,9 @@ from pyspark.sql.types import DataType, StructType, TimestampNTZType, TimestampT
 
 from tallyweave.errors import SchemaError
 
+# Typed formats in which a table is nothing but a folder of files.
+PLAIN_FORMATS = ("parquet", "orc", "avro")
+
 # RFC 4180 quoting with nothing trimmed. A null is an empty field and empty text is "".
 _CSV_DIALECT = {
     "header": "true",
@@ -27,12 +30,18 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.inline(F.lit(None).cast(f"array<{schema.simpleString()}>"))).limit(0)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet with the schema's columns in the schema's order, partition columns included."""
-    rows = spark.read.schema(schema).parquet(path)
+def read_table(spark: SparkSession, path: str, schema: StructType, table_format: str) -> DataFrame:
+    """Read a table with the schema's columns in the schema's order, partition columns included."""
+    # Formats with a log of their own, such as delta, refuse to be told their schema.
+    rows = spark.read.load(str(path), table_format, schema if table_format in PLAIN_FORMATS else None)
     return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a Parquet table under a schema."""
+    return read_table(spark, path, schema, "parquet")
+
+
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Snappy Parquet table and return its rows as read back."""
     rows.write.mode("overwrite").parquet(path, compression="snappy")

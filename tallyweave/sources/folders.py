@@ -1,6 +1,8 @@
 """Folder operations through Hadoop's file system API, so that any cluster storage works."""
 
+from bisect import bisect_left
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +16,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def from_uri(uri: str) -> str:
+    """The path of a file that Spark has named in URI form."""
+    return unquote(uri)
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in Hadoop's form."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
@@ -46,6 +53,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
 
 
+def file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The bytes in each file directly inside a folder."""
+    file_system, hadoop_path = locate(spark, folder)
+    return [status.getLen() for status in file_system.listStatus(hadoop_path)]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it can never be seen half written."""
     file_system, hadoop_path = locate(spark, path)
@@ -70,22 +83,22 @@ def require_complete(spark: SparkSession, table: str) -> None:
 
 @dataclass(frozen=True)
 class Milestones:
-    """A durable record of which numbered steps have finished: one empty file for each."""
+    """A durable record of how many steps, numbered from 0, have finished: one empty file for each."""
 
     spark: SparkSession
     folder: str
 
-    def reached(self) -> list[int]:
-        """The finished steps in order."""
-        return sorted(int(name) for name in names_in(self.spark, self.folder) if name.isdigit())
+    def following(self) -> int:
+        """The first step that hasn't finished. It is found by bisection, because a stream takes many steps."""
+        file_system, folder = locate(self.spark, self.folder)
 
-    def latest(self) -> int | None:
-        """The highest finished step, if any."""
-        return max(self.reached(), default=None)
+        def is_open(number: int) -> bool:
+            return not file_system.exists(folder.suffix(f"/{number}"))
 
-    def following(self) -> int:
-        """The number after the latest, starting at 0."""
-        return max(self.reached(), default=-1) + 1
+        end = 1
+        while not is_open(end - 1):
+            end *= 2
+        return bisect_left(range(end), True, end // 2, end - 1, key=is_open)
 
     def record(self, number: int) -> None:
         """Note that a step has finished."""

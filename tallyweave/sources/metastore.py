@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyweave.errors import ConfigurationError
-from tallyweave.sources import folders
+from tallyweave.sources import files, folders
 
 
 def create_schema(spark: SparkSession, name: str, location: str) -> None:
@@ -14,27 +14,52 @@ def create_schema(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)} LOCATION {_literal(spark, location)}")
 
 
+def require_available(spark: SparkSession, name: str, folder: str, repoint: bool = False) -> None:
+    """Raise unless ``name`` is free, or an external table within ``folder``; with ``repoint``, anywhere."""
+    details = _details(spark, name)
+    if details and details.get("Type") != "EXTERNAL":
+        raise ConfigurationError(f"{name} exists and is not an external table; choose another name")
+    if details and not repoint:
+        location, folder = (folders.qualified(spark, path) for path in (details["Location"], folder))
+        if not f"{location}/".startswith(f"{folder}/"):
+            raise ConfigurationError(f"{name} is the table at {location}; choose another name, or ask to repoint it")
+
+
 def register_table(
-    spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+    *,
+    table_format: str = "parquet",
+    repoint: bool = False,
 ) -> DataFrame:
-    """Make ``name`` an external table over a Parquet folder, and return its rows.
+    """Make ``name`` an external table over a folder, and return its rows.
 
-    A table that already describes the folder is kept. One that points elsewhere or has other
-    columns is registered anew, which touches no data. A managed table or a view is refused.
+    A table over that folder is kept, or registered anew if its columns or format have changed, which touches no
+    data. One that points elsewhere is refused unless ``repoint`` is set. A managed table or a view always is.
     """
+    require_available(spark, name, path, repoint)
     table = _identifier(name)
-    if spark.catalog.tableExists(table) and not _describes(spark, table, path, schema):
+    if spark.catalog.tableExists(table) and not _describes(spark, name, path, schema, table_format):
         spark.sql(f"DROP TABLE {table}")
     columns = ", ".join(f"{_identifier(field.name)} {field.dataType.simpleString()}" for field in schema)
     partitioning = f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})" if partition_by else ""
-    location = _literal(spark, path)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {partitioning} LOCATION {location}")
-    if partition_by:
+    storage = f"USING {_identifier(table_format)} {partitioning} LOCATION {_literal(spark, path)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) {storage}")
+    if partition_by and table_format in files.PLAIN_FORMATS:
         spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
+def points_to(spark: SparkSession, name: str, path: str) -> bool:
+    """Whether ``name`` is a table over this folder."""
+    location = _details(spark, name).get("Location")
+    return bool(location) and folders.qualified(spark, location) == folders.qualified(spark, path)
+
+
 def create_view(spark: SparkSession, name: str, expressions: Sequence[str], table: str) -> DataFrame:
     """Offer a projection of a registered table under a name of its own. No data is copied."""
     view = _identifier(name)
@@ -42,12 +67,18 @@ def create_view(spark: SparkSession, name: str, expressions: Sequence[str], tabl
     return spark.table(view)
 
 
-def _describes(spark: SparkSession, table: str, path: str, schema: StructType) -> bool:
-    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
-    if details.get("Type") != "EXTERNAL":
-        raise ConfigurationError(f"{table} exists and is not an external table; choose another name")
-    same_folder = folders.qualified(spark, details["Location"]) == folders.qualified(spark, path)
-    return same_folder and dict(spark.table(table).dtypes) == {f.name: f.dataType.simpleString() for f in schema}
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    if not spark.catalog.tableExists(_identifier(name)):
+        return {}
+    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {_identifier(name)}").collect()}
+
+
+def _describes(spark: SparkSession, name: str, path: str, schema: StructType, table_format: str) -> bool:
+    return (
+        points_to(spark, name, path)
+        and _details(spark, name).get("Provider") == table_format
+        and dict(spark.table(_identifier(name)).dtypes) == {f.name: f.dataType.simpleString() for f in schema}
+    )
 
 
 def _identifier(name: str) -> str:

@@ -1,13 +1,13 @@
-"""Parquet tables in ``year=/month=`` folders."""
+"""Tables in ``year=/month=`` folders."""
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweave.functions.dates import period_number
-from tallyweave.sources import files, folders
+from tallyweave.sources import files, folders, partitions
 
 PARTITION_COLUMNS = ("year", "month")
 
@@ -18,44 +18,26 @@ def stored_period() -> Column:
 
 
 def read_monthly(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table, refusing one that a stopped job left unfinished."""
+    """Read a Parquet table, refusing one that a stopped job left unfinished."""
     folders.require_complete(spark, path)
     return files.read_parquet(spark, path, schema)
 
 
-def write_monthly(rows: DataFrame, path: str, *, clustered: bool = False) -> DataFrame:
+def write_monthly(rows: DataFrame, path: str, *, clustered: bool = False, table_format: str = "parquet") -> DataFrame:
     """Replace the whole table, schema included, and return its rows as read back.
 
     Pass ``clustered`` for rows that come from another monthly table: they need no shuffle.
+    The format is any typed one that the session has a data source for, such as orc or delta.
     """
-    _write(rows if clustered else _by_month(rows), path, "static")
+    gathered = rows if clustered else rows.hint("rebalance", *PARTITION_COLUMNS)
+    options = {"partitionOverwriteMode": "static", "overwriteSchema": "true", "compression": "snappy"}
+    gathered.write.save(path, table_format, "overwrite", list(PARTITION_COLUMNS), **options)
     folders.mark_complete(rows.sparkSession, path)
-    return files.read_parquet(rows.sparkSession, path, rows.schema)
+    return files.read_table(rows.sparkSession, path, rows.schema, table_format)
 
 
 def replace_months(rows: DataFrame, path: str, periods: Collection[int]) -> None:
-    """Make the given periods hold exactly their part of ``rows``; no other folder is touched.
-
-    Spark's dynamic overwrite passes over a month that gets no rows, which would leave its old
-    files in place. Such a month is overwritten with an empty file.
-    """
-    if not periods:
-        return
-    spark, written = rows.sparkSession, Observation()
-    chosen = _by_month(rows.where(stored_period().isin(sorted(periods))))
-    _write(chosen.observe(written, F.collect_set(stored_period()).alias("periods")), path, "dynamic")
-    for period in set(periods) - set(written.get["periods"]):
-        year, month_index = divmod(period, 12)
-        folder = folders.join(path, f"year={year}", f"month={month_index + 1}")
-        if folders.exists(spark, folder):
-            files.write_parquet(files.no_rows(spark, rows.drop(*PARTITION_COLUMNS).schema), folder)
-
-
-def _by_month(rows: DataFrame) -> DataFrame:
-    """Gather each month into few files. Unlike ``repartition``, this splits a month that is large."""
-    return rows.hint("rebalance", *PARTITION_COLUMNS)
-
-
-def _write(rows: DataFrame, path: str, overwrite_mode: str) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-    writer.partitionBy(*PARTITION_COLUMNS).parquet(path, compression="snappy")
+    """Make the given periods of a Parquet table hold exactly their part of ``rows``; no other folder is touched."""
+    if periods:
+        months = [(period // 12, period % 12 + 1) for period in periods]
+        partitions.replace(rows.where(stored_period().isin(sorted(periods))), path, PARTITION_COLUMNS, months)

@@ -1,13 +1,12 @@
 """The raw folder: one Parquet file or folder per table, named ``<table>.parquet``."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.errors import MissingTableError
 from tallyweave.operators.ordered import OrderedGroups, number_rows, sum_of
 from tallyweave.operators.skew import salted_join
-from tallyweave.sources import files, folders
+from tallyweave.sources import files, folders, footers
 from tallyweave.sources.schemas import CATALOGS, JOURNAL, LEDGER, TABLES
 from tallyweave.sources.scratch import materialize
 
@@ -26,22 +25,13 @@ def has_table(spark: SparkSession, raw_dir: str, table: str) -> bool:
 
 
 def read_table(spark: SparkSession, raw_dir: str, table: str, *, verify: bool = False) -> DataFrame:
-    """Read a raw table under its declared schema; with ``verify``, check the file footers first."""
+    """Read a raw table under its declared schema; with ``verify``, stop if any of its files departs from that."""
     path = table_path(raw_dir, table)
     _require_path(spark, path)
+    rows = files.read_parquet(spark, path, TABLES[table])
     if verify:
-        verify_table(spark, raw_dir, table)
-    return files.read_parquet(spark, path, TABLES[table])
-
-
-def verify_table(spark: SparkSession, raw_dir: str, table: str) -> None:
-    """Stop if the files of a raw table depart from its declared schema. Having no files yet is fine."""
-    path = table_path(raw_dir, table)
-    try:
-        files.require_schema(read_as_found(spark, path).schema, TABLES[table], path)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
+        footers.verify_files(spark, path, TABLES[table], footers.list_files(rows), exact_types=True)
+    return rows
 
 
 def read_catalog(spark: SparkSession, raw_dir: str, catalog: str) -> DataFrame:
@@ -52,19 +42,21 @@ def read_catalog(spark: SparkSession, raw_dir: str, catalog: str) -> DataFrame:
     return read_table(spark, raw_dir, catalog)
 
 
-def read_journal(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Read the raw journal, stopping on a missing or retyped column.
+def read_journal(spark: SparkSession, raw_dir: str, *, exact_types: bool = True) -> DataFrame:
+    """Read the raw journal, stopping on a column that is missing or retyped in any of its files.
 
     A source that delivers the ledger columns alone has no write order. Then the position in the
     files stands in for it, so that the last copy of a line in the last file by name wins.
     """
-    path = table_path(raw_dir, "journal_lines")
-    found = read_as_found(spark, path).schema
-    unversioned = set(found.names).isdisjoint({"record_seq", "ingested_at"})
-    files.require_schema(found, LEDGER if unversioned else JOURNAL, path)
-    if unversioned:
-        return versioned_by_position(spark.read.schema(LEDGER).parquet(path))
-    return files.read_parquet(spark, path, JOURNAL)
+    path, journal = table_path(raw_dir, "journal_lines"), read_table(spark, raw_dir, "journal_lines")
+    names, versioning = footers.list_files(journal), set(JOURNAL.names) - set(LEDGER.names)
+    unversioned = (
+        bool(names)
+        and versioning.isdisjoint(footers.read_schema(spark, names[0]).names)
+        and versioning.isdisjoint(read_as_found(spark, path).columns)
+    )
+    footers.verify_files(spark, path, LEDGER if unversioned else JOURNAL, names, exact_types=exact_types)
+    return versioned_by_position(spark.read.schema(LEDGER).parquet(path)) if unversioned else journal
 
 
 def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,10 +28,16 @@ class Releases:
 
     def current(self) -> str:
         """The folder of the latest complete release."""
-        latest = self._released.latest()
-        if latest is None:
+        count = self.count()
+        if not count:
             raise MissingTableError(f"nothing has been completely written to {self.folder}")
-        return self._slot(latest)
+        return self._slot(count - 1)
+
+    def recent(self, number: int) -> str:
+        """The folder of the latest release or of the one before it, by its number from 0."""
+        if self.count() - number not in (1, 2):
+            raise MissingTableError(f"release {number} of {self.folder} is not among the last two")
+        return self._slot(number)
 
     @contextmanager
     def next(self) -> Iterator[str]:

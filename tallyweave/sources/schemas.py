@@ -103,4 +103,14 @@ TABLES = {
         effective_date=DateType(),
         **dict.fromkeys(ACCOUNT_ATTRIBUTES, TEXT),
     ),
+    "budget_lines": schema_of(
+        budget_item_id=LongType(),
+        revision=IntegerType(),
+        entity_id=TEXT,
+        cost_center_id=TEXT,
+        account_code=TEXT,
+        budget_month=DateType(),
+        amount_usd=DoubleType(),
+    ),
+    "entity_ownership": schema_of(entity_id=TEXT, acquired_on=DateType(), ownership_share=DoubleType()),
 }

@@ -6,7 +6,7 @@ planner a true size. Each scratch folder has a new random name, and only those a
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -66,6 +66,15 @@ def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataF
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def result_of(spark: SparkSession, passes: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a computation in several passes, and free the tables that those stored on the way."""
+    path = folders.join(scratch_folder(spark, "result"), "rows")
+    with scratch_scope(spark):
+        rows = passes()
+        rows.write.parquet(path, compression="snappy")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize rows, and compute some aggregates over all of them in the same pass."""
     observation = Observation()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampType
+from pyspark.sql.types import TimestampType
 
 from tallyweave.functions.bookkeeping import LINE_KEY, PUBLISHING_TOLERANCE, exceeds, net
 from tallyweave.functions.dates import utc_date
@@ -11,8 +11,8 @@ from tallyweave.operators.ordered import OrderedGroups, max_of, sum_of
 from tallyweave.operators.skew import salted_join
 from tallyweave.silver.ledger import conform
 from tallyweave.sources import folders
-from tallyweave.sources.batches import BatchFolders
-from tallyweave.sources.schemas import TEXT, extended, schema_of
+from tallyweave.sources.logs import PART, PartitionedLog, key_range
+from tallyweave.sources.schemas import TEXT, schema_of
 from tallyweave.streaming.feeds import Pace, consume, read_feed
 from tallyweave.streaming.sinks import StoredResults
 
@@ -26,19 +26,18 @@ def watch_entry_balance(spark: SparkSession, raw_dir: str, output_dir: str, pace
 
     A file read late can hold rows that were ingested early, and so rewrite an entry's past. Each
     batch therefore replays the whole history of the entries that it touches, and of no others.
+    That history is filed by range of entry number, so only their ranges are read.
     """
     folder = folders.join(output_dir, "balance_alerts")
     feed = arrivals(read_feed(spark, raw_dir, "journal_lines", pace))
-    history = BatchFolders(spark, folders.join(folder, "history"), extended(feed.schema, position=LongType()))
+    history = PartitionedLog(spark, folders.join(folder, "history"), feed.schema, lambda rows: rows.distinct())
     alerts = StoredResults(spark, folders.join(folder, "alerts"), _ALERT, utc_date("first_unbalanced_at"))
 
     def update(batch: DataFrame, number: int) -> None:
-        # The position tells copies of one row apart, so that a join can spread even those.
-        arrived = history.append(number, batch.withColumn("position", F.monotonically_increasing_id()))
-        touched = arrived.select("entry_id").distinct()
-        recent = history.history_for(number, arrived, "entry_id")
-        earlier = salted_join(recent, touched, ["entry_id"], ["position"], "left_semi")
-        alerts.update(number, balance_history(arrived.unionByName(earlier)))
+        ranges = history.append(batch.distinct().withColumn(PART, key_range("entry_id")))
+        touched = batch.select("entry_id").distinct()
+        versions = salted_join(history.read(ranges), touched, ["entry_id"], ["record_seq"], "left_semi")
+        alerts.update(number, balance_history(versions))
 
     consume(feed, update, folders.join(folder, "_checkpoint"), pace)
     return alerts.read()

@@ -15,8 +15,8 @@ from tallyweave.session import run_together
 from tallyweave.sources import folders
 from tallyweave.sources.batches import BatchFolders
 from tallyweave.sources.schemas import JOURNAL, TABLES, TEXT, extended, schema_of
-from tallyweave.sources.scratch import materialize
-from tallyweave.streaming.feeds import Pace, consume, first_arrivals, read_feed
+from tallyweave.sources.upserts import VersionLog
+from tallyweave.streaming.feeds import Pace, consume, read_feed
 from tallyweave.streaming.sinks import StoredTotals
 
 LATE_AFTER_HOURS = 48
@@ -45,7 +45,7 @@ def post_events(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace
     decisions_dir = folders.join(folder, "screened")
 
     def post(batch: DataFrame, number: int) -> None:
-        screened = posting.screen_events(_outside_stream(spark, batch), Books(spark, input_dir).posting_rules)
+        screened = posting.screen_events(_first_arrivals(batch, number, folder), Books(spark, input_dir).posting_rules)
         # Stored first, so that a repeated batch is decided as before even if the master data has changed.
         decided = BatchFolders(spark, decisions_dir, screened.schema).append(number, screened)
         run_together(
@@ -54,8 +54,7 @@ def post_events(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace
             partial(quarantine.append, number, posting.unpostable_events(decided)),
         )
 
-    events = first_arrivals(read_feed(spark, input_dir, "business_events", pace))
-    consume(events, post, folders.join(folder, "_checkpoint"), pace)
+    consume(read_feed(spark, input_dir, "business_events", pace), post, folders.join(folder, "_checkpoint"), pace)
     return ledger.read()
 
 
@@ -65,11 +64,10 @@ def monitor_volumes(spark: SparkSession, input_dir: str, output_dir: str, pace:
     volumes = StoredTotals(spark, folder, _VOLUMES, ["entity_id", "event_date"])
 
     def count(batch: DataFrame, number: int) -> None:
-        volumes.add(number, volume_changes(_outside_stream(spark, batch)))
+        volumes.add(number, volume_changes(_first_arrivals(batch, number, folder)))
 
     feed = read_feed(spark, input_dir, "business_events", pace).where(F.isnotnull("event_ts"))
-    events = first_arrivals(feed.drop("event_type", "document_no"))
-    consume(events, count, folders.join(folder, "_checkpoint"), pace)
+    consume(feed.drop("event_type", "document_no"), count, folders.join(folder, "_checkpoint"), pace)
     return volumes.read()
 
 
@@ -87,10 +85,8 @@ def volume_changes(events: DataFrame) -> DataFrame:
     )
 
 
-def _outside_stream(spark: SparkSession, batch: DataFrame) -> DataFrame:
-    """A stored copy of a stateful batch.
-
-    Such a batch must be computed exactly once for its state to be saved, even when a repeat has
-    nothing to write. The copy belongs to the job's own session, which plans adaptively.
-    """
-    return materialize(batch, read_with=spark)
+def _first_arrivals(batch: DataFrame, number: int, folder: str) -> DataFrame:
+    """The events that no earlier batch held, each once. Only their ids are remembered, for good."""
+    events = batch.withColumn("version", F.lit(0))
+    seen = VersionLog(batch.sparkSession, folders.join(folder, "seen"), events.schema, ["event_id"], "version")
+    return seen.append(number, events).select(*batch.columns)

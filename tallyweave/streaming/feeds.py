@@ -1,23 +1,13 @@
 """Reading a raw table as a stream, and running a batch handler over it."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyweave.sources import folders, raw
+from tallyweave.sources import folders, footers, raw
 from tallyweave.sources.schemas import TABLES
-from tallyweave.sources.scratch import scratch_scope
-
-# Keys are remembered for good, which the default store could only do on the executors' heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from tallyweave.sources.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -29,63 +19,34 @@ class Pace:
 
 
 def read_feed(spark: SparkSession, raw_dir: str, table: str, pace: Pace) -> DataFrame:
-    """A raw table as a stream under its declared schema, which the files at hand must meet."""
-    raw.verify_table(spark, raw_dir, table)
+    """A raw table as a stream under its declared schema, which the files at hand and all later ones must meet."""
+    raw.read_table(spark, raw_dir, table, verify=True)
     path = raw.table_path(raw_dir, table)
     if folders.is_file(spark, path):
         # A file source takes a folder or a pattern, so a lone file is given as a pattern.
         path = folders.join(raw_dir, f"{{{table}.parquet}}")
-    return spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
-
-
-def first_arrivals(events: DataFrame) -> DataFrame:
-    """Each event in the first batch that holds it, however often and however late it comes again.
-
-    ``dropDuplicates`` would send every copy of an event to one task. An aggregation folds the
-    copies before the shuffle, and an event is new while it has been seen in one batch only.
-    """
-    details = [name for name in events.columns if name != "event_id"]
-    seen = (
-        events.withColumn("batch_time", F.current_timestamp())
-        .groupBy("event_id")
-        .agg(
-            F.first(F.struct(*details)).alias("event"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-    )
-    return seen.where("is_new").select("event_id", "event.*")
+    reader = spark.readStream.schema(footers.with_stand_ins(TABLES[table]))
+    return footers.guarded(reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(path))
 
 
 def consume(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_dir: str, pace: Pace) -> None:
     """Run ``handle`` on each batch until the stream ends.
 
     After a stop, Spark offers the open batch again under the same number, with the same rows.
-    Handlers store by that number, which makes each batch count exactly once.
+    Handlers store by that number, which makes each batch count exactly once. They get a stored
+    copy of the batch, so that its files are read and parsed once and the planner knows its size.
     """
     spark = stream.sparkSession
 
     def handle_and_clean_up(batch: DataFrame, number: int) -> None:
         with scratch_scope(spark):
-            handle(batch, number)
+            handle(materialize(batch, read_with=spark), number)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_clean_up).trigger(**trigger)
-    with _unless_configured(spark, _STATE_ON_DISK):
-        query = writer.option("checkpointLocation", checkpoint_dir).start()
+    writer = stream.writeStream.foreachBatch(handle_and_clean_up).trigger(**trigger)
+    query = writer.option("checkpointLocation", checkpoint_dir).start()
     try:
-        query.awaitTermination()
+        with footers.as_schema_errors():
+            query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply settings that the user hasn't made. A stream copies the session's when it starts."""
-    added = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)

@@ -23,13 +23,13 @@ _ACTIVITY = schema_of(period=IntegerType(), entity_id=TEXT, account_code=TEXT, l
 
 def upsert_ledger(spark: SparkSession, raw_dir: str, cleansed_dir: str, pace: Pace = Pace()) -> DataFrame:
     """Keep the cleansed ledger and its quarantine current from the raw journal; return the ledger."""
-    table = IncrementalLedger(spark, cleansed_dir)
+    feed, table = read_feed(spark, raw_dir, "journal_lines", pace), IncrementalLedger(spark, cleansed_dir)
     table.adopt_full_load()
 
     def merge(batch: DataFrame, number: int) -> None:
         table.merge(batch, str(number))
 
-    consume(read_feed(spark, raw_dir, "journal_lines", pace), merge, folders.join(cleansed_dir, "_checkpoint"), pace)
+    consume(feed, merge, folders.join(cleansed_dir, "_checkpoint"), pace)
     return table.read()
 
 

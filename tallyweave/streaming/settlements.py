@@ -8,11 +8,14 @@ from tallyweave.books import Books
 from tallyweave.functions.bookkeeping import LINE_KEY, is_credit, is_debit
 from tallyweave.functions.money import TOTAL, total
 from tallyweave.functions.text import first_citation, trimmed
+from tallyweave.operators.reshape import padded
 from tallyweave.operators.skew import salted_join
 from tallyweave.silver.ledger import conform
 from tallyweave.sources import folders
+from tallyweave.sources.logs import key_range
 from tallyweave.sources.schemas import TEXT, schema_of
-from tallyweave.sources.upserts import VersionLog
+from tallyweave.sources.scratch import materialize
+from tallyweave.sources.upserts import FiledVersions, VersionLog
 from tallyweave.streaming.feeds import Pace, consume, read_feed
 from tallyweave.streaming.sinks import StoredResults
 
@@ -33,8 +36,9 @@ _SETTLEMENT = schema_of(
 def settle_invoices(spark: SparkSession, raw_dir: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
     """Keep a table of invoices with what was collected on each within 90 days, and return it.
 
-    Versions of all lines are logged, because a correction can move a line onto or off the
-    receivables. Each batch recomputes only the documents that it adds to or takes from.
+    The keys of all lines are indexed, because a correction can move a line onto or off the
+    receivables. Only receivables are filed, by range of document number. Each batch reads the ranges
+    of the documents that it adds to or takes from, and recomputes only those documents.
     """
     folder = folders.join(output_dir, "invoice_settlements")
     settlements = StoredResults(spark, folders.join(folder, "invoices"), _SETTLEMENT, F.col("invoice_date"))
@@ -42,10 +46,13 @@ def settle_invoices(spark: SparkSession, raw_dir: str, output_dir: str, pace: Pa
     def update(batch: DataFrame, number: int) -> None:
         items = _receivable_items(batch, Books(spark, raw_dir).accounts)
         log = VersionLog(spark, folders.join(folder, "versions"), items.schema, LINE_KEY, "record_seq", _ITEM_COLUMNS)
-        touched = log.signed(log.append(number, items)).select("document_reference").dropna().distinct()
-        history = log.signed(log.batches.read()).where(F.isnotnull("document_reference"))
-        affected = salted_join(history, touched, ["document_reference"], LINE_KEY, "left_semi")
-        settlements.update(number, _settlement_status(affected))
+        document = F.col("document_reference")
+        filed = FiledVersions(log, folders.join(folder, "items"), F.when(document.isNotNull(), key_range(document)))
+        changes = log.append(number, items)
+        touched = log.signed(changes).select(document).dropna().distinct()
+        nearby = materialize(filed.in_force(filed.add(changes)))
+        affected = salted_join(nearby, touched, ["document_reference"], LINE_KEY, "left_semi")
+        settlements.update(number, _settlement_status(padded(affected, touched)))
 
     document = F.when(is_debit(), trimmed("document_reference")).when(is_credit(), first_citation("description"))
     feed = conform(read_feed(spark, raw_dir, "journal_lines", pace)).select(
@@ -70,17 +77,15 @@ def _receivable_items(versions: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def _settlement_status(signed_items: DataFrame) -> DataFrame:
+def _settlement_status(items: DataFrame) -> DataFrame:
     """One row per document; ``invoice_date`` is null if no invoice line is left.
 
     Lines are netted per day first, so a document's window is bounded by the calendar.
     """
-    days = signed_items.groupBy(*_ITEM_COLUMNS[:3]).agg(
-        F.sum("sign").alias("lines"), total(F.col("amount_local") * F.col("sign")).alias("amount")
-    )
-    is_invoice, day, stands = F.col("is_invoice"), F.col("entry_date"), F.col("lines") > 0
-    invoice_date = F.min(F.when(is_invoice & stands, day)).over(Window.partitionBy("document_reference"))
-    is_receipt = ~is_invoice & stands & F.datediff(day, "invoice_date").between(0, COLLECTION_DAYS)
+    days = items.groupBy(*_ITEM_COLUMNS[:3]).agg(F.count("*").alias("lines"), total("amount_local").alias("amount"))
+    is_invoice, day = F.col("is_invoice"), F.col("entry_date")
+    invoice_date = F.min(F.when(is_invoice, day)).over(Window.partitionBy("document_reference"))
+    is_receipt = ~is_invoice & F.datediff(day, "invoice_date").between(0, COLLECTION_DAYS)
     documents = (
         days.withColumn("invoice_date", invoice_date)
         .groupBy("document_reference", "invoice_date")

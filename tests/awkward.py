@@ -46,6 +46,7 @@ def build() -> dict[str, list]:
         "business_events": events(rng),
         "account_changes": account_changes(rng),
         "journal_csv": csv_records(),
+        "budget_lines": budget_lines(rng),
     }
 
 
@@ -167,6 +168,19 @@ def account_changes(rng: random.Random) -> list[tuple]:
     return rows + rows[:9]
 
 
+def budget_lines(rng: random.Random) -> list[tuple]:
+    months = [None, *(date(2023, 12, 1) + timedelta(days) for days in range(0, 1170, 30))]
+    choices = [
+        ["HOME", "HOME", " ABROAD", "home", None],
+        ["OPS", "OPS", "OPS\t", "LAB", "", None],
+        [t.RENT, f" {t.RENT}", t.WAGES, t.TRAVEL, t.MATERIALS, "9.9", None],
+        months,
+        [None, 0.0, -40.0, 1.005, 250.0, 8000.0, float("nan"), 1e17],
+    ]
+    rows = [(item, revision, *map(rng.choice, choices)) for item in range(400) for revision in range(1 + item % 3)]
+    return rows + rows[:20]
+
+
 def csv_records() -> list[tuple]:
     header = ",".join(LEDGER_COLUMNS)
     good = 'GL-1,1,2025-01-01,, HOME\t,OPS,1.1,"Till, ""front""",B,A,DEBIT,USD,-1.50,1,1.5,DOC-1-1,"a\\b 名"'

@@ -47,3 +47,11 @@ def empty_dir(tmp_path_factory) -> str:
 def as_if_large(spark):
     with large_plans(spark):
         yield
+
+
+@pytest.fixture
+def free_names(spark):
+    """A catalog in which no earlier test's warehouse holds the default names."""
+    for schema in ("silver", "gold"):
+        for table in spark.catalog.listTables(schema) if spark.catalog.databaseExists(schema) else []:
+            spark.sql(f"DROP TABLE {schema}.{table.name}")

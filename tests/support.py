@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from tallyweave.accounting import cash
 from tallyweave.equivalent_sql import SHARED_EXPRESSIONS, statement_for
 from tallyweave.operators import ordered, skew
 from tallyweave.sources.schemas import TABLES
@@ -46,6 +47,7 @@ def large_plans(spark):
         patch.setattr(ordered, "ROWS_PER_SLICE", 10)
         patch.setattr(skew, "ROWS_PER_SALT", 10)
         patch.setattr(skew, "LINES_PER_PART", 4)
+        patch.setattr(cash, "WIDE_ENTRY", 1)
         yield
 
 

@@ -45,6 +45,7 @@ ENTITIES = [
     ("STATELESS", "Stateless", "Nowhere", None, 0.0),
 ]
 COST_CENTERS = [("OPS", "Operations"), ("OPS2 ", " Operations"), ("LAB", None), ("IDLE", "Señales")]
+OWNERSHIP = [("HOME", date(2019, 1, 1), 1.0), ("ABROAD\t", date(2025, 3, 12), 0.625)]
 
 
 def template(event_type: str, *accounts: str | None, usual: tuple | None = (10, 1000), weight=0.25) -> tuple:
@@ -139,6 +140,7 @@ def write_folder(folder: Path, **given: list) -> str:
         "cost_centers": COST_CENTERS,
         "posting_templates": TEMPLATES,
         "fx_rates": daily_rates(),
+        "entity_ownership": OWNERSHIP,
     }
     for name in TABLES:
         write_part(folder, name, given.get(name, master.get(name, [])))

@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import Row
 
-from tallyweave.accounting import closing, queries
+from tallyweave.accounting import adjustments, closing, queries
 from tallyweave.books import Books
 from tallyweave.errors import AuditError
 from tallyweave.sources.releases import Releases
@@ -78,3 +78,13 @@ def test_closing_entries_replace_earlier_ones_only_if_they_balance(spark, awkwar
         closing.store_closing_entries(entries.where("line_number > 1"), str(tmp_path))
     in_force = spark.read.parquet(Releases(spark, str(tmp_path / "closing_entries")).current() + "/lines")
     assert_matches_sql(in_force, queries.year_end_close, awkward_dir)
+
+
+def test_adjustments_replace_earlier_ones_only_if_they_explain_the_ledger(spark, awkward_dir, tmp_path, monkeypatch):
+    journal, adjusting_lines = Books(spark, awkward_dir).journal, adjustments.adjusting_lines
+    stored = adjustments.store_adjustments(journal, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(AuditError, match="miss the current ledger"):
+        patch.setattr(adjustments, "adjusting_lines", lambda versions: adjusting_lines(versions).limit(3))
+        adjustments.store_adjustments(journal, str(tmp_path))
+    assert_matches_sql(stored, queries.closed_period_adjustments, awkward_dir)
+    assert adjustments.store_adjustments(journal.where("entry_id = 'none'"), str(tmp_path)).collect() == []

@@ -163,3 +163,9 @@ def test_posting_writes_nothing_if_the_audit_fails(spark, awkward_dir, tmp_path,
 def test_posting_never_replaces_its_own_input(spark, awkward_dir):
     with pytest.raises(ConfigurationError):
         bronze.post_ledger(spark, awkward_dir, awkward_dir + "/")
+
+
+def test_schema_drift_is_found_in_a_folder_of_csv_files(spark, tmp_path):
+    (tmp_path / "drop.csv").write_text(",".join(LEDGER_COLUMNS[:-1]) + "\n")
+    (finding,) = bronze_schema_drift(spark, str(tmp_path)).collect()
+    assert finding.file_name == "drop.csv" and "description" in str(finding)

@@ -5,7 +5,7 @@ from tallyweave.functions.dates import FiscalYears
 from tallyweave.named_queries import named_queries
 from tests import tables as t
 
-pytestmark = pytest.mark.usefixtures("spark")
+pytestmark = pytest.mark.usefixtures("free_names")
 
 
 def test_the_layers_one_by_one(tmp_path, capsys):
@@ -36,6 +36,16 @@ def test_a_refusal_is_an_exit_code_and_a_message(awkward_dir, tmp_path, capsys):
     assert "there is no table at" in capsys.readouterr().err
 
 
+def test_a_query_takes_other_years_and_another_reporting_date(tmp_path, capsys):
+    data_dir = t.write_folder(tmp_path, journal_lines=t.entry("A", t.CUSTOMERS, t.SALES, 5.0, entry_date="2030-01-01"))
+    assert cli.main(["query", "gold_gross_margin", data_dir, "--years", "2030-2030"]) == 0
+    assert "FY2030" in capsys.readouterr().out
+    assert cli.main(["query", "receivables_aging", data_dir, "--as-of", "2030-02-01"]) == 0
+    assert "DOC-0-A" in capsys.readouterr().out
+    assert cli.main(["query", "audit_by_side", data_dir, "--years", "2030-2030"]) == 1
+    assert "doesn't depend on years" in capsys.readouterr().err
+
+
 def test_every_query_is_listed_on_one_line_with_its_purpose(capsys):
     assert cli.main(["queries"]) == 0
     listing = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

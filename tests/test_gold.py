@@ -6,17 +6,19 @@ from pathlib import Path
 import pytest
 
 from tallyweave.books import Books
-from tallyweave.errors import AuditError, MissingTableError
+from tallyweave.errors import AuditError, ConfigurationError, MissingTableError
 from tallyweave.gold import marts, quality, tables, warehouse
 from tallyweave.gold.queries import fct_ledger, gold_quality_suite
 from tallyweave.gold.star import CondensedStar
 from tallyweave.outcome import table_sizes
 from tallyweave.plans import bronze, gold, medallion, queries, silver
 from tallyweave.silver import ledger
-from tallyweave.sources import folders
+from tallyweave.sources import folders, monthly
 from tests import tables as t
 from tests.support import SimulatedStop, assert_matches_sql, data_files, rows_of, stop
 
+pytestmark = pytest.mark.usefixtures("free_names")
+
 
 @pytest.fixture(scope="module")
 def cleansed_dir(spark, awkward_dir, tmp_path_factory) -> str:
@@ -97,10 +99,16 @@ def test_two_stopped_builds_never_leave_the_catalog_on_a_half_written_release(
     for source, owner, name, failing in stops:
         with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
             patch.setattr(owner, name, failing)
-            gold.build_warehouse(spark, source, warehouse_dir)
+            gold.build_warehouse(spark, source, warehouse_dir, repoint=True)
     assert spark.table("gold.fct_ledger").count() == sizes["fct_ledger"]
 
 
+def test_a_build_spares_the_tables_of_another_warehouse(spark, cleansed_dir, warehouse_dir, tmp_path):
+    with pytest.raises(ConfigurationError, match="test_gold.fct_ledger"):
+        gold.build_warehouse(spark, cleansed_dir, str(tmp_path), schema_prefix="test_")
+    assert not data_files(tmp_path)
+
+
 def test_no_warehouse_is_built_without_the_catalogs(spark, tmp_path):
     raw_dir = t.write_folder(tmp_path / "raw", journal_lines=t.entry("A", t.BANK, t.SALES, 1.0))
     silver.merge_arrivals(spark, raw_dir, str(tmp_path / "cleansed"))
@@ -147,6 +155,26 @@ def test_the_dashboard_sets_keep_their_order_and_names(spark, warehouse_dir, tmp
     assert "Société (Südmark)" in text_of("gold_entity_country")
 
 
+def test_the_status_banner_shows_failed_tests_and_replaces_the_earlier_one(spark, warehouse_dir, tmp_path):
+    journal = [
+        t.line("A", 1, t.BANK, 10.01, currency_code=" eur"),
+        t.line("A", 2, t.SALES, -10.0, currency_code="", entity_id=None),
+    ]
+    small_dir, export_dir = str(tmp_path / "warehouse"), tmp_path / "export"
+    warehouse.store_star(Books(spark, t.write_folder(tmp_path / "raw", journal_lines=journal)).star, small_dir)
+    for folder in (warehouse_dir, small_dir):
+        gold.export_dashboard_with_status(spark, folder, str(export_dir))
+    (banner,) = (json.loads(part.read_text()) for part in (export_dir / "dashboard_status").glob("part-*"))
+    assert banner == {
+        "tests_run": 17,
+        "tests_passed": 16,
+        "failed_tests": ["fct_ledger.entity_key:not_null"],
+        "balanced": True,
+        "currencies": ["EUR"],
+    }
+    assert all((export_dir / name).exists() for name in gold.DASHBOARD_SETS)
+
+
 def test_months_add_up_to_years(spark, warehouse_dir):
     stored = warehouse.open_star(spark, warehouse_dir)
     months = marts.monthly_trend(stored).selectExpr("'FY' || year AS fiscal_year", "revenue_usd", "opex_usd")
@@ -164,6 +192,27 @@ def test_an_upserted_fact_is_the_new_fact_and_a_second_run_finds_nothing(spark,
     assert data_files(tmp_path / "fct_ledger") == before
 
 
+def test_reports_after_an_upsert_equal_those_of_a_fresh_build_even_after_a_stop(spark, tmp_path, monkeypatch):
+    raw_dir = t.write_folder(tmp_path / "raw", journal_lines=t.entry("A", t.BANK, t.SALES, 10.0))
+    cleansed_dir, warehouse_dir, fresh_dir = (str(tmp_path / name) for name in ("cleansed", "warehouse", "fresh"))
+    silver.load_ledger(spark, raw_dir, cleansed_dir)
+    gold.build_warehouse(spark, cleansed_dir, warehouse_dir, with_totals=True)
+    t.write_part(raw_dir, "journal_lines", t.entry("B", t.BANK, t.SALES, 90.0, entry_date="2025-04-01"), part=1)
+    books, replace_months = Books(spark, raw_dir), monthly.replace_months
+    with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
+        patch.setattr(monthly, "replace_months", lambda *arguments: stop(replace_months(*arguments)))
+        gold.upsert_fact(books.lines, warehouse_dir)
+    stored = warehouse.open_star(spark, warehouse_dir)
+    assert rows_of(marts.income_statement(stored), "revenue_usd") == [(100,)]
+
+    gold.upsert_fact(books.lines, warehouse_dir)
+    warehouse.store_star(books.star, fresh_dir)
+    upserted, fresh = (gold.report_results(spark, folder, f"{folder}_export").reports for folder in (warehouse_dir, fresh_dir))
+    assert all(rows_of(upserted[name]) == rows_of(report) for name, report in fresh.items())
+    assert not any("year=" in name for name in marts.income_statement(stored).inputFiles())
+    assert spark.table("gold.fct_ledger").count() == dict(rows_of(upserted["table_sizes"]))["fct_ledger"] == 4
+
+
 def test_an_upsert_repairs_a_moved_line_that_a_stop_left_in_two_months(spark, tmp_path):
     versions = [t.line("A", 1, t.BANK, 1.0, entry_date=f"2025-0{month}-01") for month in (1, 2, 3)]
     january, february, march = (

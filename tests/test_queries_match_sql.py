@@ -3,9 +3,12 @@
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyweave.equivalent_sql import statement_for
 from tallyweave.named_queries import named_queries
+from tests.result_types import RESULT_TYPES
 from tests.support import assert_same_rows, large_plans, rows_of, run_sql, settings
 
 QUERIES = named_queries()
@@ -65,3 +68,9 @@ def test_without_any_rows(on_empty, empty_dir, name):
 @pytest.mark.parametrize("name", UNSTATED)
 def test_the_other_queries_are_empty_without_any_rows(on_empty, name):
     assert on_empty[name].result().num_rows == 0
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_every_result_has_its_promised_columns_and_types(on_empty, name):
+    found = from_arrow_schema(on_empty[name].result().schema, prefer_timestamp_ntz=True)
+    assert found.simpleString() == StructType.fromDDL(RESULT_TYPES[name]).simpleString()

@@ -7,9 +7,10 @@ from tallyweave.books import Books
 from tallyweave.errors import AuditError, ConfigurationError, MissingTableError
 from tallyweave.functions.bookkeeping import in_subclass
 from tallyweave.plans import accounts, queries, silver
-from tallyweave.silver import store
+from tallyweave.silver import history, ledger, store
 from tallyweave.silver.accounts import current_accounts
-from tallyweave.sources import files, folders, monthly
+from tallyweave.sources import files, folders, logs, metastore, monthly
+from tallyweave.sources.releases import Releases
 from tests import awkward
 from tests import tables as t
 from tests.support import SimulatedStop, assert_matches_sql, data_files, rows_of, select, stop
@@ -113,6 +114,28 @@ def test_a_grown_quarter_is_merged_again_and_rewrites_only_its_months(spark, tmp
     assert folders_of(before & data_files(store.ledger_path(cleansed_dir))) == {"year=2025/month=3"}
 
 
+def test_a_batch_with_one_old_correction_reads_only_its_own_months_and_key_ranges(spark, tmp_path, monkeypatch):
+    def posting(month: int, **changed) -> dict:
+        return t.line(f"GL-{month}05", 1, t.BANK, 1.0, **{"entry_date": f"2025-{month:02d}-01", **changed})
+
+    monkeypatch.setattr(logs, "NUMBERS_PER_RANGE", 100)
+    history = [*map(posting, range(1, 11)), posting(11, entry_date="soon")]
+    cleansed_dir = str(tmp_path / "cleansed")
+    silver.merge_arrivals(spark, t.write_folder(tmp_path / "old", journal_lines=history), cleansed_dir)
+    before, read, opened = data_files(cleansed_dir), logs.PartitionedLog.read, set()
+
+    def noting_the_files(log, parts):
+        rows = read(log, parts)
+        opened.update("/".join(name.split("/")[-4:-1]) for name in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(logs.PartitionedLog, "read", noting_the_files)
+    new_dir = t.write_folder(tmp_path / "new", journal_lines=[posting(2, amount_usd=7.0), posting(12)])
+    assert sum(row.amount_usd for row in silver.merge_arrivals(spark, new_dir, cleansed_dir).rows.collect()) == 17
+    assert opened == {"index/rows/part=2", "versions/rows/part=24301", "versions/rows/part=24311"}
+    assert folders_of(before - data_files(cleansed_dir)) == {"general_ledger/year=2025/month=2"}
+
+
 def test_a_merge_carries_on_from_a_full_load_but_a_load_never_undercuts_merges(spark, tmp_path):
     drafts = [t.line(name, 1, t.BANK, 1.0) for name in ("KEPT", "REJECTED")]
     loaded = [t.line("KEPT", 1, t.BANK, 2.0), t.line("REJECTED", 1, t.BANK, 2.0, entry_date="soon")]
@@ -136,6 +159,25 @@ def test_a_batch_of_the_same_quarter_and_size_but_other_rows_is_not_skipped(spar
     assert rows_of(merged, "entry_id") == [("A",), ("B",)]
 
 
+def test_a_compacted_journal_gives_every_state_since_the_horizon(spark, awkward_dir, tmp_path, monkeypatch):
+    horizon, output_dir = date(2025, 6, 1), str(tmp_path / "once")
+    outcome = silver.compact_history(spark, awkward_dir, output_dir, horizon)
+    with monkeypatch.context() as patch, pytest.raises(AuditError, match="not exactly once"):
+        with_supersession = history.with_supersession
+        patch.setattr(history, "with_supersession", lambda journal: with_supersession(journal).limit(5))
+        silver.compact_history(spark, awkward_dir, output_dir, horizon)
+
+    counts = dict(rows_of(outcome.reports["versions"]))
+    assert counts["archived"] > 0
+    assert [(sum(counts.values()),)] == select(awkward_dir, "SELECT count(DISTINCT record_seq) FROM versions")
+    store_dir = Releases(spark, f"{output_dir}/compacted_history").current()
+    for day in (horizon, date(2026, 2, 1)):
+        whole, compact = (ledger.known_before(Books(spark, folder).journal, day) for folder in (awkward_dir, store_dir))
+        assert rows_of(ledger.cleanse(compact), *LINE) == rows_of(ledger.cleanse(whole), *LINE)
+    again = silver.compact_history(spark, store_dir, str(tmp_path / "twice"), horizon).rows
+    assert rows_of(again, "record_seq", "superseded_at") == rows_of(outcome.rows, "record_seq", "superseded_at")
+
+
 def test_publishing_withholds_whole_entries_and_says_why(spark, tmp_path):
     journal = [
         *(t.line("CENT", 1, t.RENT, 10.01), t.line("CENT", 2, t.BANK, -10.0)),
@@ -159,6 +201,33 @@ def test_publishing_withholds_whole_entries_and_says_why(spark, tmp_path):
     assert rows_of(silver.publish_ledger(spark, raw_dir, str(output_dir), strict=True).rows, "year") == [(2026,)] * 2
 
 
+def test_trying_out_the_publication_leaves_the_real_table_where_it_is(spark, tmp_path):
+    raw_dirs = {name: t.write_folder(tmp_path / name, journal_lines=t.entry(name, t.BANK, t.SALES, 1.0)) for name in "ABC"}
+    silver.publish_ledger(spark, raw_dirs["A"], str(tmp_path / "real"), repoint=True)
+    trials = {name: queries.silver_audited_publish(spark, raw_dirs[name]) for name in "BC"}
+    assert all(rows_of(rows, "entry_id") == [(name,)] * 2 for name, rows in trials.items())
+    with pytest.raises(ConfigurationError):
+        silver.publish_ledger(spark, raw_dirs["B"], str(tmp_path / "other"))
+    assert not (tmp_path / "other").exists()
+    assert metastore.points_to(spark, silver.PUBLISHED_TABLE, store.published_path(tmp_path / "real"))
+    spark.sql(f"DROP TABLE {silver.PUBLISHED_TABLE}")
+
+
+def test_a_ledger_published_as_orc_migrates_to_parquet_unless_the_copy_differs(spark, awkward_dir, tmp_path, monkeypatch):
+    source_dir, target_dir = str(tmp_path / "source"), str(tmp_path / "target")
+    published = silver.publish_ledger(spark, awkward_dir, source_dir, "moved", table_format="orc").rows
+    assert_matches_sql(published, queries.silver_audited_publish, awkward_dir)
+    before, write = data_files(source_dir, "*.orc"), monthly.write_monthly
+    with monkeypatch.context() as patch, pytest.raises(AuditError, match="rows differ"):
+        patch.setattr(monthly, "write_monthly", lambda rows, path, **options: write(rows.fillna(""), path, **options))
+        silver.migrate_published(spark, source_dir, target_dir, "parquet", "orc", "moved")
+    assert not spark.catalog.tableExists("moved_parquet")
+
+    silver.migrate_published(spark, source_dir, target_dir, "parquet", "orc", "moved")
+    assert rows_of(spark.table("moved_parquet")) == rows_of(published)
+    assert before and data_files(source_dir, "*.orc") == before
+
+
 def test_account_changes_may_come_in_any_order_and_survive_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     changes = sorted(awkward.build()["account_changes"], key=lambda change: change[0])
     earlier = t.write_folder(tmp_path / "earlier", account_changes=changes[:30])

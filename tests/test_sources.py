@@ -11,10 +11,12 @@ from pyspark.sql.types import StructType
 from tallyweave.books import Books
 from tallyweave.errors import ConfigurationError, MissingTableError, SchemaError
 from tallyweave.functions.dates import period_number
+from tallyweave.plans import silver
 from tallyweave.silver.ledger import cleanse
-from tallyweave.sources import files, metastore, monthly, raw, scratch
+from tallyweave.sources import files, folders, logs, metastore, monthly, partitions, raw, scratch
 from tallyweave.sources.releases import Releases
 from tallyweave.sources.upserts import UpsertTable
+from tallyweave.streaming.ledger import upsert_ledger
 from tests import tables as t
 from tests.support import SimulatedStop, data_files, in_order, rows_of, stop
 
@@ -47,6 +49,30 @@ def test_a_missing_or_retyped_column_stops_loads_and_reports(spark, tmp_path):
         Books(spark, str(tmp_path)).lines.count()
 
 
+@pytest.mark.parametrize(
+    ("column", "retyped"),
+    [
+        *((name, None) for name in ("amount_usd", "description", "line_number", "record_seq", "ingested_at")),
+        ("amount_usd", pa.string()),
+        ("amount_usd", pa.float32()),
+    ],
+)
+def test_one_departing_file_among_many_is_named_and_nothing_is_written(spark, tmp_path, column, retyped):
+    raw_dir, output_dir = t.write_folder(tmp_path / "raw files"), tmp_path / "out"
+    t.write_part(raw_dir, "journal_lines", t.entry("A", t.BANK, t.SALES, 1.0, description=None), part=2)
+    table = t.arrow_table("journal_lines", t.entry("B", t.BANK, t.SALES, 1.0))
+    departing = table.drop_columns([column])
+    departing = departing.append_column(column, table[column].cast(retyped)) if retyped else departing
+    pq.write_table(departing, Path(raw_dir, "journal_lines.parquet", "part-1.parquet"))
+    for job in (silver.load_ledger, silver.publish_ledger, upsert_ledger):
+        with pytest.raises(SchemaError, match=f"part-1.parquet departs from its declared schema: {column} is"):
+            job(spark, raw_dir, str(output_dir))
+    assert not data_files(output_dir)
+    if retyped != pa.float32():
+        with pytest.raises(SchemaError, match=f"part-1.parquet departs from its declared schema: {column} is"):
+            Books(spark, raw_dir).journal.count()
+
+
 def test_without_version_columns_the_last_copy_in_file_order_wins(spark, tmp_path):
     folder = tmp_path / "raw files" / "journal_lines.parquet"
     folder.mkdir(parents=True)
@@ -101,18 +127,42 @@ def test_an_upsert_that_stopped_halfway_is_repaired_by_the_next(spark, tmp_path,
         table.upsert(1, spark.createDataFrame([("moved", 5, 2025, 2), ("gone", 5, None, None)], VERSIONED))
     table.upsert(2, spark.createDataFrame([("moved", 3, 2025, 1), ("gone", 3, 2025, 1)], VERSIONED))
     assert rows_of(table.read()) == [("kept", 1, 2025, 2), ("moved", 5, 2025, 2)]
-    assert rows_of(table.withdrawn(), "key") == [("gone",)]
 
 
-def test_registering_follows_the_folder_but_spares_a_managed_table(spark, tmp_path):
-    for size, name in enumerate(["first", "it's second"], 1):
-        stored = files.write_parquet(spark.range(size), str(tmp_path / name))
-        assert metastore.register_table(spark, "registered", str(tmp_path / name), stored.schema).count() == size
+def test_a_crowded_part_is_compacted_and_survives_a_stop_in_the_middle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "CROWDED_FILES", 3)
+    log = logs.PartitionedLog(spark, str(tmp_path), StructType.fromDDL("id long"), lambda rows: rows.distinct())
+    for size in (1, 2):
+        assert log.append(spark.range(size).withColumn(logs.PART, F.lit(7))) == [7]
+    replace = partitions.replace
+    with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
+        patch.setattr(partitions, "replace", lambda rows, *place: stop(replace(rows.where("id < 0"), *place, [(7,)])))
+        log.append(spark.range(3).withColumn(logs.PART, F.lit(7)))
+    assert rows_of(log.read([7, 8])) == [(0, 7), (1, 7), (2, 7)]
+    assert len(log.read([7]).inputFiles()) == 1
+
+
+def test_the_following_milestone_is_found_after_any_number_of_steps(spark, tmp_path):
+    steps = folders.Milestones(spark, str(tmp_path))
+    for number in range(20):
+        assert steps.following() == number
+        steps.record(number)
+
+
+def test_a_table_is_repointed_only_on_request_and_a_managed_one_never(spark, tmp_path):
+    first, second = (str(tmp_path / name) for name in ("first", "it's second"))
+    stored, _ = (files.write_parquet(spark.range(size), path) for size, path in [(1, first), (2, second)])
+    metastore.register_table(spark, "registered", first, stored.schema)
+    with pytest.raises(ConfigurationError, match="repoint"):
+        metastore.register_table(spark, "registered", second, stored.schema)
+    assert spark.table("registered").count() == 1
+    assert metastore.register_table(spark, "registered", second, stored.schema, repoint=True).count() == 2
+    assert metastore.register_table(spark, "registered", second, stored.schema).count() == 2
     assert data_files(tmp_path / "first")
 
     spark.range(5).write.saveAsTable("managed")
     with pytest.raises(ConfigurationError):
-        metastore.register_table(spark, "managed", str(tmp_path / "first"), stored.schema)
+        metastore.register_table(spark, "managed", first, stored.schema, repoint=True)
     assert spark.table("managed").count() == 5
 
 

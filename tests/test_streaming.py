@@ -90,6 +90,16 @@ def test_a_stream_accepts_an_empty_feed_but_not_one_without_versions(spark, tmp_
         ledger.upsert_ledger(spark, raw_dir, output_dir)
 
 
+def test_a_file_that_lands_after_the_start_is_checked_too(spark, tmp_path):
+    raw_dir, handled = t.write_folder(tmp_path / "raw"), []
+    feed = feeds.read_feed(spark, raw_dir, "journal_lines", Pace())
+    lines = t.arrow_table("journal_lines", t.entry("A", t.BANK, t.SALES, 1.0))
+    pq.write_table(lines.drop_columns(["amount_usd"]), f"{raw_dir}/journal_lines.parquet/late.parquet")
+    with pytest.raises(SchemaError, match="late.parquet departs from its declared schema: amount_usd is missing"):
+        feeds.consume(feed, lambda _, number: handled.append(number), str(tmp_path / "checkpoint"), Pace())
+    assert handled == []
+
+
 def test_a_correction_takes_a_line_out_of_the_quarantine(spark, tmp_path):
     raw_dir = t.write_folder(tmp_path / "raw", journal_lines=[t.line("A", 1, t.BANK, 1.0, entry_date="soon")])
     assert ledger.upsert_ledger(spark, raw_dir, str(tmp_path)).collect() == []
