@@ -27,7 +27,7 @@ def budget_variance(
     month. Actuals and items are summed together instead of joined, so null codes match and no key is hot.
     """
     actuals = lines.select(*_CODES, F.col("entry_date").alias("day"), net().alias("actual"))
-    planned = items.select(*_CODES, F.col("budget_month").alias("day"), F.coalesce("amount_usd", F.lit(0)).alias("plan"))
+    planned = items.select(*_CODES, F.col("budget_month").alias("day"), F.zeroifnull("amount_usd").alias("plan"))
     cells = (
         actuals.unionByName(planned, allowMissingColumns=True)
         .where(years.cover(F.col("day")))

@@ -137,8 +137,8 @@ def _wording_scores(lines: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(F.log1p(F.sum(F.expm1("surprise"))).alias("surprise"))
     )
     usual = raw_scores.groupBy("kind").agg(F.avg("surprise").alias("usual"))
-    beyond_usual = F.greatest(F.col("surprise") - F.col("usual"), F.lit(0.0))
-    return salted_join(raw_scores, usual, ["kind"], ["entry_id"]).select("entry_id", beyond_usual.alias("wording_score"))
+    beyond_usual = F.greatest(F.col("surprise") - F.col("usual"), F.lit(0.0)).alias("wording_score")
+    return salted_join(raw_scores, usual, ["kind"], ["entry_id"]).select("entry_id", beyond_usual)
 
 
 def _usual_sizes(entries: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ def verify_files(spark: SparkSession, path: str, declared: StructType, names: li
     rows = spark.read.schema(with_stand_ins(declared)).parquet(path)
     # Old files keep no statistics for timestamps. Apart, those can't keep the other columns from being skipped.
     groups = ([field for field in declared if _is_timestamp(field) == wanted] for wanted in (False, True))
-    scans = [rows.where(reduce(or_, map(_is_stand_in, group))).select("_metadata.file_path") for group in groups if group]
+    gaps = (reduce(or_, map(_is_stand_in, group)) for group in groups if group)
+    scans = [rows.where(gap).select("_metadata.file_path") for gap in gaps]
     with as_schema_errors():
         for (suspect,) in reduce(DataFrame.union, scans).distinct().toLocalIterator():
             _verify_file(spark, folders.from_uri(suspect), declared)
@@ -80,8 +81,9 @@ def guarded(rows: DataFrame) -> DataFrame:
     """Make rows that were read :func:`with_stand_ins` fail where one is used: for files that land after the check."""
 
     def checked(field: StructField) -> Column:
-        complaint = F.concat("_metadata.file_path", F.lit(f" departs from its declared schema: {field.name} is missing"))
-        return F.when(_is_stand_in(field), F.raise_error(complaint)).otherwise(F.col(field.name)).alias(field.name)
+        complaint = F.lit(f" departs from its declared schema: {field.name} is missing")
+        failure = F.raise_error(F.concat("_metadata.file_path", complaint))
+        return F.when(_is_stand_in(field), failure).otherwise(F.col(field.name)).alias(field.name)
 
     return rows.select(*map(checked, rows.schema))
 

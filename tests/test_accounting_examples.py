@@ -8,7 +8,9 @@ from tests.examples import Example, assert_as_worked_out, posting, run_examples
 
 BEFORE_CLOSE, AT_CLOSE = t.utc("2025-04-05 23:59:59.999999"), t.utc("2025-04-06 00:00:00")
 EURO = {"currency_code": "EUR"}
-RATES = {"fx_rates": [(date(2024, 3, 1), "EUR", 1.0), (date(2024, 3, 31), "EUR", 1.5), (date(2025, 3, 12), "EUR", 1.25)]}
+RATES = {
+    "fx_rates": [(date(2024, 3, 1), "EUR", 1.0), (date(2024, 3, 31), "EUR", 1.5), (date(2025, 3, 12), "EUR", 1.25)]
+}
 
 
 def citing(number: int) -> dict:
@@ -40,7 +42,8 @@ EXAMPLES = [
     ),
     Example(
         queries.account_running_balance,
-        [posting("a", t.BANK, -1.0), posting("B", t.BANK, 4.0, entry_type="MEMO"), posting("z", t.BANK, 3.0, "2025-03-11")],
+        [posting("a", t.BANK, -1.0), posting("B", t.BANK, 4.0, entry_type="MEMO")]
+        + [posting("z", t.BANK, 3.0, "2025-03-11")],
         [
             ("z", 1, t.BANK, "2025-03-11", 1, 3.0, 3.0),
             ("B", 1, t.BANK, "2025-03-12", 2, 0.0, 3.0),
@@ -70,7 +73,8 @@ EXAMPLES = [
     ),
     Example(
         queries.pnl_period_comparison,
-        [posting("A", t.SALES, -800.0, "2024-03-31"), posting("B", t.SALES, -801.0), posting("C", t.RENT, 1.0, "2025-01-01")],
+        [posting("A", t.SALES, -800.0, "2024-03-31"), posting("B", t.SALES, -801.0)]
+        + [posting("C", t.RENT, 1.0, "2025-01-01")],
         [
             ("HOME", "2025-02", 0.0, 0.0, -1.0, 800.0, 0.0, None),
             ("HOME", "2025-03", 801.0, 801.0, 800.0, 801.0, 800.0, 0.13),
@@ -103,7 +107,8 @@ EXAMPLES = [
     ),
     Example(
         queries.pnl_point_in_time,
-        [posting("A", t.RENT, 1.0, "2025-03-11"), posting("B", t.RENT, 20.0), posting("C", t.RENT, 300.0, "2025-06-01")],
+        [posting("A", t.RENT, 1.0, "2025-03-11"), posting("B", t.RENT, 20.0)]
+        + [posting("C", t.RENT, 300.0, "2025-06-01")],
         [("FY2025", 0.0, 20.0, -20.0, 1.0, -21.0)],
         tables={
             "account_changes": [
@@ -138,8 +143,8 @@ EXAMPLES = [
     ),
     Example(
         queries.net_income_attribution,
-        [posting("A", t.SALES, -50.0, "2025-03-11", entity_id="ABROAD"), posting("B", t.SALES, -1.0, entity_id="ABROAD")]
-        + [posting("C", t.RENT, 3.0, entity_id="TWIN")],
+        [posting("A", t.SALES, -50.0, "2025-03-11", entity_id="ABROAD")]
+        + [posting("B", t.SALES, -1.0, entity_id="ABROAD"), posting("C", t.RENT, 3.0, entity_id="TWIN")],
         [("FY2025", "ABROAD", 0.625, 51.0, 50.0, 0.37, 0.63), ("FY2025", "TWIN", 1.0, -3.0, 0.0, 0.0, -3.0)],
     ),
     Example(

@@ -56,7 +56,8 @@ EXAMPLES = [
     Example(
         queries.dq_orphan_keys,
         [posting("A", None, 1.0, "2026-12-31", entity_id="home"), posting("B", "", -2.0, "2027-01-01")],
-        [("account", None, 1, 1.0), ("account", "", 1, 2.0), ("calendar", "2027-01-01", 1, 2.0), ("entity", "home", 1, 1.0)],
+        [("account", None, 1, 1.0), ("account", "", 1, 2.0)]
+        + [("calendar", "2027-01-01", 1, 2.0), ("entity", "home", 1, 1.0)],
     ),
     Example(
         queries.dq_dormant_codes,
@@ -64,7 +65,8 @@ EXAMPLES = [
             posting(center, t.RENT, 1.0, day, cost_center_id=center)
             for center, day in {"OPS": "2026-06-01", "OPS2": "2026-06-02", "LAB": "2026-09-15"}.items()
         ],
-        [("cost_center", "IDLE", 0, None, None, "2026-08-31"), ("cost_center", "OPS", 1, "2026-06-01", 91, "2026-08-31")],
+        [("cost_center", "IDLE", 0, None, None, "2026-08-31")]
+        + [("cost_center", "OPS", 1, "2026-06-01", 91, "2026-08-31")],
         where="dimension = 'cost_center'",
     ),
     Example(
@@ -118,7 +120,8 @@ EXAMPLES = [
     ),
     Example(
         queries.entry_number_gaps,
-        [posting(name, t.BANK, 1.0) for name in ("GL-2024-2", " GL-2025-0003", "gl-2025-4", "GL-2024-5", "GL-2026-70000")],
+        [posting(name, t.BANK, 1.0) for name in ("GL-2024-2", " GL-2025-0003", "gl-2025-4", "GL-2024-5")]
+        + [posting("GL-2026-70000", t.BANK, 1.0)],
         [(4, 4, 1), (6, 69_999, 69_994)],
     ),
     Example(

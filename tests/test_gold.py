@@ -207,7 +207,7 @@ def test_reports_after_an_upsert_equal_those_of_a_fresh_build_even_after_a_stop(
 
     gold.upsert_fact(books.lines, warehouse_dir)
     warehouse.store_star(books.star, fresh_dir)
-    upserted, fresh = (gold.report_results(spark, folder, f"{folder}_export").reports for folder in (warehouse_dir, fresh_dir))
+    upserted, fresh = (gold.report_results(spark, path, f"{path}_out").reports for path in (warehouse_dir, fresh_dir))
     assert all(rows_of(upserted[name]) == rows_of(report) for name, report in fresh.items())
     assert not any("year=" in name for name in marts.income_statement(stored).inputFiles())
     assert spark.table("gold.fct_ledger").count() == dict(rows_of(upserted["table_sizes"]))["fct_ledger"] == 4

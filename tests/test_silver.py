@@ -202,7 +202,8 @@ def test_publishing_withholds_whole_entries_and_says_why(spark, tmp_path):
 
 
 def test_trying_out_the_publication_leaves_the_real_table_where_it_is(spark, tmp_path):
-    raw_dirs = {name: t.write_folder(tmp_path / name, journal_lines=t.entry(name, t.BANK, t.SALES, 1.0)) for name in "ABC"}
+    journals = {name: t.entry(name, t.BANK, t.SALES, 1.0) for name in "ABC"}
+    raw_dirs = {name: t.write_folder(tmp_path / name, journal_lines=lines) for name, lines in journals.items()}
     silver.publish_ledger(spark, raw_dirs["A"], str(tmp_path / "real"), repoint=True)
     trials = {name: queries.silver_audited_publish(spark, raw_dirs[name]) for name in "BC"}
     assert all(rows_of(rows, "entry_id") == [(name,)] * 2 for name, rows in trials.items())
@@ -213,7 +214,7 @@ def test_trying_out_the_publication_leaves_the_real_table_where_it_is(spark, tmp
     spark.sql(f"DROP TABLE {silver.PUBLISHED_TABLE}")
 
 
-def test_a_ledger_published_as_orc_migrates_to_parquet_unless_the_copy_differs(spark, awkward_dir, tmp_path, monkeypatch):
+def test_an_orc_ledger_migrates_to_parquet_unless_the_copy_differs(spark, awkward_dir, tmp_path, monkeypatch):
     source_dir, target_dir = str(tmp_path / "source"), str(tmp_path / "target")
     published = silver.publish_ledger(spark, awkward_dir, source_dir, "moved", table_format="orc").rows
     assert_matches_sql(published, queries.silver_audited_publish, awkward_dir)
