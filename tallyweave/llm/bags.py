@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,19 +46,20 @@ class Bags:
         """Each distinct item with the total ``weight`` of its occurrences."""
         return self._entries.groupBy(*self._item).agg(F.sum("weight").alias("weight"))
 
-    def sums(self, values: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Each row's columns to ``keep``, and each value column summed over the row's occurrences, as a double."""
-        content, unpack, names = self._content, self._unpack, values.drop(*self._item).columns
+    def sums(self, values: DataFrame, keep: Sequence[str], **terms: Callable[[pa.Table], ArrayLike]) -> DataFrame:
+        """Each row's columns to ``keep``, and each of the ``terms`` summed over the row's occurrences, as a double.
+
+        ``values`` has a row for every item. A term is given a block's items with their values.
+        """
+        content, unpack = self._content, self._unpack
 
         def sum_block(block: pa.Table, entries: pa.Table) -> pa.Table:
-            block = block.sort_by(content)
-            _, rows, slots = unpack(block[content])
-            result, by_slot = {name: block[name] for name in keep}, np.empty(len(entries))
-            for name in names:
-                by_slot[entries["slot"].to_numpy()] = entries[name].to_numpy()
-                result[name] = np.bincount(rows, by_slot[slots], len(block))
-            return pa.table(result)
-
-        valued = materialize(self._entries.join(values, self._item).select("block", "slot", *names))
-        schema = self._rows.select(*keep, *(F.lit(0.0).alias(name) for name in names)).schema.toNullable()
-        return self._rows.groupBy("block").cogroup(valued.groupBy("block")).applyInArrow(sum_block, schema)
+            block, entries = block.sort_by(content), entries.sort_by("slot")
+            items, rows, slots = unpack(block[content])
+            valued = pa.table({**items, **dict(zip(entries.column_names, entries.columns))})
+            sums = {name: np.bincount(rows, np.asarray(term(valued))[slots], len(block)) for name, term in terms.items()}
+            return pa.table({**{name: block[name] for name in keep}, **sums})
+
+        returned = materialize(self._entries.join(values.hint("shuffle_hash"), self._item).drop("weight", *self._item))
+        schema = self._rows.select(*keep, *(F.lit(0.0).alias(name) for name in terms)).schema.toNullable()
+        return self._rows.groupBy("block").cogroup(returned.groupBy("block")).applyInArrow(sum_block, schema)

@@ -11,6 +11,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +22,9 @@ from tallyweave.llm.corpus import KEY, Corpus
 from tallyweave.llm.hashing import BASES, eight_bytes, rabin_karp, scramble
 from tallyweave.llm.staging import staged
 from tallyweave.llm.words import Words, join_texts
-from tallyweave.sources.scratch import materialize, materialize_observing
+from tallyweave.sources.scratch import materialize_observing, result_of
 
-TEXT_BLOCK_BYTES = 8 * 2**20
+TEXT_BLOCK_BYTES = 12 * 2**20
 PIECE_BLOCK_BYTES = 2**19
 
 SCORES = ("n_tokens", "n_known", "train_tokens", "unigram_log10", "model_log10", "bits_per_byte")
@@ -53,29 +54,29 @@ def score_documents(docs: DataFrame, training: Column | None = None) -> DataFram
 
 
 def _scores(texts: DataFrame, blocks: int) -> DataFrame:
-    documents = Bags(texts.withColumn("block", F.pmod(F.xxhash64(*KEY), F.lit(blocks))), "text", _pieces, "piece binary")
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64(*KEY), F.lit(blocks)))
+    documents = Bags(dealt, "text", _pieces, "piece binary")
     weight, is_word = F.col("weight"), ~F.contains(F.col("piece"), F.lit(b" "))
     pieces, seen = materialize_observing(
         _in_sorted_blocks(documents.counts()),
         words=F.sum(F.when(is_word, weight)),
         distinct=F.count_if(is_word & (weight > 0)),
     )
-    spellings = Bags(pieces, "piece", _steps, "context long, recent long")
-    costs = materialize(spellings.sums(materialize(step_costs(spellings.counts())), keep=["piece", "weight"]))
-    values = costs.select(
-        "piece",
-        F.col("bits").cast("float"),
-        is_word.cast("int").alias("words"),
-        (is_word & (weight > 0)).cast("int").alias("known"),
-        F.when(is_word, F.length("piece") + 1).otherwise(0).alias("bytes"),
-        F.when(is_word, F.log10(weight + 1)).otherwise(0.0).alias("log_counts"),
+    sums = documents.sums(
+        result_of(texts.sparkSession, lambda: _piece_costs(pieces)),
+        keep=KEY,
+        bits=lambda pieces: pieces["bits"],
+        words=_is_word,
+        known=lambda pieces: _is_word(pieces) & (pieces["seen"].to_numpy() > 0),
+        bytes=lambda pieces: _is_word(pieces) * (pc.binary_length(pieces["piece"]).to_numpy() + 1),
+        log_counts=lambda pieces: _is_word(pieces) * np.log10(pieces["seen"].to_numpy() + 1),
     )
 
     ends = texts.agg(F.sum("weight")).first()[0] or 0
     train_tokens, distinct = (seen["words"] or 0) + ends, seen["distinct"] + (ends > 0)
     n_tokens = F.col("words").cast("long") + 1
     unigram = F.col("log_counts") + math.log10(ends + 1) - n_tokens * math.log10(train_tokens + distinct + 1)
-    return documents.sums(values, keep=KEY).select(
+    return sums.select(
         *KEY,
         n_tokens.alias("n_tokens"),
         (F.col("known").cast("long") + int(ends > 0)).alias("n_known"),
@@ -86,6 +87,17 @@ def _scores(texts: DataFrame, blocks: int) -> DataFrame:
     )
 
 
+def _piece_costs(pieces: DataFrame) -> DataFrame:
+    """Each piece's cost in ``bits``, and how often training has ``seen`` it."""
+    spellings = Bags(pieces, "piece", _steps, "context long, recent long")
+    costs = spellings.sums(step_costs(spellings.counts()), keep=["piece", "weight"], bits=lambda steps: steps["bits"])
+    return costs.select("piece", F.col("weight").alias("seen"), F.col("bits").cast("float"))
+
+
+def _is_word(pieces: pa.Table) -> np.ndarray:
+    return ~pc.match_substring(pieces["piece"], " ").to_numpy()
+
+
 def _in_sorted_blocks(pieces: DataFrame) -> DataFrame:
     """Neighbours in sorted order share most of their steps, which a block then lists once."""
     ranged = pieces.repartitionByRange("piece").withColumn("range", F.spark_partition_id().cast("long"))
