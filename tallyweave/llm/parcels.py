@@ -17,6 +17,7 @@ from tallyweave.llm.arrays import offsets_of, run_heads
 from tallyweave.llm.hashing import scramble
 
 PARCELS = "address long, size long, width long, origins binary, payload binary"
+IS_SETTLED = "address < 0"
 
 # With more buckets than this, parcels would hold few records each. They then travel in two steps.
 MAX_FAN_OUT = 4_096
@@ -34,7 +35,8 @@ class Records(NamedTuple):
 
     def take(self, rows: np.ndarray) -> "Records":
         """The records that a mask or a list of rows picks."""
-        return self._make(column[rows] for column in self)
+        rows = np.flatnonzero(rows) if rows.dtype == bool else rows
+        return self._make(column.take(rows, axis=0) for column in self)
 
     def bare(self) -> "Records":
         """The places without their payload."""
@@ -91,8 +93,11 @@ class Buckets:
 
 
 def _salt(records: Records) -> int:
-    """A number that differs between blocks, but not between attempts at one block."""
-    return int(scramble(scramble(records.doc_id[:1]) + records.place[:1].astype(np.uint64)).sum())
+    """A number that differs between groups of records, but not with their order.
+
+    A task that is run again gets its records in another order, and must still send them to the same address.
+    """
+    return int(scramble(records.doc_id.sum(keepdims=True) + records.place.sum())[0])
 
 
 def _pack(records: Records, buckets: np.ndarray, addresses: np.ndarray) -> pa.Table:
@@ -109,16 +114,17 @@ def _pack(records: Records, buckets: np.ndarray, addresses: np.ndarray) -> pa.Ta
     origins["edition"], origins["place"], origins["bucket"] = records.edition, records.place, buckets[order]
     origin_bytes = origins.view(np.uint8).reshape(len(order), _ORIGIN.itemsize)
 
-    def compressed(parts: Iterable[np.ndarray]) -> pa.Array:
-        return pa.array([pa.compress(part.tobytes(), "zstd", asbytes=True) for part in parts], pa.binary())
-
+    width, bounds = records.payload.shape[1], list(zip(firsts.tolist(), ends.tolist()))
+    packed_origins = [_compress(origin_bytes[first:end].T.tobytes()) for first, end in bounds]
+    payloads = [records.payload[first:end].tobytes() for first, end in bounds]
     return pa.table(
         {
             "address": addresses[firsts].astype(np.int64),
             "size": ends - firsts,
-            "width": np.full(len(firsts), records.payload.shape[1]),
-            "origins": compressed(origin_bytes[first:end].T for first, end in zip(firsts, ends)),
-            "payload": compressed(records.payload[first:end] for first, end in zip(firsts, ends)),
+            "width": np.full(len(firsts), width),
+            "origins": pa.array(packed_origins, pa.binary()),
+            # A payload of one word is mostly a hash, which can't be compressed.
+            "payload": pa.array(map(_compress, payloads) if width > 1 else payloads, pa.binary()),
         }
     )
 
@@ -129,13 +135,20 @@ def _unpack(parcels: pa.Table) -> tuple[Records, np.ndarray]:
     origins, payload = np.empty(offsets[-1], _ORIGIN), np.empty((offsets[-1], width), np.uint64)
     origin_bytes = origins.view(np.uint8).reshape(len(origins), _ORIGIN.itemsize)
 
-    def fill(target: np.ndarray, packed: pa.Scalar) -> None:
-        unpacked = pa.decompress(packed.as_buffer(), target.nbytes, "zstd", asbytes=True)
-        target[:] = np.frombuffer(unpacked, target.dtype).reshape(target.shape)
-
-    for first, end, packed_origins, packed_payload in zip(offsets, offsets[1:], parcels["origins"], parcels["payload"]):
-        fill(origin_bytes[first:end].T, packed_origins)
-        fill(payload[first:end], packed_payload)
+    contents = zip(offsets, offsets[1:], parcels["origins"].to_pylist(), parcels["payload"].to_pylist())
+    for first, end, packed_origins, words in contents:
+        planes = _decompress(packed_origins, origin_bytes[first:end].nbytes)
+        origin_bytes[first:end] = np.frombuffer(planes, np.uint8).reshape(_ORIGIN.itemsize, -1).T
         origins["doc_id"][first:end] = np.cumsum(origins["doc_id"][first:end])
+        words = _decompress(words, payload[first:end].nbytes) if width > 1 else words
+        payload[first:end] = np.frombuffer(words, np.uint64).reshape(end - first, width)
     doc_id, edition, place, buckets = (origins[name].astype(np.int64) for name in _ORIGIN.names)
     return Records(doc_id, edition, place, payload), buckets
+
+
+def _compress(data: bytes) -> bytes:
+    return pa.compress(data, "zstd", asbytes=True)
+
+
+def _decompress(data: bytes, size: int) -> bytes:
+    return pa.decompress(data, size, "zstd", asbytes=True)

@@ -1,40 +1,58 @@
 """Running an operator's passes so that only its result stays on disk."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweave.sources import folders
-from tallyweave.sources.scratch import scratch_folder, scratch_scope
+from tallyweave.sources.scratch import materialize, result_of
 
 PASS_SETTINGS = {
     # Every pass ends in a stored table, so nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
 
+_settings_lock = Lock()
+_running: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str]] = {}
+
 
 def staged(spark: SparkSession, passes: Callable[[], DataFrame]) -> DataFrame:
     """Run ``passes``, store their result in the shared checkpoint folder, and free the tables stored on the way.
 
     The session has PASS_SETTINGS meanwhile, and its own again afterwards.
     """
-    path = folders.join(scratch_folder(spark, "result"), "rows")
-    with _pass_settings(spark), scratch_scope(spark):
-        result = passes()
-        result.write.parquet(path)
-    return spark.read.schema(result.schema).parquet(path)
+    with _pass_settings(spark):
+        return result_of(spark, passes)
+
+
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Rows that come in the same order when a lost task is run again: a stored copy, if they come from a shuffle."""
+    return materialize(rows) if "Exchange" in rows._jdf.queryExecution().executedPlan().toString() else rows
 
 
 @contextmanager
 def _pass_settings(spark: SparkSession) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name) for name in PASS_SETTINGS}
+    """Of operators that run side by side, the first applies the settings and the last takes them back."""
+    with _settings_lock:
+        if not _running[spark]:
+            _own_settings[spark] = {name: spark.conf.get(name) for name in PASS_SETTINGS}
+            _apply(spark, PASS_SETTINGS)
+        _running[spark] += 1
     try:
-        for name, value in PASS_SETTINGS.items():
-            spark.conf.set(name, value)
         yield
     finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
+        with _settings_lock:
+            _running[spark] -= 1
+            if not _running[spark]:
+                del _running[spark]
+                _apply(spark, _own_settings.pop(spark))
+
+
+def _apply(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
