@@ -97,7 +97,8 @@ def check_turn_order(turns: DataFrame, template: Template = HEADINGS) -> DataFra
     """
     role, turn, before = F.col("role"), F.col("turn"), F.col("before")
     steps = turns.groupBy("conv_id", F.isnull("turn").alias("unnumbered"), "turn", or_empty("role").alias("role"))
-    ordered = OrderedGroups(steps.count(), ["conv_id"], ["unnumbered", "turn", "role"])
+    order = ["unnumbered", "turn", "role"]
+    ordered = OrderedGroups(steps.count(), ["conv_id"], order)
     is_allowed = F.lit(False)
     for name, state in template.roles.items():
         is_allowed |= (before["role"] == name) & role.isin(*state.followed_by)
@@ -112,8 +113,8 @@ def check_turn_order(turns: DataFrame, template: Template = HEADINGS) -> DataFra
         ordered.before(before=ordered.last_of(role))
         .groupBy("conv_id")
         .agg(
-            F.min(F.when(problem.isNotNull(), F.struct("unnumbered", turn, role, problem.alias("name")))).alias("first"),
-            F.max(F.struct("unnumbered", turn, role)).alias("last"),
+            F.min(F.when(problem.isNotNull(), F.struct(*order, problem.alias("name")))).alias("first"),
+            F.max(F.struct(*order)).alias("last"),
         )
     )
     found, ends_badly = F.isnotnull("first"), ~_has_flag(F.col("last.role"), template, "may_close")

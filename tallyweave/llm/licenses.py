@@ -55,7 +55,7 @@ NOTICES = (
     Notice("agpl", "the [GNU Affero General Public License]"),
     Notice("mpl-2", "subject to the terms of the [Mozilla Public License], v. [2].0"),
     Notice("bsd", "[Redistribution and use in source and binary forms], with or without modification, are permitted"),
-    Notice("isc", "[Permission to use, copy, modify], and/or [distribute this software for any purpose] with or without"),
+    Notice("isc", "[Permission to use, copy, modify], and/or [distribute this software for any purpose]"),
     Notice("unlicense", "This is [free and unencumbered software] released into the [public domain]"),
     Notice("cc-by", "[CC BY 4.0]"),
     Notice("cc-by-sa", "[CC BY-SA]"),

@@ -121,5 +121,5 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
     in_order = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window))
-    count = let(let(in_order, repeated_starts), lambda starts: spans.covered(spans.merge_windows(starts, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, count).otherwise(0)
+    repeated = let(let(in_order, repeated_starts), lambda starts: spans.merge_windows(starts, REPEAT_WINDOW))
+    return F.when(F.size(words) > REPEAT_WINDOW, spans.covered(repeated)).otherwise(0)

@@ -2,12 +2,16 @@ WITH split AS (
     SELECT
         doc_id,
         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines,
+        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')]
+            AS lines,
         len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols
     FROM documents
 ),
 runs AS (
-    SELECT doc_id, unnest(range(len(words) - 2)) AS place, unnest([words[i:i + 2] FOR i IN range(1, len(words) - 1)]) AS run
+    SELECT
+        doc_id,
+        unnest(range(len(words) - 2)) AS place,
+        unnest([words[i:i + 2] FOR i IN range(1, len(words) - 1)]) AS run
     FROM split
 ),
 repeats AS (

@@ -2,7 +2,10 @@ WITH RECURSIVE checksums(doc_id, bits, crc) AS (
     -- CRC-32 of the id's digits, bit by bit. 3988292384 is its reflected polynomial.
     SELECT doc_id, 0, 4294967295::BIGINT FROM documents
     UNION ALL
-    SELECT doc_id, bits + 1, xor(crc >> 1, 3988292384 * (xor(crc, ascii((doc_id::VARCHAR)[bits // 8 + 1]) >> bits % 8) & 1))
+    SELECT
+        doc_id,
+        bits + 1,
+        xor(crc >> 1, 3988292384 * (xor(crc, ascii((doc_id::VARCHAR)[bits // 8 + 1]) >> bits % 8) & 1))
     FROM checksums
     WHERE bits < 8 * length(doc_id::VARCHAR)
 ),

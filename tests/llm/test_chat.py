@@ -30,7 +30,7 @@ def test_only_the_assistants_text_is_learned(spark):
 @pytest.mark.parametrize("template", [chat.HEADINGS, TAGS], ids=["headings", "tags"])
 def test_any_turns_are_read_back_exactly(spark, template):
     rng = random.Random(10)
-    marks = ["\\", "\\0", "\\1", "2", "#", "###", "### User: ", "</turn>", "</turn>\n", "</", "<|end|>", "<", ": ", "\n", "𝄞"]
+    marks = "\\,\\0,\\1,2,#,###,### User: ,</turn>,</turn>\n,</,<|end|>,<,: ,\n,𝄞".split(",")
 
     def hostile() -> str:
         return "".join(rng.choices(marks, k=rng.randint(0, 6)))
@@ -39,7 +39,7 @@ def test_any_turns_are_read_back_exactly(spark, template):
         return rng.choice(["user", "assistant", "assistant", "User", None, hostile()])
 
     ids, numbers = [None, *range(60)], [None, *range(9)]
-    rows = [(rng.choice(ids), rng.choice(numbers), role(), rng.choice([None, hostile(), hostile()])) for _ in range(500)]
+    rows = [(rng.choice(ids), rng.choice(numbers), role(), hostile() or None) for _ in range(500)]
     rows += [*rows[:20], (99, 0, "assistant", "long ### " * 100_000)]
     found = chat.format_conversations(turns_of(spark, rows), template).select(
         "conv_id", chat.parse_turns(F.col("formatted"), template), chat.learned_text(F.col("segments"), template)

@@ -34,9 +34,10 @@ def test_the_index_finds_every_place_that_trying_all_places_finds(spark):
 def test_rare_optional_words_weigh_more_than_common_ones(spark):
     # A made-up licence.
     notice = Notice("garden", "the [garden licence] of quince")
-    texts = ["The Garden Licence of Quince", "garden licence, a quince", "the garden licence of", "the garden of quince"]
+    texts = ["The Garden Licence of Quince", "garden licence, a quince", "the garden licence of", "garden of quince"]
     docs = frame(spark, list(enumerate([*texts, *["the end of it"] * 30])))
-    scores = {row.doc_id: [m.score for m in row.licenses.matches] for row in licenses.scan_licenses(docs, [notice]).collect()}
+    found = licenses.scan_licenses(docs, [notice]).collect()
+    scores = {row.doc_id: [match.score for match in row.licenses.matches] for row in found}
     assert [1.0] == scores[0] > scores[1] > scores[2] > scores[3] == []
 
 

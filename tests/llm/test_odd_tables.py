@@ -33,7 +33,10 @@ OPERATORS = {
     "licenses": (licenses.scan_licenses, f"licenses.matches[0].start = {WORDS - 4}"),
     "quality": (quality.assess_quality, f"quality.measures.n_words = {WORDS}"),
     "mixing": (mixing.mix_sources, f"n_tokens = {WORDS} AND epoch = 0"),
-    "language": (lambda docs: language.identify_languages(docs, language.train_language_model(docs)), "lang_pred = 'aa'"),
+    "language": (
+        lambda docs: language.identify_languages(docs, language.train_language_model(docs)),
+        "lang_pred = 'aa'",
+    ),
     "contamination": (
         lambda docs: decontamination.find_contamination(
             docs, frame(docs.sparkSession, [(1, "MIT license")], item_id=pa.int64(), text=pa.string())
