@@ -1,65 +1,74 @@
-"""Counting the items of many rows, and summing a value per item over each row, without a row per occurrence.
+"""Counting the items of many rows, and taking values per item back to those rows, without a row per occurrence.
 
-Rows are dealt to blocks, and each block lists its distinct items once. Only those entries are counted and joined
-with their values, so even the most frequent item has one row per block, and no table of items is broadcast.
+Rows are dealt to blocks, and each block lists its distinct items once, each in a numbered *slot*. Only those entries
+go to the shard of their item and come back with its values. Even the most frequent item thus has one entry per block,
+and no table is broadcast. Entries with one destination travel as a *bundle*: one row of arrays.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.typing import ArrayLike
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyweave.sources.scratch import materialize
+from tallyweave.llm.arrays import as_lists, run_heads
 
+ENTRY_BUNDLES = "shard long, block array<long>, slot array<int>, weight array<long>"
 
-class Contents(NamedTuple):
-    """A block's distinct ``items``, and for each occurrence the block's row and the slot of its item."""
 
-    items: dict[str, pa.Array | np.ndarray]
+class Bags:
+    """Rows with a ``block``, a ``weight`` and a ``content`` column.
+
+    A block's rows are always visited in the order of their content, so its items have the same slots every time.
+    """
+
+    def __init__(self, rows: DataFrame, content: str):
+        self._blocks, self._content = rows.groupBy("block"), content
+
+    def visit(self, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Apply a step to the rows of each block."""
+        content = self._content
+        return self._blocks.applyInArrow(lambda block: step(block.sort_by(content)), schema)
+
+    def revisit(self, bundles: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Apply a step to the rows of each block and to the bundles that have come back to it."""
+        content, paired = self._content, self._blocks.cogroup(bundles.groupBy("block"))
+        return paired.applyInArrow(lambda block, own: step(block.sort_by(content), own), schema)
+
+
+class Occurrences(NamedTuple):
+    """For each occurrence of an item in a block, the row that has it and the item's slot."""
+
     rows: np.ndarray
     slots: np.ndarray
 
+    def per_slot(self, row_values: np.ndarray) -> np.ndarray:
+        """For each item, the sum of a whole number per row over its occurrences."""
+        return np.bincount(self.slots, row_values.astype(float)[self.rows]).astype(np.int64)
 
-class Bags:
-    """Rows with a ``block``, a ``weight`` and a ``content``, which ``unpack`` turns into items."""
-
-    def __init__(self, rows: DataFrame, content: str, unpack: Callable[[pa.ChunkedArray], Contents], item_schema: str):
-        self._rows, self._content, self._unpack = rows, content, unpack
-
-        def list_items(block: pa.Table) -> pa.Table:
-            # Sorting gives each item the same slot whenever the block is read.
-            block = block.sort_by(content)
-            items, rows, slots = unpack(block[content])
-            weights = np.bincount(slots, block["weight"].to_numpy().astype(float)[rows]).astype(np.int64)
-            number, slot = np.full(len(weights), block["block"][0].as_py()), np.arange(len(weights), dtype=np.int32)
-            return pa.table({"block": number, "slot": slot, "weight": weights, **items})
-
-        schema = f"block long, slot int, weight long, {item_schema}"
-        self._entries = materialize(rows.groupBy("block").applyInArrow(list_items, schema))
-        self._item = self._entries.drop("block", "slot", "weight").columns
-
-    def counts(self) -> DataFrame:
-        """Each distinct item with the total ``weight`` of its occurrences."""
-        return self._entries.groupBy(*self._item).agg(F.sum("weight").alias("weight"))
-
-    def sums(self, values: DataFrame, keep: Sequence[str], **terms: Callable[[pa.Table], ArrayLike]) -> DataFrame:
-        """Each row's columns to ``keep``, and each of the ``terms`` summed over the row's occurrences, as a double.
-
-        ``values`` has a row for every item. A term is given a block's items with their values.
-        """
-        content, unpack = self._content, self._unpack
-
-        def sum_block(block: pa.Table, entries: pa.Table) -> pa.Table:
-            block, entries = block.sort_by(content), entries.sort_by("slot")
-            items, rows, slots = unpack(block[content])
-            valued = pa.table({**items, **dict(zip(entries.column_names, entries.columns))})
-            sums = {name: np.bincount(rows, np.asarray(term(valued))[slots], len(block)) for name, term in terms.items()}
-            return pa.table({**{name: block[name] for name in keep}, **sums})
-
-        returned = materialize(self._entries.join(values.hint("shuffle_hash"), self._item).drop("weight", *self._item))
-        schema = self._rows.select(*keep, *(F.lit(0.0).alias(name) for name in terms)).schema.toNullable()
-        return self._rows.groupBy("block").cogroup(returned.groupBy("block")).applyInArrow(sum_block, schema)
+    def entries(self, block: pa.Table, **items: pa.Array | np.ndarray) -> pa.Table:
+        """The block's entries: ``block``, ``slot``, the ``weight`` of the item's occurrences, and its columns."""
+        weights = self.per_slot(block["weight"].to_numpy())
+        number, slots = np.full(len(weights), block["block"][0].as_py()), np.arange(len(weights), dtype=np.int32)
+        return pa.table({"block": number, "slot": slots, "weight": weights, **items})
+
+
+def bundled(entries: pa.Table, name: str, destinations: np.ndarray) -> pa.Table:
+    """One row per destination, under ``name``, with an array for each of the entries' columns."""
+    order = np.argsort(destinations, kind="stable")
+    heads, in_order = run_heads(destinations[order]), entries.take(order)
+    arrays = {column: as_lists(heads, in_order[column].combine_chunks()) for column in entries.column_names}
+    return pa.table({name: destinations[order][heads], **arrays})
+
+
+def sent_back(entries: pa.Table, values: pa.Table) -> pa.Table:
+    """Bundles that take one row of values per entry back to its block and slot."""
+    return bundled(values.append_column("slot", entries["slot"]), "block", entries["block"].to_numpy())
+
+
+def unbundled(bundles: pa.Table) -> pa.Table:
+    """The entries in some bundles."""
+    names = [field.name for field in bundles.schema if pa.types.is_list(field.type)]
+    return pa.table({name: pc.list_flatten(bundles[name]) for name in names})

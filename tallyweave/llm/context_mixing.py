@@ -1,7 +1,8 @@
 """Logistic context mixing: the cost in bits of a byte, given the bytes before it.
 
 A *step* is a distinct byte in a distinct context. It has a ``context`` (a hash of the word so far), its ``recent``
-bytes (the last is the byte itself) and a ``weight`` (how often training took it). Each of its eight bits is predicted
+bytes (the last is the byte itself), a ``weight`` (how often training took it) and ``pieces`` (in how many distinct
+words). Each of its eight bits is predicted
 
 - from the exact counts of its context, which a Spark table holds and which grow with the corpus, and
 - from the last 1 to ORDERS bytes, whose counts share one hashed table of fixed size.
@@ -20,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.llm.arrays import run_heads
+from tallyweave.llm.arrays import class_numbers, run_heads
+from tallyweave.llm.bags import ENTRY_BUNDLES, sent_back, unbundled
 from tallyweave.llm.hashing import scramble
-from tallyweave.sources.scratch import materialize_observing
+
+STEP_BUNDLES = f"{ENTRY_BUNDLES}, context array<long>, recent array<long>, pieces array<long>"
 
 ORDERS = 4
 TABLE_SLOTS = 2**21
-STEPS_PER_SHARD = 200_000
 BATCHES_PER_SHARD = 200
 LEARNING_RATE = 0.08
 
@@ -47,45 +49,49 @@ class _Bits(NamedTuple):
     weights: np.ndarray
 
 
-def step_costs(counted_steps: DataFrame) -> DataFrame:
-    """Learn from the steps that have a weight, and give every step's ``context``, ``recent`` and cost in ``bits``."""
-    is_trained = F.col("weight") > 0
-    steps, sizes = materialize_observing(counted_steps, all=F.count("*"), trained=F.count_if(is_trained))
-    table = steps.sparkSession.sparkContext.broadcast(_hashed_counts(steps.where(is_trained)))
+def step_costs(steps: DataFrame, learners: int) -> DataFrame:
+    """Learn from stored STEP_BUNDLES, and give bundles that take each entry's cost in ``bits`` back to its block.
 
-    def shards(rows: DataFrame, size: int):
-        count = max(1, math.ceil(size / STEPS_PER_SHARD))
-        return rows.withColumn("shard", F.pmod("context", F.lit(count))).groupBy("shard")
+    A context lies in one shard. Shards that are equal modulo ``learners`` are learned from together. Several entries
+    may list one step, whose counts then add up; how they are divided doesn't affect the model.
+    """
+    table = steps.sparkSession.sparkContext.broadcast(_hashed_counts(steps))
 
-    def learn(rows: pa.Table) -> pa.Table:
-        shard, mixer = _Shard(rows, table.value), _Mixer()
-        order = np.argsort(scramble(shard.steps["context"].to_numpy() + shard.steps["recent"].to_numpy()))
-        for batch in np.array_split(order, min(len(order), BATCHES_PER_SHARD)):
+    def learn(bundles: pa.Table) -> pa.Table:
+        shard, mixer = _Shard(unbundled(bundles), table.value), _Mixer()
+        order = np.argsort(scramble(shard.contexts + shard.recent))
+        for batch in filter(len, np.array_split(order, BATCHES_PER_SHARD)):
             mixer.learn(shard.bits(batch, leave_out=True))
         evidence = np.repeat(mixer.seen, mixer.parameters.shape[1])
         return pa.table({"cell": np.arange(len(evidence)), "value": mixer.parameters.ravel(), "evidence": evidence})
 
-    learned = shards(steps.where(is_trained), sizes["trained"]).applyInArrow(
-        learn, "cell long, value float, evidence long"
+    taken = F.filter(F.arrays_zip("context", "recent", "weight"), lambda step: step["weight"] > 0)
+    learned = (
+        steps.where(F.array_max("weight") > 0)
+        .select((F.col("shard") % learners).alias("learner"), taken.alias("taken"))
+        .select("learner", "taken.context", "taken.recent", "taken.weight")
+        .groupBy("learner")
+        .applyInArrow(learn, "cell long, value float, evidence long")
     )
     mean = F.sum(F.col("value").cast("double") * F.col("evidence")) / F.sum("evidence")
     means = learned.where(F.col("evidence") > 0).groupBy("cell").agg(mean.alias("value")).toArrow()
     averaged = _Mixer()
     averaged.parameters.flat[means["cell"].to_numpy()] = means["value"].to_numpy()
 
-    def cost(rows: pa.Table) -> pa.Table:
-        shard = _Shard(rows, table.value)
-        batches = np.array_split(np.arange(len(rows)), math.ceil(len(rows) / _STEPS_AT_ONCE))
+    def cost(bundles: pa.Table) -> pa.Table:
+        entries = unbundled(bundles)
+        shard = _Shard(entries, table.value)
+        batches = np.array_split(np.arange(len(shard.recent)), math.ceil(len(shard.recent) / _STEPS_AT_ONCE))
         costs = np.concatenate([averaged.cost(shard.bits(batch)).reshape(-1, 8).sum(axis=1) for batch in batches])
-        return pa.table({"context": shard.steps["context"], "recent": shard.steps["recent"], "bits": costs})
+        return sent_back(entries, pa.table({"bits": costs[shard.step_of_entry]}))
 
-    return shards(steps, sizes["all"]).applyInArrow(cost, "context long, recent long, bits float")
+    return steps.drop("pieces").groupBy("shard").applyInArrow(cost, "block long, slot array<int>, bits array<float>")
 
 
 def _hashed_counts(steps: DataFrame) -> np.ndarray:
     """The zeros and ones that followed each short context.
 
-    A step counts once however frequent it is. Short contexts matter where the exact one is new, and new words
+    A word counts once however frequent it is. Short contexts matter where the exact one is new, and new words
     resemble the rare ones rather than the frequent.
     """
 
@@ -98,7 +104,8 @@ def _hashed_counts(steps: DataFrame) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.record_batch({"cell": used.astype(np.int32), "count": counts[used]})
 
-    partial = steps.groupBy("recent").count().mapInArrow(count, "cell int, count long")
+    listed = steps.select(F.inline(F.arrays_zip("recent", "pieces"))).where(F.col("pieces") > 0)
+    partial = listed.groupBy("recent").agg(F.sum("pieces").alias("count")).mapInArrow(count, "cell int, count long")
     cells = partial.groupBy("cell").agg(F.sum("count").cast("float").alias("count")).toArrow()
     table = np.zeros((TABLE_SLOTS, 2), np.float32)
     table.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
@@ -118,20 +125,23 @@ def _slots(recent: np.ndarray) -> np.ndarray:
 
 
 class _Shard:
-    """Steps that hold everything that followed their contexts."""
-
-    def __init__(self, steps: pa.Table, table: np.ndarray):
-        self.steps, self._table = steps.sort_by([("context", "ascending"), ("recent", "ascending")]), table
-        contexts, self._recent, self._weights = (self.steps[name].to_numpy() for name in ("context", "recent", "weight"))
+    """The distinct steps of some entries that hold everything that followed their contexts."""
+
+    def __init__(self, entries: pa.Table, table: np.ndarray):
+        contexts, recent, weights = (entries[name].to_numpy() for name in ("context", "recent", "weight"))
+        keys = class_numbers(contexts).astype(np.int64) << 8 | recent & 0xFF
+        keys, firsts, self.step_of_entry = np.unique(keys, return_index=True, return_inverse=True)
+        self.contexts, self.recent, self._table = contexts[firsts], recent[firsts], table
+        self._weights = np.bincount(self.step_of_entry, weights).astype(np.int64)
         # Column k has the weight of the context's steps that agree with this one in their first k bits.
-        self._agreeing = np.empty((len(steps), 9), np.int64)
+        self._agreeing = np.empty((len(keys), 9), np.int64)
         for known in range(9):
-            heads = run_heads(contexts, self._recent >> (8 - known))
+            heads = run_heads(keys >> (8 - known))
             self._agreeing[:, known] = np.add.reduceat(self._weights, np.flatnonzero(heads))[np.cumsum(heads) - 1]
 
     def bits(self, rows: np.ndarray, leave_out: bool = False) -> _Bits:
         """The bits of some steps. With ``leave_out``, an occurrence is predicted as if it hadn't been counted."""
-        recent, weights, agreeing = self._recent[rows], self._weights[rows], self._agreeing[rows]
+        recent, weights, agreeing = self.recent[rows], self._weights[rows], self._agreeing[rows]
         values, slots = _bit_values(recent), _slots(recent)
         right, wrong = (np.empty((ORDERS + 1, len(rows), 8), np.float32) for _ in range(2))
         right[0], wrong[0] = agreeing[:, 1:] - leave_out, agreeing[:, :-1] - agreeing[:, 1:]

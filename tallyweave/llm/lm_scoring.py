@@ -1,10 +1,9 @@
 """Scoring documents with a byte-level language model that is learned from the corpus itself.
 
-A text is coded as its words, each followed by a space, and one end mark. A byte's context is its word so far; for a
-word's first byte and the end mark, it is the last three bytes of the word before. A text's cost is therefore a sum
-over *pieces*: the words, and the junctions between them. Spark counts the distinct pieces and, in those, the distinct
-bytes in context. Only these go through the mixer (see ``context_mixing``), and their costs are summed back up. The
-result is that of running the finished model over every bit, for about a hundredth of the work.
+Spark counts the texts' distinct pieces and, in those, the distinct bytes in context (see ``pieces``). Only these go
+through the mixer (see ``context_mixing``), and their costs are summed back up. The result is that of running the
+finished model over every bit, for a small part of the work. Last, each token's cost is refined by the whole word
+before it (see ``word_pairs``).
 """
 
 import math
@@ -12,27 +11,24 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tallyweave.llm.arrays import as_binary, class_numbers, enumerate_groups
-from tallyweave.llm.bags import Bags, Contents
-from tallyweave.llm.context_mixing import ORDERS, step_costs
-from tallyweave.llm.corpus import KEY, Corpus
-from tallyweave.llm.hashing import BASES, eight_bytes, rabin_karp, scramble
+from tallyweave.llm.bags import ENTRY_BUNDLES, Bags, bundled, sent_back, unbundled
+from tallyweave.llm.context_mixing import STEP_BUNDLES, step_costs
+from tallyweave.llm.corpus import KEY, KEY_SCHEMA, Corpus
+from tallyweave.llm.pieces import Tokens, list_pieces, list_steps, spell
 from tallyweave.llm.staging import staged
-from tallyweave.llm.words import Words, join_texts
-from tallyweave.sources.scratch import materialize_observing, result_of
+from tallyweave.llm.word_pairs import contexts_of, count_pairs, refine
+from tallyweave.sources.scratch import materialize, materialize_observing, result_of
 
-TEXT_BLOCK_BYTES = 12 * 2**20
+TEXT_BLOCK_BYTES = 8 * 2**20
 PIECE_BLOCK_BYTES = 2**19
+# The mixer takes the steps of this many bytes of pieces at a time.
+SHARD_BYTES = 2**19
 
 SCORES = ("n_tokens", "n_known", "train_tokens", "unigram_log10", "model_log10", "bits_per_byte")
 
-_SPACE, _END = ord(" "), ord("\n")
-# A junction is a word's last bytes, padded with spaces, then a space and the next byte.
-_JUNCTION_BYTES = ORDERS + 1
-
 
 def score_documents(docs: DataFrame, training: Column | None = None) -> DataFrame:
     """Learn from the rows for which ``training`` is true, by default all, and score every row's whole ``text``.
@@ -54,48 +50,80 @@ def score_documents(docs: DataFrame, training: Column | None = None) -> DataFram
 
 
 def _scores(texts: DataFrame, blocks: int) -> DataFrame:
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64(*KEY), F.lit(blocks)))
-    documents = Bags(dealt, "text", _pieces, "piece binary")
-    weight, is_word = F.col("weight"), ~F.contains(F.col("piece"), F.lit(b" "))
-    pieces, seen = materialize_observing(
-        _in_sorted_blocks(documents.counts()),
-        words=F.sum(F.when(is_word, weight)),
-        distinct=F.count_if(is_word & (weight > 0)),
-    )
-    sums = documents.sums(
-        result_of(texts.sparkSession, lambda: _piece_costs(pieces)),
-        keep=KEY,
-        bits=lambda pieces: pieces["bits"],
-        words=_is_word,
-        known=lambda pieces: _is_word(pieces) & (pieces["seen"].to_numpy() > 0),
-        bytes=lambda pieces: _is_word(pieces) * (pc.binary_length(pieces["piece"]).to_numpy() + 1),
-        log_counts=lambda pieces: _is_word(pieces) * np.log10(pieces["seen"].to_numpy() + 1),
+    documents = Bags(texts.withColumn("block", F.pmod(F.xxhash64(*KEY), F.lit(blocks))), "text")
+    pair_counts, repeats = count_pairs(documents, blocks)
+
+    vocabulary = Observation()
+    returned = result_of(texts.sparkSession, lambda: _valued_pieces(documents, repeats, 2 * blocks, vocabulary))
+    sums = documents.revisit(
+        returned.unionByName(pair_counts, allowMissingColumns=True),
+        _sum_tokens,
+        f"{KEY_SCHEMA}, tokens double, known double, log_counts double, bytes double, bits double",
     )
 
     ends = texts.agg(F.sum("weight")).first()[0] or 0
-    train_tokens, distinct = (seen["words"] or 0) + ends, seen["distinct"] + (ends > 0)
-    n_tokens = F.col("words").cast("long") + 1
-    unigram = F.col("log_counts") + math.log10(ends + 1) - n_tokens * math.log10(train_tokens + distinct + 1)
+    train_tokens, distinct = (vocabulary.get["words"] + ends, vocabulary.get["distinct"] + 1) if ends else (0, 0)
+    unigram = F.col("log_counts") + math.log10(ends + 1) - F.col("tokens") * math.log10(train_tokens + distinct + 1)
     return sums.select(
         *KEY,
-        n_tokens.alias("n_tokens"),
+        F.col("tokens").cast("long").alias("n_tokens"),
         (F.col("known").cast("long") + int(ends > 0)).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         unigram.alias("unigram_log10"),
         (-F.col("bits") * math.log10(2)).alias("model_log10"),
-        (F.col("bits") / (F.col("bytes") + 1)).alias("bits_per_byte"),
+        (F.col("bits") / F.col("bytes")).alias("bits_per_byte"),
+    )
+
+
+def _valued_pieces(documents: Bags, repeats: DataFrame, shards: int, vocabulary: Observation) -> DataFrame:
+    """Bundles that tell each block the values of its pieces. The training ``vocabulary`` is observed on the way."""
+
+    def send(texts: pa.Table) -> pa.Table:
+        entries = list_pieces(texts)
+        return bundled(entries, "shard", contexts_of(entries["piece"].combine_chunks()) % shards)
+
+    sent = materialize(documents.visit(send, f"{ENTRY_BUNDLES}, piece array<binary>"))
+    by_shard = sent.drop("block", "slot").groupBy("shard")
+    word_weight = F.when(F.contains(F.col("piece"), F.lit(b" ")), 0).otherwise(F.col("weight"))
+    pieces = by_shard.applyInArrow(_count_pieces, "piece binary, weight long").observe(
+        vocabulary, F.sum(word_weight).alias("words"), F.count_if(word_weight > 0).alias("distinct")
     )
+    values = (
+        result_of(sent.sparkSession, lambda: _piece_costs(pieces))
+        .join(repeats.hint("shuffle_hash"), "context", "left")
+        .withColumns({"shard": F.col("context") % shards, "repeats": F.zeroifnull("repeats")})
+        .drop("context")
+    )
+    schema = "block long, slot array<int>, seen array<long>, bits array<float>, repeats array<long>"
+    return sent.drop("weight").groupBy("shard").cogroup(values.groupBy("shard")).applyInArrow(_look_up, schema)
+
+
+def _count_pieces(bundles: pa.Table) -> pa.Table:
+    counted = unbundled(bundles).group_by("piece", use_threads=False).aggregate([("weight", "sum")])
+    return pa.table({"piece": counted["piece"], "weight": counted["weight_sum"]})
+
 
+def _look_up(bundles: pa.Table, values: pa.Table) -> pa.Table:
+    entries = unbundled(bundles)
+    rows = pc.index_in(entries["piece"], values["piece"])
+    return sent_back(entries, values.drop_columns(["shard", "piece"]).take(rows))
 
-def _piece_costs(pieces: DataFrame) -> DataFrame:
-    """Each piece's cost in ``bits``, and how often training has ``seen`` it."""
-    spellings = Bags(pieces, "piece", _steps, "context long, recent long")
-    costs = spellings.sums(step_costs(spellings.counts()), keep=["piece", "weight"], bits=lambda steps: steps["bits"])
-    return costs.select("piece", F.col("weight").alias("seen"), F.col("bits").cast("float"))
 
+def _piece_costs(counted: DataFrame) -> DataFrame:
+    """Each piece's cost in ``bits``, how often training has ``seen`` it, and the ``context`` that it gives."""
+    size = F.length("piece")
+    pieces, sizes = materialize_observing(counted, all=F.sum(size), trained=F.sum(F.when(F.col("weight") > 0, size)))
+    # Shards that are learned from together are a function of the training pieces alone.
+    learners = max(1, math.ceil((sizes["trained"] or 0) / SHARD_BYTES))
+    shards = learners * max(1, round((sizes["all"] or 0) / SHARD_BYTES / learners))
 
-def _is_word(pieces: pa.Table) -> np.ndarray:
-    return ~pc.match_substring(pieces["piece"], " ").to_numpy()
+    def send(block: pa.Table) -> pa.Table:
+        entries = list_steps(block)
+        return bundled(entries, "shard", entries["context"].to_numpy() % shards)
+
+    spellings = Bags(materialize(_in_sorted_blocks(pieces)), "piece")
+    costs = step_costs(materialize(spellings.visit(send, STEP_BUNDLES)), learners)
+    return spellings.revisit(costs, _sum_steps, "piece binary, seen long, bits float, context long")
 
 
 def _in_sorted_blocks(pieces: DataFrame) -> DataFrame:
@@ -105,42 +133,22 @@ def _in_sorted_blocks(pieces: DataFrame) -> DataFrame:
     return ranged.withColumn("block", F.shiftleft("range", 32) + F.floor(so_far / PIECE_BLOCK_BYTES)).drop("range")
 
 
-def _pieces(texts: pa.ChunkedArray) -> Contents:
-    """The words and junctions of some texts."""
-    words = Words(texts, lower=True)
-    octets = np.frombuffer(words.data, np.uint8)
-    word_rows = np.repeat(np.arange(len(texts), dtype=np.int32), words.counts)
-
-    # A text has one junction more than words, so word i follows junction i + its text's row.
-    junctions = np.full((len(word_rows) + len(texts), _JUNCTION_BYTES), _SPACE, np.uint8)
-    before = np.arange(len(word_rows)) + word_rows
-    junctions[:, -1] = _END
-    junctions[before, -1] = octets[words.starts]
-    for back in range(1, ORDERS):
-        junctions[before + 1, -2 - back] = octets[np.maximum(words.ends - back, words.starts - 1)]
-    tails = junctions[:, :-2]
-    tails[(tails >= ord("\t")) & (tails <= ord("\r"))] = _SPACE
-
-    spelled, joined = words.strings().dictionary_encode(), as_binary(junctions).dictionary_encode()
-    return Contents(
-        {"piece": pa.concat_arrays([spelled.dictionary.cast(pa.binary()), joined.dictionary.cast(pa.binary())])},
-        np.concatenate([word_rows, np.repeat(np.arange(len(texts), dtype=np.int32), words.counts + 1)]),
-        np.concatenate([spelled.indices.to_numpy(), joined.indices.to_numpy() + len(spelled.dictionary)]),
-    )
+def _sum_steps(block: pa.Table, bundles: pa.Table) -> pa.Table:
+    pieces, costs = block["piece"].combine_chunks(), unbundled(bundles).sort_by("slot")["bits"].to_numpy()
+    rows, slots = spell(pieces)[1]
+    bits = np.bincount(rows, costs[slots]).astype(np.float32)
+    return pa.table({"piece": pieces, "seen": block["weight"], "bits": bits, "context": contexts_of(pieces)})
+
 
+def _sum_tokens(texts: pa.Table, bundles: pa.Table) -> pa.Table:
+    """Sums per text, in which the end counts as unseen. One of the bundles may hold the block's pair counts instead."""
+    tokens, pieces = Tokens(texts["text"]), unbundled(bundles).sort_by("slot")
+    words, costs = pieces[: len(tokens.vocabulary)], pieces["bits"].to_numpy().astype(float)
+    bits = np.append(costs[: len(words)], 0)[tokens.slots] + costs[tokens.junctions()[1]]
+    elsewhere = b"".join(bundles["elsewhere"].drop_null().to_pylist())
+    bits = refine(bits, tokens, texts["weight"].to_numpy(), words, elsewhere)
 
-def _steps(pieces: pa.ChunkedArray) -> Contents:
-    """The bytes that some pieces code: a junction its last, and a word all but its first, and a space."""
-    gap = b" " * 8
-    data, starts = join_texts(pieces, gap)
-    octets, lengths = np.frombuffer(data, np.uint8), np.diff(starts) - len(gap)
-    is_junction = (lengths == _JUNCTION_BYTES) & (octets[starts[:-1] + _JUNCTION_BYTES - 2] == _SPACE)
-    rows, places = enumerate_groups(np.where(is_junction, 1, lengths))
-    coded = starts[rows] + np.where(is_junction, _JUNCTION_BYTES - 1, 1)[rows] + places
-
-    contexts = rabin_karp(scramble(np.arange(1, 257))[octets], starts[rows], coded, BASES[0]).view(np.int64)
-    recent = eight_bytes(data)[coded - 7].byteswap().view(np.int64) & (256**_JUNCTION_BYTES - 1)
-    slots = class_numbers(np.column_stack([contexts, recent]))
-    examples = np.empty(slots.max() + 1, np.int64)
-    examples[slots] = np.arange(len(slots))
-    return Contents({"context": contexts[examples], "recent": recent[examples]}, rows, slots)
+    seen, lengths = (np.append(column.to_numpy(), 0) for column in (words["seen"], pc.binary_length(tokens.vocabulary)))
+    by_slot = {"tokens": np.ones(len(seen)), "known": seen > 0, "log_counts": np.log10(seen + 1), "bytes": lengths + 1}
+    sums = {name: np.bincount(tokens.rows, values.astype(float)[tokens.slots]) for name, values in by_slot.items()}
+    return pa.table({**{name: texts[name] for name in KEY}, **sums, "bits": np.bincount(tokens.rows, bits)})
