@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyweave.sources.scratch import materialize
+
 _BLOCK_BITS = 16
 
 
@@ -38,8 +40,8 @@ def missing_ranges(numbers: DataFrame, column: str) -> DataFrame:
     between those blocks within blocks of blocks, and so on. No window ever holds more than 65,536
     rows, however dense or sparse the numbers are.
     """
-    spans = numbers.where(F.isnotnull(column)).select(F.col(column).alias("low")).distinct()
-    spans = spans.withColumn("high", F.col("low"))
+    present = materialize(numbers.where(F.isnotnull(column)).select(F.col(column).alias("low")).distinct())
+    spans = present.withColumn("high", F.col("low"))
     gaps = []
     for shift in range(_BLOCK_BITS, 64 + _BLOCK_BITS, _BLOCK_BITS):
         blocks = spans.withColumn("block", F.shiftright("low", min(shift, 63)))
