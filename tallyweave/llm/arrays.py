@@ -3,6 +3,9 @@
 import numpy as np
 import pyarrow as pa
 
+# 2**64 divided by the golden ratio, the usual multiplier for hashing.
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 def run_heads(*columns: np.ndarray) -> np.ndarray:
     """Mark each row that differs from the one before it."""
@@ -40,7 +43,13 @@ def class_numbers(values: np.ndarray) -> np.ndarray:
     """Number the distinct values of a vector, or rows of a matrix, in order of appearance."""
     if values.ndim == 2 and values.shape[1] > 1:
         return as_binary(values).dictionary_encode().indices.to_numpy()
-    return pa.array(values.ravel()).dictionary_encode().indices.to_numpy()
+    firsts = _first_equal(values.ravel().astype(np.uint64))
+    return (np.cumsum(firsts == np.arange(len(firsts))) - 1).take(firsts)
+
+
+def first_in_class(classes: np.ndarray) -> np.ndarray:
+    """Mark the first row of each class, of classes that are numbered in order of appearance."""
+    return run_heads(np.maximum.accumulate(classes))
 
 
 def least_in_class(classes: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -53,3 +62,19 @@ def least_in_class(classes: np.ndarray, values: np.ndarray) -> np.ndarray:
 def as_lists(heads: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """Cut values into lists that start at the marked rows."""
     return pa.ListArray.from_arrays(np.append(np.flatnonzero(heads), len(heads)).astype(np.int32), values)
+
+
+def _first_equal(keys: np.ndarray) -> np.ndarray:
+    """For each key, the first row that has it. Keys that lose their cell of a hash table to another try the next."""
+    rows, firsts = np.arange(len(keys)), np.empty(len(keys), np.int64)
+    while len(keys):
+        keys *= _GOLDEN_RATIO
+        keys ^= keys >> np.uint64(32)
+        bits = len(keys).bit_length() + 1
+        cells, table = (keys >> np.uint64(64 - bits)).view(np.int64), np.full(2**bits, len(keys), np.int32)
+        np.minimum.at(table, cells, np.arange(len(keys), dtype=np.int32))
+        holders = table.take(cells).astype(np.int64)
+        firsts[rows] = rows.take(holders)
+        losers = np.flatnonzero(keys.take(holders) != keys)
+        rows, keys = rows.take(losers), keys.take(losers)
+    return firsts

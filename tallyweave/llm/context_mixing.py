@@ -1,8 +1,7 @@
 """Logistic context mixing: the cost in bits of a byte, given the bytes before it.
 
-A *step* is a distinct byte in a distinct context. It has a ``context`` (a hash of the word so far), its ``recent``
-bytes (the last is the byte itself), a ``weight`` (how often training took it) and ``pieces`` (in how many distinct
-words). Each of its eight bits is predicted
+A *step* is a distinct byte in a distinct context. It has a *context* (a hash of the word so far), its *recent* bytes
+(the last is the byte itself) and a *weight* (how often training took it). Each of its eight bits is predicted
 
 - from the exact counts of its context, which a Spark table holds and which grow with the corpus, and
 - from the last 1 to ORDERS bytes, whose counts share one hashed table of fixed size.
@@ -13,7 +12,8 @@ small batches, predicting each batch before it learns from it, and the shards' r
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,10 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.llm.arrays import class_numbers, run_heads
-from tallyweave.llm.bags import ENTRY_BUNDLES, sent_back, unbundled
+from tallyweave.llm.blocks import Arrays, Blocks, Entries, Occurrences, list_entries
 from tallyweave.llm.hashing import scramble
+from tallyweave.llm.parcels import PARCELS, Buckets, Records
 
-STEP_BUNDLES = f"{ENTRY_BUNDLES}, context array<long>, recent array<long>, pieces array<long>"
+# From some pieces: their distinct steps as rows of context and recent bytes, and where those occur.
+Spelling = Callable[[pa.Array], tuple[np.ndarray, Occurrences]]
 
 ORDERS = 4
 TABLE_SLOTS = 2**21
@@ -49,46 +51,56 @@ class _Bits(NamedTuple):
     weights: np.ndarray
 
 
-def step_costs(steps: DataFrame, learners: int) -> DataFrame:
-    """Learn from stored STEP_BUNDLES, and give bundles that take each entry's cost in ``bits`` back to its block.
+def step_costs(pieces: Blocks, spell: Spelling, shards: int) -> DataFrame:
+    """Learn from blocks of ``piece`` and ``weight``, and give parcels that take each step's cost back to its block.
 
-    A context lies in one shard. Shards that are equal modulo ``learners`` are learned from together. Several entries
-    may list one step, whose counts then add up; how they are divided doesn't affect the model.
+    The model depends on the pieces that have a weight and on the number of ``shards``, but not on the blocks.
     """
-    table = steps.sparkSession.sparkContext.broadcast(_hashed_counts(steps))
+    by_block, learners = pieces.buckets, Buckets(shards)
 
-    def learn(bundles: pa.Table) -> pa.Table:
-        shard, mixer = _Shard(unbundled(bundles), table.value), _Mixer()
+    def send(block: int, arrays: Arrays, buckets: Buckets, least_weight: int) -> pa.Table:
+        steps, occurrences = spell(arrays["piece"])
+        weights = occurrences.per_slot(arrays["weight"].to_numpy())
+        entries = list_entries(block, weights, steps).take(weights >= least_weight)
+        return buckets.send(entries, entries.payload[:, 0])
+
+    def list_recent(_block: int, arrays: Arrays) -> pa.Table:
+        steps, occurrences = spell(arrays["piece"])
+        recent, of_step = np.unique(steps[:, 1].view(np.int64), return_inverse=True)
+        counts = np.bincount(of_step, occurrences.per_slot(arrays["weight"].to_numpy() > 0)).astype(np.int64)
+        return pa.table({"recent": recent, "count": counts})
+
+    short_contexts = pieces.visit(list_recent, "recent long, count long")
+    table = short_contexts.sparkSession.sparkContext.broadcast(_hashed_counts(short_contexts))
+
+    def learn(_shard: int, records: Records) -> Iterator[pa.Table]:
+        shard, mixer = _Shard(Entries(*records), table.value), _Mixer()
         order = np.argsort(scramble(shard.contexts + shard.recent))
         for batch in filter(len, np.array_split(order, BATCHES_PER_SHARD)):
             mixer.learn(shard.bits(batch, leave_out=True))
         evidence = np.repeat(mixer.seen, mixer.parameters.shape[1])
-        return pa.table({"cell": np.arange(len(evidence)), "value": mixer.parameters.ravel(), "evidence": evidence})
-
-    taken = F.filter(F.arrays_zip("context", "recent", "weight"), lambda step: step["weight"] > 0)
-    learned = (
-        steps.where(F.array_max("weight") > 0)
-        .select((F.col("shard") % learners).alias("learner"), taken.alias("taken"))
-        .select("learner", "taken.context", "taken.recent", "taken.weight")
-        .groupBy("learner")
-        .applyInArrow(learn, "cell long, value float, evidence long")
-    )
+        yield pa.table({"cell": np.arange(len(evidence)), "value": mixer.parameters.ravel(), "evidence": evidence})
+
+    trained = pieces.visit(partial(send, buckets=learners, least_weight=1), PARCELS)
+    learned = learners.receive(trained, learn, "cell long, value float, evidence long")
     mean = F.sum(F.col("value").cast("double") * F.col("evidence")) / F.sum("evidence")
     means = learned.where(F.col("evidence") > 0).groupBy("cell").agg(mean.alias("value")).toArrow()
     averaged = _Mixer()
     averaged.parameters.flat[means["cell"].to_numpy()] = means["value"].to_numpy()
 
-    def cost(bundles: pa.Table) -> pa.Table:
-        entries = unbundled(bundles)
+    def cost(_shard: int, records: Records) -> Iterator[pa.Table]:
+        entries = Entries(*records)
         shard = _Shard(entries, table.value)
         batches = np.array_split(np.arange(len(shard.recent)), math.ceil(len(shard.recent) / _STEPS_AT_ONCE))
         costs = np.concatenate([averaged.cost(shard.bits(batch)).reshape(-1, 8).sum(axis=1) for batch in batches])
-        return sent_back(entries, pa.table({"bits": costs[shard.step_of_entry]}))
+        as_words = costs.astype(float).view(np.uint64)
+        yield entries._replace(payload=as_words[shard.step_of_entry, None]).sent_back(by_block)
 
-    return steps.drop("pieces").groupBy("shard").applyInArrow(cost, "block long, slot array<int>, bits array<float>")
+    by_context = Buckets(by_block.count)
+    return by_context.receive(pieces.visit(partial(send, buckets=by_context, least_weight=0), PARCELS), cost)
 
 
-def _hashed_counts(steps: DataFrame) -> np.ndarray:
+def _hashed_counts(short_contexts: DataFrame) -> np.ndarray:
     """The zeros and ones that followed each short context.
 
     A word counts once however frequent it is. Short contexts matter where the exact one is new, and new words
@@ -104,9 +116,9 @@ def _hashed_counts(steps: DataFrame) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.record_batch({"cell": used.astype(np.int32), "count": counts[used]})
 
-    listed = steps.select(F.inline(F.arrays_zip("recent", "pieces"))).where(F.col("pieces") > 0)
-    partial = listed.groupBy("recent").agg(F.sum("pieces").alias("count")).mapInArrow(count, "cell int, count long")
-    cells = partial.groupBy("cell").agg(F.sum("count").cast("float").alias("count")).toArrow()
+    summed = short_contexts.groupBy("recent").agg(F.sum("count").alias("count"))
+    per_task = summed.mapInArrow(count, "cell int, count long")
+    cells = per_task.groupBy("cell").agg(F.sum("count").cast("float").alias("count")).toArrow()
     table = np.zeros((TABLE_SLOTS, 2), np.float32)
     table.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
     return table
@@ -127,12 +139,12 @@ def _slots(recent: np.ndarray) -> np.ndarray:
 class _Shard:
     """The distinct steps of some entries that hold everything that followed their contexts."""
 
-    def __init__(self, entries: pa.Table, table: np.ndarray):
-        contexts, recent, weights = (entries[name].to_numpy() for name in ("context", "recent", "weight"))
+    def __init__(self, entries: Entries, table: np.ndarray):
+        contexts, recent = entries.payload.view(np.int64).T
         keys = class_numbers(contexts).astype(np.int64) << 8 | recent & 0xFF
         keys, firsts, self.step_of_entry = np.unique(keys, return_index=True, return_inverse=True)
         self.contexts, self.recent, self._table = contexts[firsts], recent[firsts], table
-        self._weights = np.bincount(self.step_of_entry, weights).astype(np.int64)
+        self._weights = np.bincount(self.step_of_entry, entries.weight).astype(np.int64)
         # Column k has the weight of the context's steps that agree with this one in their first k bits.
         self._agreeing = np.empty((len(keys), 9), np.int64)
         for known in range(9):

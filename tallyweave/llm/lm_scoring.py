@@ -7,17 +7,19 @@ before it (see ``word_pairs``).
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyweave.llm.bags import ENTRY_BUNDLES, Bags, bundled, sent_back, unbundled
-from tallyweave.llm.context_mixing import STEP_BUNDLES, step_costs
+from tallyweave.llm.blocks import Arrays, Blocks, Entries, list_entries
+from tallyweave.llm.context_mixing import step_costs
 from tallyweave.llm.corpus import KEY, KEY_SCHEMA, Corpus
-from tallyweave.llm.pieces import Tokens, list_pieces, list_steps, spell
+from tallyweave.llm.parcels import PARCELS, Buckets, Records, unpack
+from tallyweave.llm.pieces import Tokens, encode_texts, spell
 from tallyweave.llm.staging import staged
 from tallyweave.llm.word_pairs import contexts_of, count_pairs, refine
 from tallyweave.sources.scratch import materialize, materialize_observing, result_of
@@ -45,21 +47,16 @@ def score_documents(docs: DataFrame, training: Column | None = None) -> DataFram
     costs one. Repeated rows each count in training. Ids don't affect scores, and may be null or repeated.
     """
     corpus = Corpus(docs)
-    scores = staged(corpus.spark, lambda: _scores(corpus.texts(training), corpus.blocks(TEXT_BLOCK_BYTES)))
+    scores = staged(corpus.spark, lambda: _scores(corpus.texts(training)))
     return corpus.attach(scores, lambda found: {name: found[name] for name in SCORES}, for_all=True)
 
 
-def _scores(texts: DataFrame, blocks: int) -> DataFrame:
-    documents = Bags(texts.withColumn("block", F.pmod(F.xxhash64(*KEY), F.lit(blocks))), "text")
-    pair_counts, repeats = count_pairs(documents, blocks)
-
-    vocabulary = Observation()
-    returned = result_of(texts.sparkSession, lambda: _valued_pieces(documents, repeats, 2 * blocks, vocabulary))
-    sums = documents.revisit(
-        returned.unionByName(pair_counts, allowMissingColumns=True),
-        _sum_tokens,
-        f"{KEY_SCHEMA}, tokens double, known double, log_counts double, bytes double, bits double",
-    )
+def _scores(texts: DataFrame) -> DataFrame:
+    documents, vocabulary = Blocks(texts, "text", TEXT_BLOCK_BYTES, encode_texts), Observation()
+    pairs, repeats = count_pairs(documents)
+    pieces = result_of(texts.sparkSession, lambda: _valued_pieces(documents, repeats, vocabulary))
+    schema = f"{KEY_SCHEMA}, tokens double, known double, log_counts double, bytes double, bits double"
+    sums = documents.revisit([pieces, pairs], _sum_tokens, schema)
 
     ends = texts.agg(F.sum("weight")).first()[0] or 0
     train_tokens, distinct = (vocabulary.get["words"] + ends, vocabulary.get["distinct"] + 1) if ends else (0, 0)
@@ -75,80 +72,67 @@ def _scores(texts: DataFrame, blocks: int) -> DataFrame:
     )
 
 
-def _valued_pieces(documents: Bags, repeats: DataFrame, shards: int, vocabulary: Observation) -> DataFrame:
-    """Bundles that tell each block the values of its pieces. The training ``vocabulary`` is observed on the way."""
+def _valued_pieces(documents: Blocks, repeats: DataFrame, vocabulary: Observation) -> DataFrame:
+    """Parcels that tell each block its pieces' weight in the corpus and, as payload, their cost and their repeats.
+
+    The training ``vocabulary`` is observed on the way.
+    """
+    by_block, by_piece = documents.buckets, Buckets(documents.buckets.count)
 
-    def send(texts: pa.Table) -> pa.Table:
-        entries = list_pieces(texts)
-        return bundled(entries, "shard", contexts_of(entries["piece"].combine_chunks()) % shards)
+    def send(block: int, arrays: Arrays) -> pa.Table:
+        pieces, weights = Tokens(arrays).pieces()
+        return by_piece.send(list_entries(block, weights, pieces), contexts_of(pieces))
 
-    sent = materialize(documents.visit(send, f"{ENTRY_BUNDLES}, piece array<binary>"))
-    by_shard = sent.drop("block", "slot").groupBy("shard")
+    def answer(parcels: pa.Table, values: pa.Table) -> pa.Table:
+        entries = Entries(*unpack(parcels))
+        found = values.drop_columns("piece").take(pc.index_in(entries.payload, values["piece"]))
+        payload = np.column_stack([found["bits"].to_numpy(), found["repeats"].to_numpy()]).view(np.uint64)
+        return entries._replace(weight=found["weight"].to_numpy(), payload=payload).sent_back(by_block)
+
+    sent = materialize(documents.visit(send, PARCELS))
     word_weight = F.when(F.contains(F.col("piece"), F.lit(b" ")), 0).otherwise(F.col("weight"))
-    pieces = by_shard.applyInArrow(_count_pieces, "piece binary, weight long").observe(
+    pieces = by_piece.receive(sent, _count_pieces, "piece binary, weight long").observe(
         vocabulary, F.sum(word_weight).alias("words"), F.count_if(word_weight > 0).alias("distinct")
     )
     values = (
         result_of(sent.sparkSession, lambda: _piece_costs(pieces))
         .join(repeats.hint("shuffle_hash"), "context", "left")
-        .withColumns({"shard": F.col("context") % shards, "repeats": F.zeroifnull("repeats")})
+        .withColumns({"bucket": F.col("context") % by_piece.count, "repeats": F.zeroifnull("repeats").cast("float")})
         .drop("context")
     )
-    schema = "block long, slot array<int>, seen array<long>, bits array<float>, repeats array<long>"
-    return sent.drop("weight").groupBy("shard").cogroup(values.groupBy("shard")).applyInArrow(_look_up, schema)
-
-
-def _count_pieces(bundles: pa.Table) -> pa.Table:
-    counted = unbundled(bundles).group_by("piece", use_threads=False).aggregate([("weight", "sum")])
-    return pa.table({"piece": counted["piece"], "weight": counted["weight_sum"]})
+    return by_piece.relayed(sent).groupBy("address").cogroup(values.groupBy("bucket")).applyInArrow(answer, PARCELS)
 
 
-def _look_up(bundles: pa.Table, values: pa.Table) -> pa.Table:
-    entries = unbundled(bundles)
-    rows = pc.index_in(entries["piece"], values["piece"])
-    return sent_back(entries, values.drop_columns(["shard", "piece"]).take(rows))
+def _count_pieces(_bucket: int, records: Records) -> Iterator[pa.Table]:
+    pieces = records.payload.dictionary_encode()
+    weights = np.bincount(pieces.indices.to_numpy(), Entries(*records).weight).astype(np.int64)
+    yield pa.table({"piece": pieces.dictionary, "weight": weights})
 
 
 def _piece_costs(counted: DataFrame) -> DataFrame:
-    """Each piece's cost in ``bits``, how often training has ``seen`` it, and the ``context`` that it gives."""
-    size = F.length("piece")
-    pieces, sizes = materialize_observing(counted, all=F.sum(size), trained=F.sum(F.when(F.col("weight") > 0, size)))
-    # Shards that are learned from together are a function of the training pieces alone.
-    learners = max(1, math.ceil((sizes["trained"] or 0) / SHARD_BYTES))
-    shards = learners * max(1, round((sizes["all"] or 0) / SHARD_BYTES / learners))
-
-    def send(block: pa.Table) -> pa.Table:
-        entries = list_steps(block)
-        return bundled(entries, "shard", entries["context"].to_numpy() % shards)
-
-    spellings = Bags(materialize(_in_sorted_blocks(pieces)), "piece")
-    costs = step_costs(materialize(spellings.visit(send, STEP_BUNDLES)), learners)
-    return spellings.revisit(costs, _sum_steps, "piece binary, seen long, bits float, context long")
-
-
-def _in_sorted_blocks(pieces: DataFrame) -> DataFrame:
-    """Neighbours in sorted order share most of their steps, which a block then lists once."""
-    ranged = pieces.repartitionByRange("piece").withColumn("range", F.spark_partition_id().cast("long"))
-    so_far = F.sum(F.length("piece")).over(Window.partitionBy("range").orderBy("piece"))
-    return ranged.withColumn("block", F.shiftleft("range", 32) + F.floor(so_far / PIECE_BLOCK_BYTES)).drop("range")
-
-
-def _sum_steps(block: pa.Table, bundles: pa.Table) -> pa.Table:
-    pieces, costs = block["piece"].combine_chunks(), unbundled(bundles).sort_by("slot")["bits"].to_numpy()
-    rows, slots = spell(pieces)[1]
-    bits = np.bincount(rows, costs[slots]).astype(np.float32)
-    return pa.table({"piece": pieces, "seen": block["weight"], "bits": bits, "context": contexts_of(pieces)})
-
-
-def _sum_tokens(texts: pa.Table, bundles: pa.Table) -> pa.Table:
-    """Sums per text, in which the end counts as unseen. One of the bundles may hold the block's pair counts instead."""
-    tokens, pieces = Tokens(texts["text"]), unbundled(bundles).sort_by("slot")
-    words, costs = pieces[: len(tokens.vocabulary)], pieces["bits"].to_numpy().astype(float)
-    bits = np.append(costs[: len(words)], 0)[tokens.slots] + costs[tokens.junctions()[1]]
-    elsewhere = b"".join(bundles["elsewhere"].drop_null().to_pylist())
-    bits = refine(bits, tokens, texts["weight"].to_numpy(), words, elsewhere)
-
-    seen, lengths = (np.append(column.to_numpy(), 0) for column in (words["seen"], pc.binary_length(tokens.vocabulary)))
-    by_slot = {"tokens": np.ones(len(seen)), "known": seen > 0, "log_counts": np.log10(seen + 1), "bytes": lengths + 1}
-    sums = {name: np.bincount(tokens.rows, values.astype(float)[tokens.slots]) for name, values in by_slot.items()}
-    return pa.table({**{name: texts[name] for name in KEY}, **sums, "bits": np.bincount(tokens.rows, bits)})
+    """Each piece with its ``weight``, its cost in ``bits``, and the ``context`` that it gives."""
+    pieces, sizes = materialize_observing(counted, trained=F.sum(F.when(F.col("weight") > 0, F.length("piece"))))
+    # Neighbours in sorted order share most of their steps, which a block then lists once.
+    spellings = Blocks(pieces.orderBy("piece"), "piece", PIECE_BLOCK_BYTES)
+    costs = step_costs(spellings, spell, shards=max(1, math.ceil((sizes["trained"] or 0) / SHARD_BYTES)))
+    return spellings.revisit([costs], _sum_steps, "piece binary, weight long, bits float, context long")
+
+
+def _sum_steps(block: Arrays, steps: Entries) -> pa.Table:
+    rows, slots = spell(block["piece"])[1]
+    bits = np.bincount(rows, steps.by_slot(steps.payload[:, 0].view(float))[slots])
+    return pa.table({**block, "bits": bits.astype(np.float32), "context": contexts_of(block["piece"])})
+
+
+def _sum_tokens(block: Arrays, pieces: Entries, pairs: Entries) -> pa.Table:
+    """Sums per text, in which the end counts as unseen."""
+    tokens, words = Tokens(block), len(block["vocabulary"])
+    costs, repeats = (pieces.by_slot(column.astype(float)) for column in pieces.payload.view(np.float32).T)
+    seen = np.append(pieces.by_slot(pieces.weight)[:words], 0)
+    bits = np.append(costs[:words], 0)[tokens.slots] + costs[words:][tokens.junctions()[1].slots]
+    bits = refine(bits, tokens, seen[:words], repeats[:words], pairs)
+
+    starts, lengths = np.flatnonzero(~tokens.follows_word), np.append(pc.binary_length(tokens.vocabulary).to_numpy(), 0)
+    by_slot = {"tokens": np.ones(words + 1), "known": seen > 0, "log_counts": np.log10(seen + 1), "bytes": lengths + 1}
+    sums = {name: np.add.reduceat(values.astype(float)[tokens.slots], starts) for name, values in by_slot.items()}
+    return pa.table({**{name: block[name] for name in KEY}, **sums, "bits": np.add.reduceat(bits, starts)})

@@ -22,25 +22,26 @@ IS_SETTLED = "address < 0"
 # With more buckets than this, parcels would hold few records each. They then travel in two steps.
 MAX_FAN_OUT = 4_096
 
-_ORIGIN = np.dtype([("doc_id", "<i8"), ("edition", "<i4"), ("place", "<i4"), ("bucket", "<i4")])
+# The width of a payload of byte strings.
+_STRINGS = -1
 
 
 class Records(NamedTuple):
-    """Places in texts, each with one row of a matrix of 64-bit words."""
+    """Places in texts, each with a payload: one row of a matrix of 64-bit words, or a byte string."""
 
     doc_id: np.ndarray
     edition: np.ndarray
     place: np.ndarray
-    payload: np.ndarray
+    payload: np.ndarray | pa.Array
 
     def take(self, rows: np.ndarray) -> "Records":
         """The records that a mask or a list of rows picks."""
         rows = np.flatnonzero(rows) if rows.dtype == bool else rows
-        return self._make(column.take(rows, axis=0) for column in self)
+        return self._make(part.take(rows) if isinstance(part, pa.Array) else part.take(rows, axis=0) for part in self)
 
     def bare(self) -> "Records":
         """The places without their payload."""
-        return self._replace(payload=self.payload[:, :0])
+        return self._replace(payload=np.empty((len(self.place), 0), np.uint64))
 
 
 def records_in(block: pa.Table, rows: np.ndarray, places: np.ndarray, payload: np.ndarray) -> Records:
@@ -58,8 +59,9 @@ class Buckets:
     def send(self, records: Records, keys: np.ndarray) -> pa.Table:
         """Parcels that take each record to the bucket of its key: the key modulo the number of buckets."""
         buckets = (keys % self.count).astype(np.int64)
-        relays = buckets - buckets % self._per_relay + _salt(records) % self._per_relay
-        return _pack(records, buckets, relays)
+        if self._per_relay == 1:
+            return _pack(records, buckets, buckets)
+        return _pack(records, buckets, buckets - buckets % self._per_relay + _salt(records) % self._per_relay)
 
     def send_by_document(self, records: Records) -> pa.Table:
         """Parcels that bring each document's records together."""
@@ -79,17 +81,25 @@ class Buckets:
     ) -> DataFrame:
         """Shuffle the parcels, apply ``step`` to each bucket's number and records, and ``settled`` to the rest."""
 
+        def deliver(group: pa.Table) -> pa.Table:
+            bucket = group["address"][0].as_py()
+            return settled(unpack(group)) if bucket < 0 else pa.concat_tables(step(bucket, unpack(group)))
+
+        return self.relayed(parcels).groupBy("address").applyInArrow(deliver, schema)
+
+    def relayed(self, parcels: DataFrame) -> DataFrame:
+        """The parcels before their last step, in which the ``address`` is the bucket."""
+
         def relay(group: pa.Table) -> pa.Table:
             records, buckets = _unpack(group)
             return _pack(records, buckets, buckets)
 
-        def deliver(group: pa.Table) -> pa.Table:
-            records, buckets = _unpack(group)
-            return settled(records) if buckets[0] < 0 else pa.concat_tables(step(int(buckets[0]), records))
+        return parcels if self._per_relay == 1 else parcels.groupBy("address").applyInArrow(relay, PARCELS)
 
-        if self._per_relay > 1:
-            parcels = parcels.groupBy("address").applyInArrow(relay, PARCELS)
-        return parcels.groupBy("address").applyInArrow(deliver, schema)
+
+def unpack(parcels: pa.Table) -> Records:
+    """The records in some parcels with one kind of payload."""
+    return _unpack(parcels)[0]
 
 
 def _salt(records: Records) -> int:
@@ -104,51 +114,73 @@ def _pack(records: Records, buckets: np.ndarray, addresses: np.ndarray) -> pa.Ta
     """One row per address. Origins compress well with ids as differences and with like bytes together."""
     # Numpy sorts small integers by radix.
     order = np.argsort(addresses.astype(np.int16 if addresses.max(initial=0) < 2**15 else np.int32), kind="stable")
-    records, addresses = records.take(order), addresses[order]
+    records, onward, addresses = records.take(order), (buckets - addresses).take(order), addresses.take(order)
     firsts = np.flatnonzero(run_heads(addresses))
     ends = np.append(firsts, len(order))[1:]
+    bounds = list(zip(firsts.tolist(), ends.tolist()))
 
-    origins = np.empty(len(order), _ORIGIN)
-    origins["doc_id"] = np.diff(records.doc_id, prepend=0)
-    origins["doc_id"][firsts] = records.doc_id[firsts]
-    origins["edition"], origins["place"], origins["bucket"] = records.edition, records.place, buckets[order]
-    origin_bytes = origins.view(np.uint8).reshape(len(order), _ORIGIN.itemsize)
-
-    width, bounds = records.payload.shape[1], list(zip(firsts.tolist(), ends.tolist()))
-    packed_origins = [_compress(origin_bytes[first:end].T.tobytes()) for first, end in bounds]
-    payloads = [records.payload[first:end].tobytes() for first, end in bounds]
+    steps = np.diff(records.doc_id, prepend=0)
+    steps[firsts] = records.doc_id[firsts]
+    planes = [_byte_planes(column) for column in (steps, records.edition, records.place, onward)]
+    header, origins = bytes(map(len, planes)), np.ascontiguousarray(np.vstack(planes))
+    width = _STRINGS if isinstance(records.payload, pa.Array) else records.payload.shape[1]
     return pa.table(
         {
             "address": addresses[firsts].astype(np.int64),
             "size": ends - firsts,
             "width": np.full(len(firsts), width),
-            "origins": pa.array(packed_origins, pa.binary()),
-            # A payload of one word is mostly a hash, which can't be compressed.
-            "payload": pa.array(map(_compress, payloads) if width > 1 else payloads, pa.binary()),
+            "origins": pa.array([header + _compress(origins[:, a:b].tobytes()) for a, b in bounds], pa.binary()),
+            "payload": pa.array([_payload_bytes(records.payload[a:b], width) for a, b in bounds], pa.binary()),
         }
     )
 
 
 def _unpack(parcels: pa.Table) -> tuple[Records, np.ndarray]:
-    """The records in the parcels for one address, and the bucket of each."""
-    offsets, width = offsets_of(parcels["size"].to_numpy()).tolist(), parcels["width"][0].as_py()
-    origins, payload = np.empty(offsets[-1], _ORIGIN), np.empty((offsets[-1], width), np.uint64)
-    origin_bytes = origins.view(np.uint8).reshape(len(origins), _ORIGIN.itemsize)
-
-    contents = zip(offsets, offsets[1:], parcels["origins"].to_pylist(), parcels["payload"].to_pylist())
-    for first, end, packed_origins, words in contents:
-        planes = _decompress(packed_origins, origin_bytes[first:end].nbytes)
-        origin_bytes[first:end] = np.frombuffer(planes, np.uint8).reshape(_ORIGIN.itemsize, -1).T
-        origins["doc_id"][first:end] = np.cumsum(origins["doc_id"][first:end])
-        words = _decompress(words, payload[first:end].nbytes) if width > 1 else words
-        payload[first:end] = np.frombuffer(words, np.uint64).reshape(end - first, width)
-    doc_id, edition, place, buckets = (origins[name].astype(np.int64) for name in _ORIGIN.names)
-    return Records(doc_id, edition, place, payload), buckets
+    """The records in some parcels, and the bucket of each."""
+    offsets = offsets_of(parcels["size"].to_numpy()).tolist()
+    columns, payloads = np.zeros((4, offsets[-1]), np.int64), []
+    column_bytes = columns.view(np.uint8).reshape(*columns.shape, 8)
+    for first, end, parcel in zip(offsets, offsets[1:], parcels.to_pylist()):
+        header, packed = parcel["origins"][: len(columns)], parcel["origins"][len(columns) :]
+        planes = iter(np.frombuffer(_decompress(packed), np.uint8).reshape(-1, end - first))
+        for column, count in enumerate(header):
+            for byte in range(count):
+                column_bytes[column, first:end, byte] = next(planes)
+        np.cumsum(columns[0, first:end], out=columns[0, first:end])
+        columns[-1, first:end] += parcel["address"]
+        payloads.append(_payload_from(parcel["payload"], end - first, parcel["width"]))
+    if not payloads:
+        return Records(*columns[:-1], None).bare(), columns[-1]
+    join = pa.concat_arrays if isinstance(payloads[0], pa.Array) else np.concatenate
+    return Records(*columns[:-1], join(payloads)), columns[-1]
+
+
+def _byte_planes(numbers: np.ndarray) -> np.ndarray:
+    """The lowest bytes of all numbers, then the next, as far as any of them has some."""
+    numbers = np.ascontiguousarray(numbers, np.int64).view(np.uint64)
+    return numbers.view(np.uint8).reshape(-1, 8).T[: math.ceil(int(numbers.max(initial=0)).bit_length() / 8)].copy()
+
+
+def _payload_bytes(payload: np.ndarray | pa.Array, width: int) -> bytes:
+    if width == _STRINGS:
+        _, all_offsets, data = payload.buffers()
+        offsets = np.frombuffer(all_offsets, np.int32, len(payload) + 1, 4 * payload.offset)
+        return _compress(np.diff(offsets).tobytes() + data[offsets[0] : offsets[-1]].to_pybytes())
+    # A payload of one word is mostly a hash, which can't be compressed.
+    return _compress(payload.tobytes()) if width > 1 else payload.tobytes()
+
+
+def _payload_from(packed: bytes, size: int, width: int) -> np.ndarray | pa.Array:
+    if width == _STRINGS:
+        data = _decompress(packed)
+        offsets = offsets_of(np.frombuffer(data, np.int32, size)).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), size, [None, pa.py_buffer(offsets), pa.py_buffer(data[4 * size :])])
+    return np.frombuffer(_decompress(packed) if width > 1 else packed, np.uint64).reshape(size, width)
 
 
 def _compress(data: bytes) -> bytes:
-    return pa.compress(data, "zstd", asbytes=True)
+    return len(data).to_bytes(4, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
-def _decompress(data: bytes, size: int) -> bytes:
-    return pa.decompress(data, size, "zstd", asbytes=True)
+def _decompress(packed: bytes) -> bytes:
+    return pa.decompress(packed[4:], int.from_bytes(packed[:4], "little"), "zstd", asbytes=True)

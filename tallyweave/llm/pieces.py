@@ -8,82 +8,78 @@ word's first byte and the end mark, it is the last bytes of the word before. A t
 import numpy as np
 import pyarrow as pa
 
-from tallyweave.llm.arrays import as_binary, class_numbers, enumerate_groups
-from tallyweave.llm.bags import Occurrences
+from tallyweave.llm.arrays import as_binary, class_numbers, enumerate_groups, first_in_class
+from tallyweave.llm.blocks import Arrays, Occurrences, as_arrays
 from tallyweave.llm.context_mixing import ORDERS
 from tallyweave.llm.hashing import BASES, eight_bytes, rabin_karp, scramble
 from tallyweave.llm.words import Words, join_texts
 
-_SPACE, _END = ord(" "), ord("\n")
+_GAP, _END = b" " * 8, b"\n"
 # A junction is a word's last bytes, padded with spaces, then a space and the next byte.
 _JUNCTION_BYTES = ORDERS + 1
 
 
-class Tokens:
-    """The tokens of a block of texts: each text's lower-cased words, then its end.
+def encode_texts(texts: pa.Table) -> Arrays:
+    """The other columns of some texts, and their tokens: each text's lower-cased words, then its end.
 
     ``slots`` has each token's place in the ``vocabulary``, and for an end the number of words in that.
     """
+    words = Words(texts["text"], lower=True)
+    encoded = words.strings().dictionary_encode()
+    return {
+        **as_arrays(texts.drop_columns("text")),
+        "vocabulary": encoded.dictionary.cast(pa.binary()),
+        "slots": pa.array(np.insert(encoded.indices.to_numpy(), words.offsets[1:], len(encoded.dictionary))),
+    }
+
+
+class Tokens:
+    """The tokens of a block of encoded texts."""
 
-    def __init__(self, texts: pa.ChunkedArray):
-        self._words = Words(texts, lower=True)
-        encoded = self._words.strings().dictionary_encode()
-        self.vocabulary = encoded.dictionary.cast(pa.binary())
-        self.slots = np.insert(encoded.indices.to_numpy(), self._words.offsets[1:], len(self.vocabulary))
-        self.rows = np.repeat(np.arange(len(texts), dtype=np.int32), self._words.counts + 1)
+    def __init__(self, block: Arrays):
+        self.vocabulary, self.slots = block["vocabulary"], block["slots"].to_numpy()
+        self.weights = block["weight"].to_numpy()
         self.is_word = self.slots < len(self.vocabulary)
         self.follows_word = np.roll(self.is_word, 1)
-
-    def junctions(self) -> tuple[pa.Array, np.ndarray]:
-        """The distinct junctions, and the one before each token. Their slots follow those of the words."""
-        words, octets = self._words, np.frombuffer(self._words.data, np.uint8)
-        junctions = np.full((len(self.slots), _JUNCTION_BYTES), _SPACE, np.uint8)
-        junctions[:, -1] = _END
-        junctions[:, -1][self.is_word] = octets[words.starts]
-        for back in range(1, ORDERS):
-            is_inside = words.ends - back >= words.starts
-            junctions[:, -2 - back][self.follows_word] = np.where(is_inside, octets[words.ends - back], _SPACE)
-        encoded = as_binary(junctions).dictionary_encode()
-        return encoded.dictionary.cast(pa.binary()), encoded.indices.to_numpy() + len(self.vocabulary)
+        self.rows = np.cumsum(~self.follows_word) - 1
+
+    def junctions(self) -> tuple[pa.Array, Occurrences]:
+        """The distinct junctions, and the one before each token."""
+        data, starts = join_texts(pa.concat_arrays([self.vocabulary, pa.array([b""])]), _GAP)
+        endings = eight_bytes(data)[starts[1:] - len(_GAP) - ORDERS + 1] & np.uint64(256**ORDERS - 1)
+        openings = np.append(np.frombuffer(data, np.uint8)[starts[:-2]], _END[0]).astype(np.uint64)
+        junctions = endings[np.roll(self.slots, 1)] | (openings << np.uint64(8 * ORDERS))[self.slots]
+        slots = class_numbers(junctions)
+        distinct = junctions[first_in_class(slots)][:, None].view(np.uint8)[:, :_JUNCTION_BYTES]
+        return as_binary(distinct).cast(pa.binary()), Occurrences(self.rows, slots)
+
+    def pieces(self) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words, followed by the distinct junctions, and the weight of each one's occurrences."""
+        junctions, occurrences = self.junctions()
+        word_weights = Occurrences(self.rows, self.slots).per_slot(self.weights)[:-1]
+        return pa.concat_arrays([self.vocabulary, junctions]), np.r_[word_weights, occurrences.per_slot(self.weights)]
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, Occurrences]:
         """The distinct pairs of a word and the next token, as the slots of both, and where they occur."""
-        size = len(self.vocabulary) + 1
-        codes = self.slots[self.is_word].astype(np.int64) * size + self.slots[self.follows_word]
-        encoded = pa.array(codes).dictionary_encode()
-        occurrences = Occurrences(self.rows[self.is_word], encoded.indices.to_numpy())
-        return *np.divmod(encoded.dictionary.to_numpy(), size), occurrences
-
-
-def list_pieces(texts: pa.Table) -> pa.Table:
-    """The entries of a block of texts, each with its ``piece``."""
-    tokens = Tokens(texts["text"])
-    junctions, junction_slots = tokens.junctions()
-    occurrences = Occurrences(
-        np.concatenate([tokens.rows[tokens.is_word], tokens.rows]),
-        np.concatenate([tokens.slots[tokens.is_word], junction_slots]),
-    )
-    return occurrences.entries(texts, piece=pa.concat_arrays([tokens.vocabulary, junctions]))
-
-
-def spell(pieces: pa.Array | pa.ChunkedArray) -> tuple[dict[str, np.ndarray], Occurrences]:
-    """The steps that some pieces take: a junction codes its last byte, and a word all but its first, and a space."""
-    gap = b" " * 8
-    data, starts = join_texts(pieces, gap)
-    octets, lengths = np.frombuffer(data, np.uint8), np.diff(starts) - len(gap)
-    is_junction = (lengths == _JUNCTION_BYTES) & (octets[starts[:-1] + _JUNCTION_BYTES - 2] == _SPACE)
-    rows, places = enumerate_groups(np.where(is_junction, 1, lengths))
-    coded = starts[rows] + np.where(is_junction, _JUNCTION_BYTES - 1, 1)[rows] + places
+        firsts, seconds = self.slots[self.is_word], self.slots[self.follows_word]
+        slots = class_numbers(firsts.astype(np.int64) << 32 | seconds)
+        examples = np.flatnonzero(first_in_class(slots))
+        return firsts[examples], seconds[examples], Occurrences(self.rows[self.is_word], slots)
+
 
-    contexts = rabin_karp(scramble(np.arange(1, 257))[octets], starts[rows], coded, BASES[0]).view(np.int64)
-    recent = eight_bytes(data)[coded - 7].byteswap().view(np.int64) & (256**_JUNCTION_BYTES - 1)
-    slots = class_numbers(np.column_stack([contexts, recent]))
-    examples = np.empty(slots.max() + 1, np.int64)
-    examples[slots] = np.arange(len(slots))
-    return {"context": contexts[examples], "recent": recent[examples]}, Occurrences(rows, slots)
+def spell(pieces: pa.Array) -> tuple[np.ndarray, Occurrences]:
+    """The distinct steps of some pieces, as rows of context and recent bytes, and where they occur.
 
+    A junction codes its last byte. A word codes all but its first, and a space.
+    """
+    data, starts = join_texts(pieces, _GAP)
+    octets, lengths = np.frombuffer(data, np.uint8), np.diff(starts) - len(_GAP)
+    is_junction = (lengths == _JUNCTION_BYTES) & (octets[starts[:-1] + _JUNCTION_BYTES - 2] == _GAP[0])
+    rows, places = enumerate_groups(np.where(is_junction, 1, lengths))
+    coded = starts[rows] + np.where(is_junction, _JUNCTION_BYTES - 1, 1)[rows] + places
 
-def list_steps(pieces: pa.Table) -> pa.Table:
-    """The entries of a block of pieces, each with its step and the number of trained ``pieces`` that take it."""
-    steps, occurrences = spell(pieces["piece"])
-    return occurrences.entries(pieces, **steps, pieces=occurrences.per_slot(pieces["weight"].to_numpy() > 0))
+    contexts = rabin_karp(scramble(np.arange(1, 257))[octets], starts[rows], coded, BASES[0])
+    slots = class_numbers(contexts + octets[coded])
+    examples = np.flatnonzero(first_in_class(slots))
+    recent = eight_bytes(data)[coded[examples] - 7].byteswap() & np.uint64(256**_JUNCTION_BYTES - 1)
+    return np.column_stack([contexts[examples], recent]), Occurrences(rows, slots)

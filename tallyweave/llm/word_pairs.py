@@ -1,71 +1,58 @@
 """The language model's longest context: the whole word before a token, hashed.
 
-Nearly every token makes a pair that is new to its block, so pairs are counted in parcels instead of rows. A pair's
-first sighting tells nothing, since all chance pairs have one. Each further one, a *repeat*, moves some of its word's
-probability from the mixer's prediction to that very token.
+A pair's first sighting tells nothing, since all chance pairs have one. Each further one, a *repeat*, moves some of
+its word's probability from the mixer's prediction to that very token.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.llm.arrays import class_numbers, offsets_of
-from tallyweave.llm.bags import Bags
-from tallyweave.llm.hashing import hash_strings, scramble
+from tallyweave.llm.arrays import class_numbers, first_in_class
+from tallyweave.llm.blocks import Arrays, Blocks, Entries, list_entries
+from tallyweave.llm.hashing import hash_strings
 from tallyweave.llm.parcels import IS_SETTLED, PARCELS, Buckets, Records
 from tallyweave.llm.pieces import Tokens
+from tallyweave.llm.words import join_texts
 from tallyweave.sources.scratch import materialize
 
 # A pair's fingerprint is the hash of its word, with these low bits taken from the hash of the next token.
 _TOKEN_BITS = np.uint64(26)
 
 
-def count_pairs(documents: Bags, blocks: int) -> tuple[DataFrame, DataFrame]:
-    """Each ``block`` with what its pairs weigh ``elsewhere``, and each word's ``context`` with its ``repeats``.
+def count_pairs(documents: Blocks) -> tuple[DataFrame, DataFrame]:
+    """Parcels that tell each block what its pairs weigh in others, and each word's ``context`` with its ``repeats``."""
+    by_block, by_pair = documents.buckets, Buckets(2 * documents.buckets.count)
 
-    In place of document, edition and place, a record here holds a weight, its block and the pair's slot.
-    """
-    by_pair, by_block = Buckets(3 * blocks), Buckets(blocks)
-
-    def send(block: pa.Table) -> pa.Table:
-        tokens = Tokens(block["text"])
+    def send(block: int, arrays: Arrays) -> pa.Table:
+        tokens = Tokens(arrays)
         firsts, seconds, occurrences = tokens.pairs()
         hashes = np.append(_hashes(tokens.vocabulary), np.uint64(0))
-        fingerprints = (hashes >> _TOKEN_BITS << _TOKEN_BITS)[firsts] | (hashes >> (64 - _TOKEN_BITS))[seconds]
-        weights, number = occurrences.per_slot(block["weight"].to_numpy()), block["block"][0].as_py()
-        records = Records(weights, np.full(len(weights), number), np.arange(len(weights)), fingerprints[:, None])
-        return by_pair.send(records, scramble(hashes)[firsts] + hashes[seconds])
+        first, second = hashes[firsts], hashes[seconds]
+        fingerprints = (first >> _TOKEN_BITS << _TOKEN_BITS) | (second >> (64 - _TOKEN_BITS))
+        entries = list_entries(block, occurrences.per_slot(tokens.weights), fingerprints[:, None])
+        return by_pair.send(entries, (first >> np.uint64(1)) + second)
 
     def count(_bucket: int, records: Records) -> Iterator[pa.Table]:
-        weights, numbers, slots, fingerprints = records
-        pairs = class_numbers(fingerprints)
-        totals = np.bincount(pairs, weights).astype(np.int64)
-        elsewhere = totals[pairs] - weights
-        news = np.flatnonzero(elsewhere)
-        yield by_block.send(Records(elsewhere, numbers, slots, fingerprints).bare().take(news), numbers[news])
-
-        contexts = np.empty(len(totals), np.int64)
-        contexts[pairs] = fingerprints[:, 0] >> _TOKEN_BITS
-        distinct, of_pair = np.unique(contexts[totals > 1], return_inverse=True)
-        repeats = np.bincount(of_pair, totals[totals > 1] - 1).astype(np.uint64)
-        yield by_block.send_settled(Records(distinct, *[np.zeros_like(distinct)] * 2, repeats[:, None]))
+        entries, pairs = Entries(*records.bare()), class_numbers(records.payload)
+        totals = np.bincount(pairs, entries.weight).astype(np.int64)
+        elsewhere = totals[pairs] - entries.weight
+        yield Entries(*entries._replace(weight=elsewhere).records().take(elsewhere > 0)).sent_back(by_block)
 
-    def gather(block: int, answers: Records) -> Iterator[pa.Table]:
-        weights, _, slots, _ = answers
-        yield pa.table({"block": [block], "elsewhere": [np.bincount(slots, weights).astype(np.float32).tobytes()]})
+        contexts = records.payload[first_in_class(pairs), 0] >> _TOKEN_BITS
+        distinct, of_pair = np.unique(contexts[totals > 1], return_inverse=True)
+        repeats = np.bincount(of_pair, totals[totals > 1] - 1).astype(np.int64)
+        yield by_block.send_settled(list_entries(0, repeats, distinct[:, None]))
 
     def list_repeats(records: Records) -> pa.Table:
-        contexts, _, _, repeats = records
-        return pa.table({"context": contexts, "repeats": repeats[:, 0].astype(np.int64)})
+        return pa.table({"context": records.payload[:, 0].astype(np.int64), "repeats": Entries(*records).weight})
 
     counted = materialize(by_pair.receive(documents.visit(send, PARCELS), count))
-    per_block = by_block.receive(counted.where(f"NOT {IS_SETTLED}"), gather, "block long, elsewhere binary")
-    repeats = by_block.receive(counted.where(IS_SETTLED), gather, "context long, repeats long", settled=list_repeats)
-    return per_block, repeats.groupBy("context").agg(F.sum("repeats").alias("repeats"))
+    repeats = by_block.receive(counted.where(IS_SETTLED), count, "context long, repeats long", settled=list_repeats)
+    return counted.where(f"NOT {IS_SETTLED}"), repeats.groupBy("context").agg(F.sum("repeats").alias("repeats"))
 
 
 def contexts_of(words: pa.Array) -> np.ndarray:
@@ -73,17 +60,16 @@ def contexts_of(words: pa.Array) -> np.ndarray:
     return (_hashes(words) >> _TOKEN_BITS).astype(np.int64)
 
 
-def refine(bits: np.ndarray, tokens: Tokens, weights: np.ndarray, words: pa.Table, elsewhere: bytes) -> np.ndarray:
+def refine(bits: np.ndarray, tokens: Tokens, seen: np.ndarray, repeats: np.ndarray, pairs: Entries) -> np.ndarray:
     """The cost of a block's tokens, which the mixer gave ``bits``, once the word before each is considered.
 
-    The texts have ``weights``, and ``words`` has how often each of the vocabulary was ``seen``, and its ``repeats``.
+    Each word of the vocabulary was ``seen`` so often, with so many ``repeats``. ``pairs`` has their weights elsewhere.
     """
     firsts, _, occurrences = tokens.pairs()
-    counts, foreign = occurrences.per_slot(weights).astype(float), np.frombuffer(elsewhere, np.float32)
-    counts[: len(foreign)] += foreign
-    whole = words["seen"].to_numpy() + 1
-    mixer_share = np.maximum(whole - words["repeats"].to_numpy(), 1) / whole
-    own_share = (np.maximum(counts - 1, 0) / whole[firsts])[occurrences.slots]
+    counts = occurrences.per_slot(tokens.weights)
+    counts[pairs.slot] += pairs.weight
+    mixer_share = np.maximum(seen + 1 - repeats, 1) / (seen + 1)
+    own_share = (np.maximum(counts - 1, 0) / (seen + 1)[firsts])[occurrences.slots]
 
     costs = bits[tokens.follows_word] - np.log2(mixer_share)[tokens.slots[tokens.is_word]]
     recurring = np.flatnonzero(own_share)
@@ -94,6 +80,5 @@ def refine(bits: np.ndarray, tokens: Tokens, weights: np.ndarray, words: pa.Tabl
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
-    lengths = pc.binary_length(words).to_numpy().astype(np.int64)
-    data = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b"")[0].as_py()
-    return hash_strings(data + bytes(8), offsets_of(lengths)[:-1], lengths)
+    data, starts = join_texts(words, b" " * 8)
+    return hash_strings(data, starts[:-1], np.diff(starts) - 8)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,8 +16,8 @@ from tallyweave.llm.hashing import hash_strings
 SPACE = r"[\x20\x09-\x0D]"
 # Anything between ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-# Digits, a to z and anything beyond ASCII, for texts in which A to Z are already lower-cased.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# ASCII digits and letters, and anything beyond ASCII.
+PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -56,9 +57,10 @@ def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
 
 def join_texts(texts: pa.Array | pa.ChunkedArray, gap: bytes) -> tuple[bytes, np.ndarray]:
     """All texts in one buffer, each between two gaps, and where each starts. The buffer's length comes last."""
-    items = as_bytes(texts)
-    sizes = np.fromiter(map(len, items), np.int64, len(items))
-    return gap.join([b"", *items, b""]), offsets_of(sizes + len(gap)) + len(gap)
+    items, edge = texts.cast(pa.binary()).fill_null(b""), pa.array([b""])
+    padded = pa.concat_arrays([edge, *(items.chunks if isinstance(items, pa.ChunkedArray) else [items]), edge])
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(padded)], padded), gap)[0].as_py()
+    return joined, offsets_of(pc.binary_length(padded[1:-1]).to_numpy() + len(gap)) + len(gap)
 
 
 class Words:

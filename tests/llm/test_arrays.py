@@ -5,8 +5,11 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyweave.llm import parcels
 from tallyweave.llm.anchors import AnchoredSuffixes
+from tallyweave.llm.arrays import class_numbers
 from tallyweave.llm.hashing import BASES, rabin_karp, scramble
+from tallyweave.llm.parcels import Buckets, Records
 from tallyweave.llm.suffix_sorting import SuffixArray, multikey_quicksort
 from tallyweave.llm.words import PLAIN_WORD, Words
 from tests.llm import brute_force
@@ -19,8 +22,8 @@ few_tokens = st.lists(st.integers(1, 3), max_size=40)
 @given(st.lists(st.none() | st.text("aZÉ9_ \t\n\x0b\x1c\x00\u00a0𝄞"), max_size=5))
 def test_a_block_is_split_into_the_words_of_each_text(texts):
     column = pa.array(texts, pa.string())
-    splitters = {brute_force.spaced_words: Words(column), brute_force.plain_words: Words(column, PLAIN_WORD, lower=True)}
-    for expected, words in splitters.items():
+    spaced, plain = Words(column), Words(column, PLAIN_WORD, lower=True)
+    for expected, words in [(brute_force.spaced_words, spaced), (brute_force.plain_words, plain)]:
         found = [word.decode() for word in words.strings().to_pylist()]
         assert [tuple(found[a:b]) for a, b in zip(words.offsets, words.offsets[1:])] == list(map(expected, texts))
 
@@ -68,3 +71,28 @@ def test_copies_of_a_string_share_an_anchor_whatever_surrounds_them(shared, arou
         if 0 <= (shift := place - len(around[doc_id])) <= layout.reach:
             marks[doc_id].add((shift, fingerprint, key))
     assert marks[0] & marks[2]
+
+
+def test_a_task_that_gets_its_records_in_another_order_sends_them_to_the_same_addresses():
+    numbers, buckets = np.arange(500), Buckets(100_000)
+    records = Records(numbers // 7, numbers % 2, numbers, scramble(numbers)[:, None])
+    for send in (buckets.send_settled, buckets.send_by_document):
+        first, second = (send(records.take(order)).select(["address", "size"]) for order in (numbers, numbers[::-1]))
+        assert first == second
+
+
+@thorough
+@given(st.lists(st.integers(-(2**63), 2**63 - 1), min_size=1), st.integers(0, 3))
+def test_parcels_give_back_their_records(ids, width):
+    numbers = np.arange(len(ids))
+    records = Records(np.array(ids), -numbers, numbers, scramble(numbers[:, None] + np.arange(width)))
+    unpacked, buckets = parcels._unpack(Buckets(3).send(records, numbers))
+    assert (buckets == unpacked.place % 3).all()
+    assert all(map(np.array_equal, unpacked.take(np.argsort(unpacked.place)), records))
+
+
+@thorough
+@given(st.lists(st.integers(-3, 3) | st.integers(-(2**63), 2**63 - 1)))
+def test_values_are_numbered_in_order_of_appearance(values):
+    distinct = list(dict.fromkeys(values))
+    assert class_numbers(np.array(values, np.int64)).tolist() == list(map(distinct.index, values))

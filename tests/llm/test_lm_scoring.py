@@ -1,12 +1,15 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyweave.llm import context_mixing, lm_scoring
+from tallyweave.llm.blocks import Blocks, Occurrences
 from tests.llm import brute_force
 from tests.llm.samples import frame, prose, tangled_corpus
 
@@ -18,7 +21,7 @@ def tokens_of(text: str | None) -> list[str | None]:
 
 
 def made_up_probes() -> dict[str, str]:
-    rng = random.Random(7)
+    rng = random.Random(70)
     fluent = " ".join(prose(rng, 200))
     return {"fluent": fluent, "respaced": fluent.upper().replace(" ", " \n"), "scrambled": fluent[::-1]}
 
@@ -66,19 +69,35 @@ def test_scores_depend_neither_on_held_out_rows_nor_on_the_blocks(spark, scored,
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(spark):
-    weights = {(0, 97): 500, (0, 98): 100, (1, 99): 1}
-    steps = [
-        (context, (0x20202061 + context) << 8 | byte, weights.get((context, byte), 0))
-        for context in range(3)
-        for byte in range(256)
-    ]
-    costs = context_mixing.step_costs(frame(spark, steps, **dict.fromkeys(("context", "recent", "weight"), pa.int64())))
-    chances = {(row.context, row.recent & 0xFF): 2**-row.bits for row in costs.collect()}
+    def spell_second_byte(pieces: pa.Array) -> tuple[np.ndarray, Occurrences]:
+        steps = np.array([(context, context << 8 | byte) for context, byte in pieces.to_pylist()], np.uint64)
+        return steps, Occurrences(np.arange(len(steps)), np.arange(len(steps)))
+
+    def with_costs(block, steps) -> pa.Table:
+        return pa.table({"piece": block["piece"], "bits": steps.by_slot(steps.payload[:, 0].view(float))})
+
+    seen = Counter({(0, 97): 500, (0, 98): 100, (1, 99): 1})
+    rows = [(bytes(pair), seen[pair]) for pair in product(range(3), range(256))]
+    pieces = frame(spark, rows, piece=pa.binary(), weight=pa.int64())
+    blocks = Blocks(pieces, "piece", 500)
+    costs = context_mixing.step_costs(blocks, spell_second_byte, shards=2)
+    found = blocks.revisit([costs], with_costs, "piece binary, bits double").collect()
+    chances = {tuple(piece): 2**-bits for piece, bits in found}
     for context in range(3):
         assert sum(chances[context, byte] for byte in range(256)) == pytest.approx(1, abs=1e-4)
     assert chances[0, 97] == pytest.approx(5 / 6, abs=0.03)
 
 
+def test_word_order_matters_and_the_chances_of_distinct_texts_stay_below_one(spark):
+    # Both openings end alike, so only the whole word tells what follows.
+    training = ["first-word left", "other-word right"] * 100
+    probes = [f"{one} {two}" for one in ("first-word", "other-word") for two in ("left", "right", "")]
+    found = score(spark, [*enumerate(training), *enumerate(probes, HELD_OUT)])
+    chances = {row.text: 10**row.model_log10 for row in found}
+    assert chances["first-word left"] > 20 * chances["first-word right"]
+    assert 0.9 < sum(chances.values()) <= 1
+
+
 def test_without_training_every_bit_costs_one(spark):
     found = lm_scoring.score_documents(frame(spark, [(1, "some words"), (2, None)]), F.lit(False)).collect()
     assert all(row.bits_per_byte == pytest.approx(8) and (row.n_known, row.train_tokens) == (0, 0) for row in found)
