@@ -137,17 +137,23 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1, without gaps, in an order that has no ties.
 
-    Sorts and stores the rows at once, because Spark draws new range boundaries whenever a plan
-    runs. One count per shuffle partition is collected, and goes back into the plan as a constant.
+    Sorts and stores the rows at once, because Spark draws new range boundaries whenever a plan runs.
+    """
+    return number_as_stored(rows.repartitionByRange(*order).sortWithinPartitions(*order), name, first=1)[0]
+
+
+def number_as_stored(rows: DataFrame, name: str, first: int) -> tuple[DataFrame, int]:
+    """Store rows, number them without gaps in the order of their partitions, and count them.
+
+    One count per partition is collected, and goes back into the plan as a constant.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     position = F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1)
-    sliced = materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), name: position}))
+    sliced = materialize(rows.withColumns({_SLICE: F.spark_partition_id(), name: position}))
 
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
-    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1))
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=first))
     start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<long>"), _SLICE)
-    return sliced.withColumn(name, F.col(name) + start).drop(_SLICE)
+    return sliced.withColumn(name, F.col(name) + start).drop(_SLICE), sum(sizes.values())
 
 
 def _folded(
