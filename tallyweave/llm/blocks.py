@@ -4,7 +4,6 @@ A block lists its distinct items once, each in a numbered *slot*. Only those *en
 and come back with its values. Even the most frequent item thus has one entry per block, and no table is broadcast.
 """
 
-import json
 from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -15,15 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.llm.arrays import offsets_of, slices_by_weight
+from tallyweave.llm.arrays import slices_by_weight
 from tallyweave.llm.parcels import Buckets, Records, unpack
-from tallyweave.sources.scratch import materialize
+from tallyweave.operators.ordered import number_as_stored
 
 Arrays = dict[str, pa.Array]
 
-# monotonically_increasing_id() keeps the place within the task in this many low bits.
-_PLACE_BITS = 33
-
 
 class Entries(NamedTuple):
     """What records hold when they stand for items of blocks instead of places in texts."""
@@ -77,8 +73,7 @@ class Blocks:
             for block in _regrouped(batches, content, size):
                 yield pa.record_batch({"arrays": [_serialized(encode(block))]})
 
-        stored = materialize(rows.mapInArrow(store, "arrays binary").withColumn("id", F.monotonically_increasing_id()))
-        self._stored, count = _numbered(stored)
+        self._stored, count = number_as_stored(rows.mapInArrow(store, "arrays binary"), "block", first=0)
         self.buckets = Buckets(max(1, count))
 
     def visit(self, step: Callable[[int, Arrays], pa.Table], schema: str) -> DataFrame:
@@ -118,15 +113,6 @@ def _regrouped(batches: Iterator[pa.RecordBatch], content: str, size: int) -> It
         yield pa.Table.from_batches(pending)
 
 
-def _numbered(stored: DataFrame) -> tuple[DataFrame, int]:
-    """Turn each ``id`` into a ``block`` from 0 without gaps, and count them. One number per task is collected."""
-    task, place = F.shiftright("id", _PLACE_BITS).cast("int"), F.col("id") % 2**_PLACE_BITS
-    counts = dict(stored.groupBy(task).count().collect())
-    starts = offsets_of([counts.get(number, 0) for number in range(max(counts, default=0) + 1)]).tolist()
-    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<long>"), task)
-    return stored.select((start + place).alias("block"), "arrays"), starts[-1]
-
-
 def _serialized(arrays: Arrays) -> bytes:
     row = pa.record_batch({name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)

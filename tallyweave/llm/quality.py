@@ -59,7 +59,7 @@ RULES = (
 
 
 def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Iterable[str] = STOP_WORDS) -> DataFrame:
-    """Judge each row by its own ``text``, without a shuffle or a user function.
+    """Assess each row by its own ``text``, without a shuffle or a user function.
 
     Adds the struct ``quality``, in place of any column of that name. It holds the ``measures``, the names of the
     ``failed`` rules in the table's order, and ``kept``, which is true if there are none. A null text counts as

@@ -14,7 +14,7 @@ from tallyweave.llm import (
     substring_dedup,
     suffix_dedup,
 )
-from tallyweave.llm.words import PLAIN_WORD, lower_ascii, or_empty, word_count, words_of
+from tallyweave.llm.words import PLAIN_WORD, or_empty, word_count, words_of
 from tallyweave.sources import folders
 
 
@@ -87,7 +87,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each document by the quality rules; ``base_failed`` marks the short and the repetitive ones."""
+    """Assess each document by the quality rules; ``base_failed`` marks the short and the repetitive ones."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     base_rules = F.lit([quality.TOO_SHORT.name, quality.REPETITIVE.name])
     return quality.assess_quality(read_table(spark, data_dir, "documents")).select(
@@ -102,7 +102,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in a run of ten words of a benchmark item, and digest those items' ids."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    counted = docs.withColumn("n_words", word_count(lower_ascii(F.col("text")), PLAIN_WORD))
+    counted = docs.withColumn("n_words", word_count("text", PLAIN_WORD))
     return decontamination.find_contamination(counted, benchmark, window=10).select(
         "doc_id",
         "n_words",
