@@ -16,7 +16,7 @@ KEY = ["doc_id", "edition"]
 KEY_SCHEMA = "doc_id long, edition long"
 
 # A task holds this much text at a time, or one text if that is longer.
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2 * 2**20
 
 # The size of the broadcast bitmap that spares most documents without findings a shuffle.
 BITMAP_BITS = 2**27
@@ -35,9 +35,9 @@ class Corpus:
         rows, ids, self.n_bytes = docs.agg(F.count("*"), F.count_distinct("doc_id"), size + F.count("*")).first()
         self._has_unique_ids = rows == ids
 
-    def blocks(self, block_bytes: int | None = None) -> int:
+    def blocks(self) -> int:
         """The number of blocks that the texts fill."""
-        return max(1, math.ceil(self.n_bytes / (block_bytes or BLOCK_BYTES)))
+        return max(1, math.ceil(self.n_bytes / BLOCK_BYTES))
 
     def texts(self, counting: Column | None = None) -> DataFrame:
         """One row per key with its ``text``, never null, and as ``weight`` the number of its rows that count."""

@@ -12,7 +12,7 @@ from tallyweave.llm.arrays import class_numbers
 
 _MEMBER = ["set", "size", "copies"]
 _MEMBERS = "array<struct<set: long, size: long, copies: long>>"
-_CELLS_AT_ONCE = 2**22
+_CELLS_AT_ONCE = 2**20
 
 
 def links_in_tiles(segments: DataFrame, threshold: Fraction) -> DataFrame:
@@ -55,9 +55,8 @@ def _count_fragment(segments: pa.Table) -> pa.Table:
         fields = pa.StructArray.from_arrays([segments[name].to_numpy()[side] for name in _MEMBER], _MEMBER)
         return pa.ListArray.from_arrays([0, len(fields)], fields)
 
-    return pa.table(
-        {"low": [low], "high": [high], "left": members(is_left), "right": members(is_right), "counts": [counts.tobytes()]}
-    )
+    sides = {"left": members(is_left), "right": members(is_right)}
+    return pa.table({"low": [low], "high": [high], **sides, "counts": [counts.tobytes()]})
 
 
 def _links(partials: pa.Table, threshold: Fraction) -> pa.Table:
