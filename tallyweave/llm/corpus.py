@@ -49,6 +49,11 @@ class Corpus:
         """The texts that have an id, and so can be earlier or later than others."""
         return self.texts().where(F.isnotnull("doc_id")).drop("weight")
 
+    def texts_for(self, findings: DataFrame) -> DataFrame:
+        """Findings about a minority of the documents, each with its ``text``."""
+        joined, name = self._joined(findings, for_all=False)
+        return self.without_repeats(joined.where(F.isnotnull(name)).select(f"{name}.*", or_empty("text").alias("text")))
+
     def attach(
         self, findings: DataFrame, columns: Callable[[Column], dict[str, Column]], *, for_all: bool = False
     ) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.llm import overlaps, repeats
-from tallyweave.llm.arrays import class_numbers, enumerate_groups, least_in_class, offsets_of
+from tallyweave.llm.arrays import as_lists, class_numbers, enumerate_groups, first_in_class, offsets_of, run_heads
 from tallyweave.llm.corpus import KEY, KEY_SCHEMA, Corpus, map_blocks
 from tallyweave.llm.hashing import BASES, rabin_karp, scramble
 from tallyweave.llm.parcels import Records, records_in
@@ -34,6 +34,7 @@ from tallyweave.sources.scratch import materialize, materialize_observing
 SET_WEIGHT = 1_024
 BLOCK_WEIGHT = 512 * SET_WEIGHT
 
+_SET = ["set", "size", "copies"]
 _DIGEST = ["digest", "second_digest"]
 # A shingle's rank is the logarithm of its frequency, followed by this many bits of its hash.
 _HASH_BITS = 57
@@ -91,7 +92,7 @@ def _shingles(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.n
     starts, tokens = words.offsets[rows] + places, words.hashes()
     ends = np.minimum(starts + width, words.offsets[rows + 1])
     first, second = (rabin_karp(tokens, starts, ends, base) for base in BASES)
-    is_new = least_in_class(class_numbers(first ^ scramble(rows)), starts) == starts
+    is_new = first_in_class(class_numbers(first ^ scramble(np.arange(len(block)))[rows]))
     return rows[is_new], first[is_new], second[is_new]
 
 
@@ -119,19 +120,25 @@ def _may_reach(shared: Column, share: Fraction) -> Column:
 
 
 def _promising(corpus: Corpus, sets: DataFrame, width: int, share: Fraction) -> DataFrame:
-    """The sets that have enough shingles in common with the rest of the corpus, with those shingles."""
+    """The sets that have enough in common with the rest of the corpus, with their ``shingles``."""
 
     def fingerprints(block: pa.Table) -> tuple[Records, np.ndarray]:
         rows, first, second = _shingles(block, width)
-        return records_in(block, rows, np.zeros_like(rows), first[:, None]), second
+        return records_in(block, rows, enumerate_groups(np.bincount(rows))[1], first[:, None]), second
 
-    shared = repeats.recurring(corpus, fingerprints, as_places=False).join(sets, KEY)
-    return materialize(shared.where(_may_reach(F.size("found"), share)).select("set", "size", "copies", "found"))
+    def list_shingles(block: pa.Table) -> Iterator[pa.Table]:
+        rows, first, _ = _shingles(block, width)
+        yield block.select(_SET).append_column("shingles", as_lists(run_heads(rows), first.view(np.int64)))
+
+    shared = repeats.recurring_places(corpus, fingerprints).select(*KEY, F.size("found").alias("shared"))
+    chosen = materialize(sets.join(shared, KEY).where(_may_reach(F.col("shared"), share)).select(*KEY, *_SET))
+    schema = "set long, size long, copies long, shingles array<long>"
+    return materialize(map_blocks(corpus.texts_for(chosen), list_shingles, schema))
 
 
 def _segmented(promising: DataFrame, share: Fraction, fragments: int) -> DataFrame:
     """Each set's shingles that another of these sets has too: as sorted ``ranks``, and as ``segments`` of them."""
-    holdings = promising.select("set", F.explode("found").alias("shingle"))
+    holdings = promising.select("set", F.explode("shingles").alias("shingle"))
     level = F.floor(F.log2("count"))
     rank = F.shiftleft(level, _HASH_BITS) + F.shiftrightunsigned("shingle", 64 - _HASH_BITS)
     order, cuts = materialize_observing(
@@ -148,7 +155,7 @@ def _segmented(promising: DataFrame, share: Fraction, fragments: int) -> DataFra
         .groupBy("set")
         .agg(F.sort_array(F.collect_list(F.struct("fragment", "ranks"))).alias("segments"))
     )
-    return segments.join(promising.drop("found"), "set").where(_may_reach(F.size(_ranks()), share))
+    return segments.join(promising.select(*_SET), "set").where(_may_reach(F.size(_ranks()), share))
 
 
 def _ranks() -> Column:

@@ -4,7 +4,7 @@ Each block first settles what repeats within itself and sends on only the first
 that is in a third of all documents therefore reaches its bucket once per block, not once per document.
 
 A second, independent hash picks the bucket. A fingerprint is only compared with the others in its bucket, whose
-number is constant, so the chance of a false match stays near 2**-44 per fingerprint however large the corpus is.
+number is constant, so the chance of a false match stays near 2**-45 per fingerprint however large the corpus is.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyweave.llm.arrays import as_lists, class_numbers, least_in_class, run_heads
+from tallyweave.llm.arrays import as_lists, class_numbers, first_in_class, least_in_class, run_heads
 from tallyweave.llm.corpus import KEY_SCHEMA, Corpus, map_blocks
 from tallyweave.llm.parcels import PARCELS, Buckets, Records
+from tallyweave.llm.staging import in_fixed_order
 
 # From a block of texts: records whose payload is a fingerprint, and the second hash of each.
 Fingerprints = Callable[[pa.Table], tuple[Records, np.ndarray]]
@@ -29,52 +30,43 @@ def has_earlier(records: Records) -> np.ndarray:
 def seen_earlier(corpus: Corpus, fingerprints: Fingerprints) -> DataFrame:
     """Per document, as sorted array ``found``, the places whose fingerprint is in a document with a smaller id."""
 
-    def judge(records: Records) -> tuple[np.ndarray, np.ndarray]:
+    def mark(records: Records) -> tuple[np.ndarray, np.ndarray]:
         is_later = has_earlier(records)
         return is_later, ~is_later
 
-    return _count(corpus, fingerprints, judge, as_places=True)
+    return _count(corpus, fingerprints, mark)
 
 
-def recurring(corpus: Corpus, fingerprints: Fingerprints, as_places: bool) -> DataFrame:
-    """Per document, as sorted array ``found``, the fingerprints that occur more than once, or else their places."""
+def recurring_places(corpus: Corpus, fingerprints: Fingerprints) -> DataFrame:
+    """Per document, as sorted array ``found``, the places whose fingerprint occurs more than once in the corpus."""
 
-    def judge(records: Records) -> tuple[np.ndarray, np.ndarray]:
-        classes, rows = class_numbers(records.payload), np.arange(len(records.place))
-        return np.bincount(classes)[classes] > 1, least_in_class(classes, rows) == rows
+    def mark(records: Records) -> tuple[np.ndarray, np.ndarray]:
+        classes = class_numbers(records.payload)
+        return np.bincount(classes)[classes] > 1, first_in_class(classes)
 
-    return _count(corpus, fingerprints, judge, as_places)
+    return _count(corpus, fingerprints, mark)
 
 
-def _count(
-    corpus: Corpus,
-    fingerprints: Fingerprints,
-    judge: Callable[[Records], tuple[np.ndarray, np.ndarray]],
-    as_places: bool,
-) -> DataFrame:
-    """``judge`` marks the records to report, and those that stand for their fingerprint outside the block."""
+def _count(corpus: Corpus, fingerprints: Fingerprints, mark: Callable[[Records], tuple[np.ndarray, ...]]) -> DataFrame:
+    """``mark`` picks the records to report, and those that stand for their fingerprint outside the block."""
     buckets = Buckets(corpus.blocks())
 
-    def reported(records: Records, chosen: np.ndarray) -> Records:
-        return (records.bare() if as_places else records).take(chosen)
-
     def count_in_block(block: pa.Table) -> Iterator[pa.Table]:
         records, keys = fingerprints(block)
-        is_found, is_first = judge(records)
-        yield buckets.send_settled(reported(records, is_found))
+        is_found, is_first = mark(records)
+        yield buckets.send_settled(records.bare().take(is_found))
         yield buckets.send(records.take(is_first), keys[is_first])
 
     def count_in_bucket(_bucket: int, records: Records) -> Iterator[pa.Table]:
-        yield buckets.send_by_document(reported(records, judge(records)[0]))
-
-    def list_by_document(_bucket: int, records: Records) -> Iterator[pa.Table]:
-        values = records.place if as_places else records.payload[:, 0].view(np.int64)
-        order = np.lexsort((values, records.edition, records.doc_id))
-        order = order[run_heads(records.doc_id[order], records.edition[order], values[order])]
-        doc_id, edition = records.doc_id[order], records.edition[order]
-        heads = run_heads(doc_id, edition)
-        yield pa.table({"doc_id": doc_id[heads], "edition": edition[heads], "found": as_lists(heads, values[order])})
+        yield buckets.send_by_document(records.bare().take(mark(records)[0]))
 
-    sent = map_blocks(corpus.numbered_texts(), count_in_block, PARCELS)
+    sent = map_blocks(in_fixed_order(corpus.numbered_texts()), count_in_block, PARCELS)
     returned = buckets.receive(sent, count_in_bucket, settled=buckets.send_by_document)
-    return buckets.receive(returned, list_by_document, f"{KEY_SCHEMA}, found array<long>")
+    return buckets.receive(returned, _list_by_document, f"{KEY_SCHEMA}, found array<long>")
+
+
+def _list_by_document(_bucket: int, records: Records) -> Iterator[pa.Table]:
+    in_order = records.take(np.lexsort((records.place, records.edition, records.doc_id)))
+    doc_id, edition, places, _ = in_order.take(run_heads(in_order.doc_id, in_order.edition, in_order.place))
+    heads = run_heads(doc_id, edition)
+    yield pa.table({"doc_id": doc_id[heads], "edition": edition[heads], "found": as_lists(heads, places)})

@@ -18,12 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.llm import repeats, spans
+from tallyweave.llm import spans
 from tallyweave.llm.anchors import AnchoredSuffixes, SortedBucket
 from tallyweave.llm.arrays import as_lists, run_heads
 from tallyweave.llm.corpus import KEY, KEY_SCHEMA, Corpus, map_blocks
 from tallyweave.llm.hashing import hash_strings
 from tallyweave.llm.parcels import PARCELS, Buckets, Records, records_in
+from tallyweave.llm.repeats import has_earlier, recurring_places
 from tallyweave.llm.staging import staged
 from tallyweave.llm.words import let, or_empty
 from tallyweave.operators.ordered import number_rows
@@ -62,7 +63,7 @@ def find_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
 
 
 def _removals(corpus: Corpus, layout: AnchoredSuffixes) -> DataFrame:
-    recurring = repeats.recurring(corpus, layout.core_hashes, as_places=True)
+    recurring = recurring_places(corpus, layout.core_hashes)
     anchors, counted = materialize_observing(recurring, suffixes=F.sum(F.size("found")))
     anchored = materialize(corpus.numbered_texts().join(anchors, KEY))
 
@@ -74,7 +75,7 @@ def _removals(corpus: Corpus, layout: AnchoredSuffixes) -> DataFrame:
 
     def partition(block: pa.Table) -> Iterator[pa.Table]:
         for suffixes in _suffixes(block, layout, at_once):
-            is_copy = repeats.has_earlier(suffixes)
+            is_copy = has_earlier(suffixes)
             copies, firsts = suffixes.take(is_copy), suffixes.take(~is_copy)
             shifts = [layout.has_string(copies, shift) for shift in range(layout.reach + 1)]
             yield buckets.send_settled(_covering(copies, shifts, layout.length))
@@ -93,7 +94,7 @@ def _removals(corpus: Corpus, layout: AnchoredSuffixes) -> DataFrame:
         yield buckets.send_settled(_covering(suffixes, shifts, layout.length))
 
     def compare_across_boundaries(_bucket: int, strings: Records) -> Iterator[pa.Table]:
-        yield buckets.send_by_document(_covering(strings, [repeats.has_earlier(strings)], layout.length))
+        yield buckets.send_by_document(_covering(strings, [has_earlier(strings)], layout.length))
 
     partitioned = map_blocks(anchored, partition, PARCELS)
     compared = buckets.receive(partitioned, compare_in_bucket, settled=buckets.send_settled)
@@ -115,7 +116,8 @@ def _sample_splitters(anchored: DataFrame, layout: AnchoredSuffixes, n_suffixes:
         sampled = anchored.withColumn("found", chosen).where(F.size("found") > 0)
         sample, counted = materialize_observing(map_blocks(sampled, sort_keys, "key binary"), keys=F.count("*"))
         is_splitter = F.col("number") % (counted["keys"] // ranges + 1) == 0
-        splitters = sorted(bytes(row.key) for row in number_rows(sample, ["key"], "number").where(is_splitter).collect())
+        picked = number_rows(sample, ["key"], "number").where(is_splitter)
+        splitters = sorted(bytes(row.key) for row in picked.collect())
     return np.array(splitters, f"S{layout.width}")
 
 
@@ -158,7 +160,8 @@ def _merge_by_document(_bucket: int, covering: Records) -> Iterator[pa.Table]:
 
 def _without_bytes(data: Column, removed: Column) -> Column:
     def part(kept: Column) -> Column:
+        start, end = kept["start"].cast("int"), kept["end"].cast("int")
         # Spark joins only strings, and its casts between the two types leave the bytes as they are.
-        return F.substring(data, kept["start"].cast("int") + 1, (kept["end"] - kept["start"]).cast("int")).cast("string")
+        return F.substring(data, start + 1, end - start).cast("string")
 
     return F.concat_ws("", F.transform(spans.between(removed, F.length(data)), part)).cast("binary")
