@@ -25,6 +25,9 @@ MAX_FAN_OUT = 4_096
 # The width of a payload of byte strings.
 _STRINGS = -1
 
+# No text has this many places, which leaves the upper half of a place free for a distance.
+PLACES_PER_TEXT = 2**32
+
 
 class Records(NamedTuple):
     """Places in texts, each with a payload: one row of a matrix of 64-bit words, or a byte string."""
@@ -43,6 +46,15 @@ class Records(NamedTuple):
         """The places without their payload."""
         return self._replace(payload=np.empty((len(self.place), 0), np.uint64))
 
+    def with_distances(self, distances: np.ndarray) -> "Records":
+        """The records, with each place noting how far away in its text a related one lies."""
+        return self._replace(place=self.place + distances * PLACES_PER_TEXT)
+
+    def without_distances(self) -> tuple["Records", np.ndarray]:
+        """The inverse of :meth:`with_distances`. A place that notes no distance gives 0."""
+        distances, places = np.divmod(self.place, PLACES_PER_TEXT)
+        return self._replace(place=places), distances
+
 
 def records_in(block: pa.Table, rows: np.ndarray, places: np.ndarray, payload: np.ndarray) -> Records:
     """Records for places in the given rows of a block of texts."""

@@ -1,6 +1,7 @@
 """Removing byte strings that an earlier document already has, with a distributed sparse suffix array.
 
 1. Only suffixes at anchors whose core recurs can match anything (see ``anchors``), so only those are cut out.
+   Where a text loops, one suffix stands for the whole run of its equals.
 2. Splitters from a sample range-partition them by their leading bytes.
 3. Each bucket sorts its suffixes by multikey quicksort and compares neighbours.
 4. A splitter may part suffixes with one core, as it must where a passage is very frequent. The strings around such
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 
 from tallyweave.llm import spans
 from tallyweave.llm.anchors import AnchoredSuffixes, SortedBucket
-from tallyweave.llm.arrays import as_lists, run_heads
+from tallyweave.llm.arrays import as_lists, class_numbers, least_in_class, run_heads
 from tallyweave.llm.corpus import KEY, KEY_SCHEMA, Corpus, map_blocks
 from tallyweave.llm.hashing import hash_strings
-from tallyweave.llm.parcels import PARCELS, Buckets, Records, records_in
+from tallyweave.llm.parcels import PARCELS, PLACES_PER_TEXT, Buckets, Records, records_in
 from tallyweave.llm.repeats import has_earlier, recurring_places
 from tallyweave.llm.staging import staged
 from tallyweave.llm.words import let, or_empty
@@ -75,8 +76,9 @@ def _removals(corpus: Corpus, layout: AnchoredSuffixes) -> DataFrame:
 
     def partition(block: pa.Table) -> Iterator[pa.Table]:
         for suffixes in _suffixes(block, layout, at_once):
-            is_copy = has_earlier(suffixes)
-            copies, firsts = suffixes.take(is_copy), suffixes.take(~is_copy)
+            runs, classes = fold_runs(suffixes, layout.length)
+            is_copy = runs.doc_id > least_in_class(classes, runs.doc_id)
+            copies, firsts = runs.take(is_copy), runs.take(~is_copy)
             shifts = [layout.has_string(copies, shift) for shift in range(layout.reach + 1)]
             yield buckets.send_settled(_covering(copies, shifts, layout.length))
             in_range = np.searchsorted(splitters.value, layout.sort_keys(firsts))
@@ -130,26 +132,43 @@ def _suffixes(block: pa.Table, layout: AnchoredSuffixes, at_once: int) -> Iterat
         yield records_in(block, rows, places, layout.cut(data, text_starts[rows] + places))
 
 
+def fold_runs(suffixes: Records, length: int) -> tuple[Records, np.ndarray]:
+    """The first suffix of each run, with its distance to the last, and a class number that equal ones share.
+
+    A run is the equal suffixes of one text that lie at most ``length`` apart, so that their strings cover one span.
+    The suffixes come in order of text and place.
+    """
+    classes = class_numbers(suffixes.payload)
+    order = np.argsort(classes, kind="stable")
+    doc_id, edition, places, _ = suffixes.bare().take(order)
+    heads = run_heads(classes[order], doc_id, edition) | (np.diff(places, prepend=0) > length)
+    distances = np.full(len(order), -1)
+    distances[order[heads]] = places[np.roll(heads, -1)] - places[heads]
+    firsts = np.flatnonzero(distances >= 0)
+    return suffixes.take(firsts).with_distances(distances[firsts]), classes[firsts]
+
+
 def _hashes(records: Records, length: int) -> np.ndarray:
     """A hash of each payload's first bytes."""
     count, words = records.payload.shape
     return hash_strings(records.payload.tobytes() + bytes(8), np.arange(count) * 8 * words, np.full(count, length))
 
 
-def _covering(anchors: Records, shifts: list[np.ndarray], length: int) -> Records:
-    """What the repeated strings around each anchor cover, with its length as payload. They all overlap."""
+def _covering(runs: Records, shifts: list[np.ndarray], length: int) -> Records:
+    """What the repeated strings around each run of anchors cover, with its length as payload. They leave no gap."""
     repeated = np.array(shifts)
     rows = np.flatnonzero(repeated.any(axis=0))
     least, most = repeated[:, rows].argmax(axis=0), len(shifts) - 1 - repeated[::-1, rows].argmax(axis=0)
-    lengths = (length + most - least).astype(np.uint64)[:, None]
-    return Records(anchors.doc_id[rows], anchors.edition[rows], anchors.place[rows] - most, lengths)
+    anchors, extents = runs.bare().take(rows).without_distances()
+    lengths = (length + most - least + extents).astype(np.uint64)[:, None]
+    return anchors._replace(place=anchors.place - most, payload=lengths)
 
 
 def _merge_by_document(_bucket: int, covering: Records) -> Iterator[pa.Table]:
     doc_id, edition, starts, lengths = covering.take(np.lexsort((covering.place, covering.edition, covering.doc_id)))
     is_new_text = run_heads(doc_id, edition)
     # Moving each text beyond the one before lets one running maximum serve them all.
-    moved = np.cumsum(is_new_text) << 32
+    moved = np.cumsum(is_new_text) * PLACES_PER_TEXT
     reached = np.maximum.accumulate(moved + starts + lengths[:, 0].astype(np.int64)) - moved
     opens = is_new_text | (starts > np.roll(reached, 1))
     merged = pa.StructArray.from_arrays([starts[opens], reached[np.roll(opens, -1)]], ["start", "end"])
