@@ -56,6 +56,10 @@ class Records(NamedTuple):
         return self._replace(place=places), distances
 
 
+# From some records: a mask of those that are settled, and one of those that must go on to their bucket.
+Mark = Callable[[Records], tuple[np.ndarray, np.ndarray]]
+
+
 def records_in(block: pa.Table, rows: np.ndarray, places: np.ndarray, payload: np.ndarray) -> Records:
     """Records for places in the given rows of a block of texts."""
     return Records(block["doc_id"].to_numpy()[rows], block["edition"].to_numpy()[rows], places, payload)
@@ -90,6 +94,7 @@ class Buckets:
         step: Callable[[int, Records], Iterable[pa.Table]],
         schema: str = PARCELS,
         settled: Callable[[Records], pa.Table] | None = None,
+        on_the_way: Mark | None = None,
     ) -> DataFrame:
         """Shuffle the parcels, apply ``step`` to each bucket's number and records, and ``settled`` to the rest."""
 
@@ -97,14 +102,22 @@ class Buckets:
             bucket = group["address"][0].as_py()
             return settled(unpack(group)) if bucket < 0 else pa.concat_tables(step(bucket, unpack(group)))
 
-        return self.relayed(parcels).groupBy("address").applyInArrow(deliver, schema)
+        return self.relayed(parcels, on_the_way).groupBy("address").applyInArrow(deliver, schema)
 
-    def relayed(self, parcels: DataFrame) -> DataFrame:
-        """The parcels before their last step, in which the ``address`` is the bucket."""
+    def relayed(self, parcels: DataFrame, on_the_way: Mark | None = None) -> DataFrame:
+        """The parcels before their last step, in which the ``address`` is the bucket.
+
+        If relays settle records ``on_the_way``, a bucket gets a hot key once per relay instead of once per sender:
+        about the square root as often.
+        """
 
         def relay(group: pa.Table) -> pa.Table:
             records, buckets = _unpack(group)
-            return _pack(records, buckets, buckets)
+            if on_the_way is None or buckets[0] < 0:
+                return _pack(records, buckets, buckets)
+            is_settled, goes_on = on_the_way(records)
+            onward = _pack(records.take(goes_on), buckets[goes_on], buckets[goes_on])
+            return pa.concat_tables([onward, self.send_settled(records.bare().take(is_settled))])
 
         return parcels if self._per_relay == 1 else parcels.groupBy("address").applyInArrow(relay, PARCELS)
 

@@ -1,7 +1,9 @@
 """Counting fingerprints over a whole corpus, and telling each document which of its own recur.
 
 Each block first settles what repeats within itself and sends on only the first holder of a fingerprint. A passage
-that is in a third of all documents therefore reaches its bucket once per block, not once per document.
+that is in a third of all documents therefore reaches its bucket once per block, not once per document. Where
+blocks are so many that their parcels are relayed, each relay does the same again. A window that recurs within its own
+text is an *echo* of its first occurrence: it stays out of the buckets and shares that one's verdict.
 
 A second, independent hash picks the bucket. A fingerprint is only compared with the others in its bucket, whose
 number is constant, so the chance of a false match stays near 2**-45 per fingerprint however large the corpus is.
@@ -15,7 +17,8 @@ from pyspark.sql import DataFrame
 
 from tallyweave.llm.arrays import as_lists, class_numbers, first_in_class, least_in_class, run_heads
 from tallyweave.llm.corpus import KEY_SCHEMA, Corpus, map_blocks
-from tallyweave.llm.parcels import PARCELS, Buckets, Records
+from tallyweave.llm.hashing import scramble
+from tallyweave.llm.parcels import PARCELS, PLACES_PER_TEXT, Buckets, Mark, Records
 from tallyweave.llm.staging import in_fixed_order
 
 # From a block of texts: records whose payload is a fingerprint, and the second hash of each.
@@ -34,7 +37,7 @@ def seen_earlier(corpus: Corpus, fingerprints: Fingerprints) -> DataFrame:
         is_later = has_earlier(records)
         return is_later, ~is_later
 
-    return _count(corpus, fingerprints, mark)
+    return _count(corpus, fingerprints, mark, leaves_echoes=True)
 
 
 def recurring_places(corpus: Corpus, fingerprints: Fingerprints) -> DataFrame:
@@ -44,29 +47,49 @@ def recurring_places(corpus: Corpus, fingerprints: Fingerprints) -> DataFrame:
         classes = class_numbers(records.payload)
         return np.bincount(classes)[classes] > 1, first_in_class(classes)
 
-    return _count(corpus, fingerprints, mark)
+    return _count(corpus, fingerprints, mark, leaves_echoes=False)
 
 
-def _count(corpus: Corpus, fingerprints: Fingerprints, mark: Callable[[Records], tuple[np.ndarray, ...]]) -> DataFrame:
-    """``mark`` picks the records to report, and those that stand for their fingerprint outside the block."""
+def _count(corpus: Corpus, fingerprints: Fingerprints, mark: Mark, *, leaves_echoes: bool) -> DataFrame:
+    """``mark`` picks the records to report, and those that stand for their fingerprint outside the block.
+
+    It ``leaves_echoes`` if the latter can be several of one text.
+    """
     buckets = Buckets(corpus.blocks())
 
     def count_in_block(block: pa.Table) -> Iterator[pa.Table]:
         records, keys = fingerprints(block)
         is_found, is_first = mark(records)
         yield buckets.send_settled(records.bare().take(is_found))
-        yield buckets.send(records.take(is_first), keys[is_first])
+        firsts, keys = records.take(is_first), keys[is_first]
+        if leaves_echoes and (distances := _echo_distances(firsts)).any():
+            yield buckets.send_settled(firsts.bare().with_distances(distances).take(distances > 0))
+            firsts, keys = firsts.take(distances == 0), keys[distances == 0]
+        yield buckets.send(firsts, keys)
 
     def count_in_bucket(_bucket: int, records: Records) -> Iterator[pa.Table]:
         yield buckets.send_by_document(records.bare().take(mark(records)[0]))
 
     sent = map_blocks(in_fixed_order(corpus.numbered_texts()), count_in_block, PARCELS)
-    returned = buckets.receive(sent, count_in_bucket, settled=buckets.send_by_document)
+    returned = buckets.receive(sent, count_in_bucket, settled=buckets.send_by_document, on_the_way=mark)
     return buckets.receive(returned, _list_by_document, f"{KEY_SCHEMA}, found array<long>")
 
 
+def _echo_distances(records: Records) -> np.ndarray:
+    """For records in order of place, how far back in its own text each one's fingerprint first stands."""
+    texts = scramble(records.doc_id) ^ records.edition.astype(np.uint64)
+    classes = class_numbers(records.payload[:, 0] ^ texts)
+    return records.place - records.place[first_in_class(classes)][classes]
+
+
 def _list_by_document(_bucket: int, records: Records) -> Iterator[pa.Table]:
-    in_order = records.take(np.lexsort((records.place, records.edition, records.doc_id)))
-    doc_id, edition, places, _ = in_order.take(run_heads(in_order.doc_id, in_order.edition, in_order.place))
+    records, distances = records.without_distances()
+    order = np.lexsort((records.place, records.edition, records.doc_id))
+    in_order = records.take(order)
+    positions = np.cumsum(run_heads(in_order.doc_id, in_order.edition)) * PLACES_PER_TEXT + in_order.place
+    # An echo counts only if its first occurrence was reported. Any other record points to itself.
+    sources = positions - distances[order]
+    is_reported = positions[np.searchsorted(positions, sources)] == sources
+    doc_id, edition, places, _ = in_order.take(is_reported & run_heads(positions))
     heads = run_heads(doc_id, edition)
     yield pa.table({"doc_id": doc_id[heads], "edition": edition[heads], "found": as_lists(heads, places)})

@@ -3,8 +3,10 @@
 import random
 
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
-from tallyweave.llm import suffix_dedup
+from tallyweave.llm import corpus, parcels, substring_dedup, suffix_dedup
 from tallyweave.llm.anchors import AnchoredSuffixes
 from tests.llm import brute_force
 from tests.llm.samples import frame
@@ -41,3 +43,36 @@ def test_a_long_loop_has_no_more_suffixes_to_send_than_a_short_one():
 
     for unit in ("=", "la ", "a line that goes on and on\n"):
         assert sent(unit * 20_000) == sent(unit * 200) < 100
+
+
+def test_loops_lose_exactly_the_words_that_an_earlier_text_has(spark, any_limits):
+    docs = frame(spark, made_up_loops(2, ["la", "lo", "li"], " "))
+    check_spans(substring_dedup.find_repeated_passages(docs, WIDTH).collect(), brute_force.spaced_words)
+
+
+@pytest.fixture
+def fullest_buckets(monkeypatch):
+    """The most records that any bucket gets, for each shuffle of parcels from now on."""
+    sizes, relayed = [], parcels.Buckets.relayed
+
+    def measured(self, *arguments):
+        arriving = relayed(self, *arguments)
+        per_bucket = arriving.where(f"NOT {parcels.IS_SETTLED}").groupBy("address").agg(F.sum("size").alias("size"))
+        sizes.append(per_bucket.agg(F.max("size")).first()[0])
+        return arriving
+
+    monkeypatch.setattr(parcels.Buckets, "relayed", measured)
+    return sizes
+
+
+def test_a_looping_window_reaches_its_bucket_once(spark, fullest_buckets):
+    found = substring_dedup.find_repeated_passages(frame(spark, [(1, "la " * 5_000)]))
+    assert found.first().n_removed == 0 and fullest_buckets[0] == 1
+
+
+def test_relays_thin_out_a_window_that_every_block_has(spark, monkeypatch, fullest_buckets):
+    monkeypatch.setattr(corpus, "BLOCK_BYTES", 300)
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 4)
+    found = substring_dedup.find_repeated_passages(frame(spark, [(doc_id, "la " * 100) for doc_id in range(400)]))
+    assert {row.doc_id: row.n_removed for row in found.collect()} == {0: 0} | dict.fromkeys(range(1, 400), 100)
+    assert fullest_buckets[0] <= 20
