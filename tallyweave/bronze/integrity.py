@@ -29,7 +29,7 @@ def audited_volumes(posted: DataFrame) -> DataFrame:
     The audit is observed on the way to the volumes, so the lines are built once for both.
     """
     audit = Observation()
-    entities = _entries(posted).observe(audit, *_summary_columns()).groupBy("entity_id")
+    entities = _entries(posted, "entity_id").observe(audit, *_summary_columns()).groupBy("entity_id")
     summed = entities.agg(F.sum("line_count").alias("line_count"), total("volume_usd").alias("volume_usd"))
     volumes, stored = materialize_observing(summed, entities=F.count("*"))
     if stored["entities"]:
@@ -94,13 +94,13 @@ def control_figures(ledger: DataFrame) -> DataFrame:
     return figures.withColumn("char_count", F.when(F.col("column_name").isin(*_TEXT_COLUMNS), F.col("char_count")))
 
 
-def _entries(ledger: DataFrame) -> DataFrame:
+def _entries(ledger: DataFrame, *attributes: str) -> DataFrame:
+    """Totals per entry. Its ``attributes`` are keys too, because an aggregate of text would make Spark sort."""
     nulls = reduce(add, (F.isnull(name).cast("int") for name in LEDGER_COLUMNS))
     lines = ledger.withColumns({"amount_usd": to_cents(F.col("amount_usd")), "nulls": nulls})
-    return lines.groupBy("entry_id").agg(
+    return lines.groupBy("entry_id", *attributes).agg(
         *side_totals(),
         F.sum("nulls").alias("nulls"),
-        F.min("entity_id").alias("entity_id"),
         F.count("*").alias("line_count"),
         total("amount_usd").alias("volume_usd"),
     )
