@@ -1,9 +1,11 @@
 """Comparing results, and looking at what jobs wrote."""
 
+import json
 import math
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -93,6 +95,28 @@ def data_files(folder: Path | str, pattern: str = "*.parquet") -> set[str]:
     return {str(path.relative_to(folder)) for path in Path(folder).rglob(pattern) if path.is_file()}
 
 
+@contextmanager
+def shuffled_bytes(spark):
+    """A list that, once the block has ended, holds the bytes that it shuffled, from an event log of just that block."""
+    context, jvm, total = spark.sparkContext._jsc.sc(), spark._jvm, []
+    options = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), options
+        )
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield total
+            context.listenerBus().waitUntilEmpty(60_000)
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+        tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+        total.append(sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks))
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.replace(tzinfo=None)

@@ -18,7 +18,7 @@ from tallyweave.sources.releases import Releases
 from tallyweave.sources.upserts import UpsertTable
 from tallyweave.streaming.ledger import upsert_ledger
 from tests import tables as t
-from tests.support import SimulatedStop, data_files, in_order, rows_of, stop
+from tests.support import SimulatedStop, data_files, in_order, rows_of, settings, stop
 
 VERSIONED = "key string, version int, year int, month int"
 
@@ -142,6 +142,25 @@ def test_a_crowded_part_is_compacted_and_survives_a_stop_in_the_middle(spark, tm
     assert len(log.read([7]).inputFiles()) == 1
 
 
+def test_one_large_append_in_many_files_is_not_compacted(spark, tmp_path):
+    log = logs.PartitionedLog(spark, str(tmp_path), StructType.fromDDL("id long"), fold=stop)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        log.append(spark.range(logs.CROWDED_FILES).withColumn(logs.PART, F.lit(7)))
+    assert len(log.read([7]).inputFiles()) == logs.CROWDED_FILES
+
+
+def test_unsorted_writes_leave_the_session_as_it_was(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    with pytest.raises(SimulatedStop), partitions.unsorted_writes(spark):
+        assert int(spark.conf.get(name)) > 1
+        stop()
+    assert spark.conf.get(name) == "0"
+    with settings(spark, {name: "3"}):
+        with partitions.unsorted_writes(spark):
+            assert spark.conf.get(name) == "3"
+        assert spark.conf.get(name) == "3"
+
+
 def test_the_following_milestone_is_found_after_any_number_of_steps(spark, tmp_path):
     steps = folders.Milestones(spark, str(tmp_path))
     for number in range(20):
