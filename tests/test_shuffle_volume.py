@@ -3,10 +3,15 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyweave.books import Books
+from tallyweave.errors import AuditError
+from tallyweave.gold import changes
+from tallyweave.gold.tables import ledger_fact
 from tallyweave.operators import sieve
 from tallyweave.operators.versions import newest, newest_in_place
-from tallyweave.plans import queries, silver
+from tallyweave.plans import gold, queries, silver
 from tests import tables as t
 from tests.support import assert_matches_sql, rows_of, shuffled_bytes
 
@@ -44,3 +49,25 @@ def test_merging_a_correction_does_not_shuffle_the_rest_of_its_month(spark, jour
         merged = silver.merge_arrivals(spark, raw_dir, cleansed_dir).rows
     assert_matches_sql(merged, queries.silver_incremental_merge, raw_dir)
     assert 0 < shuffled[0] < 0.2 * LEDGER_BYTES
+
+
+def test_a_fact_is_shuffled_only_to_store_it_and_to_compare_it(spark, journal, tmp_path):
+    raw_dir = t.write_folder(tmp_path, journal_lines=[*journal, *correction()])
+    with shuffled_bytes(spark) as shuffled:
+        found = queries.fct_ledger_upsert(spark, raw_dir)
+    assert_matches_sql(found, queries.fct_ledger_upsert, raw_dir)
+    assert 0 < shuffled[0] < 3.6 * LEDGER_BYTES
+
+
+@pytest.mark.parametrize("key", ["other", None])
+def test_a_stored_key_that_is_not_the_hash_of_its_line_is_a_change(spark, tmp_path, key):
+    new = ledger_fact(Books(spark, t.write_folder(tmp_path, journal_lines=correction()[:1])).lines)
+    found = changes.fact_changes(new.withColumn(changes.KEY, F.lit(key).cast("string")), new)
+    assert rows_of(found.select("change_type", f"old.{changes.KEY}")) == [("UPDATE", key)]
+
+
+def test_an_upsert_stops_on_a_key_that_is_stored_twice(spark, tmp_path):
+    lines = Books(spark, t.write_folder(tmp_path / "raw", journal_lines=correction())).lines
+    gold.upsert_fact(lines.unionByName(lines.where("line_number = 1")), str(tmp_path))
+    with pytest.raises(AuditError, match="1 values of ledger_line_key"):
+        gold.upsert_fact(lines, str(tmp_path))
