@@ -12,6 +12,7 @@ from tallyweave.gold.tables import ledger_fact
 from tallyweave.operators import sieve
 from tallyweave.operators.versions import newest, newest_in_place
 from tallyweave.plans import gold, queries, silver
+from tallyweave.streaming.queries import stream_silver_upsert
 from tests import tables as t
 from tests.support import assert_matches_sql, rows_of, shuffled_bytes
 
@@ -71,3 +72,11 @@ def test_an_upsert_stops_on_a_key_that_is_stored_twice(spark, tmp_path):
     gold.upsert_fact(lines.unionByName(lines.where("line_number = 1")), str(tmp_path))
     with pytest.raises(AuditError, match="1 values of ledger_line_key"):
         gold.upsert_fact(lines, str(tmp_path))
+
+
+def test_a_stream_shuffles_a_new_line_once(spark, journal, tmp_path):
+    raw_dir = t.write_folder(tmp_path, journal_lines=[*journal, journal[0], *correction()])
+    with shuffled_bytes(spark) as shuffled:
+        lines = stream_silver_upsert(spark, raw_dir)
+    assert_matches_sql(lines, stream_silver_upsert, raw_dir)
+    assert 0 < shuffled[0] < 1.5 * LEDGER_BYTES
