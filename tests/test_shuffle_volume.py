@@ -1,6 +1,7 @@
 """Jobs that keep whole lines move each of them through few shuffles."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from tallyweave.errors import AuditError
 from tallyweave.gold import changes
 from tallyweave.gold.tables import ledger_fact
 from tallyweave.operators import sieve
+from tallyweave.operators.reshape import row_digests
 from tallyweave.operators.versions import newest, newest_in_place
 from tallyweave.plans import gold, queries, silver
 from tallyweave.streaming.queries import stream_silver_upsert
 from tests import tables as t
-from tests.support import assert_matches_sql, rows_of, shuffled_bytes
+from tests.support import assert_matches_sql, rows_of, settings, shuffled_bytes
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -80,3 +82,21 @@ def test_a_stream_shuffles_a_new_line_once(spark, journal, tmp_path):
         lines = stream_silver_upsert(spark, raw_dir)
     assert_matches_sql(lines, stream_silver_upsert, raw_dir)
     assert 0 < shuffled[0] < 1.5 * LEDGER_BYTES
+
+
+def test_publishing_and_migrating_shuffle_a_line_once(spark, journal, tmp_path):
+    raw_dir = t.write_folder(tmp_path, journal_lines=[*journal[1:], *correction()])
+    with shuffled_bytes(spark) as shuffled:
+        figures = queries.silver_format_migration(spark, raw_dir)
+    assert_matches_sql(figures, queries.silver_format_migration, raw_dir)
+    assert 0 < shuffled[0] < 1.5 * LEDGER_BYTES
+
+
+def test_rows_that_differ_in_the_least_have_different_digests(spark):
+    texts = [None, "", " ", ":", "-1", "0:", "a", "a:", ":a"]
+    # A microsecond apart, and at the same wall time in the hour that repeats when summer time ends.
+    instants = [None, 1_761_438_600_000_000, 1_761_438_600_000_001, 1_761_442_200_000_000]
+    values = list(product(texts, texts, instants))
+    rows = spark.createDataFrame(values * 2, "one string, other string, at long")
+    with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        assert row_digests(rows.withColumn("at", F.timestamp_micros("at"))).distinct().count() == len(values)
